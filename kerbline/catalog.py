@@ -4,6 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.learning.place_forecast import popular_place_forecast
+from kerbline.learning.rhythms import cell_rhythm_clusters
+from kerbline.learning.stands import pickup_stand_centres
+from kerbline.learning.terminal_forecasts import busiest_terminal_forecast, terminal_demand_forecast
+from kerbline.learning.trip_duration import trip_duration_model
 from kerbline.plans.airport.hourly import (
     busiest_terminal,
     terminal_hourly_counts,
@@ -28,6 +33,7 @@ from kerbline.plans.cells.tagging import event_cell_tagging, nearest_place, plac
 from kerbline.plans.feed.ingest import ride_file_audit, ride_file_ingest
 from kerbline.plans.feed.latest_events import ride_event_upsert
 from kerbline.plans.feed.quality import event_disorder_profile, ride_feed_quality
+from kerbline.plans.flows.districts import flow_districts
 from kerbline.plans.flows.network import cell_flow_rank, terminal_reach_times
 from kerbline.plans.flows.routes import approx_frequent_routes, origin_destination_flows
 from kerbline.plans.popularity.backfill import popular_places_backfill
@@ -61,6 +67,7 @@ from kerbline.streaming.cleansing import (
     stream_ride_cleansing,
     stream_ride_dedup,
 )
+from kerbline.streaming.duration_learning import stream_trip_duration_learning
 from kerbline.streaming.popularity import stream_cell_sessions, stream_popular_places
 from kerbline.streaming.trips import stream_overdue_rides, stream_ride_trips
 from kerbline.streaming.words import (
@@ -106,6 +113,7 @@ REPORTS: dict[str, Report] = {
         event_cell_tagging,
         place_tagging,
         nearest_place,
+        flow_districts,
         cell_flow_rank,
         terminal_reach_times,
         origin_destination_flows,
@@ -131,6 +139,7 @@ REPORTS: dict[str, Report] = {
         stream_late_events,
         stream_ride_dedup,
         stream_ride_cleansing,
+        stream_trip_duration_learning,
         stream_popular_places,
         stream_cell_sessions,
         stream_ride_trips,
@@ -140,5 +149,11 @@ REPORTS: dict[str, Report] = {
         stream_popular_words,
         stream_approx_vocabulary,
         stream_approx_frequent_words,
+        popular_place_forecast,
+        cell_rhythm_clusters,
+        pickup_stand_centres,
+        terminal_demand_forecast,
+        busiest_terminal_forecast,
+        trip_duration_model,
     )
 }

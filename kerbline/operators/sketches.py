@@ -38,10 +38,11 @@ def frequent_items(summaries: DataFrame, one_in: int) -> DataFrame:
     frequent. A count is never too low, and too high by less than N / (2 * `one_in`).
     """
     tracked = F.lit(_tracked(one_in))
-    merged = summaries.agg(
+    # Grouping by a constant skips empty partitions, on which Spark's sketch merge fails.
+    merged = summaries.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),
-    ).where(F.col("total") > 0)
+    )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return merged.select(F.inline(estimates).alias("item", "approx_count"), "total").where(
         F.col("approx_count") * one_in >= F.col("total")
