@@ -49,6 +49,7 @@ def apply_corrections(
 
     `change_kind` says which it was. A second run finds none and leaves the table as it is.
     """
+    published.create(keep_popular(recounted, threshold, city).schema, KEY)
     stored = published.read().select(*KEY, F.col("ride_count").alias("stored_count"))
     kind = F.when(F.col("stored_count").isNull(), "insert").otherwise("update")
     corrections = checkpointed(

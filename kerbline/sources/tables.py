@@ -29,8 +29,13 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet data from anywhere that has the columns of the table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
+    return read_as(spark, table_path(tables, name), name)
 
 
 def read_events(spark: SparkSession, tables: str) -> DataFrame:

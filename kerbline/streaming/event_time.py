@@ -32,6 +32,15 @@ def with_clock(feed: DataFrame, delay: timedelta, time: str = "event_time") -> D
     )
 
 
+def without_future_events(feed: DataFrame, max_lead: timedelta) -> DataFrame:
+    """Drop events dated more than `max_lead` after their own arrival.
+
+    One meter with its clock far ahead would otherwise close every window up to its time.
+    """
+    lead = F.unix_micros("event_time") - F.unix_micros("arrival_time")
+    return feed.where(lead <= micros(max_lead))
+
+
 def arrived_before(time: Column, delay: timedelta) -> Column:
     """Whether the row was received less than `delay` after `time`."""
     return F.unix_micros("arrival_time") < F.unix_micros(time) + micros(delay)
