@@ -99,9 +99,9 @@ def add_file(folder: Path, rows, name="ride_events"):
     """Let one more Parquet file arrive in a watched folder, dated after those before it."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number}.parquet"
-    pq.write_table(arrow_table(name, rows), path)
-    os.utime(path, (T0.timestamp() + number,) * 2)
+    pq.write_table(arrow_table(name, rows), folder / "_arriving")
+    os.utime(folder / "_arriving", (T0.timestamp() + number,) * 2)
+    (folder / "_arriving").rename(folder / f"{number}.parquet")
 
 
 def rows_of(result, *columns):
