@@ -126,7 +126,7 @@ def live_cleansing(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @command(feed_options)
 def live_trips(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Match pickups with drop-offs and emit each finished trip."""
-    return _target(spark, args).append(trips.live_trips(_feed(spark, args)))
+    return trips.start_matching_trips(_feed(spark, args), _target(spark, args))
 
 
 @command(feed_options, delay)

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TASKS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -68,16 +70,13 @@ class KMeans:
                 moved = 0 if before is None else _nearest(points, before, scale)[0] != nearest
                 for at, values in enumerate([1, squared, moved, *(points - centres[nearest]).T]):
                     sums[:, at] += np.bincount(nearest, weights * values, len(centres))
-            yield pa.record_batch({"centre": np.arange(len(centres)), "sums": list(sums)})
-
-        totals = ", ".join(f"sum(sums[{at}])" for at in range(width))
-        merged = (
-            self.points.select("position", "weight")
-            .mapInArrow(partial_sums, "centre bigint, sums array<double>")
-            .groupBy("centre")
-            .agg(F.expr(f"array({totals})"))
-        )
-        sums = np.array([values for _, values in sorted(merged.collect())])
+            yield pa.record_batch({"sums": [sums.ravel()]})
+
+        # Each task returns one small matrix, and the number of tasks is bounded by the cores.
+        tasks = TASKS_PER_CORE * self.points.sparkSession.sparkContext.defaultParallelism
+        points = self.points.select("position", "weight").coalesce(tasks)
+        partials = points.mapInArrow(partial_sums, "sums array<double>").collect()
+        sums = np.sum([row.sums for row in partials], axis=0).reshape(len(centres), width)
         centres, sums = centres[sums[:, 0] > 0], sums[sums[:, 0] > 0]
         means = centres + sums[:, 3:] / sums[:, :1]
         return Clustering(centres, sums[:, 0], means, sums[:, 1].sum(), sums[:, 2].sum())

@@ -4,7 +4,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 # How many rows a task holds at a time.
 TABLE_ROWS = 250_000
@@ -33,18 +32,3 @@ def run_starts(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
         codes = encoded.indices.to_numpy()
         begins[1:] |= codes[1:] != codes[:-1]
     return np.flatnonzero(begins)
-
-
-def drop_local_copies(rows: DataFrame) -> DataFrame:
-    """Drop most exact copies within each task, without a shuffle.
-
-    A stream's `dropDuplicates` shuffles every copy. With this before it, a row that is repeated
-    endlessly no longer floods the one task that owns it.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches):
-            unique = table.group_by(table.column_names, use_threads=False).aggregate([])
-            yield from unique.to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema.toNullable())

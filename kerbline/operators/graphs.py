@@ -5,6 +5,7 @@ costs at most the steps since the last one. Every loop runs until its answer is
 """
 
 import itertools
+import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,10 @@ from kerbline.storage.scratch import checkpointed
 BROADCAST_ROWS = 2_000_000
 STEPS_PER_CHECKPOINT = 6
 
+# PageRank's extra node. Letting the walk linger there keeps it from swinging back and forth.
+_HUB = -1
+_HUB_STAY = 0.5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for every `node` of the undirected edges `a`, `b`.
@@ -65,60 +70,74 @@ def page_rank(
     """The PageRank `score` of every `node` of the edges `source`, `target`, `weight`.
 
     Nodes are numbers from 0, and there are at most `max_nodes`. Each score is within the relative
-    `tolerance` of the exact one.
-
-    Random jumps, and the way out of a node without edges, lead through one extra hub node. That
-    leaves the other nodes' scores in proportion and makes a step a single join and sum. If no score
-    changes by more than a fraction of what the hub hands to each node, then every score is within
-    that fraction of its solution, which is the stopping rule.
+    `tolerance` of the exact one: if no node's visits change in a step by more than some fraction of
+    what random jumps bring it, then all are within that fraction of the solution.
     """
-    hub, hub_stay = -1, 0.5
     edges = checkpointed(edges)
-    nodes = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-    nodes = checkpointed(nodes.groupBy("node").agg((F.min("end") == 0).alias("has_exit")))
+    looping = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
+    nodes = checkpointed(
+        edges.select(F.col("source").alias("node"), "weight", looping.alias("looping"))
+        .union(edges.select("target", F.lit(None), F.lit(None)))
+        .groupBy("node")
+        .agg(F.sum("weight").alias("exits"), F.sum("looping").alias("looping"))
+        .withColumn("leaving", 1 - damping * F.coalesce(F.col("looping") / F.col("exits"), F.lit(0)))
+    )
     node_count = nodes.count()
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
     if not node_count:
-        return scores
-
-    handout = (1 - hub_stay) / node_count
-    followed = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    moves = (
-        edges.select("source", "target", followed.alias("chance"))
-        .union(nodes.select("node", F.lit(hub), F.when(F.col("has_exit"), 1 - damping).otherwise(1)))
-        .union(nodes.select(F.lit(hub), "node", F.lit(handout)))
-        .union(edges.sparkSession.range(1).select(F.lit(hub), F.lit(hub), F.lit(hub_stay)))
-    )
-    moves = _cached_by_target(moves)
+        return nodes.select("node", F.lit(1.0).alias("score"))
+    handout = (1 - _HUB_STAY) / node_count
+    moves = _cached_by_target(_walk(edges, nodes, max_nodes, damping, handout))
 
     def step(current: DataFrame) -> DataFrame:
+        known = _small_side(current.select(F.col("node").alias("source"), "visits"), max_nodes)
+        before = F.max(F.when(F.col("source") == F.col("target"), F.col("visits")))
         return (
-            moves.join(_small_side(current.toDF("source", "score"), max_nodes), "source")
+            moves.join(known, "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
+            .agg(F.sum(F.col("visits") * F.col("chance")).alias("visits"), before.alias("before"))
         )
 
+    walk = nodes.select("node", F.lit(1.0).alias("visits"))
+    change, at_hub = math.inf, 0.0
     try:
-        while True:
+        # Scaling the scores to a sum of 1 can double their error.
+        while change > at_hub * handout * tolerance / (2 + tolerance):
             for _ in range(STEPS_PER_CHECKPOINT):
-                scores = step(scores)
-            scores = checkpointed(scores)
-            change, at_hub = (
-                step(scores)
-                .toDF("node", "next")
-                .join(scores, "node")
-                .agg(
-                    F.max(F.abs(F.col("next") - F.col("score"))),
-                    F.max(F.when(F.col("node") == hub, F.col("score"))),
-                )
-                .first()
-            )
-            # Scaling the scores to a sum of 1 can double their error.
-            if change <= at_hub * handout * tolerance / (2 + tolerance):
-                break
+                walk = step(walk)
+            walk = checkpointed(walk)
+            change, at_hub = walk.agg(
+                F.max(F.abs(F.col("visits") - F.col("before"))),
+                F.max(F.when(F.col("node") == _HUB, F.col("before"))),
+            ).first()
     finally:
         moves.unpersist()
-    return scores.where(F.col("node") != hub).withColumn("score", F.col("score") / (1 - at_hub))
+    stays = walk.join(nodes, "node").select("node", (F.col("visits") / F.col("leaving")).alias("time"))
+    (total,) = stays.agg(F.sum("time")).first()
+    return stays.select("node", (F.col("time") / total).alias("score"))
+
+
+def _walk(
+    edges: DataFrame, nodes: DataFrame, max_nodes: int, damping: float, handout: float
+) -> DataFrame:
+    """The `chance` of going to `target` on leaving `source`.
+
+    Random jumps, and the way out of a dead end, lead through one extra hub node, which keeps the
+    other scores in proportion and makes a step a single join and sum. Time spent going round a loop
+    is left out, since it slows the convergence and follows directly from the chance of leaving.
+    """
+    follow = damping * F.col("weight") / F.col("exits") / F.col("leaving")
+    jump = F.when(F.col("exits").isNull(), 1.0).otherwise((1 - damping) / F.col("leaving"))
+    hub = F.lit(_HUB)
+    return (
+        edges.where(F.col("source") != F.col("target"))
+        .join(_small_side(nodes, max_nodes), F.col("source") == F.col("node"))
+        .select("source", "target", follow.alias("chance"))
+        .union(nodes.select("node", hub, jump))
+        .union(nodes.select(hub, "node", F.lit(handout)))
+        # These moves carry nothing, but let a step see each node's previous value.
+        .union(nodes.select("node", "node", F.lit(0.0)))
+        .union(edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(_HUB_STAY)))
+    )
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame, max_rows: int) -> DataFrame:

@@ -44,32 +44,34 @@ def with_nearest_place(
     grid = city.grid
     reach_x = int(radius_m / (grid.cell_width * city.metres_per_lon) + 0.501)
     reach_y = int(radius_m / (grid.cell_height * city.metres_per_lat) + 0.501)
-    place = F.struct(
-        "entry_id", grid.centre_lon("cell_id").alias("lon"), grid.centre_lat("cell_id").alias("lat")
-    )
     nearby = (
         first_entries(places, city)
-        .select("cell_id", place.alias("place"))
+        .withColumns({"lon": grid.centre_lon("cell_id"), "lat": grid.centre_lat("cell_id")})
         .select("*", offsets(reach_x, reach_y))
         .groupBy(grid.shifted("cell_id", F.col("dx"), F.col("dy")).alias("cell_id"))
-        .agg(F.collect_list("place").alias("_nearby"))
+        .agg(F.sort_array(F.collect_list(F.struct("entry_id", "lon", "lat"))).alias("_nearby"))
     )
 
-    def measured(candidate: Column) -> Column:
-        east = (F.col("lon").cast("double") - candidate["lon"]) * city.metres_per_lon
-        north = (F.col("lat").cast("double") - candidate["lat"]) * city.metres_per_lat
-        distance = F.sqrt(east**2 + north**2).alias("distance_m")
-        return F.struct(candidate["entry_id"].alias("entry_id"), distance)
+    def metres_to(place: Column) -> Column:
+        east = (F.col("lon").cast("double") - place["lon"]) * city.metres_per_lon
+        north = (F.col("lat").cast("double") - place["lat"]) * city.metres_per_lat
+        return F.sqrt(east**2 + north**2)
 
-    def ranked(match: Column) -> Column:
-        millimetres = F.floor(match["distance_m"] * 1000 + 0.5)
-        return F.when(match["distance_m"] <= radius_m, F.struct(millimetres, match.alias("match")))
+    def millimetres_in_reach(metres: Column) -> Column:
+        return F.when(metres <= radius_m, F.rint(metres * 1000))
 
-    nearest = F.array_min(F.transform(F.transform("_nearby", measured), ranked))["match"]
+    # The places are in order of entry, so the first that ties with the nearest is the one wanted.
+    first_nearest = F.array_position("_millimetres", F.array_min("_millimetres")) - 1
     return (
         points.join(nearby, "cell_id", "left")
-        .withColumn("_nearest", nearest)
-        .select(*points.columns, "_nearest.*")
+        .withColumn("_metres", F.transform("_nearby", metres_to))
+        .withColumn("_millimetres", F.transform("_metres", millimetres_in_reach))
+        .withColumn("_first", first_nearest.cast("int"))
+        .select(
+            *points.columns,
+            F.get("_nearby", "_first")["entry_id"].alias("entry_id"),
+            F.get("_metres", "_first").alias("distance_m"),
+        )
     )
 
 

@@ -12,29 +12,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "block"
-# Together these bound the sample that the cuts between blocks are chosen from.
-MAX_BLOCKS = 16_384
+# Blocks are kept to about this many rows, for as long as there are at most `MAX_BLOCKS` of them.
+# That limit and the samples per block bound the sample from which the cuts are chosen.
+BLOCK_ROWS = 5_000_000
+MAX_BLOCKS = 65_536
 SAMPLES_PER_BLOCK = 20
 
 
 def with_block(
     rows: DataFrame,
     order: Sequence[Column | str],
-    min_blocks: int | None = None,
-    block_rows: int = 5_000_000,
+    blocks: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add `block`, a number from 0 that never falls along `order`, a list of non-null integers.
 
-    There are enough blocks to hold about `block_rows` each, and at least `min_blocks`, by default
-    two for each shuffle partition. Rows that are equal in `order` share a block. The cuts come from
-    a small sample and are then constants, so a retried task numbers its rows as before.
+    By default there are a few blocks for each shuffle partition, and more for many rows. Rows that
+    are equal in `order` share a block. The cuts come from a small sample and are then constants, so
+    a retried task numbers its rows as before. Pass `row_count` if it is known, to save a pass.
     """
-    if min_blocks is None:
-        min_blocks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = rows.count() if row_count is None else row_count
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(blocks or max(8 * partitions, total // BLOCK_ROWS), MAX_BLOCKS)
     position = F.array(*order).cast("array<bigint>")
-    total = rows.count()
-    blocks = min(max(min_blocks, total // block_rows), MAX_BLOCKS)
-    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(total, 1))
+    fraction = min(1.0, max(blocks * SAMPLES_PER_BLOCK, 1000) / max(total, 1))
     sample = sorted(row[0] for row in rows.select(position).sample(fraction, seed=1).collect())
     cuts = [sample[len(sample) * block // blocks] for block in range(1, blocks) if sample]
 

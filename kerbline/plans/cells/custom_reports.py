@@ -25,10 +25,15 @@ def pace(key: tuple, window: Span, chunks: Iterator[Chunk]) -> Iterator[tuple[in
     """
     parts = list(chunks)
     times = np.concatenate([part["event_ms"] for part in parts])
+    if len(times) == 1:
+        # Most cell-hours are this quiet, and array arithmetic would be most of their cost.
+        time, count = times.item(), parts[0]["copies"].item()
+        yield count, count, max(time - window.start_ms, window.end_ms - time)
+        return
     events_before = np.concatenate([[0], *(part["copies"] for part in parts)]).cumsum()
     per_minute = events_before[times.searchsorted(times + PEAK_SPAN_MS)] - events_before[:-1]
-    marks = np.concatenate([[window.start_ms], times, [window.end_ms]])
-    yield int(events_before[-1]), int(per_minute.max()), int((marks[1:] - marks[:-1]).max())
+    lull = max(times[0] - window.start_ms, (times[1:] - times[:-1]).max(), window.end_ms - times[-1])
+    yield int(events_before[-1]), int(per_minute.max()), int(lull)
 
 
 def hourly_pace(events: DataFrame, city: City = NEW_YORK) -> DataFrame:

@@ -59,7 +59,7 @@ def _merge_loads(events: DataFrame, table: Table, loads: Sequence[date], city: C
             )
         )
         applied = [*table.progress.get("loads", ()), *(day.isoformat() for day in loads)]
-        table.replace_partitions(merged, "event_date", {"loads": applied})
+        table.replace_partitions(merged, F.col("event_date"), {"loads": applied})
     finally:
         added.unpersist()
 
@@ -86,7 +86,7 @@ def store_taxi_sketches(events: DataFrame, table: Table, city: City = NEW_YORK)
         .groupBy("cell_id", utc_date("event_time").alias("event_date"))
         .agg(distinct_sketch("taxi_id").alias("taxis"))
     )
-    table.replace_partitions(sketches, "event_date")
+    table.replace_partitions(sketches, F.col("event_date"))
 
 
 def estimate_taxis(table: Table, days: tuple[date, date] | None = None) -> DataFrame:

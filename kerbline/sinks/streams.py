@@ -15,6 +15,7 @@ from kerbline.storage.paths import SharedPath
 from kerbline.storage.table import Table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
@@ -22,7 +23,8 @@ HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStor
 # and session windows are merged in every task before the shuffle, so that a busy key stays small.
 DEFAULT_SETTINGS = {
     STATE_STORE: ROCKSDB_STATE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    STATE_CHANGELOG: "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # On a mounted disk a plain rename is atomic, and the default manager starts processes for each file.

@@ -47,12 +47,15 @@ def _lines(reader: DataFrameReader | DataStreamReader, path: str, in_parts: bool
 def write_ride_files(lines: DataFrame, folder: str) -> None:
     """Write rows of `file_name` and `value` to a new folder as gzip ride files, in parts.
 
-    A line feed inside a value is written as a space, so that one row stays one line.
+    Small files become one part each, and big ones as many as keep the tasks even. A line feed inside
+    a value is written as a space, so that one row stays one line.
     """
-    lines.select(
+    parts = lines.select(
         F.url_encode("file_name").alias("file"),
         F.replace(F.col("value"), F.lit("\n"), F.lit(" ")).alias("value"),
-    ).write.partitionBy("file").text(folder, compression="gzip")
+    ).hint("rebalance", "file")
+    writer = parts.write.partitionBy("file").option("zlib.compress.level", "BEST_SPEED")
+    writer.text(folder, compression="gzip")
 
 
 def unpack_archive(spark: SparkSession, tables: str, folder: SharedPath) -> str:

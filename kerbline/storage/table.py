@@ -16,7 +16,7 @@ from collections import deque
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,13 +87,20 @@ class Table:
         self._commit(_Version(number, rows.schema.json(), (), [self._write(rows)], progress or {}))
 
     def replace_partitions(
-        self, rows: DataFrame, column: str, progress: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        by: Column,
+        progress: Mapping[str, Any] | None = None,
+        drop: Collection[object] = (),
     ) -> None:
-        """Replace the rows for each value of `column`, a date or number, that occurs in `rows`."""
+        """Replace the partitions that `rows` fall in, and leave out those in `drop`.
+
+        A partition is the rows with one value of `by`, which is a date or a whole number.
+        """
         current = self._current()
-        root = self._write(rows.withColumn("part", F.col(column)), partition_by=["part"])
+        root = self._write(rows.withColumn("part", by), partition_by=["part"])
         written = [f"{root}/{name}" for name in (self.path / root).names()]
-        replaced = {_partition_of(folder) for folder in written}
+        replaced = {*map(_partition_of, written), *map(str, drop)}
         kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
         progress = current.progress if progress is None else progress
         self._commit(_Version(current.number + 1, rows.schema.json(), (), kept + written, progress))

@@ -88,7 +88,7 @@ def stream_busiest_terminal(spark: SparkSession, tables: str) -> DataFrame:
 def stream_busiest_terminal_revised(spark: SparkSession, tables: str) -> DataFrame:
     """The live board of busiest terminals as it stands after the stored feed."""
     replay = replay_feed(spark, tables, *COORDINATES)
-    return replay.upserted(live_terminal_board(replay.stream), BOARD_KEY)
+    return replay.table(lambda to: to.upsert(live_terminal_board(replay.stream), BOARD_KEY))
 
 
 def stream_busiest_place_per_site(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,13 +13,12 @@ from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows
 from kerbline.plans.feed.ingest import loaded_events, start_loading
 from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.ride_files import unpack_archive, watch_ride_files
-from kerbline.sources.ride_lines import COORDINATES, parse_lines
+from kerbline.sources.ride_lines import COORDINATES, EVENT_COLUMNS, parse_lines
 from kerbline.storage.scratch import scratch_folder
-from kerbline.streaming.event_time import MAX_DELAY, arrived_before, with_clock
+from kerbline.streaming.event_time import MAX_DELAY
+from kerbline.streaming.first_sightings import EVENT_KEY, RESEND_PERIOD, start_on_new_events
 from kerbline.streaming.replay import replay_feed
 
-# A message that takes this long or longer is ignored, which bounds how long events are remembered.
-RESEND_PERIOD = timedelta(hours=1)
 UNIQUE_EVENT_SCHEMA = (
     "ride_id bigint, is_start boolean, event_ms bigint, "
     "start_lon float, start_lat float, end_lon float, end_lat float, arrival_ms bigint"
@@ -55,43 +54,21 @@ def late_events(
     )
 
 
-def recent_events(feed: DataFrame, period: timedelta) -> DataFrame:
-    """The usable events that arrived within `period`, with `event_time` cut to milliseconds."""
-    return (
-        usable(feed)
-        .where(arrived_before(F.col("event_time"), period))
-        .withColumn("event_time", F.timestamp_millis(F.unix_millis("event_time")))
-    )
-
-
 def start_deduplicating(
     feed: DataFrame, target: StreamTarget, period: timedelta = RESEND_PERIOD
 ) -> StreamingQuery:
     """Pass on each event, known by its ride, kind and millisecond, once and without waiting.
 
     The first message to arrive wins, and of simultaneous ones that with the least coordinates.
-    `dropDuplicates` would keep an arbitrary one and shuffle every copy. An aggregation does
-    neither, but reports an event again with each later copy; those reports are told apart by the
-    micro-batches, known by their timestamps, that have contributed.
+    Messages that take `period` or longer are ignored.
     """
-    events = with_clock(recent_events(feed, period), period + timedelta(milliseconds=1))
-    first_sightings = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("ride_id", "is_start", "event_time")
-        .agg(
-            F.min(F.struct("arrival_time", *COORDINATES)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select(
-            "ride_id",
-            "is_start",
-            F.unix_millis("event_time").alias("event_ms"),
-            *[f"first.{name}" for name in COORDINATES],
-            F.unix_millis("first.arrival_time").alias("arrival_ms"),
-        )
-    )
-    return target.each_batch(first_sightings, target.append_batch, "update")
+
+    def first_messages(new: DataFrame, known: DataFrame) -> DataFrame:
+        arrival_ms = F.unix_millis("arrival_time").alias("arrival_ms")
+        return new.select(*EVENT_KEY, *COORDINATES, arrival_ms)
+
+    messages = feed.select(*EVENT_COLUMNS, "arrival_time")
+    return start_on_new_events(messages, target, first_messages, period)
 
 
 def start_cleansing(

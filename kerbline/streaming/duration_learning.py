@@ -25,7 +25,7 @@ from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.ride_lines import COORDINATES
 from kerbline.sources.tables import read_events
 from kerbline.storage.table import Table
-from kerbline.streaming.cleansing import RESEND_PERIOD, recent_events
+from kerbline.streaming.first_sightings import RESEND_PERIOD, recent_events
 from kerbline.streaming.replay import replay_feed
 
 PREDICTION_SCHEMA = "ride_id bigint, pickup_ms bigint, predicted_s double, learned_trips bigint"
@@ -94,7 +94,7 @@ def _messages(feed: DataFrame, city: City) -> DataFrame:
     """Each message as its `ride_id` with either a `pickup` or a `dropoff`."""
     pickup = F.struct("arrival_time", "event_time", "start_cell", "end_cell")
     return (
-        recent_events(feed, RESEND_PERIOD)
+        recent_events(feed)
         .where(is_city_ride(city) | ~F.col("is_start"))
         .withColumns(route_cells(city))
         .select(

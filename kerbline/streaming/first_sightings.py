@@ -1,0 +1,92 @@
+"""Telling new ride events from those that a live job has seen before.
+
+The events of the last hours are kept as Parquet beside the checkpoint: each micro-batch appends its
+new ones, and whole batches are forgotten as they age. Looking them up is then an ordinary join.
+Keyed streaming state would cost a read, a write and a delete for every single event, shuffle every
+copy of a repeated one, and keep an arbitrary copy where this keeps a defined one.
+"""
+
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from kerbline.functions.clock import millis
+from kerbline.operators.rides import usable
+from kerbline.sinks.streams import StreamTarget
+from kerbline.storage.table import Table
+from kerbline.streaming.event_time import arrived_before
+
+EVENT_KEY = ["ride_id", "is_start", "event_ms"]
+# A message that takes this long or longer is ignored, which bounds how long events are remembered.
+RESEND_PERIOD = timedelta(hours=1)
+# Events are remembered this much longer, in case the feed's files come slightly out of order.
+FILE_DISORDER = timedelta(minutes=15)
+
+
+def recent_events(feed: DataFrame, period: timedelta = RESEND_PERIOD) -> DataFrame:
+    """The usable events that arrived less than `period` after they happened."""
+    return usable(feed).where(arrived_before(F.col("event_time"), period))
+
+
+def start_on_new_events(
+    feed: DataFrame,
+    target: StreamTarget,
+    emit: Callable[[DataFrame, DataFrame], DataFrame],
+    period: timedelta = RESEND_PERIOD,
+    look_back: timedelta = timedelta(0),
+) -> StreamingQuery:
+    """For each micro-batch, append `emit(new events, known events)` to the target.
+
+    An event is known by `EVENT_KEY`. Its other columns come from the first message to arrive, and
+    among simultaneous ones from the least in the order of the feed's columns. The known events
+    include all that happened up to `look_back` before any new one. They are committed after the
+    output, so a repeated batch finds the same events new again.
+    """
+    others = [c for c in feed.columns if c not in (*EVENT_KEY, "event_time", "arrival_time")]
+    messages = (
+        recent_events(feed, period)
+        .withColumn("event_ms", F.unix_millis("event_time"))
+        .select(*EVENT_KEY, F.struct("arrival_time", *others).alias("message"))
+    )
+    memory = Table(feed.sparkSession, f"{target.checkpoint}/known_events")
+    memory.create(messages.select(*EVENT_KEY).schema)
+    memory_ms = millis(period + look_back + FILE_DISORDER)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if memory.progress.get("batch_id", -1) >= batch_id:
+            return
+        known = memory.read()
+        new = (
+            batch.groupBy(*EVENT_KEY)
+            .agg(F.min("message").alias("message"))
+            .join(known, EVENT_KEY, "left_anti")
+            .select(*EVENT_KEY, "message.*")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        try:
+            target.append_batch(emit(new, known), batch_id)
+            _remember(new, memory, batch_id, memory_ms)
+        finally:
+            new.unpersist()
+
+    return target.each_batch(messages, handle)
+
+
+def _remember(new: DataFrame, memory: Table, batch_id: int, memory_ms: int) -> None:
+    """Add the batch's events that can still matter, and drop the batches of which none can."""
+    latest_ms, now_ms = new.agg(F.max("event_ms"), F.max(F.unix_millis("arrival_time"))).first()
+    if now_ms is None:
+        return
+    oldest_ms = now_ms - memory_ms
+    latest = {**memory.progress.get("latest_ms", {}), str(batch_id): latest_ms}
+    alive = {batch: event_ms for batch, event_ms in latest.items() if event_ms >= oldest_ms}
+    memory.replace_partitions(
+        new.where(F.col("event_ms") >= oldest_ms).select(*EVENT_KEY),
+        F.lit(batch_id),
+        progress={"batch_id": batch_id, "latest_ms": alive},
+        drop=latest.keys() - alive.keys(),
+    )

@@ -1,91 +1,91 @@
 """Running a live job over stored history, to backfill its output or to try out a change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.operators.running import BLOCK, with_block
-from kerbline.sinks.streams import HEAP_STATE, STATE_STORE, StreamTarget
+from kerbline.sinks.streams import HEAP_STATE, STATE_CHANGELOG, STATE_STORE, StreamTarget
 from kerbline.sources.tables import read_events, read_text_table
 from kerbline.storage.scratch import scratch_folder
 from kerbline.storage.table import Table
 
-# A long history is cut into more micro-batches, of about this many rows for each core.
-BATCH_ROWS_PER_CORE = 2_000_000
+# A history is cut into at least this many micro-batches, and into more if they would otherwise
+# exceed about this many rows for each core.
+MIN_BATCHES = 2
+BATCH_ROWS_PER_CORE = 1_000_000
 # The state of a history this short fits the heap, which is quicker to set up than RocksDB.
-HEAP_STATE_ROWS = 1_000_000
+HEAP_STATE_ROWS = 500_000
+
+Start = Callable[[StreamTarget], StreamingQuery]
 
 
 class Replay:
     """The rows of `history`, unchanged, as a `stream` in order of the timestamp `arrival`.
 
-    The history is cut into at least `batches` spans of time, without a shuffle. Each becomes one
-    micro-batch, so rows that arrived together stay together. The job is stopped after each span and
-    started again from its checkpoint, just as a scheduler would run it. A replay runs one job.
+    The history is cut into spans of time, without a shuffle. Each becomes one micro-batch, so rows
+    that arrived together stay together. The job is stopped after each span and started again from
+    its checkpoint, just as a scheduler would run it. A replay runs one job.
     """
 
-    def __init__(self, history: DataFrame, arrival: Column, batches: int = 3) -> None:
+    def __init__(self, history: DataFrame, arrival: Column, batches: int | None = None) -> None:
         self._history = history
         self._arrival = arrival
-        self._batches = batches
+        self._min_batches = batches or MIN_BATCHES
         self._spark = history.sparkSession
         self._folder = scratch_folder(self._spark, "replay")
-        self._inbox = self._folder / "inbox"
+        self._inbox, self._output = self._folder / "inbox", self._folder / "output"
         self._inbox.make_folder()
+        self._output.make_folder()
         reader = self._spark.readStream.schema(history.schema)
         self.stream = reader.parquet(str(self._inbox), recursiveFileLookup=True)
 
-    def run(self, start: Callable[[StreamTarget], StreamingQuery], output: str | None = None) -> str:
-        """Feed all history to the job that `start` starts, and return where its output is."""
-        output = output or str(self._folder / "output")
+    def appended(self, rows: DataFrame) -> DataFrame:
+        """Everything that `rows`, a transformation of `stream`, emits over the whole history."""
+        self._run(lambda target: target.append(rows), close_windows=True)
+        return self._spark.read.schema(rows.schema).parquet(str(self._output))
+
+    def batches(self, start: Start, schema: str) -> DataFrame:
+        """Everything that a job adds to its output with `StreamTarget.append_batch`."""
+        self._run(start)
+        return self._spark.read.schema(schema).parquet(str(self._output), recursiveFileLookup=True)
+
+    def table(self, start: Start) -> DataFrame:
+        """The rows of the `Table` that a job keeps, as they stand after the whole history."""
+        self._run(start)
+        return Table(self._spark, self._output).read()
+
+    def _run(self, start: Start, close_windows: bool = False) -> None:
+        rows, cores = self._history.count(), self._spark.sparkContext.defaultParallelism
+        span_count = max(self._min_batches, rows // (BATCH_ROWS_PER_CORE * cores))
+        spans = with_block(self._history, [F.unix_micros(self._arrival)], span_count, rows)
         waiting = self._folder / "waiting"
-        spans = with_block(
-            self._history, [F.unix_micros(self._arrival)], self._batches, self._batch_rows()
-        )
-        spans.write.partitionBy(BLOCK).parquet(str(waiting))
+        spans.write.option("parquet.enable.dictionary", False).parquet(str(waiting), partitionBy=BLOCK)
+
         numbers = sorted(int(name.partition("=")[2]) for name in waiting.names()) or [0]
-        settings = self._state_settings()
+        settings = self._state_settings(rows, cores)
         for number in numbers:
             span = waiting / f"{BLOCK}={number}"
             if span.exists():
                 span.move_to(self._inbox / str(number))
-            # What a span closes is emitted along with the next, so only the last needs a batch of
-            # its own for that.
-            closing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(number == numbers[-1])}
-            checkpoint = str(self._folder / "checkpoint")
-            start(StreamTarget(output, checkpoint, settings=settings | closing)).awaitTermination()
+            # What a span closes is emitted with the next, so only the last needs an extra batch.
+            closing = close_windows and number == numbers[-1]
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(closing)
+            target = StreamTarget(str(self._output), f"{self._folder}/checkpoint", settings=settings)
+            start(target).awaitTermination()
         self._inbox.discard()
-        return output
-
-    def appended(self, rows: DataFrame) -> DataFrame:
-        """Everything that `rows`, a transformation of `stream`, emits over the whole history."""
-        return self._spark.read.schema(rows.schema).parquet(self.run(lambda to: to.append(rows)))
-
-    def batches(self, start: Callable[[StreamTarget], StreamingQuery], schema: str) -> DataFrame:
-        """Everything that a job adds to its output with `StreamTarget.append_batch`."""
-        output = self._folder / "output"
-        output.make_folder()
-        reader = self._spark.read.schema(schema)
-        return reader.parquet(self.run(start, str(output)), recursiveFileLookup=True)
-
-    def upserted(self, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The table that `changes`, an aggregation of `stream`, leaves behind."""
-        return Table(self._spark, self.run(lambda to: to.upsert(changes, key))).read()
-
-    def _batch_rows(self) -> int:
-        return BATCH_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
 
-    def _state_settings(self) -> dict[str, str]:
-        if self._history.count() > HEAP_STATE_ROWS:
-            return {}
-        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        cores = self._spark.sparkContext.defaultParallelism
-        return {STATE_STORE: HEAP_STATE, "spark.sql.shuffle.partitions": str(min(partitions, cores))}
+    def _state_settings(self, rows: int, cores: int) -> dict[str, str]:
+        if rows > HEAP_STATE_ROWS:
+            # Every restart would have to apply a changelog again; snapshots just load.
+            return {STATE_CHANGELOG: "false"}
+        partitions = min(int(self._spark.conf.get("spark.sql.shuffle.partitions")), cores)
+        return {STATE_STORE: HEAP_STATE, "spark.sql.shuffle.partitions": str(partitions)}
 
 
-def replay_events(events: DataFrame, batches: int = 3) -> Replay:
+def replay_events(events: DataFrame, batches: int | None = None) -> Replay:
     """Ride events in order of arrival.
 
     An event from a meter whose clock is ahead waits for its own `event_time`, so that it can't

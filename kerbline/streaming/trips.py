@@ -4,54 +4,47 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.clock import floor_to, interval, millis
-from kerbline.operators.batches import drop_local_copies
-from kerbline.streaming.cleansing import RESEND_PERIOD, recent_events
+from kerbline.functions.clock import floor_to, millis
+from kerbline.sinks.streams import StreamTarget
 from kerbline.streaming.event_time import MAX_DELAY, with_clock
+from kerbline.streaming.first_sightings import EVENT_KEY, RESEND_PERIOD, start_on_new_events
 from kerbline.streaming.replay import replay_feed
 
 LONGEST_RIDE = timedelta(hours=2)
 MILLISECOND = timedelta(milliseconds=1)
+TRIP_SCHEMA = "ride_id bigint, start_ms bigint, end_ms bigint, duration_ms bigint"
 
 
-def live_trips(
-    feed: DataFrame, longest: timedelta = LONGEST_RIDE, period: timedelta = RESEND_PERIOD
-) -> DataFrame:
-    """Each pickup matched with its ride's drop-offs up to `longest` later, whichever came first.
+def start_matching_trips(
+    feed: DataFrame,
+    target: StreamTarget,
+    longest: timedelta = LONGEST_RIDE,
+    period: timedelta = RESEND_PERIOD,
+) -> StreamingQuery:
+    """Append each pickup with its ride's drop-offs up to `longest` later, whichever came first.
 
-    Copies are removed before the join, so a trip is emitted once. The join key includes a slot of
-    time, so an id that is reused endlessly is spread out and only meets events of about its time.
-    Events are forgotten when nothing that arrives within `period` can match them any more.
+    A trip is emitted once, with the batch that brings the second of its two events. The join key
+    includes a slot of time, so an id that is reused endlessly is spread over many tasks and only
+    meets events of about its own time. Messages that take `period` or longer are ignored.
     """
-    events = (
-        drop_local_copies(recent_events(feed, period).select("ride_id", "is_start", "event_time"))
-        .withWatermark("event_time", interval(period + MILLISECOND))
-        .dropDuplicates()
-    )
-    event_ms, slot_ms = F.unix_millis("event_time"), 4 * millis(longest)
-    pickups = events.where("is_start").select(
-        "ride_id",
-        F.col("event_time").alias("start_time"),
-        _each_slot(event_ms, event_ms + millis(longest), slot_ms),
-    )
-    dropoffs = events.where(~F.col("is_start")).select(
-        "ride_id", F.col("event_time").alias("end_time"), floor_to(event_ms, slot_ms).alias("slot")
-    )
-    start, end = F.col("start_time"), F.col("end_time")
-    matches = (
-        (F.col("pickup.ride_id") == F.col("dropoff.ride_id"))
-        & (F.col("pickup.slot") == F.col("dropoff.slot"))
-        & end.between(start, start + F.expr(f"INTERVAL {interval(longest)}"))
-    )
-    return (
-        pickups.alias("pickup")
-        .join(dropoffs.alias("dropoff"), matches)
-        .select(
-            "pickup.ride_id", F.unix_millis(start).alias("start_ms"), F.unix_millis(end).alias("end_ms")
+    start, end, longest_ms = F.col("start_ms"), F.col("end_ms"), millis(longest)
+    slot_ms = 2 * longest_ms
+
+    def finished_trips(new: DataFrame, known: DataFrame) -> DataFrame:
+        events = new.select(*EVENT_KEY, F.lit(True)).union(known.select(*EVENT_KEY, F.lit(False)))
+        pickups = events.where("is_start").drop("is_start").toDF("ride_id", "start_ms", "new_start")
+        dropoffs = events.where("NOT is_start").drop("is_start").toDF("ride_id", "end_ms", "new_end")
+        return (
+            pickups.select("*", _each_slot(start, start + longest_ms, slot_ms))
+            .join(dropoffs.withColumn("slot", floor_to(end, slot_ms)), ["ride_id", "slot"])
+            .where(end.between(start, start + longest_ms) & (F.col("new_start") | F.col("new_end")))
+            .select("ride_id", start, end, (end - start).alias("duration_ms"))
         )
-        .withColumn("duration_ms", F.col("end_ms") - F.col("start_ms"))
-    )
+
+    messages = feed.select("ride_id", "is_start", "event_time", "arrival_time")
+    return start_on_new_events(messages, target, finished_trips, period, look_back=longest)
 
 
 def live_overdue_rides(
@@ -105,7 +98,7 @@ def _each_slot(from_ms: Column, to_ms: Column, slot_ms: int) -> Column:
 def stream_ride_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The finished trips that the live job emits over the stored feed."""
     replay = replay_feed(spark, tables, "ride_id")
-    return replay.appended(live_trips(replay.stream))
+    return replay.batches(lambda to: start_matching_trips(replay.stream, to), TRIP_SCHEMA)
 
 
 def stream_overdue_rides(spark: SparkSession, tables: str) -> DataFrame:

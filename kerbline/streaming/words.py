@@ -115,7 +115,7 @@ def start_frequent_words(
 def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """The live table of word totals as it stands after the stored lines."""
     replay = replay_text(spark, tables)
-    return Table(spark, replay.run(lambda to: start_word_totals(replay.stream, to))).read()
+    return replay.table(lambda to: start_word_totals(replay.stream, to))
 
 
 def stream_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,10 +133,10 @@ def stream_popular_words(spark: SparkSession, tables: str) -> DataFrame:
 def stream_approx_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """The live estimates of different words per channel and day after the stored lines."""
     replay = replay_text(spark, tables, "channel")
-    return replay.upserted(live_vocabulary(replay.stream), VOCABULARY_KEY)
+    return replay.table(lambda to: to.upsert(live_vocabulary(replay.stream), VOCABULARY_KEY))
 
 
 def stream_approx_frequent_words(spark: SparkSession, tables: str) -> DataFrame:
     """The live list of the most frequent words as it stands after the stored lines."""
     replay = replay_text(spark, tables)
-    return Table(spark, replay.run(lambda to: start_frequent_words(replay.stream, to))).read()
+    return replay.table(lambda to: start_frequent_words(replay.stream, to))

@@ -4,11 +4,13 @@ import pytest
 
 from kerbline.catalog import REPORTS
 from kerbline.definitions import definition, has_definition
+from kerbline.streaming import replay
 from tests.support import assert_same_table, sql
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if has_definition(name)])
-def test_report_equals_its_definition(spark, tables, name):
+def test_report_equals_its_definition(spark, tables, name, monkeypatch):
+    monkeypatch.setattr(replay, "MIN_BATCHES", 4)
     expected = sql(tables, definition(name)).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_table(REPORTS[name](spark, tables).toArrow(), expected)

@@ -66,7 +66,7 @@ def test_marks_run_across_stretches_without_gap_or_repeat(spark):
 
 def test_blocks_are_ordered_and_even_although_one_value_leads_most_rows(spark):
     rows = spark.range(40_000).select(F.greatest("id", F.lit(30_000)).alias("first"), "id")
-    blocks = with_block(rows, ["first", "id"], min_blocks=11).groupBy("block")
+    blocks = with_block(rows, ["first", "id"], blocks=11).groupBy("block")
     spans = rows_of(blocks.agg(F.min("id"), F.max("id"), F.count("*")))
     assert [span[0] for span in spans] == list(range(11))
     assert all(earlier[2] < later[1] for earlier, later in itertools.pairwise(spans))
@@ -144,8 +144,3 @@ def test_chained_logic_may_be_opaque_python(spark):
         count="n",
     )
     assert rows_of(found) == [(1, 40), (2, 40), (3, 10), (4, 20), (6, 10), (8, 10)]
-
-
-def test_local_copies_are_dropped_but_no_row_is_lost(spark):
-    rows = spark.range(9000, numPartitions=2).select(F.nullif(F.col("id") % 3, F.lit(0)).alias("n"))
-    assert Counter(n for (n,) in batches.drop_local_copies(rows).collect()) == {None: 2, 1: 2, 2: 2}

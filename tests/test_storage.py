@@ -64,8 +64,8 @@ def test_a_long_run_folds_its_upserts_and_clears_only_its_own_old_data(spark, tm
 
 def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     table = Table(spark, str(tmp_path))
-    table.replace_partitions(pairs(spark, ("a", 1), ("b", 2), ("c", 2)), "v")
-    table.replace_partitions(pairs(spark, ("d", 2), ("e", 3)), "v")
+    table.replace_partitions(pairs(spark, ("a", 1), ("b", 2), ("c", 2)), F.col("v"))
+    table.replace_partitions(pairs(spark, ("d", 2), ("e", 3)), F.col("v"))
     assert rows_of(table.read()) == [("a", 1), ("d", 2), ("e", 3)]
     assert rows_of(table.read(partitions=[1, 3, 4])) == [("a", 1), ("e", 3)]
 

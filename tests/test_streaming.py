@@ -133,10 +133,22 @@ def test_copies_are_recognised_after_a_restart(job):
 
 
 def test_a_dropoff_waits_across_a_restart_for_its_pickup(job):
-    live = job(appending(trips.live_trips))
+    live = job(trips.start_matching_trips)
     live.feed(event(at(10), is_start=False))
     live.feed(event(at(0), arrival=at(30)), event(at(10), is_start=False, arrival=at(31)))
-    assert live.appended() == [(1, ms(0), ms(10), 600_000)]
+    live.repeat_last_batch()
+    assert live.appended("start_ms", "end_ms", "duration_ms") == [(ms(0), ms(10), 600_000)]
+
+
+def test_events_are_remembered_as_long_as_they_can_be_matched_and_no_longer(spark, job):
+    live = job(trips.start_matching_trips)
+    live.feed(event(at(0)))
+    live.feed(event(at(179), ride_id=2))
+    live.feed(event(at(120), is_start=False, arrival=at(179, 59)))
+    live.feed(event(at(1000), ride_id=3))
+    assert live.appended("ride_id", "duration_ms") == [(1, 7_200_000)]
+    known = Table(spark, f"{live.target.checkpoint}/known_events").read()
+    assert rows_of(known, "ride_id") == [(3,)]
 
 
 def test_an_alert_falls_a_minute_after_the_deadline(job):
