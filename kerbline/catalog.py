@@ -9,6 +9,7 @@ from kerbline.learning.rhythms import cell_rhythm_clusters
 from kerbline.learning.stands import pickup_stand_centres
 from kerbline.learning.terminal_forecasts import busiest_terminal_forecast, terminal_demand_forecast
 from kerbline.learning.trip_duration import trip_duration_model
+from kerbline.plans.airport.hindsight import busiest_terminal_hindsight
 from kerbline.plans.airport.hourly import (
     busiest_terminal,
     terminal_hourly_counts,
@@ -29,10 +30,17 @@ from kerbline.plans.cells.areas import area_daily_rides
 from kerbline.plans.cells.custom_reports import corridor_cell_load, window_apply, window_reduce
 from kerbline.plans.cells.daily_tables import approx_cell_taxis, cell_counts_daily_merge
 from kerbline.plans.cells.demand import cell_demand_surges, cell_net_flow, grid_heatmap_levels
-from kerbline.plans.cells.tagging import event_cell_tagging, nearest_place, place_tagging
+from kerbline.plans.cells.tagging import (
+    event_cell_tagging,
+    geofence_filter,
+    nearest_place,
+    place_tagging,
+    terminal_filter,
+)
 from kerbline.plans.feed.ingest import ride_file_audit, ride_file_ingest
 from kerbline.plans.feed.latest_events import ride_event_upsert
 from kerbline.plans.feed.quality import event_disorder_profile, ride_feed_quality
+from kerbline.plans.feed.reconciliation import file_feed_reconciliation
 from kerbline.plans.flows.districts import flow_districts
 from kerbline.plans.flows.network import cell_flow_rank, terminal_reach_times
 from kerbline.plans.flows.routes import approx_frequent_routes, origin_destination_flows
@@ -43,6 +51,7 @@ from kerbline.plans.popularity.crowds import (
     popular_place_episodes,
 )
 from kerbline.plans.popularity.places import (
+    popular_cells,
     popular_places,
     sliding_cell_counts,
     top_cells_per_window,
@@ -88,9 +97,11 @@ REPORTS: dict[str, Report] = {
         popular_neighbourhoods,
         hotspot_regions,
         popular_places,
+        popular_cells,
         sliding_cell_counts,
         top_cells_per_window,
         popularity_threshold_sweep,
+        busiest_terminal_hindsight,
         terminal_hourly_counts,
         busiest_terminal,
         terminal_hourly_taxis,
@@ -110,6 +121,8 @@ REPORTS: dict[str, Report] = {
         cell_net_flow,
         grid_heatmap_levels,
         cell_demand_surges,
+        geofence_filter,
+        terminal_filter,
         event_cell_tagging,
         place_tagging,
         nearest_place,
@@ -126,6 +139,7 @@ REPORTS: dict[str, Report] = {
         ride_event_upsert,
         ride_feed_quality,
         event_disorder_profile,
+        file_feed_reconciliation,
         word_count,
         tokenize,
         running_word_count,

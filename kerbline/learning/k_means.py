@@ -82,7 +82,7 @@ class KMeans:
         return Clustering(centres, sums[:, 0], means, sums[:, 1].sum(), sums[:, 2].sum())
 
     def nearest(self, centres: np.ndarray) -> Column:
-        """For each point, the `centre` nearest to it, the first on a tie, and `squared` distance."""
+        """Each point's nearest `centre`, the first on a tie, and its `squared` distance."""
         scale = self.scale
 
         @F.arrow_udf("centre bigint, squared double")

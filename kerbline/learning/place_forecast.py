@@ -52,7 +52,7 @@ def forecast_popularity(
 
 
 def _cases(events: DataFrame, threshold: int, windows: Windows, city: City) -> DataFrame:
-    """Each window's count, what was known of the cell at its end, and whether the next is popular."""
+    """Each window's count, what was known of the cell at its end, and `next_popular`."""
     event_ms, count = F.unix_millis("event_time"), F.col("ride_count")
     pane = floor_to(event_ms, windows.pane_ms)
     in_last_minute = event_ms >= pane + (windows.pane_ms - MINUTE_MS)
@@ -64,7 +64,8 @@ def _cases(events: DataFrame, threshold: int, windows: Windows, city: City) -> D
     )
 
     def within(age_ms: int, value: Column) -> Column:
-        return F.sum(F.when(F.col("window_end_ms") - F.col("pane_ms") <= age_ms, value).otherwise(0))
+        is_recent = F.col("window_end_ms") - F.col("pane_ms") <= age_ms
+        return F.sum(F.when(is_recent, value).otherwise(0))
 
     in_time = Window.partitionBy(*CELL_SERIES).orderBy("window_end_ms")
     next_count = F.sum(count).over(in_time.rangeBetween(windows.slide_ms, windows.slide_ms))

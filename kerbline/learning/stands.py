@@ -22,8 +22,8 @@ def place_stands(
     """The stands, numbered by longitude and latitude, with the pickups nearest to each.
 
     They are moved until another move would save less than `tolerance` of the squared distances.
-    Most moves are made on one weighted point per cell, so the pickups themselves are read only a few
-    times. The result is never worse than putting the stands in the fullest blocks.
+    Most moves are made on one weighted point per cell, so the pickups themselves are read only a
+    few times. The result is never worse than putting the stands in the fullest blocks.
     """
     pickups = in_cells(events, city).where("is_start")
     cells = checkpointed(

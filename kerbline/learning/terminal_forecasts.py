@@ -57,7 +57,7 @@ def forecast_busiest(
 
 
 def _forecasts(events: DataFrame, holdout: timedelta, city: City) -> DataFrame:
-    """The held-out hours with `predicted_count`, and the terminal's training `wins` at that hour."""
+    """The held-out hours with `predicted_count` and the terminal's training `wins` at that hour."""
     count, usual, trains = F.col("ride_count"), F.col("usual"), ~F.col("held_out")
     terminal = Window.partitionBy("terminal")
     in_time = terminal.orderBy("window_end_ms")

@@ -8,7 +8,7 @@ import itertools
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.storage.scratch import checkpointed
@@ -80,7 +80,8 @@ def page_rank(
         .union(edges.select("target", F.lit(None), F.lit(None)))
         .groupBy("node")
         .agg(F.sum("weight").alias("exits"), F.sum("looping").alias("looping"))
-        .withColumn("leaving", 1 - damping * F.coalesce(F.col("looping") / F.col("exits"), F.lit(0)))
+        .withColumn("looping", F.coalesce(F.col("looping") / F.col("exits"), F.lit(0)))
+        .withColumn("leaving", 1 - damping * F.col("looping"))
     )
     node_count = nodes.count()
     if not node_count:
@@ -111,7 +112,7 @@ def page_rank(
             ).first()
     finally:
         moves.unpersist()
-    stays = walk.join(nodes, "node").select("node", (F.col("visits") / F.col("leaving")).alias("time"))
+    stays = walk.join(nodes, "node").withColumn("time", F.col("visits") / F.col("leaving"))
     (total,) = stays.agg(F.sum("time")).first()
     return stays.select("node", (F.col("time") / total).alias("score"))
 
@@ -122,8 +123,8 @@ def _walk(
     """The `chance` of going to `target` on leaving `source`.
 
     Random jumps, and the way out of a dead end, lead through one extra hub node, which keeps the
-    other scores in proportion and makes a step a single join and sum. Time spent going round a loop
-    is left out, since it slows the convergence and follows directly from the chance of leaving.
+    other scores in proportion and makes a step a single join and sum. Edges from a node to itself
+    are left out, since they slow the convergence and their effect follows from `leaving`.
     """
     follow = damping * F.col("weight") / F.col("exits") / F.col("leaving")
     jump = F.when(F.col("exits").isNull(), 1.0).otherwise((1 - damping) / F.col("leaving"))

@@ -14,6 +14,7 @@ WITH widened AS (
         CASE WHEN is_start THEN start_cell ELSE end_cell END AS cell_id
     FROM widened
 )
-SELECT cells.*, terminal, epoch_us(event_time) // 1000 AS event_ms, epoch_us(arrival_time) // 1000 AS arrival_ms,
+SELECT cells.*, terminal,
+    epoch_us(event_time) // 1000 AS event_ms, epoch_us(arrival_time) // 1000 AS arrival_ms,
     (floor(event_ms / 3600000)::BIGINT + 1) * 3600000 AS hour_end_ms
 FROM cells LEFT JOIN terminal_cells USING (cell_id)

@@ -15,7 +15,7 @@ BLOCK = "block"
 # Blocks are kept to about this many rows, for as long as there are at most `MAX_BLOCKS` of them.
 # That limit and the samples per block bound the sample from which the cuts are chosen.
 BLOCK_ROWS = 5_000_000
-MAX_BLOCKS = 65_536
+MAX_BLOCKS = 32_768
 SAMPLES_PER_BLOCK = 20
 
 
@@ -39,12 +39,14 @@ def with_block(
     sample = sorted(row[0] for row in rows.select(position).sample(fraction, seed=1).collect())
     cuts = [sample[len(sample) * block // blocks] for block in range(1, blocks) if sample]
 
-    # A binary search for the number of cuts at or before the row, one projection per halving.
-    cut_list = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    # A binary search for the number of cuts at or before the row. Each projection finds one more
+    # bit of it, and holds only the cuts that can decide that bit.
     numbered = rows.withColumns({"_position": position, BLOCK: F.lit(0)})
-    for power in reversed(range(len(cuts).bit_length())):
-        passed = F.get(cut_list, F.col(BLOCK) + (2**power - 1)) <= F.col("_position")
-        numbered = numbered.withColumn(BLOCK, F.col(BLOCK) + F.when(passed, 2**power).otherwise(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        deciding = json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        cut = F.get(F.from_json(F.lit(deciding), "array<array<bigint>>"), BLOCK)
+        passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
+        numbered = numbered.withColumn(BLOCK, 2 * F.col(BLOCK) + passed)
     return numbered.drop("_position")
 
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import floor_to, interval, millis
+from kerbline.functions.clock import floor_to, interval, millis, next_mark
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,14 @@ SLIDING_QUARTER_HOUR = Windows(timedelta(minutes=15), timedelta(minutes=5))
 def with_window_end(
     rows: DataFrame, windows: Windows, time: Column | str = "event_time"
 ) -> DataFrame:
-    """Repeat each row for each of its windows, adding `window_end_ms`."""
-    return rows.withColumn("window_end_ms", F.unix_millis(windows.of(time)["end"]))
+    """Repeat each row for each of its windows, adding `window_end_ms`.
+
+    Unlike selecting `Windows.of`, which streams need, this keeps the rows' partitioning.
+    """
+    time_ms, size, slide = F.unix_millis(time), windows.size_ms, windows.slide_ms
+    first_end, last_end = next_mark(time_ms - size, slide) + size, floor_to(time_ms, slide) + size
+    ends = last_end if size == slide else F.explode(F.sequence(first_end, last_end, F.lit(slide)))
+    return rows.where(time_ms.isNotNull()).withColumn("window_end_ms", ends)
 
 
 def count_in_panes(events: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:

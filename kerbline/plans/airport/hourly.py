@@ -22,7 +22,7 @@ def hour_of_day(city: City = NEW_YORK) -> Column:
 
 
 def labelled(counts: DataFrame, city: City = NEW_YORK) -> DataFrame:
-    """Terminal counts as they are reported. Labels repeat, so the window's end stays beside them."""
+    """Terminal counts as reported. Labels repeat, so the window's end stays beside them."""
     return counts.select("terminal", "ride_count", hour_of_day(city), "window_end_ms")
 
 

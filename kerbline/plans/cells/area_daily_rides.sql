@@ -1,7 +1,8 @@
 -- Rides within, out of and into each area per local day.
 WITH rides AS (
     SELECT timezone('America/New_York', event_time)::DATE AS local_date,
-        start_lon::DOUBLE AS x0, start_lat::DOUBLE AS y0, end_lon::DOUBLE AS x1, end_lat::DOUBLE AS y1
+        start_lon::DOUBLE AS x0, start_lat::DOUBLE AS y0,
+        end_lon::DOUBLE AS x1, end_lat::DOUBLE AS y1
     FROM ride_events
     WHERE is_start AND event_time IS NOT NULL
 ), matched AS (

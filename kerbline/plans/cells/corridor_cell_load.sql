@@ -7,7 +7,8 @@ WITH spans AS (
     SELECT *, unnest(range(n + 1)) AS i FROM spans
 )
 SELECT CASE WHEN n = 0 THEN start_cell
-        ELSE start_cell + floor((2 * i * dx + n) / (2 * n)) + 250 * floor((2 * i * dy + n) / (2 * n))
+        ELSE start_cell + floor((2 * i * dx + n) / (2 * n))
+            + 250 * floor((2 * i * dy + n) / (2 * n))
     END::INT AS cell_id,
     count(*) AS ride_count
 FROM steps

@@ -32,7 +32,7 @@ def pace(key: tuple, window: Span, chunks: Iterator[Chunk]) -> Iterator[tuple[in
         return
     events_before = np.concatenate([[0], *(part["copies"] for part in parts)]).cumsum()
     per_minute = events_before[times.searchsorted(times + PEAK_SPAN_MS)] - events_before[:-1]
-    lull = max(times[0] - window.start_ms, (times[1:] - times[:-1]).max(), window.end_ms - times[-1])
+    lull = max(times[0] - window.start_ms, np.diff(times).max(), window.end_ms - times[-1])
     yield int(events_before[-1]), int(per_minute.max()), int(lull)
 
 
@@ -43,8 +43,8 @@ def hourly_pace(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
 
 def farther(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     """Pairwise rule: the ride with more grid steps, and then the greater id."""
-    tied = left["grid_steps"] == right["grid_steps"]
-    wins = (left["grid_steps"] > right["grid_steps"]) | (tied & (left["ride_id"] > right["ride_id"]))
+    lead = left["grid_steps"] - right["grid_steps"]
+    wins = (lead > 0) | ((lead == 0) & (left["ride_id"] > right["ride_id"]))
     return left.where(wins, right, axis="index")
 
 
@@ -56,7 +56,8 @@ def farthest_rides(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
         .withColumns(route_cells(city))
         .withColumn("grid_steps", F.abs(dx) + F.abs(dy))
     )
-    return reduce_windows(rides, ["cell_id", "is_start"], HOURLY, ["ride_id", "grid_steps"], farther)
+    keys, values = ["cell_id", "is_start"], ["ride_id", "grid_steps"]
+    return reduce_windows(rides, keys, HOURLY, values, farther)
 
 
 def straight_path(routes: DataFrame, grid: Grid) -> DataFrame:

@@ -1,18 +1,27 @@
-"""Labelling every ride event with where it happened. None of these shuffles the events."""
+"""Labelling and selecting ride events by where they happened, without shuffling them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
 from kerbline.operators.places import with_nearest_place, with_place
-from kerbline.operators.rides import in_cells, located, with_centre, with_terminal
+from kerbline.operators.rides import (
+    at_terminals,
+    geofence,
+    in_cells,
+    located,
+    usable,
+    with_centre,
+    with_terminal,
+)
+from kerbline.sources.ride_lines import COORDINATES
 from kerbline.sources.tables import read_events, read_table
 
 
 def tag_cells(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
     """Each event with its own location, its cell, the cell's centre and its airport terminal."""
-    tagged = with_terminal(with_centre(located(events, city), city, "centre_lon", "centre_lat"), city)
-    return tagged.select(
+    centred = with_centre(located(events, city), city, "centre_lon", "centre_lat")
+    return with_terminal(centred, city).select(
         *_identity(), "lon", "lat", "cell_id", "centre_lon", "centre_lat", "terminal"
     )
 
@@ -35,6 +44,16 @@ def _identity() -> list[Column | str]:
     return ["ride_id", "is_start", F.unix_millis("event_time").alias("event_ms")]
 
 
+def geofence_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """The ride events whose ride both starts and ends in the city."""
+    return geofence(usable(read_events(spark, tables))).select(*_identity(), *COORDINATES)
+
+
+def terminal_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """The ride events at an airport terminal, wherever the ride's other point is."""
+    return at_terminals(read_events(spark, tables)).select(*_identity(), "cell_id", "terminal")
+
+
 def event_cell_tagging(spark: SparkSession, tables: str) -> DataFrame:
     """Every ride event with its location, grid cell, cell centre and airport terminal."""
     return tag_cells(read_events(spark, tables))

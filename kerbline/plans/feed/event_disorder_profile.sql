@@ -10,7 +10,8 @@ WITH timed AS (
     SELECT unnest([0, 10, 30, 60, 300, 900, 3600, 86400]) AS delay_s
 )
 SELECT delay_s, (SELECT count(*) FROM timed) AS row_count,
-    (SELECT count(*) FROM timed WHERE latest_us - delay_s::BIGINT * 1000000 > event_us) AS behind_rows,
+    (SELECT count(*) FROM timed WHERE latest_us - delay_s::BIGINT * 1000000
+        > event_us) AS behind_rows,
     (SELECT count(*) FROM timed WHERE latest_us - delay_s::BIGINT * 1000000
         >= (floor(event_us / 300000000)::BIGINT + 1) * 300000000) AS sliding_late_rows,
     (SELECT count(*) FROM timed WHERE latest_us - delay_s::BIGINT * 1000000

@@ -21,7 +21,9 @@ PRECEDENCE = ("line_id", "arrival_time", "event_time", *COORDINATES)
 
 
 def merge_feed(events: DataFrame, table: Table) -> None:
-    _merge(usable(events).withColumn("line_id", F.lit(None).cast("bigint")), table, from_files=False)
+    """Merge rows shaped like the table `ride_events`."""
+    versions = usable(events).withColumn("line_id", F.lit(None).cast("bigint"))
+    _merge(versions, table, from_files=False)
 
 
 def merge_lines(lines: DataFrame, table: Table, quarantine: Table) -> None:

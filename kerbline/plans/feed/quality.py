@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
@@ -78,11 +78,12 @@ def disorder_profile(events: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELA
     overshoots = fronts.select(
         "rows", *[(F.col("front_us") - limit).alias(name) for name, limit in limits.items()]
     )
-    too_short = [
-        F.greatest(F.lit(-1), *[F.when(F.col(name) >= s * 1_000_000, s) for s in delays_s]).alias(name)
-        for name in limits
-    ]
-    classes = overshoots.groupBy(*too_short).agg(F.sum("rows").alias("rows"))
+
+    def longest_too_short(name: str) -> Column:
+        exceeded = [F.when(F.col(name) >= delay * 1_000_000, delay) for delay in delays_s]
+        return F.greatest(F.lit(-1), *exceeded).alias(name)
+
+    classes = overshoots.groupBy(*map(longest_too_short, limits)).agg(F.sum("rows").alias("rows"))
 
     # One class without rows keeps every delay in the report even if the feed is empty.
     no_rows = events.sparkSession.range(1).toDF("rows")

@@ -32,7 +32,7 @@ def draw_districts(
 ) -> DataFrame:
     """Every cell's `district_id`, its rides, and how many of them end in the same district.
 
-    Districts are cut, along the lines that rides cross least, for as long as the share `containment`
+    Districts are cut along the lines that rides cross least, for as long as the share `containment`
     of all rides stays within a district and each district keeps `min_share` of all rides' ends.
     """
     if not 0.02 <= min_share <= 0.5:

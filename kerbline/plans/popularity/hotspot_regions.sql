@@ -17,7 +17,7 @@ WITH RECURSIVE spots AS (
     SELECT spot, min(origin) AS region FROM reached GROUP BY spot
 )
 SELECT is_start, min(window_end_ms) AS first_end_ms, arg_min(cell_id, spot) AS first_cell,
-    max(window_end_ms) AS last_end_ms, count(*) AS spot_count, count(DISTINCT cell_id) AS cell_count,
-    max(ride_count) AS peak_count
+    max(window_end_ms) AS last_end_ms, count(*) AS spot_count,
+    count(DISTINCT cell_id) AS cell_count, max(ride_count) AS peak_count
 FROM spots JOIN regions USING (spot)
 GROUP BY is_start, region

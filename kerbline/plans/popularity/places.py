@@ -62,6 +62,11 @@ def popular_places(spark: SparkSession, tables: str) -> DataFrame:
     return run_on_archive(spark, find_popular_places, tables)
 
 
+def popular_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """The popular places over the whole stored feed, however late its events arrived."""
+    return find_popular_places(read_events(spark, tables))
+
+
 def sliding_cell_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The full history of pickups and drop-offs per cell and sliding quarter hour."""
     return count_cells(read_events(spark, tables))

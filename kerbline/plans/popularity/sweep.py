@@ -32,7 +32,7 @@ def sweep_thresholds(
     slide = timedelta(minutes=slide_minutes)
     panes = count_in_panes(in_city(events, city), CELL_SERIES, Windows(slide, slide))
 
-    # A pane is `age` minutes old at a window's end, and counts for the lengths that reach back to it.
+    # A pane is `age` minutes old at a window's end, and counts for the lengths that reach it.
     ages = list(range(slide_minutes, max(window_minutes) + 1, slide_minutes))
     counts_by_length = [
         F.sum(F.when(F.col("age") <= minutes, F.col("ride_count"))) for minutes in window_minutes

@@ -5,8 +5,8 @@ WITH shares AS (
     FROM hourly_word_counts
 )
 SELECT window_end_ms,
-    row_number() OVER (PARTITION BY window_end_ms ORDER BY of_word DESC, occurrences DESC, word)::INT
-        AS word_rank,
+    row_number() OVER (
+        PARTITION BY window_end_ms ORDER BY of_word DESC, occurrences DESC, word)::INT AS word_rank,
     word, occurrences AS word_count, of_word / of_all AS lift
 FROM shares
 WHERE occurrences >= 10

@@ -12,7 +12,7 @@ SELECT *, CASE
     WHEN NOT regexp_full_match(f[3], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d'
             || '(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)')
         OR try_cast(f[3] AS TIMESTAMPTZ) IS NULL THEN 'bad_event_time'
-    WHEN NOT list_bool_and([regexp_full_match(field, '(-?[0-9]+([.][0-9]+)?)?') FOR field IN f[4:7]])
+    WHEN NOT list_bool_and([regexp_full_match(c, '(-?[0-9]+([.][0-9]+)?)?') FOR c IN f[4:7]])
         THEN 'bad_coordinate'
     ELSE 'valid' END AS outcome
 FROM split

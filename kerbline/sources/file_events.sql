@@ -1,10 +1,11 @@
 -- The valid ride lines as typed events, with the cells of both their points.
 WITH typed AS (
-    SELECT line_id, file_name, try_cast(f[1] AS BIGINT) AS ride_id, lower(f[2]) = 'true' AS is_start,
-        epoch_ms(try_cast(f[3] AS TIMESTAMPTZ)) AS event_ms,
+    SELECT line_id, file_name, try_cast(f[1] AS BIGINT) AS ride_id,
+        lower(f[2]) = 'true' AS is_start, epoch_ms(try_cast(f[3] AS TIMESTAMPTZ)) AS event_ms,
         try_cast(f[4] AS FLOAT) AS start_lon, try_cast(f[5] AS FLOAT) AS start_lat,
         try_cast(f[6] AS FLOAT) AS end_lon, try_cast(f[7] AS FLOAT) AS end_lat,
-        start_lon::DOUBLE AS x0, start_lat::DOUBLE AS y0, end_lon::DOUBLE AS x1, end_lat::DOUBLE AS y1
+        start_lon::DOUBLE AS x0, start_lat::DOUBLE AS y0,
+        end_lon::DOUBLE AS x1, end_lat::DOUBLE AS y1
     FROM checked_lines
     WHERE outcome = 'valid'
 )

@@ -13,6 +13,9 @@ from kerbline.sources.feeds import watchable
 from kerbline.sources.tables import read_table, spread
 from kerbline.storage.paths import SharedPath
 
+PARTS_PER_CORE = 16
+MIN_PART_LINES, MAX_PART_LINES = 20_000, 2_000_000
+
 
 def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one ride file, or of all files in a folder or matching a glob."""
@@ -47,15 +50,17 @@ def _lines(reader: DataFrameReader | DataStreamReader, path: str, in_parts: bool
 def write_ride_files(lines: DataFrame, folder: str) -> None:
     """Write rows of `file_name` and `value` to a new folder as gzip ride files, in parts.
 
-    Small files become one part each, and big ones as many as keep the tasks even. A line feed inside
-    a value is written as a space, so that one row stays one line.
+    A file that holds much of the input is cut into enough parts to give every core some. A line
+    feed inside a value is written as a space, so that one row stays one line.
     """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    part_lines = min(max(lines.count() // (PARTS_PER_CORE * cores), MIN_PART_LINES), MAX_PART_LINES)
     parts = lines.select(
         F.url_encode("file_name").alias("file"),
         F.replace(F.col("value"), F.lit("\n"), F.lit(" ")).alias("value"),
     ).hint("rebalance", "file")
-    writer = parts.write.partitionBy("file").option("zlib.compress.level", "BEST_SPEED")
-    writer.text(folder, compression="gzip")
+    options = {"maxRecordsPerFile": part_lines, "zlib.compress.level": "BEST_SPEED"}
+    parts.write.partitionBy("file").options(**options).text(folder, compression="gzip")
 
 
 def unpack_archive(spark: SparkSession, tables: str, folder: SharedPath) -> str:

@@ -25,7 +25,8 @@ def live_terminal_counts(
     feed: DataFrame, delay: timedelta = MAX_DELAY, city: City = NEW_YORK
 ) -> DataFrame:
     """The number of events at each terminal, emitted as each hour closes."""
-    return _labelled(_count_hours(at_terminals(with_clock(feed, delay), city), delay, "terminal"), city)
+    counts = _count_hours(at_terminals(with_clock(feed, delay), city), delay, "terminal")
+    return _labelled(counts, city)
 
 
 def live_busiest_terminal(
@@ -41,7 +42,8 @@ def live_busiest_places(
 ) -> DataFrame:
     """For every site in `places`, its place with the most events, emitted as each hour closes."""
     events = in_cells(with_clock(feed, delay), city).join(first_entries(places, city), "cell_id")
-    return busiest(_count_hours(events, delay, "site", "place"), ["site", "window"], "place").select(
+    counts = _count_hours(events, delay, "site", "place")
+    return busiest(counts, ["site", "window"], "place").select(
         "site", F.unix_millis("window.end").alias("window_end_ms"), "place", "ride_count"
     )
 

@@ -37,9 +37,8 @@ def late_events(
     closed_until = arrival_ms - millis(delay)
     # The missed windows start after `event - size`, and no later than this.
     last_start = F.least(event_ms, closed_until - windows.size_ms)
-    starts_span = floor_to(last_start, windows.slide_ms) - floor_to(
-        event_ms - windows.size_ms, windows.slide_ms
-    )
+    before_first = floor_to(event_ms - windows.size_ms, windows.slide_ms)
+    starts = floor_to(last_start, windows.slide_ms) - before_first
     return (
         usable(feed)
         .select(
@@ -47,7 +46,7 @@ def late_events(
             "is_start",
             event_ms.alias("event_ms"),
             arrival_ms.alias("arrival_ms"),
-            F.greatest(starts_span / windows.slide_ms, F.lit(0)).cast("int").alias("missed_sliding"),
+            F.greatest(F.lit(0), starts / windows.slide_ms).cast("int").alias("missed_sliding"),
             (hour_end_ms("event_time") <= closed_until).alias("missed_hourly"),
         )
         .where((F.col("missed_sliding") > 0) | F.col("missed_hourly"))

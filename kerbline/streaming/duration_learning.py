@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ PREDICTION_SCHEMA = "ride_id bigint, pickup_ms bigint, predicted_s double, learn
 # A ride is remembered for as long after its last message as another one may still come.
 MEMORY = timedelta(seconds=MAX_TRIP_SECONDS) + RESEND_PERIOD
 
+_MODELS = pa.schema(
+    {"hour_ms": pa.int64(), "weights": pa.list_(pa.float64()), "learned_trips": pa.int64()}
+)
+
 
 @dataclass(frozen=True)
 class _Knowledge:
@@ -44,7 +49,9 @@ class _Knowledge:
     def plus(self, hour_ms: int, lessons: np.ndarray, half_life: timedelta) -> _Knowledge:
         kept = 0.5 ** (max(hour_ms - self.hour_ms, 0) / millis(half_life))
         sums = kept * np.array(self.sums) + lessons
-        return _Knowledge(max(hour_ms, self.hour_ms), self.trips + int(lessons[0, 0]), sums.tolist())
+        # The first feature is the constant 1, so the first sum of products counts the rides.
+        trips = self.trips + int(lessons[0, 0])
+        return _Knowledge(max(hour_ms, self.hour_ms), trips, sums.tolist())
 
 
 def start_learning_durations(
@@ -141,13 +148,10 @@ def _predictions(rides: DataFrame, history: list[_Knowledge], model: DurationMod
     for (hour_ms,) in pickups.select(hour).distinct().collect():
         earlier = [known for known in history if known.hour_ms <= hour_ms - HOUR_MS]
         known = earlier[-1] if earlier else history[0]
-        models.append((hour_ms, solve(np.array(known.sums), PENALTY), known.trips))
+        weights = solve(np.array(known.sums), PENALTY)
+        models.append({"hour_ms": hour_ms, "weights": weights, "learned_trips": known.trips})
     # One short row for each hour that the batch spans.
-    by_hour = F.broadcast(
-        rides.sparkSession.createDataFrame(
-            models, "hour_ms bigint, weights array<double>, learned_trips bigint"
-        )
-    )
+    by_hour = F.broadcast(rides.sparkSession.createDataFrame(pa.Table.from_pylist(models, _MODELS)))
     return pickups.join(by_hour, hour == F.col("hour_ms")).select(
         "ride_id",
         F.unix_millis("start_time").alias("pickup_ms"),

@@ -62,10 +62,11 @@ class Replay:
         span_count = max(self._min_batches, rows // (BATCH_ROWS_PER_CORE * cores))
         spans = with_block(self._history, [F.unix_micros(self._arrival)], span_count, rows)
         waiting = self._folder / "waiting"
-        spans.write.option("parquet.enable.dictionary", False).parquet(str(waiting), partitionBy=BLOCK)
+        writer = spans.write.partitionBy(BLOCK).option("parquet.enable.dictionary", False)
+        writer.parquet(str(waiting))
 
         numbers = sorted(int(name.partition("=")[2]) for name in waiting.names()) or [0]
-        settings = self._state_settings(rows, cores)
+        checkpoint, settings = f"{self._folder}/checkpoint", self._state_settings(rows, cores)
         for number in numbers:
             span = waiting / f"{BLOCK}={number}"
             if span.exists():
@@ -73,8 +74,7 @@ class Replay:
             # What a span closes is emitted with the next, so only the last needs an extra batch.
             closing = close_windows and number == numbers[-1]
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(closing)
-            target = StreamTarget(str(self._output), f"{self._folder}/checkpoint", settings=settings)
-            start(target).awaitTermination()
+            start(StreamTarget(str(self._output), checkpoint, settings=settings)).awaitTermination()
         self._inbox.discard()
 
     def _state_settings(self, rows: int, cores: int) -> dict[str, str]:

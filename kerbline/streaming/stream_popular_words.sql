@@ -1,6 +1,6 @@
 -- Words with at least 20 occurrences in a closed sliding quarter hour.
 WITH windowed AS (
-    SELECT word, (floor(epoch_us(arrival_time) // 1000 / 300000)::BIGINT + unnest([1, 2, 3])) * 300000
+    SELECT word, (floor(epoch_us(arrival_time) / 300000000)::BIGINT + unnest([1, 2, 3])) * 300000
         AS window_end_ms
     FROM line_words
 )

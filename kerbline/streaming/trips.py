@@ -29,13 +29,15 @@ def start_matching_trips(
     includes a slot of time, so an id that is reused endlessly is spread over many tasks and only
     meets events of about its own time. Messages that take `period` or longer are ignored.
     """
-    start, end, longest_ms = F.col("start_ms"), F.col("end_ms"), millis(longest)
+    start, end, is_start = F.col("start_ms"), F.col("end_ms"), F.col("is_start")
+    longest_ms = millis(longest)
     slot_ms = 2 * longest_ms
 
     def finished_trips(new: DataFrame, known: DataFrame) -> DataFrame:
         events = new.select(*EVENT_KEY, F.lit(True)).union(known.select(*EVENT_KEY, F.lit(False)))
-        pickups = events.where("is_start").drop("is_start").toDF("ride_id", "start_ms", "new_start")
-        dropoffs = events.where("NOT is_start").drop("is_start").toDF("ride_id", "end_ms", "new_end")
+        starts, ends = (events.where(kind).drop("is_start") for kind in (is_start, ~is_start))
+        pickups = starts.toDF("ride_id", "start_ms", "new_start")
+        dropoffs = ends.toDF("ride_id", "end_ms", "new_end")
         return (
             pickups.select("*", _each_slot(start, start + longest_ms, slot_ms))
             .join(dropoffs.withColumn("slot", floor_to(end, slot_ms)), ["ride_id", "slot"])

@@ -32,7 +32,7 @@ def start_running_word_count(lines: DataFrame, target: StreamTarget) -> Streamin
 
     A word that had the total t and comes n more times yields t+1 to t+n whatever the order, so each
     batch is counted first and no occurrence is shuffled or passed through Python. The totals are a
-    table beside the checkpoint. It is committed last, so a repeated batch starts from the same ones.
+    table beside the checkpoint. It is committed last, so a repeated batch starts from the same.
     """
     totals = Table(lines.sparkSession, f"{target.checkpoint}/word_totals")
     totals.create(StructType.fromDDL(WORD_COUNT_SCHEMA))
@@ -44,7 +44,8 @@ def start_running_word_count(lines: DataFrame, target: StreamTarget) -> Streamin
         ranges = (
             count_words(batch)
             .join(totals.read().toDF("word", "before"), "word", "left")
-            .select("word", (before + 1).alias("first"), (before + F.col("word_count")).alias("last"))
+            .select("word", before + 1, before + F.col("word_count"))
+            .toDF("word", "first", "last")
             .persist()
         )
         try:

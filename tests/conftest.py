@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests import odd_data
 
+# The tests' jobs are too short for the JVM's optimising compiler to pay off.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,10 +19,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # The tests' jobs are too short for the optimising compiler to pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", SHORT_JOB_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # A zone that is neither UTC nor the city's, and off by half an hour, exposes any reliance on it.
+        # A zone that is neither UTC nor the city's exposes any reliance on the session's.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -45,7 +45,10 @@ BAD_POINTS = [
 ]
 OFFSETS_S = [0, 0, 0, 0, 0.000001, 0.0005, 0.001, -0.001, 17, 59.999]
 DURATIONS_S = [300, 300, 600, 600, 660, 900, 0, 0.5, 1, -60, 7199.999, 7200, 7200.001, 7201, 90_000]
-DELAYS_S = [*[0, 1, 30] * 6, 59.999, 60, 60.001, 360, 960, 3599.999, 3600, 7259.999, 7260, 90_000, -400]
+DELAYS_S = [
+    *[0, 1, 30] * 6,
+    *(59.999, 60, 60.001, 360, 960, 3599.999, 3600, 7259.999, 7260, 90_000, -400),
+]
 BAD_LINES = [
     "",
     " \t\r",
@@ -127,7 +130,8 @@ def _events(rng):
         start, end, time = _point(rng), _point(rng), _moment(rng)
         finish = time + timedelta(seconds=rng.choice(DURATIONS_S))
         for row in (event(time, start, end, True), event(finish, end, start, False)):
-            row.update(ride_id=ride_id, taxi_id=taxi_id, passenger_count=rng.choice([None, 0, 2, 255]))
+            passengers = rng.choice([None, 0, 2, 255])
+            row.update(ride_id=ride_id, taxi_id=taxi_id, passenger_count=passengers)
             for _ in range(rng.choice([0, *[1] * 10, 2, 3])):
                 arrival = row["event_time"] + timedelta(seconds=rng.choice(DELAYS_S))
                 sent = row | {"arrival_time": arrival}

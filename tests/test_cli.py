@@ -3,6 +3,7 @@
 import pytest
 
 from kerbline.cli import build_parser, live, main
+from kerbline.sources.tables import SCHEMAS
 from kerbline.storage.table import Table
 from tests.support import (
     MIDTOWN,
@@ -59,10 +60,13 @@ def test_terminal_counts_and_winners_of_an_evening(spark, run, evening, tmp_path
     files, output = write_lines(tmp_path / "rides.gz", map(ride_line, evening)), tmp_path / "out"
     run("terminal-counts", "--input", files, "--output", output)
     assert rows_of(Table(spark, output).read(), "hour_of_day", "terminal", "ride_count") == sorted(
-        (hour, f"TERMINAL_{n}", count) for hour, counts in EVENING.items() for n, count in counts.items()
+        (hour, f"TERMINAL_{number}", count)
+        for hour, counts in EVENING.items()
+        for number, count in counts.items()
     )
     run("busiest-terminal", "--input", files, "--output", output)
-    assert [tuple(row)[:3] for row in Table(spark, output).read().sort("window_end_ms").collect()] == [
+    winners = Table(spark, output).read().sort("window_end_ms")
+    assert [row[:3] for row in winners.collect()] == [
         ("TERMINAL_4", 30, 20),
         ("TERMINAL_3", 39, 21),
         ("TERMINAL_3", 16, 22),
@@ -85,7 +89,8 @@ def test_the_live_job_prints_the_same_winners_for_the_closed_hours(run, evening,
 def test_other_terminals_and_another_time_zone(run, tmp_path):
     files = write_lines(tmp_path / "rides.csv", [ride_line(event(at(5), cell)) for cell in (7, 8)])
     city = ["--terminals", "North=7", "South=8", "--time-zone", "Asia/Tokyo"]
-    assert run("busiest-terminal", "--input", files, *city)[1:] == [("South", "1", "10", str(ms(60)))]
+    printed = run("busiest-terminal", "--input", files, *city)
+    assert printed[1:] == [("South", "1", "10", str(ms(60)))]
 
 
 def test_twenty_events_of_one_kind_in_the_city_are_popular(spark, run, tmp_path):
@@ -151,7 +156,7 @@ def test_a_named_report(spark, run, sample_tables, tmp_path):
         ("sketch-taxis --events {ride_events} --table {out}", "table"),
         ("live-terminal-counts --input {ride_events} --output {out}", "folder"),
         ("live-terminal-board --input {ride_events} --output {out}", "table"),
-        ("live-busiest-places --input {ride_events} --places {place_cells} --output {out}", "folder"),
+        ("live-busiest-places --input {ride_events} --places {places} --output {out}", "folder"),
         ("live-sessions --input {ride_events} --output {out}", "folder"),
         ("live-late-events --input {ride_events} --max-clock-lead 1m --output {out}", "folder"),
         ("live-dedup --input {ride_events} --output {out}", "folder"),
@@ -168,14 +173,15 @@ def test_a_named_report(spark, run, sample_tables, tmp_path):
     ids=lambda value: value.split()[0],
 )
 def test_command_writes_its_output(spark, run, odd_tables, tmp_path, words, reader):
-    names = ("ride_events", "ride_lines", "text_lines", "place_cells")
-    paths = {name: f"{odd_tables}/{name}.parquet" for name in names}
+    paths = {name: f"{odd_tables}/{name}.parquet" for name in SCHEMAS}
     files, out = write_lines(tmp_path / "rides.gz", [ride_line(event(at()))]), str(tmp_path / "out")
-    run(*[word.format(out=out, files=files, **paths) for word in words.split()])
-    assert not (Table(spark, out).read() if reader == "table" else spark.read.parquet(out)).isEmpty()
+    paths.update(files=files, out=out, places=paths["place_cells"])
+    run(*[word.format(**paths) for word in words.split()])
+    written = Table(spark, out).read() if reader == "table" else spark.read.parquet(out)
+    assert not written.isEmpty()
 
 
-@pytest.mark.parametrize("words", ["popular-places", "popular-places --input x --window soon", "nope"])
+@pytest.mark.parametrize("words", ["popular-places", "popular-places --input x --window soon", "x"])
 def test_wrong_arguments_print_the_usage(words, capsys):
     with pytest.raises(SystemExit):
         main(words.split())

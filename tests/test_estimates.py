@@ -35,7 +35,8 @@ def assert_frequent(estimates, truths, one_in, least=1):
 
 def test_taxis_per_cell(spark, tables):
     columns = "cell_id, taxi_id, event_ms // 86400000 AS day"
-    cells = defined(tables, "located_events", columns, "cell_id + taxi_id IS NOT NULL").groupby("cell_id")
+    events = defined(tables, "located_events", columns, "cell_id + taxi_id IS NOT NULL")
+    cells = events.groupby("cell_id")
     found = approx_cell_taxis(spark, tables).collect()
     assert {row.cell_id: row.day_count for row in found} == cells.day.nunique().to_dict()
     estimates = {row.cell_id: row.approx_taxis for row in found}
@@ -95,7 +96,8 @@ def test_live_frequent_words(spark, tables):
 def test_live_vocabulary(spark, tables):
     day = "coalesce(channel, 'None') || timezone('UTC', arrival_time)::DATE AS day"
     words = defined(tables, "line_words", f"{day}, word").groupby("day").word
-    found = {f"{r.channel}{r.arrival_date}": r for r in stream_approx_vocabulary(spark, tables).collect()}
+    rows = stream_approx_vocabulary(spark, tables).collect()
+    found = {f"{row.channel}{row.arrival_date}": row for row in rows}
     assert {key: row.word_count for key, row in found.items()} == words.size().to_dict()
     estimates = {key: row.approx_words for key, row in found.items()}
     assert_close_distinct_counts(estimates, words.nunique().to_dict())

@@ -34,7 +34,8 @@ def test_points_on_and_beyond_the_edges(spark):
         (-73.9, float("inf"), None),
     ]
     points = spark.createDataFrame(expected, "lon float, lat float, cell int")
-    assert [c for (c,) in points.select(GRID.cell("lon", "lat")).collect()] == [e[2] for e in expected]
+    cells = [cell for (cell,) in points.select(GRID.cell("lon", "lat")).collect()]
+    assert cells == [cell for _, _, cell in expected]
 
 
 def test_shifting_does_not_wrap_around(spark):
@@ -46,7 +47,9 @@ def test_shifting_does_not_wrap_around(spark):
     )
 
 
-@pytest.mark.parametrize("bounds", [(1, 0, 0, 1, 1, 1), (0, 1, 0, 1, 0, 1), (0, 1, 0, 1, 1e-6, 1e-6)])
+@pytest.mark.parametrize(
+    "bounds", [(1, 0, 0, 1, 1, 1), (0, 1, 0, 1, 0, 1), (0, 1, 0, 1, 1e-6, 1e-6)]
+)
 def test_impossible_grids_are_refused(bounds):
     with pytest.raises(ValueError):
         Grid(*bounds)

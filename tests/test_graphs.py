@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK
 from kerbline.operators.graphs import connected_components, page_rank
@@ -20,7 +21,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     edges = [*zip(chain, chain[1:], strict=False), *((1000, n) for n in range(1001, 1100))]
     edges += [(2000, 2001), (2001, 2000), (3000, 3000)]
     members = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    for node, component in labels.collect():
         members[component].add(node)
     expected = [set(range(300)), set(range(1000, 1100)), {2000, 2001}, {3000}]
     assert sorted(members.values(), key=min) == expected
@@ -46,7 +48,7 @@ def test_cell_ranks_are_within_a_thousandth_of_the_solution(spark, tables):
 
 def test_page_rank_converges_with_traps_cycles_and_dead_ends(spark):
     edges = [(0, 0), (1, 2), (2, 1), (3, 0), (3, 1), *((4, n) for n in range(5, 30))]
-    weighted = spark.createDataFrame([(*e, 1) for e in edges], "source int, target int, weight long")
+    weighted = spark.createDataFrame(edges, "source int, target int").withColumn("weight", F.lit(1))
     expected = exact_page_rank(*zip(*edges, strict=True))
     assert dict(page_rank(weighted, max_nodes=10**9).collect()) == pytest.approx(expected, rel=1e-3)
 
@@ -81,14 +83,14 @@ def test_a_long_quick_chain_beats_a_direct_trip_and_a_tie_goes_to_fewer_links(sp
 
 def test_districts_recover_separate_towns(spark):
     rng = random.Random(4)
-    towns = [[250 * (y + dy) + x + dx for dx in range(4) for dy in range(4)] for x, y in [
-        (10, 10), (200, 30), (30, 300), (180, 350)
-    ]]
+    corners = [250 * y + x for x, y in [(10, 10), (200, 30), (30, 300), (180, 350)]]
+    towns = [[corner + 250 * dy + dx for dx in range(4) for dy in range(4)] for corner in corners]
     events = [event(at(), rng.choice(town), rng.choice(town)) for town in towns for _ in range(200)]
     events += [event(at(), rng.choice(towns[0]), rng.choice(towns[3])) for _ in range(20)]
     districts = draw_districts(frame(spark, events), containment=0.95).where("ride_count > 0")
     district_of = dict(districts.select("cell_id", "district_id").collect())
-    assert sorted(sorted({district_of[cell] for cell in town}) for town in towns) == [[1], [2], [3], [4]]
+    found = [sorted({district_of[cell] for cell in town}) for town in towns]
+    assert sorted(found) == [[1], [2], [3], [4]]
 
 
 def test_districts_tile_the_grid_and_keep_most_rides(spark, tables):

@@ -2,11 +2,11 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from kerbline.learning.place_forecast import forecast_popularity, popular_place_forecast
 from kerbline.learning.rhythms import cell_rhythm_clusters, cluster_rhythms
@@ -52,11 +52,12 @@ def test_demand_forecast_holds_its_own_against_the_hourly_mean(spark, sample_tab
 
 def test_demand_forecast_ignores_its_own_hour(spark, sample_tables):
     events = read_events(spark, sample_tables)
-    before = forecast_demand(events).toPandas().set_index(["window_end_ms", "terminal"]).sort_index()
+    key = ["window_end_ms", "terminal"]
+    before = forecast_demand(events).toPandas().set_index(key).sort_index()
     hour_end = before.index.levels[0][30]
     crowd_time = pd.Timestamp(hour_end - 1000, unit="ms", tz="UTC")
     crowded = events.unionByName(frame(spark, [event(crowd_time, TERMINAL[4])] * 500))
-    after = forecast_demand(crowded).toPandas().set_index(["window_end_ms", "terminal"]).sort_index()
+    after = forecast_demand(crowded).toPandas().set_index(key).sort_index()
     change = (after.predicted_count - before.predicted_count).abs()
     assert change.loc[:hour_end].max() < 1e-9 < change.loc[hour_end + HOUR_MS].max()
 
@@ -67,7 +68,8 @@ def test_busiest_forecast_holds_its_own_against_the_usual_winner(spark, tables):
     held_out = winners.index > winners.index.max() - 72 * HOUR_MS
     usual = winners[~held_out].groupby(hour).agg(lambda names: names.mode().max())
     actual = winners[held_out]
-    found = busiest_terminal_forecast(spark, tables).toPandas().set_index("window_end_ms").sort_index()
+    found = busiest_terminal_forecast(spark, tables).toPandas()
+    found = found.set_index("window_end_ms").sort_index()
     assert found.actual_terminal.to_dict() == actual.to_dict()
     usual_hits = (hour[actual.index].map(usual).fillna("TERMINAL_6") == actual).sum()
     assert (found.predicted_terminal == actual).sum() >= 0.9 * usual_hits
@@ -103,8 +105,9 @@ def test_popularity_forecast_ignores_events_after_the_window(spark, sample_table
 
 
 def test_duration_model_beats_a_line_on_distance(spark, sample_tables):
-    distance = "sqrt((start_cell % 250 - end_cell % 250)^2 + (start_cell // 250 - end_cell // 250)^2)"
-    trips = defined(sample_tables, "timed_trips", f"ride_id, start_time, duration_s, {distance} AS d")
+    trips = defined(sample_tables, "timed_trips")
+    start, end = np.divmod(trips.start_cell, 250), np.divmod(trips.end_cell, 250)
+    trips["d"] = np.hypot(end[0] - start[0], end[1] - start[1])
     held_out = trips.start_time > trips.start_time.max() - timedelta(hours=72)
     line = np.polyfit(trips.d[~held_out], trips.duration_s[~held_out], 1)
     tested = trips[held_out].set_index("ride_id")
@@ -126,7 +129,8 @@ def test_live_durations_improve_as_rides_finish(spark, sample_tables):
     assert found.ride_id.is_unique and found.predicted_s.between(1, 7200).all()
     timed = found.dropna()
     error = np.abs(np.log(timed.predicted_s / timed.actual_s))
-    assert error[timed.learned_trips > 5000].median() < 0.7 * error[timed.learned_trips == 0].median()
+    untrained = error[timed.learned_trips == 0].median()
+    assert error[timed.learned_trips > 5000].median() < 0.7 * untrained
     spread = (timed.actual_s - timed.actual_s.median()).abs().mean()
     assert (timed.predicted_s - timed.actual_s).abs().mean() < 0.5 * spread
 
@@ -138,11 +142,12 @@ def test_live_durations_do_not_depend_on_restarts(spark):
         for n in range(300)
     ]
     rows = [row for events in rides for row in events]
-    resent = [row | {"arrival_time": row["arrival_time"] + timedelta(minutes=50)} for row in rows[::3]]
+    later = timedelta(minutes=50)
+    resent = [row | {"arrival_time": row["arrival_time"] + later} for row in rows[::3]]
 
     def predictions(batches):
         replay = replay_events(frame(spark, rows + resent), batches)
-        found = replay.batches(lambda to: start_learning_durations(replay.stream, to), PREDICTION_SCHEMA)
+        found = replay.batches(partial(start_learning_durations, replay.stream), PREDICTION_SCHEMA)
         return np.array(rows_of(found))
 
     at_once = predictions(1)
@@ -201,7 +206,8 @@ def test_rhythm_clusters_are_settled_and_no_worse_than_peak_hours(spark, tables)
 
 
 def test_few_different_rhythms_get_a_cluster_each(spark):
-    minutes = {5: [0] * 20, 3: [0, 60, 60] * 7, 9: [0, 60, 60] * 21, 7: [0] * 30, 8: [60] * 20, 1: [0]}
+    mixed = [0, 60, 60]
+    minutes = {5: [0] * 20, 3: mixed * 7, 9: mixed * 21, 7: [0] * 30, 8: [60] * 20, 1: [0]}
     events = [event(at(minute), cell) for cell, times in minutes.items() for minute in times]
     found = cluster_rhythms(frame(spark, events))
     assert rows_of(found) == [(3, 21, 1), (5, 20, 2), (7, 30, 2), (8, 20, 3), (9, 63, 1)]

@@ -40,7 +40,8 @@ def test_ingest_takes_each_file_once_whether_named_alone_or_by_folder(spark, tmp
         ("day2.csv.gz", 2, date(2024, 1, 1)),
         ("day2.csv.gz", 2, date(2024, 1, 1)),
     ]
-    assert rows_of(quarantined_lines(spark, output)) == [("day 1+[a].csv.gz", "field_count", CUT_LINE)]
+    refused = quarantined_lines(spark, output)
+    assert rows_of(refused) == [("day 1+[a].csv.gz", "field_count", CUT_LINE)]
     assert (tmp_path / "events/status=loaded/event_date=2023-12-31").is_dir()
 
 
@@ -53,12 +54,14 @@ def test_strict_ingest_fails_on_an_invalid_line_and_adds_nothing(spark, tmp_path
         ingest_ride_files(spark, str(files), output, strict=True)
     assert loaded_events(spark, output).count() == 1
     ingest_ride_files(spark, str(files), output)
-    assert (loaded_events(spark, output).count(), quarantined_lines(spark, output).count()) == (2, 1)
+    assert loaded_events(spark, output).count() == 2
+    assert quarantined_lines(spark, output).count() == 1
 
 
 def test_files_update_and_extend_the_feed_and_merging_again_changes_nothing(spark, tmp_path):
     table, quarantine = Table(spark, f"{tmp_path}/events"), Table(spark, f"{tmp_path}/quarantine")
-    feed = frame(spark, [event(at(1), ride_id=1), event(at(2), ride_id=2), event(None, arrival=at())])
+    untimed = event(None, arrival=at())
+    feed = frame(spark, [event(at(1), ride_id=1), event(at(2), ride_id=2), untimed])
     values = [ride_line(event(at(m), ride_id=n)) for m, n in [(9, 2), (5, 2), (3, 3)]] + [CUT_LINE]
     numbered = [{"line_id": n, "file_name": "f.gz", "value": v} for n, v in enumerate(values)]
     lines = frame(spark, numbered, "ride_lines")

@@ -105,7 +105,8 @@ def test_window_logic_sees_key_window_and_all_rows_in_order(spark, keyed_rows, t
             hour = minute // 60 * 60
             expected[key, ms(hour + 60), str((key,)), ms(hour)].append(ms(minute))
     schema = "seen string, start_ms bigint, times array<bigint>"
-    found = apply_windows(keyed_frame(spark, keyed_rows), ["key"], HOURLY, listing, schema, ["value"])
+    events = keyed_frame(spark, keyed_rows)
+    found = apply_windows(events, ["key"], HOURLY, listing, schema, ["value"])
     assert Counter((*row[:4], *row[4]) for row in found.collect()) == Counter(
         (*group, *times) for group, times in expected.items()
     )

@@ -42,12 +42,13 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.upsert(pairs(spark, ("a", 1)), ["k"], {"step": 1})
     failing = spark.range(100).select(F.col("id").cast("string").alias("k"), F.lit(2).alias("v"))
+    failing = failing.where(F.assert_true(F.col("k") != "99", "stopped").isNull())
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(failing.where(F.assert_true(F.col("k") != "99", "stopped").isNull()), ["k"], {})
+        table.upsert(failing, ["k"], {"step": 2})
     assert (rows_of(table.read()), table.progress) == ([("a", 1)], {"step": 1})
 
 
-def test_a_long_run_folds_its_upserts_and_clears_only_its_own_old_data(spark, tmp_path, monkeypatch):
+def test_a_long_run_folds_upserts_and_clears_only_its_own_old_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
     monkeypatch.setattr(table_module, "RETAINED_VERSIONS", 2)
     expected = {str(n): 0 for n in range(10)}
