@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.cluster import core_count
+
 TASKS_PER_CORE = 4
 
 
@@ -73,7 +75,7 @@ class KMeans:
             yield pa.record_batch({"sums": [sums.ravel()]})
 
         # Each task returns one small matrix, and the number of tasks is bounded by the cores.
-        tasks = TASKS_PER_CORE * self.points.sparkSession.sparkContext.defaultParallelism
+        tasks = TASKS_PER_CORE * core_count(self.points.sparkSession)
         points = self.points.select("position", "weight").coalesce(tasks)
         partials = points.mapInArrow(partial_sums, "sums array<double>").collect()
         sums = np.sum([row.sums for row in partials], axis=0).reshape(len(centres), width)

@@ -7,11 +7,11 @@ costs at most the steps since the last one. Every loop runs until its answer is
 import itertools
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.storage.scratch import checkpointed
+from kerbline.cluster import core_count
+from kerbline.storage.scratch import cached, checkpointed
 
 # A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond it.
 BROADCAST_ROWS = 2_000_000
@@ -87,7 +87,7 @@ def page_rank(
     if not node_count:
         return nodes.select("node", F.lit(1.0).alias("score"))
     handout = (1 - _HUB_STAY) / node_count
-    moves = _cached_by_target(_walk(edges, nodes, max_nodes, damping, handout))
+    moves = _by_target(_walk(edges, nodes, max_nodes, damping, handout))
 
     def step(current: DataFrame) -> DataFrame:
         known = _small_side(current.select(F.col("node").alias("source"), "visits"), max_nodes)
@@ -100,7 +100,7 @@ def page_rank(
 
     walk = nodes.select("node", F.lit(1.0).alias("visits"))
     change, at_hub = math.inf, 0.0
-    try:
+    with cached(moves):
         # Scaling the scores to a sum of 1 can double their error.
         while change > at_hub * handout * tolerance / (2 + tolerance):
             for _ in range(STEPS_PER_CHECKPOINT):
@@ -110,8 +110,6 @@ def page_rank(
                 F.max(F.abs(F.col("visits") - F.col("before"))),
                 F.max(F.when(F.col("node") == _HUB, F.col("before"))),
             ).first()
-    finally:
-        moves.unpersist()
     stays = walk.join(nodes, "node").withColumn("time", F.col("visits") / F.col("leaving"))
     (total,) = stays.agg(F.sum("time")).first()
     return stays.select("node", (F.col("time") / total).alias("score"))
@@ -150,7 +148,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rows: int) -> DataF
     edges = checkpointed(edges)
     nodes = edges.select(F.col("target").alias("node")).union(origins.select("node")).distinct()
     stays = nodes.select("node", "node", F.lit(0))
-    moves = _cached_by_target(edges.toDF("source", "target", "toll").union(stays))
+    moves = _by_target(edges.toDF("source", "target", "toll").union(stays))
     stayed = F.col("toll") == 0
 
     def step(current: DataFrame) -> DataFrame:
@@ -165,20 +163,17 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rows: int) -> DataF
         )
 
     paths = origins.withColumns({"cost": F.lit(0).cast("bigint"), "improved": F.lit(True)})
-    try:
+    with cached(moves):
         while not paths.where("improved").isEmpty():
             for _ in range(STEPS_PER_CHECKPOINT):
                 paths = step(paths)
             paths = checkpointed(paths)
-    finally:
-        moves.unpersist()
     return paths.drop("improved")
 
 
-def _cached_by_target(moves: DataFrame) -> DataFrame:
+def _by_target(moves: DataFrame) -> DataFrame:
     """Edges laid out so that summing up at their targets needs no shuffle in any step."""
-    partitions = moves.sparkSession.sparkContext.defaultParallelism
-    return moves.repartition(partitions, "target").persist(StorageLevel.MEMORY_AND_DISK)
+    return moves.repartition(core_count(moves.sparkSession), "target")
 
 
 def _small_side(rows: DataFrame, max_rows: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.grid import Grid, offsets
+from kerbline.operators.joins import look_up
 
 NOT_A_PLACE = "NOT_A_PLACE"
 # Areas are indexed by this many tiles across the city's box, and as many down.
@@ -29,7 +30,7 @@ def first_entries(places: DataFrame, city: City = NEW_YORK) -> DataFrame:
 def with_place(cells: DataFrame, places: DataFrame, city: City = NEW_YORK) -> DataFrame:
     """Add the `site` and `place` of `cell_id`, both `NOT_A_PLACE` if it isn't listed."""
     names = first_entries(places, city).drop("entry_id")
-    return cells.join(names, "cell_id", "left").fillna(NOT_A_PLACE, ["site", "place"])
+    return look_up(cells, names, ["cell_id"]).fillna(NOT_A_PLACE, ["site", "place"])
 
 
 def with_nearest_place(
@@ -63,7 +64,7 @@ def with_nearest_place(
     # The places are in order of entry, so the first that ties with the nearest is the one wanted.
     first_nearest = F.array_position("_millimetres", F.array_min("_millimetres")) - 1
     return (
-        points.join(nearby, "cell_id", "left")
+        look_up(points, nearby, ["cell_id"])
         .withColumn("_metres", F.transform("_nearby", metres_to))
         .withColumn("_millimetres", F.transform("_metres", millimetres_in_reach))
         .withColumn("_first", first_nearest.cast("int"))

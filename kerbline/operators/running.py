@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.cluster import shuffle_partitions
+
 BLOCK = "block"
 # Blocks are kept to about this many rows, for as long as there are at most `MAX_BLOCKS` of them.
 # That limit and the samples per block bound the sample from which the cuts are chosen.
@@ -32,8 +34,8 @@ def with_block(
     a retried task numbers its rows as before. Pass `row_count` if it is known, to save a pass.
     """
     total = rows.count() if row_count is None else row_count
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(blocks or max(8 * partitions, total // BLOCK_ROWS), MAX_BLOCKS)
+    by_default = max(8 * shuffle_partitions(rows.sparkSession), total // BLOCK_ROWS)
+    blocks = min(blocks or by_default, MAX_BLOCKS)
     position = F.array(*order).cast("array<bigint>")
     fraction = min(1.0, max(blocks * SAMPLES_PER_BLOCK, 1000) / max(total, 1))
     sample = sorted(row[0] for row in rows.select(position).sample(fraction, seed=1).collect())

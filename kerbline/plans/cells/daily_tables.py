@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from kerbline.functions.clock import hour_end_ms, utc_date
 from kerbline.operators.rides import in_cells, pickups_and_dropoffs
 from kerbline.operators.sketches import distinct_sketch
 from kerbline.sources.tables import read_events
-from kerbline.storage.scratch import scratch_folder
+from kerbline.storage.scratch import checkpointed, scratch_folder
 from kerbline.storage.table import Table
 
 CELL_HOUR = ["event_date", "cell_id", "window_end_ms"]
@@ -44,24 +43,21 @@ def _merge_loads(events: DataFrame, table: Table, loads: Sequence[date], city: C
     arrived = events.where(
         (arrival >= begin) & (arrival < end + timedelta(days=1)) & utc_date(arrival).isin(*loads)
     )
-    added = _count_loads(arrived, city).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = [day for (day,) in added.select("event_date").distinct().collect()]
-        merged = (
-            table.read(partitions=touched)
-            .unionByName(added)
-            .groupBy(*CELL_HOUR)
-            .agg(
-                F.sum("pickups").alias("pickups"),
-                F.sum("dropoffs").alias("dropoffs"),
-                F.sum("load_count").cast("int").alias("load_count"),
-                F.max("last_load").alias("last_load"),
-            )
+    added = checkpointed(_count_loads(arrived, city))
+    touched = [day for (day,) in added.select("event_date").distinct().collect()]
+    merged = (
+        table.read(partitions=touched)
+        .unionByName(added)
+        .groupBy(*CELL_HOUR)
+        .agg(
+            F.sum("pickups").alias("pickups"),
+            F.sum("dropoffs").alias("dropoffs"),
+            F.sum("load_count").cast("int").alias("load_count"),
+            F.max("last_load").alias("last_load"),
         )
-        applied = [*table.progress.get("loads", ()), *(day.isoformat() for day in loads)]
-        table.replace_partitions(merged, F.col("event_date"), {"loads": applied})
-    finally:
-        added.unpersist()
+    )
+    applied = [*table.progress.get("loads", ()), *(day.isoformat() for day in loads)]
+    table.replace_partitions(merged, F.col("event_date"), {"loads": applied})
 
 
 def _count_loads(events: DataFrame, city: City) -> DataFrame:

@@ -3,13 +3,12 @@
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.sinks.results import deliver
 from kerbline.sources.ride_files import read_ride_files, unpack_archive
 from kerbline.sources.ride_lines import accepted, parse_lines, refused
-from kerbline.storage.scratch import scratch_folder
+from kerbline.storage.scratch import cached, scratch_folder
 from kerbline.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -32,15 +31,12 @@ def run_on_ride_files(
     if quarantine is None and output is not None:
         quarantine = f"{output}/quarantine"
     # Unzipping and parsing cost far more than the analysis, so both outputs share one pass.
-    parsed = parse_lines(read_ride_files(spark, files)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached(parse_lines(read_ride_files(spark, files))) as parsed:
         if quarantine is not None:
             deliver(refused(parsed), quarantine)
         elif invalid := refused(parsed).count():
             log.warning("%d invalid lines are left out; name a quarantine to keep them", invalid)
         deliver(analysis(accepted(parsed)), output)
-    finally:
-        parsed.unpersist()
 
 
 def run_on_archive(spark: SparkSession, analysis: Analysis, tables: str) -> DataFrame:

@@ -5,14 +5,13 @@ last to arrive wins. The stored rows keep what decided this, so merges may come
 merging the same input again changes nothing.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.rides import usable
 from kerbline.sources.ride_lines import COORDINATES, accepted, parse_lines, refused
 from kerbline.sources.tables import read_events, read_text_table
-from kerbline.storage.scratch import scratch_folder
+from kerbline.storage.scratch import cached, scratch_folder
 from kerbline.storage.table import Table
 
 KEY = ["ride_id", "is_start"]
@@ -28,13 +27,10 @@ def merge_feed(events: DataFrame, table: Table) -> None:
 
 def merge_lines(lines: DataFrame, table: Table, quarantine: Table) -> None:
     """Merge rows of `line_id`, `file_name` and `value`, setting the invalid ones aside."""
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached(parse_lines(lines)) as parsed:
         quarantine.upsert(refused(parsed), ["line_id"])
         versions = accepted(parsed).withColumn("arrival_time", F.lit(None).cast("timestamp_ltz"))
         _merge(versions, table, from_files=True)
-    finally:
-        parsed.unpersist()
 
 
 def _merge(versions: DataFrame, table: Table, from_files: bool) -> None:

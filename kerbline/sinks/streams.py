@@ -1,10 +1,10 @@
 """Delivering a stream: appended to a folder, upserted into a table, or printed."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +35,10 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -69,11 +73,29 @@ class StreamTarget:
         """After each batch, replace a `Table` by a report on all rows of a small aggregation."""
         return self._maintain(state, "complete", Table.replace, report)
 
+    def state_table(self, name: str, like: DataFrame, key: Sequence[str] = ()) -> Table:
+        """A table beside the checkpoint for a job's own state, with the columns of `like`."""
+        table = Table(like.sparkSession, f"{self.checkpoint}/{name}")
+        table.create(like.schema, key)
+        return table
+
     def each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, handle: Handler, state: Table | None = None, mode: str = "append"
     ) -> StreamingQuery:
-        """Call `handle(rows, batch_id)`; it must bear being called twice for the same batch."""
-        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle))
+        """Call `handle(rows, batch_id)` for each micro-batch.
+
+        After a failure Spark may repeat a batch. A handler whose last step is to write `state` with
+        the `batch_id` in its progress is not called again for a batch that got that far.
+        """
+
+        def unless_done(batch: DataFrame, batch_id: int) -> None:
+            if state is not None and state.progress.get("batch_id", -1) >= batch_id:
+                # Spark's own state is only saved if the batch's rows are computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                handle(batch, batch_id)
+
+        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(unless_done))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch to the output folder, all or nothing, unless it is there already."""
@@ -81,10 +103,8 @@ class StreamTarget:
             print_rows(rows)
             return
         output = SharedPath(rows.sparkSession, self.output)
-        final, draft = output / f"batch={batch_id}", output / f"_{uuid4().hex}"
-        if final.exists():
-            _drain(rows)
-        else:
+        final, draft = output / f"batch={batch_id}", output.new_entry("_")
+        if not final.exists():
             rows.write.parquet(str(draft))
             draft.move_to(final)
 
@@ -96,44 +116,37 @@ class StreamTarget:
         report: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
         if self.output is None:
-            return self.each_batch(stream, lambda rows, _: print_rows(report(rows)), mode)
+            return self.each_batch(stream, lambda rows, _: print_rows(report(rows)), mode=mode)
         table = Table(stream.sparkSession, self.output)
         table.create(report(stream).schema)
 
         def handle(rows: DataFrame, batch_id: int) -> None:
-            if table.progress.get("batch_id", -1) >= batch_id:
-                _drain(rows)
-            else:
-                write(table, report(rows), {"batch_id": batch_id})
+            write(table, report(rows), {"batch_id": batch_id})
 
-        return self.each_batch(stream, handle, mode)
+        return self.each_batch(stream, handle, table, mode)
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = rows.sparkSession
         defaults = dict(DEFAULT_SETTINGS)
         if SharedPath(spark, self.checkpoint).is_on_local_disk:
             defaults.update(LOCAL_DISK_SETTINGS)
-        settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
         if self.every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.every))
         # A stream copies the session's settings as it starts.
-        with _session_settings(spark, {**settings, **self.settings}):
+        with _STARTING, _session_settings(spark, defaults, self.settings):
             return writer.start(queryName=self.name, checkpointLocation=self.checkpoint)
 
 
-def _drain(rows: DataFrame) -> None:
-    """Run a repeated batch without writing it: its state is only saved if its rows are computed."""
-    rows.write.format("noop").mode("append").save()
-
-
 @contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
+def _session_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in (*defaults, *overrides)}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key, value in before.items():
+            spark.conf.set(key, overrides.get(key) or value or defaults[key])
         yield
     finally:
         for key, value in before.items():

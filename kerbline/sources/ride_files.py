@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from kerbline.cluster import core_count
 from kerbline.sources.feeds import watchable
 from kerbline.sources.tables import read_table, spread
 from kerbline.storage.paths import SharedPath
@@ -20,7 +21,7 @@ MIN_PART_LINES, MAX_PART_LINES = 20_000, 2_000_000
 def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one ride file, or of all files in a folder or matching a glob."""
     lines = _lines(spark.read, path, in_parts=SharedPath(spark, path).has_match("file=*"))
-    return spread(lines, path, splittable=False)
+    return spread(lines, path)
 
 
 def watch_ride_files(
@@ -53,7 +54,7 @@ def write_ride_files(lines: DataFrame, folder: str) -> None:
     A file that holds much of the input is cut into enough parts to give every core some. A line
     feed inside a value is written as a space, so that one row stays one line.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(lines.sparkSession)
     part_lines = min(max(lines.count() // (PARTS_PER_CORE * cores), MIN_PART_LINES), MAX_PART_LINES)
     parts = lines.select(
         F.url_encode("file_name").alias("file"),

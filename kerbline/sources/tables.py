@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.cluster import core_count
 from kerbline.storage.paths import SharedPath
 
 SCHEMAS = {
@@ -48,17 +49,16 @@ def read_text_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spread(read_table(spark, tables, name), table_path(tables, name))
 
 
-def spread(rows: DataFrame, path: str, splittable: bool = True) -> DataFrame:
+def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out `rows` to all cores if the files they come from are too few to keep them busy.
 
-    An input of many files is returned as it is, without a shuffle.
+    An input of many files, or of big ones that can be split, is returned without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    source = SharedPath(spark, path)
-    sizes = source.file_sizes(at_most=cores) if source.exists() else []
-    if 2 * len(sizes) > cores or sum(sizes) < SMALL_INPUT_BYTES:
+    cores = core_count(rows.sparkSession)
+    source = SharedPath(rows.sparkSession, path)
+    files = source.first_files(at_most=cores // 2 + 1) if source.exists() else []
+    if 2 * len(files) > cores or sum(size for _, size in files) < SMALL_INPUT_BYTES:
         return rows
-    if splittable and max(sizes) >= SPLITTABLE_FILE_BYTES:
+    if any(size >= SPLITTABLE_FILE_BYTES and not name.endswith(".gz") for name, size in files):
         return rows
     return rows.repartition(cores)

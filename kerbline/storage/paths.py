@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from typing import Self
+
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class SharedPath:
     """The few file operations that jobs need beyond reading and writing DataFrames."""
@@ -15,8 +20,8 @@ class SharedPath:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.location}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.location}/{name}")
 
     def __str__(self) -> str:
         return self.location
@@ -40,27 +45,18 @@ class SharedPath:
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def file_sizes(self, at_most: int) -> list[int]:
-        """The sizes of the first data files at or below this path; the listing stops early."""
-        sizes: list[int] = []
+    def first_files(self, at_most: int) -> list[tuple[str, int]]:
+        """The names and sizes of some data files at or below this path; the listing stops early."""
+        found: list[tuple[str, int]] = []
         listing = self._files.listFiles(self._path, True)
-        while len(sizes) < at_most and listing.hasNext():
+        while len(found) < at_most and listing.hasNext():
             status = listing.next()
-            if not status.getPath().getName().startswith(("_", ".")):
-                sizes.append(status.getLen())
-        return sizes
-
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
-
-    def move_to(self, target: SharedPath) -> None:
-        """Rename this file or folder. It never replaces anything."""
-        if target.exists():
-            raise FileExistsError(f"{target} already exists")
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+            name = status.getPath().getName()
+            if not name.startswith(_HIDDEN):
+                found.append((name, status.getLen()))
+        return found
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -69,17 +65,37 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_new_text(self, text: str) -> None:
+    def new_entry(self, prefix: str = "") -> OwnPath:
+        """A path in this folder that nothing has used before."""
+        return OwnPath(self.spark, f"{self.location}/{prefix}{uuid.uuid4().hex}")
+
+
+class OwnPath(SharedPath):
+    """A path that this run took with `new_entry`, or one below it.
+
+    Only these can be moved or removed, so a path from an argument or a setting never is.
+    """
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def write_text(self, text: str) -> None:
         stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
+    def move_to(self, target: SharedPath) -> OwnPath:
+        """Rename this file or folder. It never replaces anything."""
+        if target.exists():
+            raise FileExistsError(f"{target} already exists")
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+        return OwnPath(self.spark, target.location)
+
     def discard(self) -> None:
-        """Remove a file or folder. Only for one that the caller made itself in this run."""
         self._files.delete(self._path, True)
 
     def discard_at_exit(self) -> None:
-        """Like `discard`, but only when the application ends."""
         self._files.deleteOnExit(self._path)

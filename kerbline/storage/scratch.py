@@ -1,12 +1,14 @@
-"""Intermediate data, kept where every executor can reach it and where it outlives any of them."""
+"""Intermediate data, kept so that a job survives the loss of any executor."""
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.storage.paths import SharedPath
+from kerbline.storage.paths import OwnPath, SharedPath
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,9 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
+def scratch_folder(spark: SparkSession, label: str) -> OwnPath:
     """A new, empty folder that lasts until the application ends."""
-    folder = SharedPath(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
+    folder = SharedPath(spark, shared_folder(spark)).new_entry(f"{label}-")
     folder.make_folder()
     folder.discard_at_exit()
     return folder
@@ -34,3 +36,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the block. Lost partitions are recomputed from lineage."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

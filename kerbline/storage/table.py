@@ -11,7 +11,6 @@ import dataclasses
 import functools
 import json
 import operator
-import uuid
 from collections import deque
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.storage.paths import SharedPath
+from kerbline.storage.paths import OwnPath, SharedPath
 
 # Upserts are folded together once this many have piled up.
 MAX_PENDING_UPSERTS = 12
@@ -47,8 +46,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str | SharedPath) -> None:
         self.spark = spark
         self.path = SharedPath(spark, str(path))
-        self._own_versions: deque[_Version] = deque()
-        self._own_folders: set[str] = set()
+        self._own_versions: deque[tuple[_Version, OwnPath]] = deque()
+        self._own_folders: dict[str, OwnPath] = {}
 
     @property
     def version(self) -> int:
@@ -72,9 +71,12 @@ class Table:
             return self._scan(current, folders)
         base = self._scan(current, folders[:1])
         changes = self._latest_rows(current, folders[1:])
-        same_key = [base[name].eqNullSafe(changes[name]) for name in current.key]
-        unchanged = base.join(changes, functools.reduce(operator.and_, same_key), "left_anti")
-        return unchanged.unionByName(changes)
+        return _by_key(base, changes, current.key, "left_anti").unionByName(changes)
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The current rows with one of `keys`. If those are few, the table is not shuffled."""
+        current = self._current()
+        return self._latest_rows(current, current.folders, keys)
 
     def create(self, schema: StructType, key: Sequence[str] = ()) -> None:
         """Start the table without rows, unless it exists."""
@@ -130,7 +132,7 @@ class Table:
             self._commit(changed)
 
     def unused_folders(self) -> list[str]:
-        """Data that the current version doesn't need, for the table's owner to clear away."""
+        """Data that the current version doesn't need. It may go once no job uses the table."""
         used = _roots(self._current().folders)
         stored = (f"data/{name}" for name in (self.path / "data").names())
         return [f"{self.path}/{folder}" for folder in stored if folder not in used]
@@ -144,20 +146,20 @@ class Table:
         reader = self.spark.read.schema(StructType.fromJson(json.loads(version.schema)))
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _latest_rows(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        """For each key, its row in the last of `folders` that has one."""
-        scans = [self._scan(version, [folder]) for folder in folders]
-        if len(scans) == 1:
-            return scans[0]
-        columns = scans[0].columns
-        ordered = [scan.withColumn("_order", F.lit(order)) for order, scan in enumerate(scans)]
-        latest = [F.max_by(c, "_order").alias(c) for c in columns if c not in version.key]
-        return (
-            functools.reduce(DataFrame.unionByName, ordered)
-            .groupBy(*version.key)
-            .agg(F.max("_order"), *latest)
-            .select(*columns)
-        )
+    def _latest_rows(
+        self, version: _Version, folders: Sequence[str], keys: DataFrame | None = None
+    ) -> DataFrame:
+        """For each key, or each of `keys`, its row in the last of `folders` that has one."""
+        first = self._scan(version, folders[:1])
+        rows = first.withColumn("_order", F.lit(0))
+        for order, folder in enumerate(folders[1:], start=1):
+            rows = rows.union(self._scan(version, [folder]).withColumn("_order", F.lit(order)))
+        if keys is not None:
+            rows = _by_key(rows, keys, version.key, "left_semi")
+        if len(folders) > 1:
+            latest = [F.max_by(c, "_order").alias(c) for c in first.columns if c not in version.key]
+            rows = rows.groupBy(*version.key).agg(F.max("_order"), *latest)
+        return rows.select(*first.columns)
 
     def _folded(self, version: _Version) -> _Version:
         """Fold the upserts into one, and into the base rows too once they rival them in number."""
@@ -168,29 +170,32 @@ class Table:
         return dataclasses.replace(version, folders=[*base, folded])
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        self._own_folders.add(folder)
+        written = (self.path / "data").new_entry()
+        rows.write.partitionBy(*partition_by).parquet(str(written))
+        folder = str(written).removeprefix(f"{self.path}/")
+        self._own_folders[folder] = written
         return folder
 
-    def _version_file(self, version: _Version) -> SharedPath:
-        return self.path / f"versions/{version.number:012d}.json"
-
     def _commit(self, version: _Version) -> None:
-        draft = self.path / f"versions/_{uuid.uuid4().hex}"
-        draft.write_new_text(json.dumps(dataclasses.asdict(version)))
-        draft.move_to(self._version_file(version))
-        self._own_versions.append(version)
+        versions = self.path / "versions"
+        draft = versions.new_entry("_")
+        draft.write_text(json.dumps(dataclasses.asdict(version)))
+        committed = draft.move_to(versions / f"{version.number:012d}.json")
+        self._own_versions.append((version, committed))
         if len(self._own_versions) > RETAINED_VERSIONS:
-            expired = self._own_versions.popleft()
-            self._version_file(expired).discard()
-            self._discard_own(_roots(expired.folders) - _roots(self._own_versions[0].folders))
+            (expired, its_file), (oldest, _) = self._own_versions.popleft(), self._own_versions[0]
+            its_file.discard()
+            self._discard_own(_roots(expired.folders) - _roots(oldest.folders))
 
     def _discard_own(self, folders: Collection[str]) -> None:
         """Remove those of `folders` that this object wrote. Earlier runs' data is left alone."""
-        for folder in self._own_folders.intersection(folders):
-            (self.path / folder).discard()
-            self._own_folders.remove(folder)
+        for folder in self._own_folders.keys() & set(folders):
+            self._own_folders.pop(folder).discard()
+
+
+def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    same_key = [rows[name].eqNullSafe(others[name]) for name in key]
+    return rows.join(others, functools.reduce(operator.and_, same_key), how)
 
 
 def _partition_of(folder: str) -> str:

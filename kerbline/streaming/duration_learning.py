@@ -11,7 +11,6 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +24,7 @@ from kerbline.operators.trips import MAX_TRIP_SECONDS, timed_trips
 from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.ride_lines import COORDINATES
 from kerbline.sources.tables import read_events
-from kerbline.storage.table import Table
+from kerbline.storage.scratch import cached
 from kerbline.streaming.first_sightings import RESEND_PERIOD, recent_events
 from kerbline.streaming.replay import replay_feed
 
@@ -68,33 +67,30 @@ def start_learning_durations(
     """
     model = DurationModel(city)
     messages = _messages(feed, city)
-    state = Table(feed.sparkSession, f"{target.checkpoint}/recent_rides")
-    state.create(messages.schema)
+    state = target.state_table("recent_rides", like=messages)
     size = len(model.features) + 1
     nothing = vars(_Knowledge(-(2**62), 0, np.zeros((size, size)).tolist()))
 
+    def learn(rides: DataFrame) -> list[_Knowledge]:
+        """What is known at the end of each hour, from the last saved ones through this batch."""
+        history = [_Knowledge(**saved) for saved in state.progress.get("knowledge", [nothing])]
+        heard = hour_end_ms("last_heard")
+        lessons = moments_by(_just_finished(rides), heard, model.features, model.label)
+        for hour_ms in sorted(lessons):
+            history.append(history[-1].plus(hour_ms, lessons[hour_ms], half_life))
+        return list({known.hour_ms: known for known in history}.values())
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        progress = state.progress
-        if progress.get("batch_id", -1) >= batch_id:
-            return
-        history = [_Knowledge(**saved) for saved in progress.get("knowledge", [nothing])]
-        rides = _merged(state.read(), batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            heard = hour_end_ms("last_heard")
-            lessons = moments_by(_just_finished(rides), heard, model.features, model.label)
-            for hour_ms in sorted(lessons):
-                history.append(history[-1].plus(hour_ms, lessons[hour_ms], half_life))
-            history = list({known.hour_ms: known for known in history}.values())
+        with cached(_merged(state.read(), batch)) as rides:
+            history = learn(rides)
             target.append_batch(_predictions(rides, history, model), batch_id)
-
             (latest,) = rides.agg(F.max(F.unix_millis("last_heard"))).first()
             recent = rides.where(F.unix_millis("last_heard") >= (latest or 0) - millis(MEMORY))
+            # The last hour may go on in the next batch, whose pickups then need the one before.
             progress = {"batch_id": batch_id, "knowledge": [vars(known) for known in history[-2:]]}
             state.replace(recent.select(*messages.columns), progress)
-        finally:
-            rides.unpersist()
 
-    return target.each_batch(messages, handle)
+    return target.each_batch(messages, handle, state)
 
 
 def _messages(feed: DataFrame, city: City) -> DataFrame:
@@ -116,8 +112,8 @@ def _merged(known: DataFrame, new: DataFrame) -> DataFrame:
     """Each ride's first pickup and drop-off to arrive, and which of them were known before."""
     was_known = F.col("was_known")
     return (
-        known.withColumn("was_known", F.lit(True))
-        .unionByName(new.withColumn("was_known", F.lit(False)))
+        new.withColumn("was_known", F.lit(False))
+        .unionByName(known.withColumn("was_known", F.lit(True)))
         .groupBy("ride_id")
         .agg(
             F.min("pickup").alias("pickup"),

@@ -9,7 +9,6 @@ copy of a repeated one, and keep an arbitrary copy where this keeps a defined on
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline.functions.clock import millis
 from kerbline.operators.rides import usable
 from kerbline.sinks.streams import StreamTarget
+from kerbline.storage.scratch import cached
 from kerbline.storage.table import Table
 from kerbline.streaming.event_time import arrived_before
 
@@ -52,28 +52,18 @@ def start_on_new_events(
         .withColumn("event_ms", F.unix_millis("event_time"))
         .select(*EVENT_KEY, F.struct("arrival_time", *others).alias("message"))
     )
-    memory = Table(feed.sparkSession, f"{target.checkpoint}/known_events")
-    memory.create(messages.select(*EVENT_KEY).schema)
+    memory = target.state_table("known_events", like=messages.select(*EVENT_KEY))
     memory_ms = millis(period + look_back + FILE_DISORDER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if memory.progress.get("batch_id", -1) >= batch_id:
-            return
         known = memory.read()
-        new = (
-            batch.groupBy(*EVENT_KEY)
-            .agg(F.min("message").alias("message"))
-            .join(known, EVENT_KEY, "left_anti")
-            .select(*EVENT_KEY, "message.*")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        try:
+        firsts = batch.groupBy(*EVENT_KEY).agg(F.min("message").alias("message"))
+        new = firsts.join(known, EVENT_KEY, "left_anti").select(*EVENT_KEY, "message.*")
+        with cached(new):
             target.append_batch(emit(new, known), batch_id)
             _remember(new, memory, batch_id, memory_ms)
-        finally:
-            new.unpersist()
 
-    return target.each_batch(messages, handle)
+    return target.each_batch(messages, handle, memory)
 
 
 def _remember(new: DataFrame, memory: Table, batch_id: int, memory_ms: int) -> None:

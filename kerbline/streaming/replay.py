@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.cluster import core_count, shuffle_partitions
 from kerbline.operators.running import BLOCK, with_block
 from kerbline.sinks.streams import HEAP_STATE, STATE_CHANGELOG, STATE_STORE, StreamTarget
 from kerbline.sources.tables import read_events, read_text_table
@@ -58,7 +59,7 @@ class Replay:
         return Table(self._spark, self._output).read()
 
     def _run(self, start: Start, close_windows: bool = False) -> None:
-        rows, cores = self._history.count(), self._spark.sparkContext.defaultParallelism
+        rows, cores = self._history.count(), core_count(self._spark)
         span_count = max(self._min_batches, rows // (BATCH_ROWS_PER_CORE * cores))
         spans = with_block(self._history, [F.unix_micros(self._arrival)], span_count, rows)
         waiting = self._folder / "waiting"
@@ -81,7 +82,7 @@ class Replay:
         if rows > HEAP_STATE_ROWS:
             # Every restart would have to apply a changelog again; snapshots just load.
             return {STATE_CHANGELOG: "false"}
-        partitions = min(int(self._spark.conf.get("spark.sql.shuffle.partitions")), cores)
+        partitions = min(shuffle_partitions(self._spark), cores)
         return {STATE_STORE: HEAP_STATE, "spark.sql.shuffle.partitions": str(partitions)}
 
 

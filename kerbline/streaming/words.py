@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from kerbline.cluster import core_count
 from kerbline.functions.clock import utc_date
 from kerbline.operators.sketches import distinct_sketch, frequent_items, summarise_items
 from kerbline.operators.text import count_words, explode_words
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows
 from kerbline.sinks.streams import StreamTarget
+from kerbline.storage.scratch import cached
 from kerbline.storage.table import Table
 from kerbline.streaming.event_time import with_clock
 from kerbline.streaming.replay import replay_text
@@ -34,28 +35,28 @@ def start_running_word_count(lines: DataFrame, target: StreamTarget) -> Streamin
     batch is counted first and no occurrence is shuffled or passed through Python. The totals are a
     table beside the checkpoint. It is committed last, so a repeated batch starts from the same.
     """
-    totals = Table(lines.sparkSession, f"{target.checkpoint}/word_totals")
-    totals.create(StructType.fromDDL(WORD_COUNT_SCHEMA))
+    totals = target.state_table("word_totals", like=count_words(lines), key=["word"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if totals.progress.get("batch_id", -1) >= batch_id:
-            return
-        before = F.coalesce("before", F.lit(0))
-        ranges = (
-            count_words(batch)
-            .join(totals.read().toDF("word", "before"), "word", "left")
-            .select("word", before + 1, before + F.col("word_count"))
-            .toDF("word", "first", "last")
-            .persist()
-        )
-        try:
-            target.append_batch(_each_total(ranges), batch_id)
-            new_totals = ranges.select("word", F.col("last").alias("word_count"))
-            totals.upsert(new_totals, ["word"], {"batch_id": batch_id})
-        finally:
-            ranges.unpersist()
+        with cached(count_words(batch)) as counts:
+            # Filling the cache first tells Spark whether the words are few enough to broadcast.
+            counts.count()
+            with cached(_total_ranges(counts, totals)) as ranges:
+                target.append_batch(_each_total(ranges), batch_id)
+                new_totals = ranges.select("word", F.col("last").alias("word_count"))
+                totals.upsert(new_totals, ["word"], {"batch_id": batch_id})
+
+    return target.each_batch(lines.select("value"), handle, totals)
+
 
-    return target.each_batch(lines.select("value"), handle)
+def _total_ranges(counts: DataFrame, totals: Table) -> DataFrame:
+    """The `first` and `last` total that each word reaches within a batch."""
+    before = F.coalesce("before", F.lit(0))
+    return (
+        counts.join(totals.find(counts).toDF("word", "before"), "word", "left")
+        .select("word", before + 1, before + F.col("word_count"))
+        .toDF("word", "first", "last")
+    )
 
 
 def _each_total(ranges: DataFrame) -> DataFrame:
@@ -63,9 +64,8 @@ def _each_total(ranges: DataFrame) -> DataFrame:
     piece = F.col("piece")
     pieces = ranges.withColumn("piece", F.explode(F.sequence("first", "last", F.lit(PIECE_ROWS))))
     numbers = F.sequence(piece, F.least(piece + (PIECE_ROWS - 1), F.col("last")))
-    return pieces.repartition(
-        ranges.sparkSession.sparkContext.defaultParallelism, "word", "piece"
-    ).select("word", F.explode(numbers).alias("word_count"))
+    spread_out = pieces.repartition(core_count(ranges.sparkSession), "word", "piece")
+    return spread_out.select("word", F.explode(numbers).alias("word_count"))
 
 
 def live_popular_words(

@@ -51,3 +51,18 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture(params=["sample_tables", "odd_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Set session settings, which must have been unset, for the length of one test."""
+    changed = []
+
+    def set_all(settings):
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+            changed.append(key)
+
+    yield set_all
+    for key in changed:
+        spark.conf.unset(key)

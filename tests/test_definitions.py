@@ -7,10 +7,21 @@ from kerbline.definitions import definition, has_definition
 from kerbline.streaming import replay
 from tests.support import assert_same_table, sql
 
+DEFINED = [name for name in REPORTS if has_definition(name)]
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if has_definition(name)])
-def test_report_equals_its_definition(spark, tables, name, monkeypatch):
-    monkeypatch.setattr(replay, "MIN_BATCHES", 4)
+
+def assert_equals_definition(spark, tables, name):
     expected = sql(tables, definition(name)).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_table(REPORTS[name](spark, tables).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_report_on_the_sample(spark, sample_tables, name):
+    assert_equals_definition(spark, sample_tables, name)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_report_on_odd_rows_with_more_restarts(spark, odd_tables, name, monkeypatch):
+    monkeypatch.setattr(replay, "MIN_BATCHES", 5)
+    assert_equals_definition(spark, odd_tables, name)

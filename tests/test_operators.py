@@ -20,12 +20,10 @@ from tests.support import at, ms, rows_of
 
 
 @pytest.fixture
-def tiny_batches(spark, monkeypatch):
+def tiny_batches(configure, monkeypatch):
     """Make groups straddle the batches that a Python task sees."""
     monkeypatch.setattr(batches, "TABLE_ROWS", 7)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
 
 
 @pytest.fixture

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.catalog import REPORTS
 from kerbline.definitions import definition
+from kerbline.operators.places import with_place
 from kerbline.plans.popularity.places import find_popular_places
 from kerbline.sources.ride_lines import accepted, parse_lines
 from kerbline.sources.tables import read_table
-from tests.support import assert_same_table, sql
+from tests.support import MIDTOWN, assert_same_table, sql
 
 # Reports that are one lazy plan, with the most shuffles that each may take.
 SHUFFLES = {
@@ -79,11 +81,28 @@ def test_counts_that_are_used_twice_are_computed_once(spark, sample_tables, plan
 
 
 @pytest.mark.parametrize("name", ["place_tagging", "nearest_place", "area_daily_rides"])
-def test_lists_too_big_to_broadcast_are_shuffled_instead(spark, odd_tables, plan_of, name):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
-    try:
-        result = REPORTS[name](spark, odd_tables)
-        assert "Broadcast" not in plan_of(result)
-        assert_same_table(result.toArrow(), sql(odd_tables, definition(name)).to_arrow_table())
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_big_lists_are_shuffled_instead_of_broadcast(spark, odd_tables, plan_of, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    result = REPORTS[name](spark, odd_tables)
+    assert "Broadcast" not in plan_of(result)
+    assert_same_table(result.toArrow(), sql(odd_tables, definition(name)).to_arrow_table())
+
+
+def test_a_busy_cell_is_split_when_places_are_shuffled(spark, odd_tables, plan_of, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": 1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        }
+    )
+    cell = F.when(F.col("id") % 4 > 0, MIDTOWN).otherwise(F.col("id")).cast("int")
+    events = spark.range(100_000, numPartitions=8).withColumn("cell_id", cell)
+    tagged = with_place(events, read_table(spark, odd_tables, "place_cells"))
+    assert tagged.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(tagged)
+
+
+def test_top_words_are_cut_down_before_a_source_is_gathered(spark, sample_tables, plan_of):
+    plan = plan_of(REPORTS["top_words_per_source"](spark, sample_tables))
+    assert re.search(r"row_number\(\), 20, Partial", plan)

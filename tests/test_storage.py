@@ -35,6 +35,7 @@ def test_upserts_replace_by_key_and_null_is_a_key(spark, tmp_path):
     table.upsert(pairs(spark, ("a", None), ("c", 3)), ["k"])
     table.upsert(pairs(spark), ["k"])
     assert sorted(table.read().collect(), key=str) == [("a", None), ("b", 1), ("c", 3), (None, 2)]
+    assert rows_of(table.find(pairs(spark, ("b", 0), ("c", 0), ("x", 0)))) == [("b", 1), ("c", 3)]
     assert table.version == 3
 
 
