@@ -21,6 +21,8 @@ LAG_HOURS = (1, 2, 3)
 SHRINKAGE = 0.3
 # Added to both sides of a ratio of counts, so that a few events in a quiet hour are no surprise.
 CALMING_EVENTS = 3
+# For learning, a freak hour counts as this many times the terminal's 99th percentile.
+FREAK_FACTOR = 1.5
 
 
 def forecast_demand(
@@ -58,11 +60,13 @@ def forecast_busiest(
 
 def _forecasts(events: DataFrame, holdout: timedelta, city: City) -> DataFrame:
     """The held-out hours with `predicted_count` and the terminal's training `wins` at that hour."""
-    count, usual, trains = F.col("ride_count"), F.col("usual"), ~F.col("held_out")
+    count, usual, trains = F.col("tamed_count"), F.col("usual"), ~F.col("held_out")
     terminal = Window.partitionBy("terminal")
     in_time = terminal.orderBy("window_end_ms")
     same_hour = Window.partitionBy("terminal", "hour_of_day")
 
+    high_count = F.percentile(F.when(trains, F.col("ride_count")), 0.99).over(terminal)
+    tamed_count = F.least("ride_count", FREAK_FACTOR * high_count + CALMING_EVENTS)
     # A training row is left out of its own mean, so that it meets the same noise as a forecast.
     seen, seen_count = trains.cast("int"), F.when(trains, count).otherwise(0)
     mean_of_others = F.try_divide(
@@ -81,6 +85,7 @@ def _forecasts(events: DataFrame, holdout: timedelta, city: City) -> DataFrame:
     series = hourly_series(events, city).select("*", hour_of_day(city), is_winner().alias("won"))
     cases = checkpointed(
         with_holdout(series, F.col("window_end_ms"), holdout)
+        .withColumn("tamed_count", tamed_count)
         .withColumn("usual", F.coalesce(mean_of_others, F.lit(0.0)))
         .withColumn("wins", F.count_if(trains & F.col("won")).over(same_hour))
         .withColumns(features)

@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.clock import HOUR_MS, hour_end_ms, millis
-from kerbline.learning.least_squares import moments_by, solve
-from kerbline.learning.trip_duration import PENALTY, DurationModel
+from kerbline.learning.trip_duration import DurationModel, fit, trip_count
 from kerbline.operators.rides import is_city_ride, route_cells
 from kerbline.operators.trips import MAX_TRIP_SECONDS, timed_trips
 from kerbline.sinks.streams import StreamTarget
@@ -48,8 +47,7 @@ class _Knowledge:
     def plus(self, hour_ms: int, lessons: np.ndarray, half_life: timedelta) -> _Knowledge:
         kept = 0.5 ** (max(hour_ms - self.hour_ms, 0) / millis(half_life))
         sums = kept * np.array(self.sums) + lessons
-        # The first feature is the constant 1, so the first sum of products counts the rides.
-        trips = self.trips + int(lessons[0, 0])
+        trips = self.trips + int(trip_count(lessons))
         return _Knowledge(max(hour_ms, self.hour_ms), trips, sums.tolist())
 
 
@@ -68,14 +66,12 @@ def start_learning_durations(
     model = DurationModel(city)
     messages = _messages(feed, city)
     state = target.state_table("recent_rides", like=messages)
-    size = len(model.features) + 1
-    nothing = vars(_Knowledge(-(2**62), 0, np.zeros((size, size)).tolist()))
+    nothing = vars(_Knowledge(-(2**62), 0, model.no_lessons.tolist()))
 
     def learn(rides: DataFrame) -> list[_Knowledge]:
         """What is known at the end of each hour, from the last saved ones through this batch."""
         history = [_Knowledge(**saved) for saved in state.progress.get("knowledge", [nothing])]
-        heard = hour_end_ms("last_heard")
-        lessons = moments_by(_just_finished(rides), heard, model.features, model.label)
+        lessons = model.lessons_by_hour(_just_finished(rides), "last_heard")
         for hour_ms in sorted(lessons):
             history.append(history[-1].plus(hour_ms, lessons[hour_ms], half_life))
         return list({known.hour_ms: known for known in history}.values())
@@ -144,7 +140,7 @@ def _predictions(rides: DataFrame, history: list[_Knowledge], model: DurationMod
     for (hour_ms,) in pickups.select(hour).distinct().collect():
         earlier = [known for known in history if known.hour_ms <= hour_ms - HOUR_MS]
         known = earlier[-1] if earlier else history[0]
-        weights = solve(np.array(known.sums), PENALTY)
+        weights = fit(np.array(known.sums))
         models.append({"hour_ms": hour_ms, "weights": weights, "learned_trips": known.trips})
     # One short row for each hour that the batch spans.
     by_hour = F.broadcast(rides.sparkSession.createDataFrame(pa.Table.from_pylist(models, _MODELS)))

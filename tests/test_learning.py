@@ -13,6 +13,7 @@ from kerbline.learning.rhythms import cell_rhythm_clusters, cluster_rhythms
 from kerbline.learning.stands import pickup_stand_centres, place_stands
 from kerbline.learning.terminal_forecasts import (
     busiest_terminal_forecast,
+    forecast_busiest,
     forecast_demand,
     terminal_demand_forecast,
 )
@@ -117,6 +118,21 @@ def test_duration_model_beats_a_line_on_distance(spark, sample_tables):
     assert (found.predicted_s - found.actual_s).abs().mean() < 0.9 * line_error
 
 
+def test_one_flooded_hour_does_not_take_over_the_models(spark, sample_tables):
+    events = read_events(spark, sample_tables)
+    (first_ms,) = events.selectExpr("min(unix_millis(event_time))").first()
+    time = pd.Timestamp(first_ms + 30 * HOUR_MS, unit="ms", tz="UTC")
+    flood = [e for n in range(8000) for e in ride(-n, TERMINAL[6], 12 * n, time, 540)]
+
+    def scores(feed):
+        error = predict_durations(feed).selectExpr("avg(abs(predicted_s - actual_s))").first()[0]
+        return error, forecast_busiest(feed).where("predicted_terminal = actual_terminal").count()
+
+    error, hits = scores(events)
+    flooded_error, flooded_hits = scores(events.unionByName(frame(spark, flood)))
+    assert flooded_error <= 1.05 * error and flooded_hits >= 0.9 * hits
+
+
 def test_models_still_answer_without_any_training_days(spark):
     events = frame(spark, [e for n in range(6) for e in ride(n, TERMINAL[1], MIDTOWN, at(), 900)])
     assert all(1 <= row.predicted_s <= 7200 for row in predict_durations(events).collect())
