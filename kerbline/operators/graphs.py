@@ -150,14 +150,15 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rows: int) -> DataF
     stays = nodes.select("node", "node", F.lit(0))
     moves = _by_target(edges.toDF("source", "target", "toll").union(stays))
     stayed = F.col("toll") == 0
+    # Every path stays where it is, and one that has just improved also moves on.
+    options = F.when(F.col("improved"), F.lit([True, False])).otherwise(F.lit([True]))
 
     def step(current: DataFrame) -> DataFrame:
-        known = _small_side(current.withColumnRenamed("node", "source"), max_rows)
+        known = _small_side(current.withColumn("stays", F.explode(options)), 2 * max_rows)
         best = F.min(F.col("cost") + F.col("toll"))
         before = F.min(F.when(stayed, F.col("cost")))
         return (
-            moves.join(known, "source")
-            .where(stayed | F.col("improved"))
+            moves.join(known, (F.col("source") == F.col("node")) & (stayed == F.col("stays")))
             .groupBy("origin", F.col("target").alias("node"))
             .agg(best.alias("cost"), (~best.eqNullSafe(before)).alias("improved"))
         )

@@ -125,8 +125,17 @@ class StreamTarget:
 
         return self.each_batch(stream, handle, table, mode)
 
+    def _check_checkpoint(self, spark: SparkSession) -> None:
+        """A new checkpoint would number its batches anew, and an old output would skip them."""
+        if self.output is None or SharedPath(spark, self.checkpoint).has_match("offsets/[0-9]*"):
+            return
+        output = SharedPath(spark, self.output)
+        if output.has_match("{batch=*,_spark_metadata/[0-9]*}") or Table(spark, output).progress:
+            raise FileExistsError(f"{output} was written with another checkpoint than this one")
+
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = rows.sparkSession
+        self._check_checkpoint(spark)
         defaults = dict(DEFAULT_SETTINGS)
         if SharedPath(spark, self.checkpoint).is_on_local_disk:
             defaults.update(LOCAL_DISK_SETTINGS)

@@ -20,6 +20,8 @@ _RIDE_ID = r"\d{1,18}+"
 _IS_START = r"(?i:true|false)"
 _EVENT_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)"
 _COORDINATE = r"(?:-?\d++(?:\.\d++)?+)?+"
+# Most lines have no padding and no empty field, and match this narrower pattern much faster.
+_PLAIN_LINE = rf"\A{_RIDE_ID},(?:true|false),{_EVENT_TIME}" + r",-?\d+\.\d+" * 4 + r"\z"
 
 
 def _whole(*fields: str) -> str:
@@ -34,7 +36,7 @@ def with_outcome(lines: DataFrame) -> DataFrame:
     line, fields, time = F.col("value"), F.col("fields"), F.col("event_time")
     well_formed = line.rlike(_whole(_RIDE_ID, _IS_START, _EVENT_TIME, *[_COORDINATE] * 4))
     outcome = (
-        F.when(time.isNotNull() & well_formed, VALID)
+        F.when(time.isNotNull() & (line.rlike(_PLAIN_LINE) | well_formed), VALID)
         .when(line.rlike(_whole("")), "blank")
         .when(F.size(fields) != len(EVENT_COLUMNS), "field_count")
         .when(~F.get(fields, 0).rlike(_whole(_RIDE_ID)), "bad_ride_id")

@@ -37,7 +37,7 @@ class SharedPath:
         return self._files.isFile(self._path)
 
     def has_match(self, pattern: str) -> bool:
-        """Whether the name of any entry of this folder matches the glob `pattern`."""
+        """Whether anything below this folder matches the glob `pattern`."""
         return bool(self._files.globStatus((self / pattern)._path))
 
     def names(self) -> list[str]:

@@ -1,12 +1,13 @@
 """Stored tables change atomically, and remove nothing that they didn't write in the same run."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbline.storage import table as table_module
-from kerbline.storage.scratch import scratch_folder, shared_folder
+from kerbline.storage.scratch import checkpointed, scratch_folder, shared_folder
 from kerbline.storage.table import Table
 from tests.support import rows_of
 
@@ -76,6 +77,14 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert str(scratch_folder(spark, "test")).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_checkpoint_is_planned_with_its_true_size(spark, capsys):
+    rows = spark.range(1000)
+    for _ in range(3):
+        rows = checkpointed(rows.join(rows, "id").join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

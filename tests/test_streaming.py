@@ -1,5 +1,6 @@
 """When live jobs emit, and that they survive being stopped at the worst moment."""
 
+import dataclasses
 import functools
 from datetime import timedelta
 
@@ -215,6 +216,17 @@ def test_a_repeated_batch_is_neither_learned_nor_predicted_twice(job):
     assert live.appended("ride_id", "learned_trips") == [(1, 0), (2, 1)]
 
 
+@pytest.mark.parametrize(
+    "start", [appending(lambda rows: rows), words.start_word_totals, words.start_running_word_count]
+)
+def test_an_output_refuses_a_new_checkpoint(job, start):
+    live = job(start, "text_lines")
+    live.feed(line("a"))
+    live.target = dataclasses.replace(live.target, checkpoint=f"{live.folder}/new")
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        live.run()
+
+
 def test_cleansing_takes_each_file_once(spark, tmp_path):
     target = StreamTarget(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     for number in (1, 2):
