@@ -1,17 +1,31 @@
-"""Joining many rows with a table that has one row per key."""
+"""Joining many rows, of which many may share a key, with a table of few rows per key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.cluster import shuffle_partitions
 
+# A list is broadcast if its rows, written out as JSON, take at most this many bytes.
+BROADCAST_BYTES = 64 << 20
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join `rows`, of which many may share a key, with a `table` aggregated by that key.
 
-    Spark broadcasts the table if its size is under the session's threshold. Otherwise it shuffles,
-    and can split the partition of a busy key, but only if the table has a shuffle of its own and
-    doesn't reuse its aggregation's. The `coalesce`, which moves no data, sees to that.
+def join_list(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join with a user's list, broadcasting it if it is small and shuffling it otherwise.
+
+    The list is measured, because Spark's own estimate misses how much an index built from it grows.
+    """
+    (size,) = entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(entries), list(key), how)
+    return join_skewed(rows, entries.hint("merge"), key, how)
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join with a table that was aggregated by `key`, letting Spark split a busy key's partition.
+
+    Spark only does so if the table has a shuffle of its own and doesn't reuse its aggregation's.
+    The `coalesce`, which moves no data, sees to that.
     """
-    return rows.join(table.coalesce(shuffle_partitions(rows.sparkSession)), list(key), "left")
+    return rows.join(table.coalesce(shuffle_partitions(rows.sparkSession)), list(key), how)

@@ -1,8 +1,6 @@
 """Matching located rows with a user's own places and areas.
 
-Each match is an equi-join on a cell or tile, never a comparison of all rows with all places. The
-joins carry no broadcast hint: Spark broadcasts the list if its size is under the session's
-threshold, and otherwise shuffles and splits the partitions of busy cells.
+Each match is an equi-join on a cell or tile, never a comparison of all rows with all places.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.grid import Grid, offsets
-from kerbline.operators.joins import look_up
+from kerbline.operators.joins import join_list
 
 NOT_A_PLACE = "NOT_A_PLACE"
 # Areas are indexed by this many tiles across the city's box, and as many down.
@@ -30,7 +28,7 @@ def first_entries(places: DataFrame, city: City = NEW_YORK) -> DataFrame:
 def with_place(cells: DataFrame, places: DataFrame, city: City = NEW_YORK) -> DataFrame:
     """Add the `site` and `place` of `cell_id`, both `NOT_A_PLACE` if it isn't listed."""
     names = first_entries(places, city).drop("entry_id")
-    return look_up(cells, names, ["cell_id"]).fillna(NOT_A_PLACE, ["site", "place"])
+    return join_list(cells, names, ["cell_id"], "left").fillna(NOT_A_PLACE, ["site", "place"])
 
 
 def with_nearest_place(
@@ -64,7 +62,7 @@ def with_nearest_place(
     # The places are in order of entry, so the first that ties with the nearest is the one wanted.
     first_nearest = F.array_position("_millimetres", F.array_min("_millimetres")) - 1
     return (
-        look_up(points, nearby, ["cell_id"])
+        join_list(points, nearby, ["cell_id"], "left")
         .withColumn("_metres", F.transform("_nearby", metres_to))
         .withColumn("_millimetres", F.transform("_metres", millimetres_in_reach))
         .withColumn("_first", first_nearest.cast("int"))
@@ -102,7 +100,7 @@ def join_areas(points: DataFrame, areas: DataFrame, city: City = NEW_YORK) -> Da
         {"_tile_x": _tile_x(grid, "lon"), "_tile_y": _tile_y(grid, "lat")}
     )
     return (
-        tiled_points.join(tiled_areas, ["_tile_x", "_tile_y"])
+        join_list(tiled_points, tiled_areas, ["_tile_x", "_tile_y"], "inner")
         .where(area_holds("lon", "lat"))
         .drop("_tile_x", "_tile_y")
     )

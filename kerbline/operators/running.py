@@ -31,7 +31,7 @@ def with_block(
 
     By default there are a few blocks for each shuffle partition, and more for many rows. Rows that
     are equal in `order` share a block. The cuts come from a small sample and are then constants, so
-    a retried task numbers its rows as before. Pass `row_count` if it is known, to save a pass.
+    a retried task numbers its rows as before. A rough `row_count`, if given, saves a pass.
     """
     total = rows.count() if row_count is None else row_count
     by_default = max(8 * shuffle_partitions(rows.sparkSession), total // BLOCK_ROWS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbline.city import NEW_YORK, NOT_A_TERMINAL, City
 from kerbline.functions.clock import floor_to, local_hour, millis
 from kerbline.functions.grid import Grid, offsets
-from kerbline.operators.joins import look_up
+from kerbline.operators.joins import join_skewed
 from kerbline.operators.ranking import exact_quantiles, top_k
 from kerbline.operators.rides import city_rides
 from kerbline.operators.trips import timed_trips
@@ -80,7 +80,7 @@ def shareable_rides(
     )
     departures = rides.groupBy(*DEPARTURE).agg(F.count("*").alias("rides"))
     nearby = _count_nearby(departures, millis(max_wait), reach, city.grid)
-    return look_up(rides, nearby, DEPARTURE).select(
+    return join_skewed(rides, nearby, DEPARTURE, "inner").select(
         "ride_id",
         city.terminal("start_cell").alias("terminal"),
         "pickup_ms",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, NOT_A_TERMINAL, City
 from kerbline.operators.rides import located
-from kerbline.operators.running import BLOCK, with_block, with_running
+from kerbline.operators.running import with_block, with_running
 from kerbline.sources.tables import read_events
 
 
@@ -33,8 +33,9 @@ def taxi_turnaround(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
     )
     # Within a millisecond drop-offs come first, so they see only strictly later pickups.
     backwards = [-F.col("event_ms"), F.col("is_start").cast("int")]
-    stops = with_block(stops, ["taxi_id", *backwards]).distinct().withColumn("pickup", pickup)
-    followed = with_running(stops, ["taxi_id"], backwards, F.min, "pickup", "next").drop(BLOCK)
+    stops = with_block(stops, ["taxi_id", *backwards], row_count=events.count() // 2)
+    stops = stops.distinct().withColumn("pickup", pickup)
+    followed = with_running(stops, ["taxi_id"], backwards, F.min, "pickup", "next")
 
     next_number = F.pmod("next", F.lit(len(names)))
     next_ms = F.call_function("div", F.col("next") - next_number, F.lit(len(names)))

@@ -82,7 +82,7 @@ def store_taxi_sketches(events: DataFrame, table: Table, city: City = NEW_YORK)
         .groupBy("cell_id", utc_date("event_time").alias("event_date"))
         .agg(distinct_sketch("taxi_id").alias("taxis"))
     )
-    table.replace_partitions(sketches, F.col("event_date"))
+    table.replace_partitions(sketches.hint("rebalance", "event_date"), F.col("event_date"))
 
 
 def estimate_taxis(table: Table, days: tuple[date, date] | None = None) -> DataFrame:

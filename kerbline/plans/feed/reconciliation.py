@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import look_up
+from kerbline.operators.joins import join_skewed
 from kerbline.operators.rides import usable
 from kerbline.plans.feed.latest_events import KEY
 from kerbline.sources.ride_lines import COORDINATES, accepted, parse_lines
@@ -31,7 +31,7 @@ def reconcile(lines: DataFrame, events: DataFrame, tolerance_degrees: float = 1e
         .otherwise("confirmed")
     )
     return (
-        look_up(accepted(parse_lines(lines)), feed, KEY)
+        join_skewed(accepted(parse_lines(lines)), feed, KEY, "left")
         .groupBy("file_name", verdict.alias("verdict"))
         .agg(F.count("*").alias("line_count"))
     )

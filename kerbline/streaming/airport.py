@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
+from kerbline.operators.joins import join_list
 from kerbline.operators.places import first_entries
 from kerbline.operators.ranking import busiest
 from kerbline.operators.rides import at_terminals, in_cells
@@ -41,7 +42,8 @@ def live_busiest_places(
     feed: DataFrame, places: DataFrame, delay: timedelta = MAX_DELAY, city: City = NEW_YORK
 ) -> DataFrame:
     """For every site in `places`, its place with the most events, emitted as each hour closes."""
-    events = in_cells(with_clock(feed, delay), city).join(first_entries(places, city), "cell_id")
+    located = in_cells(with_clock(feed, delay), city)
+    events = join_list(located, first_entries(places, city), ["cell_id"], "inner")
     counts = _count_hours(events, delay, "site", "place")
     return busiest(counts, ["site", "window"], "place").select(
         "site", F.unix_millis("window.end").alias("window_end_ms"), "place", "ride_count"

@@ -17,6 +17,8 @@ from kerbline.storage.table import Table
 # exceed about this many rows for each core.
 MIN_BATCHES = 2
 BATCH_ROWS_PER_CORE = 1_000_000
+# Every task writes a file for each batch. For more batches than this, a shuffle is cheaper.
+MAX_UNSHUFFLED_BATCHES = 8
 # The state of a history this short fits the heap, which is quicker to set up than RocksDB.
 HEAP_STATE_ROWS = 500_000
 
@@ -26,9 +28,9 @@ Start = Callable[[StreamTarget], StreamingQuery]
 class Replay:
     """The rows of `history`, unchanged, as a `stream` in order of the timestamp `arrival`.
 
-    The history is cut into spans of time, without a shuffle. Each becomes one micro-batch, so rows
-    that arrived together stay together. The job is stopped after each span and started again from
-    its checkpoint, just as a scheduler would run it. A replay runs one job.
+    The history is cut into spans of time. Each becomes one micro-batch, so rows that arrived
+    together stay together. The job is stopped after each span and started again from its
+    checkpoint, just as a scheduler would run it. A replay runs one job.
     """
 
     def __init__(self, history: DataFrame, arrival: Column, batches: int | None = None) -> None:
@@ -62,6 +64,8 @@ class Replay:
         rows, cores = self._history.count(), core_count(self._spark)
         span_count = max(self._min_batches, rows // (BATCH_ROWS_PER_CORE * cores))
         spans = with_block(self._history, [F.unix_micros(self._arrival)], span_count, rows)
+        if span_count > MAX_UNSHUFFLED_BATCHES:
+            spans = spans.hint("rebalance", BLOCK)
         waiting = self._folder / "waiting"
         writer = spans.write.partitionBy(BLOCK).option("parquet.enable.dictionary", False)
         writer.parquet(str(waiting))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.catalog import REPORTS
 from kerbline.definitions import definition
+from kerbline.operators import joins
 from kerbline.operators.places import with_place
 from kerbline.plans.popularity.places import find_popular_places
 from kerbline.sources.ride_lines import accepted, parse_lines
@@ -80,22 +81,25 @@ def test_counts_that_are_used_twice_are_computed_once(spark, sample_tables, plan
     assert steps(plan_of(result), "Scan parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["place_tagging", "nearest_place", "area_daily_rides"])
-def test_big_lists_are_shuffled_instead_of_broadcast(spark, odd_tables, plan_of, configure, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
-    result = REPORTS[name](spark, odd_tables)
-    assert "Broadcast" not in plan_of(result)
-    assert_same_table(result.toArrow(), sql(odd_tables, definition(name)).to_arrow_table())
-
-
-def test_a_busy_cell_is_split_when_places_are_shuffled(spark, odd_tables, plan_of, configure):
+@pytest.fixture
+def lists_too_big(monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": 1,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
+
+
+@pytest.mark.parametrize("name", ["place_tagging", "nearest_place", "area_daily_rides"])
+def test_big_lists_are_shuffled_to_the_same_result(spark, odd_tables, plan_of, lists_too_big, name):
+    result = REPORTS[name](spark, odd_tables)
+    assert "SortMergeJoin" in plan_of(result)
+    assert_same_table(result.toArrow(), sql(odd_tables, definition(name)).to_arrow_table())
+
+
+def test_a_busy_cell_is_split_when_places_are_shuffled(spark, odd_tables, plan_of, lists_too_big):
     cell = F.when(F.col("id") % 4 > 0, MIDTOWN).otherwise(F.col("id")).cast("int")
     events = spark.range(100_000, numPartitions=8).withColumn("cell_id", cell)
     tagged = with_place(events, read_table(spark, odd_tables, "place_cells"))

@@ -2,6 +2,7 @@
 
 import dataclasses
 import functools
+import itertools
 from datetime import timedelta
 
 import pytest
@@ -14,6 +15,7 @@ from kerbline.storage.table import Table
 from kerbline.streaming import airport, cleansing, popularity, trips, words
 from kerbline.streaming.duration_learning import start_learning_durations
 from kerbline.streaming.event_time import without_future_events
+from kerbline.streaming.replay import replay_events
 from tests.support import (
     MIDTOWN,
     OUT_OF_TOWN,
@@ -21,6 +23,7 @@ from tests.support import (
     add_file,
     at,
     event,
+    frame,
     ms,
     ride,
     ride_line,
@@ -227,6 +230,20 @@ def test_an_output_refuses_a_new_checkpoint(job, start):
         live.run()
 
 
+def test_a_long_replay_delivers_every_row_once_in_order_of_arrival(spark):
+    rows = [event(at(0), ride_id=n, arrival=at(n * 37 % 50)) for n in range(200)]
+    replay = replay_events(frame(spark, rows), batches=10)
+    seen = []
+
+    def note(batch, batch_id):
+        seen.append(rows_of(batch, "arrival_time", "ride_id"))
+
+    replay.batches(lambda target: target.each_batch(replay.stream, note), "ride_id bigint")
+    assert len(seen) == 10
+    assert all(earlier[-1][0] < later[0][0] for earlier, later in itertools.pairwise(seen))
+    assert sorted(ride_id for batch in seen for _, ride_id in batch) == list(range(200))
+
+
 def test_cleansing_takes_each_file_once(spark, tmp_path):
     target = StreamTarget(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     for number in (1, 2):
