@@ -1,8 +1,14 @@
 """How much parallelism the session offers."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

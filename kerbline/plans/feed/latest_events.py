@@ -28,7 +28,10 @@ def merge_feed(events: DataFrame, table: Table) -> None:
 def merge_lines(lines: DataFrame, table: Table, quarantine: Table) -> None:
     """Merge rows of `line_id`, `file_name` and `value`, setting the invalid ones aside."""
     with cached(parse_lines(lines)) as parsed:
-        quarantine.upsert(refused(parsed), ["line_id"])
+        invalid = refused(parsed)
+        if quarantine.version:
+            invalid = invalid.join(quarantine.read(), "line_id", "left_anti")
+        quarantine.upsert(invalid, ["line_id"])
         versions = accepted(parsed).withColumn("arrival_time", F.lit(None).cast("timestamp_ltz"))
         _merge(versions, table, from_files=True)
 

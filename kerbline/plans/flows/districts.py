@@ -16,6 +16,9 @@ from kerbline.operators.rides import route_counts
 from kerbline.sources.tables import read_events
 from kerbline.storage.scratch import checkpointed
 
+# No district is cut narrower than this, which is about two kilometres on the default grid.
+MIN_SIDE_CELLS = 16
+
 
 class _Cut(NamedTuple):
     """A line before column (`axis` 0) or row (`axis` 1) number `line`.
@@ -84,23 +87,27 @@ def _best_cuts(
         for pick, sign in ((F.least, 1), (F.greatest, -1))
     ]
     # Sweeping along an axis, a ride crosses every line from its nearer end to its farther one.
-    axis = Window.partitionBy("district", "axis")
-    before, after = F.col("ends_before"), F.col("ends_after")
-    ratio = F.col("crossing") / before + F.col("crossing") / after
+    at, line = F.col("at"), F.col("line")
+    whole_axis = Window.partitionBy("district", "axis")
+    so_far = whole_axis.orderBy(at)
+    crossing, before, after = F.col("crossing"), F.col("ends_before"), F.col("ends_after")
+    narrowest = F.least(line - F.min(at).over(whole_axis), F.max(at).over(whole_axis) + 1 - line)
     best = (
         routes.withColumn("district", _district("start_cell", cuts, grid))
         .where(F.col("district") == _district("end_cell", cuts, grid))
         .select("district", "ride_count", F.inline(F.array(*ends)).alias("axis", "at", "sign"))
-        .groupBy("district", "axis", (F.col("at") + 1).alias("line"))
+        .groupBy("district", "axis", at)
         .agg(
             F.sum("ride_count").alias("ends"),
             F.sum(F.col("ride_count") * F.col("sign")).alias("opened"),
         )
-        .withColumn("crossing", F.sum("opened").over(axis.orderBy("line")))
-        .withColumn("ends_before", F.sum("ends").over(axis.orderBy("line")))
-        .withColumn("ends_after", F.sum("ends").over(axis) - before)
-        .where((F.col("crossing") <= may_cross) & (F.least(before, after) >= min_ends))
-        .withColumn("ratio", ratio)
+        .withColumn("line", F.ceil((at + F.lead(at).over(so_far)) / 2))
+        .withColumn("crossing", F.sum("opened").over(so_far))
+        .withColumn("ends_before", F.sum("ends").over(so_far))
+        .withColumn("ends_after", F.sum("ends").over(whole_axis) - before)
+        .withColumn("is_wide", narrowest >= MIN_SIDE_CELLS)
+        .where(F.col("is_wide") & (crossing <= may_cross) & (F.least(before, after) >= min_ends))
+        .withColumn("ratio", crossing / before + crossing / after)
         .groupBy("district")
         .agg(F.min(F.struct("ratio", "crossing", "axis", "line")).alias("cut"))
         .select("cut.*", "district")

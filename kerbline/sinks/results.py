@@ -1,5 +1,7 @@
 """Delivering the result of a batch job."""
 
+import sys
+
 from pyspark.sql import DataFrame
 
 from kerbline.storage.table import Table
@@ -14,8 +16,10 @@ def deliver(rows: DataFrame, output: str | None) -> None:
 
 
 def print_rows(rows: DataFrame) -> None:
-    """Print a header and every row, tab-separated, fetching one partition at a time."""
-    print(*rows.columns, sep="\t")
+    """Print every row, tab-separated under a header, fetching one partition at a time."""
     as_text = rows.select(*[rows[name].cast("string") for name in rows.columns])
-    for row in as_text.toLocalIterator():
+    for number, row in enumerate(as_text.toLocalIterator(prefetchPartitions=True)):
+        if number == 0:
+            print(*rows.columns, sep="\t")
         print(*("" if value is None else value for value in row), sep="\t")
+    sys.stdout.flush()

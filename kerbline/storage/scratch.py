@@ -1,6 +1,5 @@
 """Intermediate data, kept so that a job survives the loss of any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +7,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.cluster import is_one_machine
 from kerbline.storage.paths import OwnPath, SharedPath
 
 
@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
     return context.getCheckpointDir()

@@ -69,7 +69,7 @@ def test_files_update_and_extend_the_feed_and_merging_again_changes_nothing(spar
         merge_feed(feed, table)
         merge_lines(lines, table, quarantine)
         merge_lines(lines.where("line_id = 0"), table, quarantine)
-        assert table.version == 2
+        assert (table.version, quarantine.version) == (2, 1)
         assert rows_of(latest_events(table), "ride_id", "event_ms", "origin") == [
             (1, ms(1), "feed"),
             (2, ms(5), "file"),
