@@ -76,6 +76,7 @@ from kerbline.streaming.cleansing import (
     stream_ride_cleansing,
     stream_ride_dedup,
 )
+from kerbline.streaming.closed_windows import stream_window_apply, stream_window_reduce
 from kerbline.streaming.duration_learning import stream_trip_duration_learning
 from kerbline.streaming.popularity import stream_cell_sessions, stream_popular_places
 from kerbline.streaming.trips import stream_overdue_rides, stream_ride_trips
@@ -153,6 +154,8 @@ REPORTS: dict[str, Report] = {
         stream_late_events,
         stream_ride_dedup,
         stream_ride_cleansing,
+        stream_window_apply,
+        stream_window_reduce,
         stream_trip_duration_learning,
         stream_popular_places,
         stream_cell_sessions,

@@ -1,7 +1,9 @@
 """Running a caller's own logic inside a job: per row, per whole window, or pairwise per window.
 
 Prefer built-in aggregates where they can say what is wanted. These operators are for the rest, and
-take care of the partitioning that keeps such logic safe on skewed data.
+take care of the partitioning that keeps such logic safe on skewed data. The window operators take
+rows that already have a `window_end_ms` as they are, which is how `streaming.closed_windows` runs
+them on a live feed.
 """
 
 import itertools
@@ -71,7 +73,7 @@ def apply_windows(
     """
     group = [*keys, "window_end_ms"]
     rows = (
-        with_window_end(events, windows)
+        _in_windows(events, windows)
         .groupBy(*group, F.unix_millis("event_time").alias("event_ms"), *columns)
         .agg(F.count("*").alias("copies"))
         .repartition(*group)
@@ -95,6 +97,10 @@ def apply_windows(
     return rows.mapInArrow(run_logic, result)
 
 
+def _in_windows(events: DataFrame, windows: Windows) -> DataFrame:
+    return events if "window_end_ms" in events.columns else with_window_end(events, windows)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[tuple[tuple, Chunk]]:
     """Cut sorted batches where the group changes, labelling each piece with its group."""
     for table in gathered(batches):
@@ -116,7 +122,7 @@ def reduce_windows(
     reduces the rows it holds, so that a busy key sends few rows to the shuffle.
     """
     group, values = [*keys, "window_end_ms"], list(values)
-    rows = with_window_end(events, windows).select(*group, *values)
+    rows = _in_windows(events, windows).select(*group, *values)
 
     def reduce_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches):

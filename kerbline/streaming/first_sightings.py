@@ -1,7 +1,6 @@
 """Telling new ride events from those that a live job has seen before.
 
-The events of the last hours are kept as Parquet beside the checkpoint: each micro-batch appends its
-new ones, and whole batches are forgotten as they age. Looking them up is then an ordinary join.
+The events of the last hours are kept as `RecentRows`, so looking them up is an ordinary join.
 Keyed streaming state would cost a read, a write and a delete for every single event, shuffle every
 copy of a repeated one, and keep an arbitrary copy where this keeps a defined one.
 """
@@ -17,8 +16,8 @@ from kerbline.functions.clock import millis
 from kerbline.operators.rides import usable
 from kerbline.sinks.streams import StreamTarget
 from kerbline.storage.scratch import cached
-from kerbline.storage.table import Table
 from kerbline.streaming.event_time import arrived_before
+from kerbline.streaming.recent_rows import RecentRows
 
 EVENT_KEY = ["ride_id", "is_start", "event_ms"]
 # A message that takes this long or longer is ignored, which bounds how long events are remembered.
@@ -52,7 +51,7 @@ def start_on_new_events(
         .withColumn("event_ms", F.unix_millis("event_time"))
         .select(*EVENT_KEY, F.struct("arrival_time", *others).alias("message"))
     )
-    memory = target.state_table("known_events", like=messages.select(*EVENT_KEY))
+    memory = RecentRows(target, "known_events", messages.select(*EVENT_KEY), time_ms="event_ms")
     memory_ms = millis(period + look_back + FILE_DISORDER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -60,23 +59,9 @@ def start_on_new_events(
         firsts = batch.groupBy(*EVENT_KEY).agg(F.min("message").alias("message"))
         new = firsts.join(known, EVENT_KEY, "left_anti").select(*EVENT_KEY, "message.*")
         with cached(new):
-            target.append_batch(emit(new, known), batch_id)
-            _remember(new, memory, batch_id, memory_ms)
+            latest, now = new.agg(F.max("event_ms"), F.max(F.unix_millis("arrival_time"))).first()
+            if now is not None:
+                target.append_batch(emit(new, known), batch_id)
+                memory.add(new.select(*EVENT_KEY), batch_id, latest, horizon_ms=now - memory_ms)
 
-    return target.each_batch(messages, handle, memory)
-
-
-def _remember(new: DataFrame, memory: Table, batch_id: int, memory_ms: int) -> None:
-    """Add the batch's events that can still matter, and drop the batches of which none can."""
-    latest_ms, now_ms = new.agg(F.max("event_ms"), F.max(F.unix_millis("arrival_time"))).first()
-    if now_ms is None:
-        return
-    oldest_ms = now_ms - memory_ms
-    latest = {**memory.progress.get("latest_ms", {}), str(batch_id): latest_ms}
-    alive = {batch: event_ms for batch, event_ms in latest.items() if event_ms >= oldest_ms}
-    memory.replace_partitions(
-        new.where(F.col("event_ms") >= oldest_ms).select(*EVENT_KEY),
-        F.lit(batch_id),
-        progress={"batch_id": batch_id, "latest_ms": alive},
-        drop=latest.keys() - alive.keys(),
-    )
+    return target.each_batch(messages, handle, memory.table)

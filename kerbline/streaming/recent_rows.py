@@ -1,0 +1,37 @@
+"""A live job's memory of its recent rows, as Parquet beside its checkpoint."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbline.sinks.streams import StreamTarget
+
+
+class RecentRows:
+    """Rows that are kept until a horizon, which only moves forward, reaches their column `time_ms`.
+
+    Each micro-batch appends its own rows, and whole batches are dropped once they have expired, so
+    no row is ever rewritten.
+    """
+
+    def __init__(self, target: StreamTarget, name: str, like: DataFrame, time_ms: str) -> None:
+        self.table = target.state_table(name, like)
+        self._time = F.col(time_ms)
+
+    @property
+    def horizon_ms(self) -> int:
+        return self.table.progress.get("horizon_ms", -(2**62))
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(self._time > self.horizon_ms)
+
+    def add(self, rows: DataFrame, batch_id: int, latest_ms: int, horizon_ms: int) -> None:
+        """Finish a batch: keep its `rows`, of which none is after `latest_ms`, and move on."""
+        horizon_ms = max(horizon_ms, self.horizon_ms)
+        latest = {**self.table.progress.get("latest_ms", {}), str(batch_id): latest_ms}
+        alive = {batch: time_ms for batch, time_ms in latest.items() if time_ms > horizon_ms}
+        self.table.replace_partitions(
+            rows.where(self._time > horizon_ms),
+            F.lit(batch_id),
+            progress={"batch_id": batch_id, "horizon_ms": horizon_ms, "latest_ms": alive},
+            drop=latest.keys() - alive.keys(),
+        )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kerbline.cluster import core_count, shuffle_partitions
 from kerbline.operators.running import BLOCK, with_block
@@ -50,7 +51,7 @@ class Replay:
         self._run(lambda target: target.append(rows), close_windows=True)
         return self._spark.read.schema(rows.schema).parquet(str(self._output))
 
-    def batches(self, start: Start, schema: str) -> DataFrame:
+    def batches(self, start: Start, schema: str | StructType) -> DataFrame:
         """Everything that a job adds to its output with `StreamTarget.append_batch`."""
         self._run(start)
         return self._spark.read.schema(schema).parquet(str(self._output), recursiveFileLookup=True)

@@ -1,5 +1,7 @@
 """The jobs end to end, from files through the command line to tables and the console."""
 
+import json
+
 import pytest
 
 from kerbline.cli import build_parser, live, main
@@ -116,6 +118,13 @@ def test_live_popular_places_take_a_threshold_windows_and_a_delay(spark, run, tm
     assert rows_of(found, "cell_id", "window_end_ms", "ride_count") == [(MIDTOWN, ms(10), 2)]
 
 
+def test_a_feed_of_json_lines(run, tmp_path):
+    events = [event(at(1), TERMINAL[2]), event(at(61))]
+    write_lines(tmp_path / "in/1.json", [json.dumps(row, default=str) for row in events])
+    printed = run("live-terminal-counts", "--input", tmp_path / "in", "--format", "json")
+    assert printed[1:] == [("TERMINAL_2", "1", "20", str(ms(60)))]
+
+
 def test_word_count_of_literal_lines_files_and_a_table(run, tmp_path):
     write_lines(tmp_path / "texts/play.txt.gz", SOLILOQUY)
     add_file(tmp_path / "table", [{"text": text} for text in [*SOLILOQUY, None]], "documents")

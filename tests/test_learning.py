@@ -39,9 +39,9 @@ def terminal_series(tables):
     return counts, pd.Series(ends.tz_convert("America/New_York").hour, counts.index)
 
 
-def test_demand_forecast_holds_its_own_against_the_hourly_mean(spark, sample_tables):
-    counts, hour = terminal_series(sample_tables)
-    found = terminal_demand_forecast(spark, sample_tables).toPandas()
+def test_demand_forecast_holds_its_own_against_the_hourly_mean(spark, tables):
+    counts, hour = terminal_series(tables)
+    found = terminal_demand_forecast(spark, tables).toPandas()
     found = found.pivot(index="window_end_ms", columns="terminal")
     actual = counts.iloc[-72:]
     assert found.actual_count.equals(actual)
@@ -105,14 +105,14 @@ def test_popularity_forecast_ignores_events_after_the_window(spark, sample_table
     assert after.probability[case] == pytest.approx(before.probability[case], abs=1e-6)
 
 
-def test_duration_model_beats_a_line_on_distance(spark, sample_tables):
-    trips = defined(sample_tables, "timed_trips")
+def test_duration_model_beats_a_line_on_distance(spark, tables):
+    trips = defined(tables, "timed_trips")
     start, end = np.divmod(trips.start_cell, 250), np.divmod(trips.end_cell, 250)
     trips["d"] = np.hypot(end[0] - start[0], end[1] - start[1])
     held_out = trips.start_time > trips.start_time.max() - timedelta(hours=72)
     line = np.polyfit(trips.d[~held_out], trips.duration_s[~held_out], 1)
     tested = trips[held_out].set_index("ride_id")
-    found = trip_duration_model(spark, sample_tables).toPandas().set_index("ride_id")
+    found = trip_duration_model(spark, tables).toPandas().set_index("ride_id")
     assert found.actual_s.to_dict() == tested.duration_s.to_dict()
     line_error = (np.polyval(line, tested.d) - tested.duration_s).abs().mean()
     assert (found.predicted_s - found.actual_s).abs().mean() < 0.9 * line_error
@@ -151,6 +151,16 @@ def test_live_durations_improve_as_rides_finish(spark, sample_tables):
     assert (timed.predicted_s - timed.actual_s).abs().mean() < 0.5 * spread
 
 
+def test_live_durations_cover_every_punctual_city_ride_among_odd_rows(spark, odd_tables):
+    punctual = "epoch_us(arrival_time) < epoch_us(event_time) + 3600000000"
+    rides = defined(odd_tables, "city_rides", "ride_id", punctual)
+    found = stream_trip_duration_learning(spark, odd_tables).toPandas()
+    assert set(found.ride_id) == set(rides.ride_id)
+    # The id 0 is reused for days on end, and so is a new ride once it has been forgotten.
+    assert found.ride_id[found.ride_id != 0].is_unique
+    assert found.predicted_s.between(1, 7200).all()
+
+
 def test_live_durations_do_not_depend_on_restarts(spark):
     rng = random.Random(6)
     rides = [

@@ -6,13 +6,16 @@ import itertools
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from kerbline.operators.windows import SLIDING_QUARTER_HOUR
 from kerbline.plans.feed.ingest import loaded_events, quarantined_lines
 from kerbline.sinks.streams import STATE_STORE, StreamTarget
 from kerbline.sources.feeds import watch_table
 from kerbline.sources.ride_files import watch_ride_files
 from kerbline.storage.table import Table
 from kerbline.streaming import airport, cleansing, popularity, trips, words
+from kerbline.streaming.closed_windows import start_on_closed_windows
 from kerbline.streaming.duration_learning import start_learning_durations
 from kerbline.streaming.event_time import without_future_events
 from kerbline.streaming.replay import replay_events
@@ -101,6 +104,21 @@ def test_an_event_that_misses_one_window_counts_in_its_later_ones(job):
     assert live.appended("window_end_ms", "ride_count") == [(ms(5), 1), (ms(10), 2), (ms(15), 2)]
 
 
+def test_own_window_logic_gets_each_sliding_window_once_and_whole(job):
+    def list_rides(events):
+        ids = F.sort_array(F.collect_list("ride_id")).alias("ids")
+        return events.groupBy("window_end_ms").agg(ids)
+
+    live = job(lambda feed, to: start_on_closed_windows(feed, to, list_rides, SLIDING_QUARTER_HOUR))
+    live.feed(event(at(1), ride_id=1))
+    live.feed(event(at(2), ride_id=2, arrival=at(5, 59)), event(None, arrival=at(5, 59)))
+    live.feed(event(at(6), ride_id=3))
+    live.repeat_last_batch()
+    live.feed(event(at(3), ride_id=4, arrival=at(6)), event(at(16), ride_id=5))
+    expected = [(ms(5), [1, 2]), (ms(10), [1, 2, 3, 4]), (ms(15), [1, 2, 3, 4])]
+    assert live.appended("window_end_ms", "ids") == expected
+
+
 def test_a_meter_from_the_future_can_be_kept_from_closing_windows(job):
     def guarded(feed):
         return airport.live_terminal_counts(without_future_events(feed, timedelta(minutes=5)))
