@@ -2,7 +2,6 @@
 
 from argparse import ArgumentParser, Namespace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,7 @@ from kerbline.cli.options import (
 from kerbline.plans.airport import hourly
 from kerbline.plans.cells import daily_tables
 from kerbline.plans.feed import latest_events
-from kerbline.plans.feed.file_jobs import Analysis, run_on_ride_files
+from kerbline.plans.feed.file_jobs import FileRun
 from kerbline.plans.feed.ingest import ingest_ride_files
 from kerbline.plans.popularity import backfill, places
 from kerbline.plans.text.counts import run_word_count
@@ -41,20 +40,19 @@ stored_table = option("--table", "folder of the stored table")
 @command(ride_files, result, quarantine, popularity_options, city_options)
 def popular_places(spark: SparkSession, args: Namespace) -> None:
     """Find the places with many pickups, or many drop-offs, in a sliding window."""
-    find = partial(places.find_popular_places, threshold=args.threshold, windows=windows_of(args))
-    _run_on_files(spark, find, args)
+    places.run_popular_places(spark, _paths(args), args.threshold, windows_of(args), city_of(args))
 
 
 @command(ride_files, result, quarantine, city_options)
 def terminal_counts(spark: SparkSession, args: Namespace) -> None:
     """Count the ride events at each airport terminal in each hour."""
-    _run_on_files(spark, hourly.count_terminal_hours, args)
+    hourly.run_terminal_counts(spark, _paths(args), city_of(args))
 
 
 @command(ride_files, result, quarantine, city_options)
 def busiest_terminal(spark: SparkSession, args: Namespace) -> None:
     """Find each hour's busiest airport terminal."""
-    _run_on_files(spark, hourly.find_busiest_terminals, args)
+    hourly.run_busiest_terminal(spark, _paths(args), city_of(args))
 
 
 def text_options(parser: ArgumentParser) -> None:
@@ -155,9 +153,8 @@ def show(spark: SparkSession, args: Namespace) -> None:
         print_rows(table.read())
 
 
-def _run_on_files(spark: SparkSession, analysis: Analysis, args: Namespace) -> None:
-    in_city = partial(analysis, city=city_of(args))
-    run_on_ride_files(spark, in_city, args.input, args.output, args.quarantine)
+def _paths(args: Namespace) -> FileRun:
+    return FileRun(args.input, args.output, args.quarantine)
 
 
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
-from kerbline.functions.clock import HOUR_MS, MINUTE_MS, floor_to
+from kerbline.functions.clock import HOUR_MS, MINUTE_MS
 from kerbline.learning.holdout import HOLDOUT, with_holdout
 from kerbline.learning.least_squares import weighted_sum
 from kerbline.operators.rides import in_city
@@ -54,7 +54,7 @@ def forecast_popularity(
 def _cases(events: DataFrame, threshold: int, windows: Windows, city: City) -> DataFrame:
     """Each window's count, what was known of the cell at its end, and `next_popular`."""
     event_ms, count = F.unix_millis("event_time"), F.col("ride_count")
-    pane = floor_to(event_ms, windows.pane_ms)
+    pane = windows.pane_of("event_time")
     in_last_minute = event_ms >= pane + (windows.pane_ms - MINUTE_MS)
     panes = (
         in_city(events, city)

@@ -12,7 +12,7 @@ BROADCAST_BYTES = 64 << 20
 
 
 def join_list(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join with a user's list, broadcasting it if it is small and shuffling it otherwise.
+    """Join with a list, broadcasting it if it is small and shuffling it otherwise.
 
     The list is measured, because Spark's own estimate misses how much an index built from it grows.
     """

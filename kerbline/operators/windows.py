@@ -35,6 +35,10 @@ class Windows:
         """The length of the spans, called panes, within which no window starts or ends."""
         return math.gcd(self.size_ms, self.slide_ms)
 
+    def pane_of(self, time: Column | str) -> Column:
+        """The start of the pane that holds `time`, in epoch milliseconds."""
+        return floor_to(F.unix_millis(time), self.pane_ms)
+
     def of(self, time: Column | str) -> Column:
         """The `window` struct; selecting it repeats a row for each window that holds `time`."""
         return F.window(time, interval(self.size), interval(self.slide))
@@ -59,7 +63,7 @@ def with_window_end(
 
 def count_in_panes(events: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
     """The `ride_count` per key and pane, which begins at `pane_ms`."""
-    pane = floor_to(F.unix_millis("event_time"), windows.pane_ms).alias("pane_ms")
+    pane = windows.pane_of("event_time").alias("pane_ms")
     return events.groupBy(*keys, pane).agg(F.count("*").alias("ride_count"))
 
 
@@ -69,10 +73,19 @@ def count_in_windows(
     """The `ride_count` per key and `window_end_ms`, for windows with events.
 
     Each event is counted once, in its pane, so however busy a key is it has one row per pane from
-    then on. Only those rows are copied to the windows that overlap. Sliding counts come partitioned
-    by `layout`, by default the keys, and a next step that groups by the same needs no shuffle.
+    then on. Only those rows are copied to the windows that overlap.
+    """
+    return sum_panes(count_in_panes(events, keys, windows), keys, windows, layout)
+
+
+def sum_panes(
+    panes: DataFrame, keys: Sequence[str], windows: Windows, layout: Sequence[str] = ()
+) -> DataFrame:
+    """From one `ride_count` per key and pane to one per key and `window_end_ms`.
+
+    Sliding counts come partitioned by `layout`, by default the keys, so that a next step which
+    groups by the same needs no shuffle.
     """
-    panes = count_in_panes(events, keys, windows)
     if windows.size == windows.slide:
         window_end = (F.col("pane_ms") + windows.size_ms).alias("window_end_ms")
         return panes.select(*keys, window_end, "ride_count")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.clock import hour_end_ms, local_hour
 from kerbline.operators.ranking import busiest
-from kerbline.operators.rides import at_terminals
-from kerbline.operators.windows import HOURLY, count_in_windows
-from kerbline.plans.feed.file_jobs import run_on_archive
+from kerbline.operators.rides import at_terminals, with_terminal
+from kerbline.operators.windows import HOURLY, count_in_windows, sum_panes
+from kerbline.plans.feed.file_jobs import FileRun, count_ride_files, run_on_archive
+from kerbline.sinks.results import deliver
 from kerbline.sources.tables import read_events
 
 
@@ -31,12 +32,28 @@ def count_terminal_hours(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
     return labelled(count_in_windows(at_terminals(events, city), ["terminal"], HOURLY), city)
 
 
-def find_busiest_terminals(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
-    """Each hour's terminal with the most events; a tie goes to the greatest name."""
-    counts = count_terminal_hours(events, city)
+def keep_busiest(counts: DataFrame, city: City = NEW_YORK) -> DataFrame:
+    """Of hourly terminal counts, each hour's highest; a tie goes to the greatest name."""
     return labelled(busiest(counts, ["window_end_ms"], "terminal"), city)
 
 
+def run_terminal_counts(spark: SparkSession, run: FileRun, city: City = NEW_YORK) -> None:
+    """From ride files to the hourly terminal counts, as a table or on the console."""
+    deliver(_count_files(spark, run, city), run.output)
+
+
+def run_busiest_terminal(spark: SparkSession, run: FileRun, city: City = NEW_YORK) -> None:
+    """From ride files to each hour's busiest terminal, as a table or on the console."""
+    deliver(keep_busiest(_count_files(spark, run, city), city), run.output)
+
+
+def _count_files(spark: SparkSession, run: FileRun, city: City) -> DataFrame:
+    by_kind = count_ride_files(spark, run, city.is_terminal("cell_id"), HOURLY, city)
+    hours = with_terminal(by_kind, city).groupBy("terminal", "pane_ms")
+    panes = hours.agg(F.sum("ride_count").alias("ride_count"))
+    return labelled(sum_panes(panes, ["terminal"], HOURLY), city)
+
+
 def count_terminal_taxis(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
     """Per terminal and hour: events, different rides and taxis, and passengers picked up."""
     boarding = F.when(F.col("is_start"), F.col("passenger_count"))
@@ -55,12 +72,12 @@ def count_terminal_taxis(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
 
 def terminal_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The number of events at each terminal in each hour, from the archived ride files."""
-    return run_on_archive(spark, count_terminal_hours, tables)
+    return run_on_archive(spark, run_terminal_counts, tables)
 
 
 def busiest_terminal(spark: SparkSession, tables: str) -> DataFrame:
     """Each hour's busiest terminal, where the bus should go, from the archived ride files."""
-    return run_on_archive(spark, find_busiest_terminals, tables)
+    return run_on_archive(spark, run_busiest_terminal, tables)
 
 
 def terminal_hourly_taxis(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,48 +1,76 @@
-"""Running an analysis straight from ride files to a result."""
+"""The common part of the jobs that go straight from ride files to a result."""
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbline.city import City
+from kerbline.operators.rides import with_location
+from kerbline.operators.windows import Windows
 from kerbline.sinks.results import deliver
 from kerbline.sources.ride_files import read_ride_files, unpack_archive
-from kerbline.sources.ride_lines import accepted, parse_lines, refused
-from kerbline.storage.scratch import cached, scratch_folder
+from kerbline.sources.ride_lines import parse_lines
+from kerbline.storage.scratch import checkpointed, scratch_folder
 from kerbline.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-Analysis = Callable[[DataFrame], DataFrame]
 
-
-def run_on_ride_files(
-    spark: SparkSession,
-    analysis: Analysis,
-    files: str,
-    output: str | None = None,
-    quarantine: str | None = None,
-) -> None:
-    """Apply `analysis` to the events in a ride file or folder of them.
+@dataclass(frozen=True)
+class FileRun:
+    """The paths of one run over `files`, a ride file or a folder of them.
 
     The result replaces the table at `output`, or is printed if there is none. Invalid lines replace
-    the table at `quarantine`, by default `<output>/quarantine`, with their file name and reason.
+    the table at `quarantine`, by default `<output>/quarantine`.
+    """
+
+    files: str
+    output: str | None = None
+    quarantine: str | None = None
+
+
+def count_ride_files(
+    spark: SparkSession, run: FileRun, selected: Column, windows: Windows, city: City
+) -> DataFrame:
+    """The `ride_count` of the `selected` events per `cell_id`, `is_start` and `pane_ms`.
+
+    Invalid lines are quarantined on the way: unchanged, with their file name, the reason, and how
+    often they occur. Unzipping and parsing are most of a job's cost, so events and invalid lines
+    are counted in one aggregation. The files are read once and nothing of their size is ever kept.
     """
-    if quarantine is None and output is not None:
-        quarantine = f"{output}/quarantine"
-    # Unzipping and parsing cost far more than the analysis, so both outputs share one pass.
-    with cached(parse_lines(read_ride_files(spark, files))) as parsed:
-        if quarantine is not None:
-            deliver(refused(parsed), quarantine)
-        elif invalid := refused(parsed).count():
-            log.warning("%d invalid lines are left out; name a quarantine to keep them", invalid)
-        deliver(analysis(accepted(parsed)), output)
-
-
-def run_on_archive(spark: SparkSession, analysis: Analysis, tables: str) -> DataFrame:
-    """The result table of `analysis` over the ride files archived in the table `ride_lines`."""
+    is_invalid = F.col("reason").isNotNull()
+    event_key = ["cell_id", "is_start", "pane_ms"]
+    line_key = ["file_name", "reason", "refused_line"]
+    tallies = checkpointed(
+        with_location(parse_lines(read_ride_files(spark, run.files)))
+        .withColumn("cell_id", city.grid.cell("lon", "lat"))
+        .where(is_invalid | selected)
+        .withColumn("pane_ms", windows.pane_of("event_time"))
+        .withColumn("file_name", F.when(is_invalid, F.col("file_name")))
+        .groupBy(*event_key, *line_key)
+        .count()
+    )
+    invalid = tallies.where(is_invalid).select(*line_key, "count")
+    _quarantine(invalid.toDF("file_name", "reason", "value", "line_count"), run)
+    return tallies.where(~is_invalid).select(*event_key, F.col("count").alias("ride_count"))
+
+
+def _quarantine(invalid: DataFrame, run: FileRun) -> None:
+    if run.quarantine or run.output:
+        deliver(invalid, run.quarantine or f"{run.output}/quarantine")
+    elif count := invalid.agg(F.sum("line_count")).first()[0]:
+        log.warning("%d invalid lines are left out; name a quarantine to keep them", count)
+
+
+def run_on_archive(
+    spark: SparkSession, job: Callable[[SparkSession, FileRun], None], tables: str
+) -> DataFrame:
+    """The result table of `job` over the ride files archived in the table `ride_lines`."""
     folder = scratch_folder(spark, "ride-files")
     files, output = folder / "files", str(folder / "output")
-    run_on_ride_files(spark, analysis, unpack_archive(spark, tables, files), output)
+    job(spark, FileRun(unpack_archive(spark, tables, files), output))
     files.discard()
     return Table(spark, output).read()

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
 from kerbline.operators.ranking import top_k
-from kerbline.operators.rides import in_city, with_centre
-from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows, count_in_windows
-from kerbline.plans.feed.file_jobs import run_on_archive
+from kerbline.operators.rides import in_city, stays_in_city, with_centre
+from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows, count_in_windows, sum_panes
+from kerbline.plans.feed.file_jobs import FileRun, count_ride_files, run_on_archive
+from kerbline.sinks.results import deliver
 from kerbline.sources.tables import read_events
 
 # A place is popular from this many events of one kind in a window.
@@ -48,6 +49,18 @@ def find_popular_places(
     return keep_popular(count_cells(events, windows, city), threshold, city)
 
 
+def run_popular_places(
+    spark: SparkSession,
+    run: FileRun,
+    threshold: int = POPULAR_COUNT,
+    windows: Windows = SLIDING_QUARTER_HOUR,
+    city: City = NEW_YORK,
+) -> None:
+    """From ride files to the popular places, as a table or on the console."""
+    panes = count_ride_files(spark, run, stays_in_city(city), windows, city)
+    deliver(keep_popular(sum_panes(panes, CELL_SERIES, windows), threshold, city), run.output)
+
+
 def rank_cells(
     events: DataFrame, k: int = 10, windows: Windows = SLIDING_QUARTER_HOUR, city: City = NEW_YORK
 ) -> DataFrame:
@@ -59,7 +72,7 @@ def rank_cells(
 
 def popular_places(spark: SparkSession, tables: str) -> DataFrame:
     """The popular places of every sliding quarter hour, from the archived ride files."""
-    return run_on_archive(spark, find_popular_places, tables)
+    return run_on_archive(spark, run_popular_places, tables)
 
 
 def popular_cells(spark: SparkSession, tables: str) -> DataFrame:

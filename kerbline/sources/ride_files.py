@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from kerbline.cluster import core_count
+from kerbline.operators.joins import join_list
 from kerbline.sources.feeds import watchable
 from kerbline.sources.tables import read_table, spread
 from kerbline.storage.paths import SharedPath
@@ -54,12 +55,21 @@ def write_ride_files(lines: DataFrame, folder: str) -> None:
     A file that holds much of the input is cut into enough parts to give every core some. A line
     feed inside a value is written as a space, so that one row stays one line.
     """
-    cores = core_count(lines.sparkSession)
-    part_lines = min(max(lines.count() // (PARTS_PER_CORE * cores), MIN_PART_LINES), MAX_PART_LINES)
-    parts = lines.select(
-        F.url_encode("file_name").alias("file"),
-        F.replace(F.col("value"), F.lit("\n"), F.lit(" ")).alias("value"),
-    ).hint("rebalance", "file")
+    cores, total = core_count(lines.sparkSession), lines.count()
+    part_lines = min(max(total // (PARTS_PER_CORE * cores), MIN_PART_LINES), MAX_PART_LINES)
+    share = F.lit(0)
+    if total > cores * part_lines:
+        sizes = lines.groupBy("file_name").agg(F.ceil(F.count("*") / part_lines).alias("parts"))
+        share = F.pmod(F.xxhash64(*lines.columns), F.col("parts"))
+        lines = join_list(lines, sizes.where(F.col("parts") > 2), ["file_name"], "left")
+    parts = (
+        lines.withColumn("share", share)
+        .hint("rebalance", "file_name", "share")
+        .select(
+            F.url_encode("file_name").alias("file"),
+            F.replace(F.col("value"), F.lit("\n"), F.lit(" ")).alias("value"),
+        )
+    )
     options = {"maxRecordsPerFile": part_lines, "zlib.compress.level": "BEST_SPEED"}
     parts.write.partitionBy("file").options(**options).text(folder, compression="gzip")
 

@@ -98,7 +98,7 @@ def test_other_terminals_and_another_time_zone(run, tmp_path):
 def test_twenty_events_of_one_kind_in_the_city_are_popular(spark, run, tmp_path):
     events = [event(at(60), 1)] * 20 + [event(at(60), 2)] * 19 + [event(at(60), 2, OUT_OF_TOWN)]
     events += [event(at(60), 3, is_start=kind) for kind in (True, False)] * 10
-    write_lines(tmp_path / "in/rides.gz", [*map(ride_line, events), "not a ride"])
+    write_lines(tmp_path / "in/rides.gz", [*map(ride_line, events), *["not a ride"] * 2])
     job = ["popular-places", "--input", tmp_path / "in", "--output", tmp_path / "out"]
     result = Table(spark, tmp_path / "out")
     run(*job)
@@ -107,7 +107,10 @@ def test_twenty_events_of_one_kind_in_the_city_are_popular(spark, run, tmp_path)
     run(*job, "--threshold", 19, "--window", "1h", "--slide", "1h")
     assert rows_of(result.read(), "cell_id", "window_end_ms") == [(1, ms(120)), (2, ms(120))]
     refused = run("show", "--table", tmp_path / "out/quarantine")
-    assert refused == [("file_name", "reason", "value"), ("rides.gz", "field_count", "not a ride")]
+    assert refused == [
+        ("file_name", "reason", "value", "line_count"),
+        ("rides.gz", "field_count", "not a ride", "2"),
+    ]
 
 
 def test_live_popular_places_take_a_threshold_windows_and_a_delay(spark, run, tmp_path):

@@ -19,10 +19,11 @@ from tests.support import MIDTOWN, at, event, frame, ms, ride_line, rows_of, wri
 CUT_LINE = " 7,true,2024-01-01T\r"
 
 
-def test_ride_files_read_back_exactly_as_written(spark, odd_tables, tmp_path):
+def test_ride_files_in_many_parts_read_back_exactly(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbline.sources.ride_files.MIN_PART_LINES", 40)
     lines = read_table(spark, odd_tables, "ride_lines")
     write_ride_files(lines, str(tmp_path / "files"))
-    assert list(tmp_path.glob("files/*/*.gz"))
+    assert len(list(tmp_path.glob("files/file=a.csv.gz/*.gz"))) > 2
     read_back = read_ride_files(spark, str(tmp_path / "files"))
     assert rows_of(read_back) == rows_of(lines, "file_name", "value")
 
