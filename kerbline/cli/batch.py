@@ -15,6 +15,7 @@ from kerbline.cli.options import (
     popularity_options,
     windows_of,
 )
+from kerbline.operators.lateness import MAX_DELAY
 from kerbline.plans.airport import hourly
 from kerbline.plans.cells import daily_tables
 from kerbline.plans.feed import latest_events
@@ -26,7 +27,6 @@ from kerbline.sinks.results import deliver, print_rows
 from kerbline.sources import text
 from kerbline.sources.tables import read_as
 from kerbline.storage.table import Table
-from kerbline.streaming.event_time import MAX_DELAY
 
 command = Commands()
 

@@ -16,13 +16,13 @@ from kerbline.cli.options import (
     window_options,
     windows_of,
 )
+from kerbline.operators.lateness import MAX_DELAY, without_future_events
 from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.feeds import listen_text, watch_table, watch_text
 from kerbline.sources.ride_files import watch_ride_files
 from kerbline.sources.tables import read_as
 from kerbline.storage.scratch import scratch_folder
 from kerbline.streaming import airport, cleansing, duration_learning, popularity, trips, words
-from kerbline.streaming.event_time import MAX_DELAY, without_future_events
 
 command = Commands()
 

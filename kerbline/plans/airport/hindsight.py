@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.clock import hour_end_ms
+from kerbline.operators.lateness import MAX_DELAY, arrived_before
 from kerbline.operators.rides import at_terminals
 from kerbline.sources.tables import read_events
-from kerbline.streaming.event_time import MAX_DELAY, arrived_before
 
 
 def audit_announcements(

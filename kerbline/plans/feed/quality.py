@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.clock import micros, next_mark, utc_date
+from kerbline.operators.lateness import MAX_DELAY
 from kerbline.operators.rides import stays_in_city
 from kerbline.operators.running import BLOCK, with_block, with_running
 from kerbline.operators.windows import HOURLY, SLIDING_QUARTER_HOUR
@@ -18,7 +19,7 @@ CANDIDATE_DELAYS_S = (0, 10, 30, 60, 300, 900, 3600, 86400)
 
 
 def daily_quality(
-    events: DataFrame, delay: timedelta = timedelta(seconds=60), city: City = NEW_YORK
+    events: DataFrame, delay: timedelta = MAX_DELAY, city: City = NEW_YORK
 ) -> DataFrame:
     """Per UTC day of arrival, how many rows are incomplete, misplaced, delayed or repeated.
 

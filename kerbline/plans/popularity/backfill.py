@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
+from kerbline.operators.lateness import MAX_DELAY, arrived_before
 from kerbline.operators.rides import in_city
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows, with_window_end
 from kerbline.plans.popularity.places import POPULAR_COUNT, keep_popular
 from kerbline.sources.tables import read_events
 from kerbline.storage.scratch import checkpointed, scratch_folder
 from kerbline.storage.table import Table
-from kerbline.streaming.event_time import MAX_DELAY, arrived_before
 
 KEY = ["cell_id", "window_end_ms", "is_start"]
 

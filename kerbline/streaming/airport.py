@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
 from kerbline.operators.joins import join_list
+from kerbline.operators.lateness import MAX_DELAY
 from kerbline.operators.places import first_entries
 from kerbline.operators.ranking import busiest
 from kerbline.operators.rides import at_terminals, in_cells
@@ -14,7 +15,7 @@ from kerbline.operators.windows import HOURLY
 from kerbline.plans.airport.hourly import labelled
 from kerbline.sources.ride_lines import COORDINATES
 from kerbline.sources.tables import read_table
-from kerbline.streaming.event_time import MAX_DELAY, in_open_windows, with_clock
+from kerbline.streaming.event_time import in_open_windows, with_clock
 from kerbline.streaming.replay import replay_feed
 
 # For how long after its end an hour on the live board is still revised.

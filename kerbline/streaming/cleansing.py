@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.clock import floor_to, hour_end_ms, millis
+from kerbline.operators.lateness import MAX_DELAY
 from kerbline.operators.rides import stays_in_city, usable
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows
 from kerbline.plans.feed.ingest import loaded_events, start_loading
@@ -15,7 +16,6 @@ from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.ride_files import unpack_archive, watch_ride_files
 from kerbline.sources.ride_lines import COORDINATES, EVENT_COLUMNS, parse_lines
 from kerbline.storage.scratch import scratch_folder
-from kerbline.streaming.event_time import MAX_DELAY
 from kerbline.streaming.first_sightings import EVENT_KEY, RESEND_PERIOD, start_on_new_events
 from kerbline.streaming.replay import replay_feed
 

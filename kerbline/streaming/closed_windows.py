@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.clock import millis
+from kerbline.operators.lateness import MAX_DELAY, arrived_before
 from kerbline.operators.windows import HOURLY, Windows, with_window_end
 from kerbline.plans.cells.custom_reports import farthest_rides, hourly_pace
 from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.ride_lines import COORDINATES
 from kerbline.sources.tables import read_events
-from kerbline.streaming.event_time import MAX_DELAY, arrived_before
 from kerbline.streaming.recent_rows import RecentRows
 from kerbline.streaming.replay import replay_feed
 

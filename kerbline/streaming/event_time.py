@@ -10,15 +10,13 @@ Spark's watermark alone would let such a row in or not depending on the batch th
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import interval, micros
+from kerbline.functions.clock import interval
+from kerbline.operators.lateness import arrived_before
 from kerbline.operators.windows import Windows
 
-# How long the live jobs wait for events that are out of order.
-MAX_DELAY = timedelta(seconds=60)
-
 
 def with_clock(feed: DataFrame, delay: timedelta, time: str = "event_time") -> DataFrame:
     """Let every row move time forward, also those that the job filters out afterwards.
@@ -32,20 +30,6 @@ def with_clock(feed: DataFrame, delay: timedelta, time: str = "event_time") -> D
     )
 
 
-def without_future_events(feed: DataFrame, max_lead: timedelta) -> DataFrame:
-    """Drop events dated more than `max_lead` after their own arrival.
-
-    One meter with its clock far ahead would otherwise close every window up to its time.
-    """
-    lead = F.unix_micros("event_time") - F.unix_micros("arrival_time")
-    return feed.where(lead <= micros(max_lead))
-
-
-def arrived_before(time: Column, delay: timedelta) -> Column:
-    """Whether the row was received less than `delay` after `time`."""
-    return F.unix_micros("arrival_time") < F.unix_micros(time) + micros(delay)
-
-
 def in_open_windows(events: DataFrame, windows: Windows, delay: timedelta) -> DataFrame:
     """Repeat each event for each `window` of it that was still open when it arrived."""
     return events.withColumn("window", windows.of("event_time")).where(

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.clock import millis
+from kerbline.operators.lateness import arrived_before
 from kerbline.operators.rides import usable
 from kerbline.sinks.streams import StreamTarget
 from kerbline.storage.scratch import cached
-from kerbline.streaming.event_time import arrived_before
 from kerbline.streaming.recent_rows import RecentRows
 
 EVENT_KEY = ["ride_id", "is_start", "event_ms"]

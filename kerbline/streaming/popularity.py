@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.clock import interval
+from kerbline.operators.lateness import MAX_DELAY, arrived_before
 from kerbline.operators.rides import in_cells, in_city
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows
 from kerbline.plans.popularity.places import POPULAR_COUNT, keep_popular
 from kerbline.sources.ride_lines import COORDINATES
-from kerbline.streaming.event_time import MAX_DELAY, arrived_before, in_open_windows, with_clock
+from kerbline.streaming.event_time import in_open_windows, with_clock
 from kerbline.streaming.replay import replay_feed
 
 

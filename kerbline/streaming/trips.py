@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.clock import floor_to, millis
+from kerbline.operators.lateness import MAX_DELAY
 from kerbline.sinks.streams import StreamTarget
-from kerbline.streaming.event_time import MAX_DELAY, with_clock
+from kerbline.streaming.event_time import with_clock
 from kerbline.streaming.first_sightings import EVENT_KEY, RESEND_PERIOD, start_on_new_events
 from kerbline.streaming.replay import replay_feed
 

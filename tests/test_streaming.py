@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.operators.lateness import without_future_events
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR
 from kerbline.plans.feed.ingest import loaded_events, quarantined_lines
 from kerbline.sinks.streams import STATE_STORE, StreamTarget
@@ -17,7 +18,6 @@ from kerbline.storage.table import Table
 from kerbline.streaming import airport, cleansing, popularity, trips, words
 from kerbline.streaming.closed_windows import start_on_closed_windows
 from kerbline.streaming.duration_learning import start_learning_durations
-from kerbline.streaming.event_time import without_future_events
 from kerbline.streaming.replay import replay_events
 from tests.support import (
     MIDTOWN,
