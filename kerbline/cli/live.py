@@ -132,8 +132,7 @@ def live_trips(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @command(feed_options, delay)
 def live_overdue_rides(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Raise an alert when a ride has not ended two hours after its pickup."""
-    alerts = trips.live_overdue_rides(_feed(spark, args), delay=args.delay)
-    return _target(spark, args).append(alerts)
+    return trips.start_overdue_alerts(_feed(spark, args), _target(spark, args), delay=args.delay)
 
 
 @command(feed_options, city_options)

@@ -2,20 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.clock import floor_to, millis
 from kerbline.operators.lateness import MAX_DELAY
+from kerbline.operators.rides import usable
 from kerbline.sinks.streams import StreamTarget
-from kerbline.streaming.event_time import with_clock
 from kerbline.streaming.first_sightings import EVENT_KEY, RESEND_PERIOD, start_on_new_events
+from kerbline.streaming.recent_rows import RecentRows
 from kerbline.streaming.replay import replay_feed
 
 LONGEST_RIDE = timedelta(hours=2)
-MILLISECOND = timedelta(milliseconds=1)
 TRIP_SCHEMA = "ride_id bigint, start_ms bigint, end_ms bigint, duration_ms bigint"
+ALERT_SCHEMA = "ride_id bigint, start_ms bigint, deadline_ms bigint"
 
 
 def start_matching_trips(
@@ -50,45 +51,62 @@ def start_matching_trips(
     return start_on_new_events(messages, target, finished_trips, period, look_back=longest)
 
 
-def live_overdue_rides(
-    feed: DataFrame, longest: timedelta = LONGEST_RIDE, delay: timedelta = MAX_DELAY
-) -> DataFrame:
-    """An alert for each pickup without a drop-off by its deadline, `longest` after it.
+def start_overdue_alerts(
+    feed: DataFrame,
+    target: StreamTarget,
+    longest: timedelta = LONGEST_RIDE,
+    delay: timedelta = MAX_DELAY,
+) -> StreamingQuery:
+    """Append an alert for each pickup without a drop-off by its deadline, `longest` after it.
+
+    The verdict falls when the feed shows an event time `delay` after the deadline, and knows only
+    the rows that arrived before then. Until that moment the ride's events wait as `RecentRows`.
+    """
+    longest_ms, wait_ms = millis(longest), millis(longest + delay)
+    waiting = RecentRows(target, "open_rides", _spans(feed, longest_ms, wait_ms), time_ms="to_ms")
 
-    The verdict falls `delay` after the deadline and knows only what arrived before then.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (latest_ms,) = batch.agg(F.max(F.unix_millis("event_time"))).first()
+        if latest_ms is None:
+            return
+        judged_before, judged_now = waiting.horizon_ms, latest_ms - wait_ms
+        arrived = _spans(batch, longest_ms, wait_ms).where(F.col("to_ms") > judged_before)
+        if judged_now > judged_before:
+            due = arrived.unionByName(waiting.read()).where(F.col("from_ms") <= judged_now)
+            target.append_batch(_uncleared_pickups(due, longest_ms), batch_id)
+        waiting.add(arrived, batch_id, latest_ms, judged_now)
 
-    Pickups are not joined with drop-offs. On each ride's time line a pickup is a point, and a
-    drop-off is the span of pickup times that it clears. Session windows merge what overlaps, copies
-    included, and a session that closes without a drop-off in it is an overdue pickup. The watermark
-    trails by the time from pickup to verdict, so that is exactly when the session closes.
+    return target.each_batch(feed, handle, waiting.table)
+
+
+def _spans(events: DataFrame, longest_ms: int, wait_ms: int) -> DataFrame:
+    """Each event as the span of pickup times, `from_ms` to `to_ms`, that it bears on.
+
+    For a pickup that is its own time. A drop-off clears the pickups up to `longest_ms` before it,
+    but only those whose verdict had not yet fallen when it arrived.
     """
-    wait_ms = millis(longest + delay)
-    event_ms, is_start = F.unix_millis("event_time"), F.col("is_start")
-    earliest_open_pickup = F.unix_millis("arrival_time") - wait_ms + 1
-    first_cleared = F.greatest(event_ms - millis(longest), earliest_open_pickup)
-    span_start = F.when(is_start, event_ms).when(~is_start, first_cleared)
-
-    # Each row gives a tick at its event time, which only moves the clock, and then its span.
-    tick_and_span = F.array(event_ms, F.when(event_ms >= earliest_open_pickup, span_start))
-    marks = feed.select(
-        "ride_id",
-        "is_start",
-        event_ms.alias("to_ms"),
-        F.posexplode(tick_and_span).alias("is_span", "from_ms"),
-    ).withColumn("from_time", F.timestamp_millis("from_ms"))
-    spans = (
-        with_clock(marks, longest + delay - MILLISECOND, "from_time")
-        .where((F.col("is_span") == 1) & F.col("from_ms").isNotNull())
-        .select("*", _each_slot(F.col("from_ms"), F.col("to_ms"), 4 * millis(longest)))
+    event_ms = F.unix_millis("event_time")
+    earliest_open = F.unix_millis("arrival_time") - wait_ms + 1
+    earliest_cleared = F.greatest(event_ms - longest_ms, earliest_open)
+    from_ms = F.when(F.col("is_start"), event_ms).otherwise(earliest_cleared)
+    return (
+        usable(events)
+        .where(event_ms >= earliest_open)
+        .select("ride_id", "is_start", from_ms.alias("from_ms"), event_ms.alias("to_ms"))
     )
-    # A session can't be empty, so every span lasts a microsecond longer.
-    seconds = ((F.col("to_ms") - F.col("from_ms")) * 1000 + 1).cast("decimal(18,0)") / 1_000_000
-    session = F.session_window("from_time", F.make_interval(secs=seconds))
+
+
+def _uncleared_pickups(spans: DataFrame, longest_ms: int) -> DataFrame:
+    """The pickups that no drop-off's span covers, found by one sweep and without forming pairs."""
+    start, is_start = F.col("from_ms"), F.col("is_start")
+    so_far = Window.partitionBy("ride_id", "slot").orderBy(start)
+    cleared_until = F.max(F.when(~is_start, F.col("to_ms"))).over(so_far)
     return (
-        spans.groupBy("ride_id", "slot", session)
-        .agg(F.bool_and("is_start").alias("is_overdue"), F.min("to_ms").alias("start_ms"))
-        .where("is_overdue")
-        .select("ride_id", "start_ms", (F.col("start_ms") + millis(longest)).alias("deadline_ms"))
+        spans.distinct()
+        .select("*", _each_slot(start, F.col("to_ms"), 4 * longest_ms))
+        .withColumn("is_cleared", F.coalesce(cleared_until >= start, F.lit(False)))
+        .where(is_start & ~F.col("is_cleared"))
+        .select("ride_id", start.alias("start_ms"), (start + longest_ms).alias("deadline_ms"))
     )
 
 
@@ -107,4 +125,4 @@ def stream_ride_trips(spark: SparkSession, tables: str) -> DataFrame:
 def stream_overdue_rides(spark: SparkSession, tables: str) -> DataFrame:
     """The alerts for rides not ended after two hours, as raised live over the stored feed."""
     replay = replay_feed(spark, tables, "ride_id")
-    return replay.appended(live_overdue_rides(replay.stream))
+    return replay.batches(lambda to: start_overdue_alerts(replay.stream, to), ALERT_SCHEMA)

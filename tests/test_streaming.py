@@ -174,7 +174,7 @@ def test_events_are_remembered_as_long_as_they_can_be_matched_and_no_longer(spar
 
 
 def test_an_alert_falls_a_minute_after_the_deadline(job):
-    live = job(appending(trips.live_overdue_rides))
+    live = job(trips.start_overdue_alerts)
     live.feed(*[event(at(0), ride_id=n) for n in (1, 2, 3, 3, 4)])
     live.feed(
         event(at(120), is_start=False, ride_id=1, arrival=at(120, 59.999)),
@@ -183,7 +183,9 @@ def test_an_alert_falls_a_minute_after_the_deadline(job):
     )
     assert live.appended() == []
     live.feed(event(at(5), is_start=False, ride_id=4, arrival=at(121)), tick(at(121)))
-    assert live.appended() == [(n, ms(0), ms(120)) for n in (2, 3, 4)]
+    live.repeat_last_batch()
+    alerts = live.appended("ride_id", "start_ms", "deadline_ms")
+    assert alerts == [(n, ms(0), ms(120)) for n in (2, 3, 4)]
 
 
 def test_running_totals_continue_after_a_restart(job, monkeypatch):
