@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from kerbline.llm.columns import let, or_empty
 from kerbline.operators.joins import join_skewed
 
-# Thai, Lao, and Chinese and Japanese characters, which are written without spaces.
-_UNSPACED = r"฀-໿⺀-鿿"
-# A token is such a character, or a word; very long words count as several.
-TOKEN = rf"[^\s{_UNSPACED}]{{1,32}}|[{_UNSPACED}]"
+# A token is a word, and a very long word is several. Chinese and Japanese are written without
+# spaces, so each of their characters is a token.
+TOKEN = r"\S{1,32}"
+UNSPACED = r"[\x{2E80}-\x{9FFF}]"
 MARKS = "array<struct<hash:bigint,position:int>>"
 # Appending to an array copies it, so the hash is rolled over this many positions at a time.
 _STRETCH = 32
@@ -51,7 +51,8 @@ class Winnowing:
 
     def gram_hashes(self, text: Column | str) -> Column:
         """The hash of every run of `k` tokens: a cyclic polynomial of the tokens' own hashes."""
-        tokens = F.regexp_extract_all(or_empty(text), F.lit(TOKEN), 0)
+        spaced = F.regexp_replace(or_empty(text), UNSPACED, " $0 ")
+        tokens = F.regexp_extract_all(spaced, F.lit(TOKEN), 0)
         return let(
             F.transform(tokens, lambda token: F.xxhash64(F.lower(token))),
             lambda codes: F.when(F.size(codes) > 0, self._roll(codes)).otherwise(codes),
