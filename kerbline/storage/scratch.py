@@ -36,9 +36,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     They are written as Parquet so that Spark knows their true size. `DataFrame.checkpoint` keeps
     the estimate instead, which repeated joins multiply until planning takes longer than the work.
     """
-    folder = f"{scratch_folder(rows.sparkSession, 'checkpoint')}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "checkpoint"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `checkpointed`, for large rows that nothing reads after the block: it removes them."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.discard()
 
 
 @contextmanager
@@ -49,3 +57,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: OwnPath) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
