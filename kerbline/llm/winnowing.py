@@ -21,13 +21,14 @@ TOKEN = r"\S{1,32}"
 UNSPACED = r"[\x{2E80}-\x{9FFF}]"
 MARKS = "array<struct<hash:bigint,position:int>>"
 # Appending to an array copies it, so the hash is rolled over this many positions at a time.
-_STRETCH = 32
+_STRETCH = 24
+_LOW_HALF = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
 class Winnowing:
     k: int = 4
-    window: int = 5
+    window: int = 8
 
     def __post_init__(self) -> None:
         if not 0 < self.k < 64 or self.window < 1:
@@ -59,30 +60,39 @@ class Winnowing:
         )
 
     def _roll(self, codes: Column) -> Column:
+        """Each hash follows from the one before, the token that leaves and the one that enters."""
         last = F.greatest(F.size(codes) - self.k, F.lit(0))
+        all_changes = F.zip_with(
+            F.slice(codes, 1, last),
+            F.slice(codes, self.k + 1, last),
+            lambda leaving, entering: _rotate(leaving, self.k).bitwiseXOR(entering),
+        )
 
-        def step(hashes: Column, at: Column) -> Column:
-            leaving, entering = _rotate(codes[at - 1], self.k), codes[at + (self.k - 1)]
-            rolled = _push(F.element_at(hashes, -1), entering).bitwiseXOR(leaving)
-            return F.concat(hashes, F.array(rolled))
+        def step(hashes: Column, change: Column) -> Column:
+            return F.array_append(hashes, _push(F.element_at(hashes, -1), change))
 
-        def stretch(start: Column) -> Column:
+        def stretch(changes: Column, start: Column) -> Column:
             first = [F.coalesce(F.get(codes, start + i), F.lit(0)) for i in range(self.k)]
-            later = F.slice(F.sequence(start, F.least(start + (_STRETCH - 1), last)), 2, _STRETCH)
+            later = F.slice(changes, start + 1, _STRETCH - 1)
             return F.aggregate(later, F.array(functools.reduce(_push, first)), step)
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_STRETCH)), stretch))
+        starts = F.sequence(F.lit(0), last, F.lit(_STRETCH))
+        return let(
+            all_changes,
+            lambda changes: F.flatten(F.transform(starts, lambda start: stretch(changes, start))),
+        )
 
     def _winnow(self, hashes: Column) -> Column:
-        def rightmost_least(start: Column) -> Column:
-            backwards = [F.get(hashes, start + i) for i in reversed(range(self.window))]
-            return start + self.window - let(F.array(*backwards), _first_least)
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - self.window, F.lit(0)))
-        return F.transform(
-            F.array_distinct(F.transform(starts, rightmost_least)),
-            lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")),
-        )
+        # A hash's low half is replaced by a count that falls to the right, which settles ties.
+        least = F.transform(hashes, lambda value, at: value.bitwiseOR(_LOW_HALF) - at)
+        span = 1
+        while span < self.window:
+            shift = min(span, self.window - span)
+            least, span = _least_with_later(least, shift), span + shift
+        windows = F.greatest(F.size(hashes) - (self.window - 1), F.lit(1))
+        chosen = F.array_distinct(F.slice(least, 1, windows))
+        positions = F.transform(chosen, lambda key: F.bitwise_not(key).bitwiseAND(_LOW_HALF))
+        return F.transform(positions, lambda at: F.struct(hashes[at], at))
 
 
 def with_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
@@ -133,5 +143,11 @@ def _push(rolling: Column, code: Column) -> Column:
     return _rotate(rolling, 1).bitwiseXOR(code)
 
 
-def _first_least(values: Column) -> Column:
-    return F.array_position(values, F.array_min(values)).cast("int")
+def _least_with_later(values: Column, shift: int) -> Column:
+    """The lesser of each element and the one `shift` places after it."""
+    return let(
+        values,
+        lambda own: F.zip_with(
+            own, F.slice(own, shift + 1, F.size(own)), lambda here, later: F.least(here, later)
+        ),
+    )
