@@ -11,6 +11,7 @@ and a null size counts as 0.
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,6 +110,27 @@ def training_order(placed: DataFrame) -> DataFrame:
     )
 
 
+def with_stored_order(stored: DataFrame) -> DataFrame:
+    """Add each row's `sequence_number`, from 0, to a training order read back from Parquet.
+
+    Spark reads files in no particular order, so the number comes from the file's name and the row's
+    index in it. It is null for rows that don't come straight from files.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.withColumn("sequence_number", F.lit(None).cast("bigint"))
+    file, index, start = unused_name(), unused_name(), unused_name()
+    located = stored.withColumns({file: origin["file_path"], index: origin["row_index"]})
+    earlier = F.sum("count").over(Window.orderBy(file)) - F.col("count")
+    starts = checkpointed(located.groupBy(file).count().select(file, earlier.alias(start)))
+    return (
+        join_list(located, starts, [file], "inner")
+        .withColumn("sequence_number", F.col(start) + F.col(index))
+        .drop(file, index, start)
+    )
+
+
 def _so_far(key: str, *order: Column) -> Window:
     return Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 

@@ -3,15 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.llm import quality_attention, toxicity
 from kerbline.llm.byte_bpe import ByteBpe, encode_texts, with_token_digests
 from kerbline.llm.columns import word_count
-from kerbline.llm.corpus import read_documents, training_labels
+from kerbline.llm.corpus import held_out, read_documents, read_pages, training_labels
 from kerbline.llm.curriculum import assign_positions, rotating_recipe
 from kerbline.llm.decision_list import apply_rules, learn_rules
+from kerbline.llm.jaccard_join import JaccardJoin
+from kerbline.llm.language_mixture import identify_languages, train_language_model
+from kerbline.llm.main_text import extract_main_text
+from kerbline.llm.page_templates import deduce_templates
+from kerbline.llm.secret_examples import starter_findings
+from kerbline.llm.secret_scan import scan_secrets, train_forest
 from kerbline.llm.text_statistics import with_statistics
+from kerbline.llm.training import predicted
 from kerbline.storage.scratch import checkpointed
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity, judged by the default threshold and by that of its language."""
+    docs = read_documents(spark, tables)
+    to_fit, to_calibrate = toxicity.split_for_calibration(training_labels(spark, tables, "toxic"))
+    model = toxicity.train_toxicity_model(docs, to_fit)
+    scored = checkpointed(toxicity.score_toxicity(docs, model).select("doc_id", "lang", "score"))
+    return toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored, to_calibrate)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        predicted(toxicity.DEFAULT_THRESHOLD),
+        "threshold",
+        "flagged",
+    )
+
+
+def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document has secrets, and its text without them."""
+    scanned = scan_secrets(read_documents(spark, tables), train_forest(starter_findings(spark)))
+    found = F.size("secrets").alias("n_secrets")
+    return scanned.select("doc_id", "n_candidates", found, "secrets", "redacted")
+
+
 def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's statistics, and whether the fixed and the learned rules keep it."""
     docs = read_documents(spark, tables).select("doc_id", "text")
@@ -21,6 +52,20 @@ def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return apply_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality, and the number of the passage that weighed most in it."""
+    docs = read_documents(spark, tables)
+    model = quality_attention.train_quality_model(docs, training_labels(spark, tables, "quality"))
+    return quality_attention.score_quality(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        predicted(quality_attention.KEEP_THRESHOLD),
+        F.size("attention").alias("n_passages"),
+        (F.array_position("attention", F.array_max("attention")) - 1).alias("top_passage"),
+    )
+
+
 def curriculum_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words the mix takes of each document and when, in order of first use."""
     docs = read_documents(spark, tables)
@@ -32,6 +77,27 @@ def curriculum_mix(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def language_mixtures(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's main language, and the proportions of all that it is written in."""
+    docs = read_documents(spark, tables)
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out())))
+    return identified.select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages", "proportions"
+    )
+
+
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of each web page, without the parts that its site puts around it."""
+    pages = read_pages(spark, tables)
+    extracted = extract_main_text(pages, deduce_templates(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group of exact and near copies."""
+    return JaccardJoin().groups(read_documents(spark, tables))
+
+
 def token_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     encoded = encode_texts(read_documents(spark, tables), ByteBpe(), and_decode=True)
