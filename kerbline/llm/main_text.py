@@ -56,17 +56,14 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _article(page: Page, template: set[int], host_slots: list[dict]) -> str:
-    def slot(block: Block) -> int:
-        return page.elements[block.element].role
-
     blocks = [block for block in page.blocks if not page.elements[block.element].is_furniture]
     if not blocks:
         return ""
     chars, link_chars = Counter(), Counter()
     for block in blocks:
         if block.role not in template:
-            chars[slot(block)] += len(block.text)
-            link_chars[slot(block)] += block.link_chars
+            chars[block.slot] += len(block.text)
+            link_chars[block.slot] += block.link_chars
     for known in host_slots:
         chars[known["role"]], link_chars[known["role"]] = known["chars"], known["link_chars"]
     repeats = Counter(element.role for element in page.elements)
@@ -79,11 +76,11 @@ def _article(page: Page, template: set[int], host_slots: list[dict]) -> str:
         return prose * (CONTENT_WEIGHT if element.is_content else 1), len(block.text)
 
     lead = max(blocks, key=weight)
-    inside = _region(page, lead.element, repeats)
+    inside = _region(page, {block.element for block in blocks if block.slot == lead.slot})
 
     def is_menu(block: Block) -> bool:
-        exempt = slot(block) == slot(lead) or page.elements[block.element].tag in HEADINGS
-        return not exempt and link_chars[slot(block)] > MAX_LINK_SHARE * chars[slot(block)]
+        exempt = block.slot == lead.slot or page.elements[block.element].tag in HEADINGS
+        return not exempt and link_chars[block.slot] > MAX_LINK_SHARE * chars[block.slot]
 
     body = [block for block in blocks if inside[block.element] and not is_menu(block)]
     if not any(page.elements[block.element].tag == "h1" for block in body):
@@ -94,12 +91,14 @@ def _article(page: Page, template: set[int], host_slots: list[dict]) -> str:
     return " ".join(block.text for block in filled)
 
 
-def _region(page: Page, lead: int, repeats: Counter) -> list[bool]:
-    """For each element, whether it is in the container of the article that has element `lead`."""
-    container = page.elements[page.elements[lead].article or lead]
-    while container.tag != "article" and (container.tag in PARTS or repeats[container.role] > 1):
-        container = page.elements[container.parent]
+def _region(page: Page, leads: set[int]) -> list[bool]:
+    """For each element, whether it is in the <article> of the `leads`, or in their container."""
+    containers = {page.elements[lead].article or lead for lead in leads}
+    while (tag := page.elements[min(containers)].tag) != "article":
+        if len(containers) == 1 and tag not in PARTS:
+            break
+        containers = {page.elements[number].parent for number in containers}
     inside = [False] * len(page.elements)
     for number, element in enumerate(page.elements):
-        inside[number] = element.role == container.role or inside[element.parent]
+        inside[number] = number in containers or inside[element.parent]
     return inside

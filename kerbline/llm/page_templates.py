@@ -1,10 +1,10 @@
 """Deducing the template that a host makes its pages from.
 
 Tokens that come from one part of a template occur equally often on each of the host's pages. So
-tokens with the same vector of occurrences form an equivalence class. A class belongs to the template
-if it is frequent, has markup in it, always occurs in the same order, and nests in the other classes
-without crossing them. What the template's tokens leave open are its slots (Arasu and Garcia-Molina,
-"Extracting structured data from web pages", 2003).
+tokens with the same vector of occurrences form an equivalence class. A class belongs to the
+template if it is frequent, has markup in it, always occurs in the same order, and nests in the
+other classes without crossing them. What the template's tokens leave open are its slots (Arasu and
+Garcia-Molina, "Extracting structured data from web pages", 2003).
 
 Every step is a sum over pages, so a host's pages are never gathered in one task.
 """
@@ -114,10 +114,7 @@ def _outlines(sources: pa.Array) -> dict[str, list]:
     return {
         "roles": [page.roles for page in pages],
         "counts": [list(Counter(page.roles).items()) for page in pages],
-        "texts": [
-            [(b.role, page.elements[b.element].role, len(b.text), b.link_chars) for b in page.blocks]
-            for page in pages
-        ],
+        "texts": [[(b.role, b.slot, len(b.text), b.link_chars) for b in p.blocks] for p in pages],
     }
 
 
@@ -131,32 +128,44 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(found, _SIGHTINGS)
 
 
-def nested_classes(roles: list[int], classes: list[list[int]]) -> list[tuple[list[int], int | None]]:
+def nested_classes(
+    roles: list[int], classes: list[list[int]]
+) -> list[tuple[list[int], int | None]]:
     """The classes that are ordered and nested on one page: their order, and what they come after.
 
-    `classes` go from the weakest to the strongest. Of two that cross, the weaker is left out.
+    `classes` go from the weakest to the strongest. Of two whose markup crosses, the weaker is left
+    out. Text crosses nothing, since a fixed notice may be one of a varying number of paragraphs.
     """
     class_of = {role: number for number, members in enumerate(classes) for role in members}
     seen: dict[int, list[int]] = {}
     for role in filter(class_of.__contains__, roles):
         seen.setdefault(class_of[role], []).append(role)
     orders = {number: own[: len(classes[number])] for number, own in seen.items()}
-    orders = {n: order for n, order in orders.items() if _repeats(seen[n], order)}
+    last_markup = {
+        number: role
+        for number, order in orders.items()
+        if len(set(order)) == len(order) and seen[number] == order * seen[number].count(order[0])
+        for role in order
+        if role % 2 == 0
+    }
+    markup = [(class_of[role], role) for role in roles if role % 2 == 0 and role in class_of]
+    while len(after := _nesting(markup, last_markup)) < len(last_markup):
+        last_markup = {number: last_markup[number] for number in after}
+    return [(orders[number], token) for number, token in after.items()]
+
 
+def _nesting(markup: list[tuple[int, int]], last_markup: dict[int, int]) -> dict[int, int | None]:
+    """For each class that crosses no stronger one, the enclosing token that it first follows."""
     after: dict[int, int | None] = {}
+    crossing: set[int] = set()
     begun: dict[int, int] = {}  # The classes under way, outermost first, with their latest tokens.
-    for role in roles:
-        number = class_of.get(role)
+    for number, role in markup:
         while number in begun and (innermost := next(reversed(begun))) != number:
-            weaker = min(number, innermost)
-            del begun[weaker], orders[weaker]
-        if number in orders:
+            crossing.add(weaker := min(number, innermost))
+            del begun[weaker]
+        if number in last_markup and number not in crossing:
             after.setdefault(number, next(reversed(begun.values()), None))
             begun[number] = role
-            if role == orders[number][-1]:
+            if role == last_markup[number]:
                 del begun[number]
-    return [(order, after[number]) for number, order in orders.items()]
-
-
-def _repeats(tokens: list[int], order: list[int]) -> bool:
-    return len(set(order)) == len(order) and tokens == order * (len(tokens) // len(order))
+    return {number: token for number, token in after.items() if number not in crossing}

@@ -19,7 +19,7 @@ INLINE_TAGS = set(
 # Tags that separate words but hold nothing, and those that a page may leave out.
 EMPTY_TAGS = set("area base br col embed hr input link meta param track html head body".split())
 # The open elements that a start tag ends. Any block also ends a paragraph.
-ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+ENDED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
 # Elements, and words in a class, id or role, that mark what stands around an article.
 FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg template".split())
 FURNITURE_WORDS = set(
@@ -56,7 +56,10 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
+    """A run of text. Its `slot` is the role of the `element` that holds it."""
+
     role: int
+    slot: int
     element: int
     text: str
     link_chars: int
@@ -98,7 +101,7 @@ class Page:
             self._end_block()
             if not is_end:
                 self._start(tag, attributes)
-            if is_end or attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
+            if is_end or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
                 while self._open_tags[tag] and self._close() != tag:
                     continue
 
@@ -135,9 +138,9 @@ class Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            role = _hash(text, self.elements[self._open[-1]].role) + 1
-            self.roles.append(role)
-            self.blocks.append(Block(role, self._open[-1], text, min(self._link_chars, len(text))))
+            slot, links = self.elements[self._open[-1]].role, min(self._link_chars, len(text))
+            self.roles.append(_hash(text, slot) + 1)
+            self.blocks.append(Block(self.roles[-1], slot, self._open[-1], text, links))
         self._pieces, self._link_chars = [], 0
 
 
