@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.llm.columns import let
 from kerbline.llm.secret_scan import DICTIONARY
 
 # The characters of a template's `{alphabet:fewest:most}`. A `{word}` is from the dictionary.
@@ -18,7 +19,8 @@ ALPHABETS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
     "lower": string.ascii_lowercase,
-    "UPPER": string.ascii_uppercase + "234567",
+    "UPPER": string.ascii_uppercase,
+    "BASE32": string.ascii_uppercase + "234567",
     "mixed": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
     "marks": "!#$%*@?.",
@@ -40,7 +42,7 @@ LIVE_PATHS = (*PLAIN_PATHS, ".env", "config/production.yml", "deploy/settings.py
 TEST_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/demo.js", "package-lock.json")
 
 ISSUED = (
-    "AKIA{UPPER:16:16}",
+    "AKIA{BASE32:16:16}",
     "ASIA{UPPER:16:16}",
     "ghp_{mixed:36:36}",
     "ghp_{hex:36:36}",
@@ -70,7 +72,7 @@ PLACEHOLDERS = (
     "{x:8:32}",
     "AKIA{X:16:16}",
     "ghp_{x:36:36}",
-    "AKIA{UPPER:9:9}EXAMPLE",
+    "AKIA{BASE32:9:9}EXAMPLE",
 )
 
 
@@ -122,9 +124,11 @@ def _filled(part: Column, number: Column) -> Column:
     field = F.split(part, ":")
     fewest, most = field[1].cast("int"), field[2].cast("int")
     alphabets = F.create_map(*[F.lit(x) for entry in ALPHABETS.items() for x in entry])
-    alphabet = F.split(alphabets[field[0]], "")
-    characters = F.transform(
-        F.sequence(F.lit(1), most), lambda place: _one_of(alphabet, F.struct(number, place))
+    characters = let(
+        F.split(alphabets[field[0]], ""),
+        lambda alphabet: F.transform(
+            F.sequence(F.lit(1), most), lambda place: _one_of(alphabet, number, place)
+        ),
     )
     drawn = F.slice(characters, 1, _one_of(F.sequence(fewest, most), number))
     word = _one_of(F.lit(DICTIONARY), number)
@@ -136,5 +140,5 @@ def _filled(part: Column, number: Column) -> Column:
     )
 
 
-def _one_of(choices: Column, salt: Column) -> Column:
-    return choices[F.pmod(F.xxhash64("seed", salt), F.size(choices))]
+def _one_of(choices: Column, *salt: Column) -> Column:
+    return choices[F.pmod(F.xxhash64("seed", *salt), F.size(choices))]

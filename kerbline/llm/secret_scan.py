@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.columns import let, or_empty, unused_name
+from kerbline.storage.scratch import cached
 
 REDACTED = "[SECRET]"
 CONTEXT_CHARS = 40
@@ -26,7 +27,9 @@ ISSUER = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_liv
 # Words that announce a password, another credential, something harmless, and a made-up example.
 PASSWORD_WORD = r"(?i:pass(?:word|wd|phrase)?|pwd|secret)"
 CREDENTIAL_WORD = rf"(?:{PASSWORD_WORD}|(?i:token|key|auth|credentials?|bearer))"
-HARMLESS_WORD = r"(?i:commit|revision|sha\d*|md5|hash|checksum|digest|integrity|etag|uuid|id|public)"
+HARMLESS_WORD = (
+    r"(?<!\p{Alpha})(?i:commit|revision|sha\d*|md5|hash|checksum|digest|integrity|uuid|id|public)"
+)
 EXAMPLE_WORD = r"(?i:example|sample|dummy|fake|placeholder)"
 # Common words of identifiers and placeholders.
 DICTIONARY = """
@@ -88,11 +91,14 @@ def train_forest(
         .orderBy(F.xxhash64("finding", "label"))
         .limit(max_rows)
     )
-    if sample.isEmpty():
-        return SecretForest("1D", dictionary)
-    features = array_to_vector(_features(F.col("finding"), dictionary))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=10, seed=seed)
-    model = forest.fit(sample.select(features.alias("features"), "label"))
+    features = array_to_vector(_features(F.col("finding"), dictionary)).alias("features")
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=10, featureSubsetStrategy="0.5", seed=seed
+    )
+    with cached(sample.select(features, "label")) as examples:
+        if not examples.count():
+            return SecretForest("1D", dictionary)
+        model = forest.fit(examples)
     votes = [_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees]
     return SecretForest(f"({' + '.join(votes)}) / {trees}", dictionary)
 
@@ -160,7 +166,7 @@ def _running_totals(values: Column) -> Column:
     """Prefix sums in a logarithmic number of passes; appending one by one would be quadratic."""
 
     def widened(totals: Column, shift: Column) -> Column:
-        return F.transform(totals, lambda own, i: own + F.coalesce(F.get(totals, i - shift), F.lit(0)))
+        return F.transform(totals, lambda own, i: F.coalesce(own + F.get(totals, i - shift), own))
 
     shifts = F.filter(F.lit([2**bit for bit in range(31)]), lambda shift: shift < F.size(values))
     return F.aggregate(shifts, values, widened)
@@ -193,7 +199,7 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
         "assigned to a password": before.rlike(rf"{PASSWORD_WORD}{_ASSIGNMENT}\z|://[^\s:/]+:\z"),
         "assigned to a credential": before.rlike(rf"{CREDENTIAL_WORD}{_ASSIGNMENT}\z"),
         "after a credential word": before.rlike(rf"{CREDENTIAL_WORD}(?: is)?\W{{1,5}}\z"),
-        "after a harmless word": before.rlike(rf"(?<!\p{{Alpha}}){HARMLESS_WORD}\S{{0,5}}\W{{1,5}}\z"),
+        "after a harmless word": before.rlike(rf"{HARMLESS_WORD}\S{{0,5}}\W{{1,5}}\z"),
         "near an example word": F.concat_ws(" ", before, after).rlike(rf"{EXAMPLE_WORD}(?!\.\w)"),
     }
     return F.array(*[feature.cast("double") for feature in features.values()])
