@@ -1,7 +1,7 @@
 """A quality classifier that learns from document labels which passages matter.
 
-A document is a bag of passages. Each is encoded from its surface statistics and its hashed words
-and word shapes. Gated attention weighs the passages, and the weighted mean of their encodings is
+A document is a bag of passages. Each is encoded from its surface statistics, its word lengths and
+its hashed words. Gated attention weighs the passages, and the weighted mean of their encodings is
 scored (Ilse, Tomczak and Welling, "Attention-based deep multiple instance learning", 2018).
 """
 
@@ -29,6 +29,9 @@ KEEP_THRESHOLD = 0.3
 PASSAGE_WORDS = 64
 WORD_BUCKETS = 128
 LONGEST_COUNTED_WORD = 16
+# The few surface statistics are scaled up, so that with few labels the model leans on them and
+# doesn't learn its examples by their many word counts.
+SURFACE_WEIGHT = 4
 # Words that end a sentence, have a comma, have a digit, have a symbol, and have no letter.
 _WORD_KINDS = (r"[\pL\pN][.!?。]$", r"[,;:]", r"\pN", r"[\pS#*%&@_/\\]|\pP\pP", r"^\PL*$")
 
@@ -95,8 +98,8 @@ class AttentionModel:
         d_gated = np.outer(d_strength, w["attention"])
         d_content = d_gated * gate * (1 - content**2)
         d_gate = d_gated * content * gate * (1 - gate)
-        d_encoded = attention[:, None] * d_pooled + d_content @ w["content"].T + d_gate @ w["gate"].T
-        d_input = d_encoded * (1 - encoded**2)
+        through_attention = d_content @ w["content"].T + d_gate @ w["gate"].T
+        d_input = (attention[:, None] * d_pooled + through_attention) * (1 - encoded**2)
         return {
             "encoder": bags.features.T @ d_input,
             "encoder_bias": d_input.sum(axis=0),
@@ -142,7 +145,7 @@ def fit(
         "attention": (hidden // 2,),
         "output": (hidden,),
     }
-    weights = {name: random.normal(0, 0.5 / shape[0] ** 0.5, shape) for name, shape in shapes.items()}
+    weights = {name: random.normal(0, 0.5 / size[0] ** 0.5, size) for name, size in shapes.items()}
     model = AttentionModel(weights | {"encoder_bias": np.zeros(hidden), "output_bias": np.zeros(1)})
     optimiser = Adam(model.weights, rate=0.01, decay=0.1)
     for _ in range(steps):
@@ -169,11 +172,14 @@ def passage_features(texts: pa.Array) -> Bags:
     lengths = np.clip(pc.utf8_length(words.vocabulary).to_numpy(), 1, LONGEST_COUNTED_WORD)
     same_as_last = np.diff(words.ids, prepend=-1) == 0
     same_as_last[firsts] = False
-    tallies = np.column_stack(
+    surface = [
+        *[passages.totals(kind.to_numpy(zero_copy_only=False)[words.ids]) for kind in kinds],
+        passages.totals(same_as_last),
+        passages.counts - np.bincount(passages.bags()[0], minlength=len(firsts)),
+    ]
+    tallies = np.hstack(
         [
-            *[passages.totals(kind.to_numpy(zero_copy_only=False)[words.ids]) for kind in kinds],
-            passages.totals(same_as_last),
-            passages.counts - np.bincount(passages.bags()[0], minlength=len(firsts)),
+            SURFACE_WEIGHT * np.column_stack(surface),
             histogram(lengths - 1, LONGEST_COUNTED_WORD),
             histogram(hash_strings(pc.utf8_lower(words.vocabulary)) % WORD_BUCKETS, WORD_BUCKETS),
         ]
