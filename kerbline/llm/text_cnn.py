@@ -96,9 +96,10 @@ class TextCnn:
         segments, padded, windows, peaks, active, pooled, score = self.forward(texts).values()
         d_logit = (score - labels) / len(labels)
         d_max, d_mean = np.hsplit(np.outer(d_logit, w["output"]), 2)
-        owners = np.repeat(np.arange(len(labels)), segments)
+        owners, firsts = np.repeat(np.arange(len(labels)), segments), offsets(segments)[:-1]
         is_max = active == pooled[owners, : active.shape[1]]
-        d_active = (active > 0) * (is_max * d_max[owners] + (d_mean / segments[:, None])[owners])
+        d_max, d_mean = d_max / np.add.reduceat(is_max, firsts), d_mean / segments[:, None]
+        d_active = (active > 0) * (is_max * d_max[owners] + d_mean[owners])
 
         d_windows = (d_active[..., None] * w["filters"]).reshape(-1, DIMENSIONS)
         words = padded[peaks[..., None] + np.arange(_SPAN)].ravel()
