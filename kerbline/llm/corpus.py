@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kerbline.sources.tables import spread, table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-LABELS = "doc_id bigint, quality int, toxic int"
 PAGES = "page_id bigint, url string, html string"
 DOCUMENT_COLUMNS = [column.split()[0] for column in DOCUMENTS.split(", ")]
 

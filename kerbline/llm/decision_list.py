@@ -180,6 +180,6 @@ def _prune(rule: Rule, examples: pd.DataFrame) -> Rule | None:
 
 def _plain_middle(low: float, high: float) -> float:
     """The number with the fewest digits in the middle half between `low` and `high`."""
-    middle = (low + high) / 2
+    middle, leeway = (low + high) / 2, (high - low) / 4
     rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 18))
-    return next((x for x in rounded if x < high and abs(x - middle) <= (high - low) / 4), float(low))
+    return next((x for x in rounded if x < high and abs(x - middle) <= leeway), float(low))

@@ -176,9 +176,10 @@ class JaccardJoin:
         Two sets whose rarest common shingle is a given one overlap by at most its `reach`: the
         number of elements from that one on.
         """
-        rarest = F.slice("elements", 1, (F.size("elements") - self._least_overlap() + 1).cast("int"))
+        shared = F.size("elements").cast("bigint")
         reaches = F.transform(
-            rarest, lambda x, i: F.struct(x.alias("shingle"), (F.size("elements") - i).alias("reach"))
+            F.slice("elements", 1, (shared - self._least_overlap() + 1).cast("int")),
+            lambda shingle, at: F.struct(shingle.alias("shingle"), (shared - at).alias("reach")),
         )
         postings = sets.select("node", "size", F.inline_outer(reaches))
         smallest = F.min(F.struct("size", F.xxhash64("node").alias("region"))).alias("smallest")
@@ -186,7 +187,7 @@ class JaccardJoin:
         both_sizes = F.col("size") + F.col("smallest.size")
         return (
             join_skewed(postings, leaders, ["shingle"], "inner")
-            .where(F.col("reach").cast("bigint") * (100 + self.percent) >= self.percent * both_sizes)
+            .where(F.col("reach") * (100 + self.percent) >= self.percent * both_sizes)
             .groupBy("smallest.region", "node")
             .agg(F.max(F.col("reach") / F.col("size")).alias("centrality"))
         )

@@ -45,7 +45,7 @@ class _Evidence(NamedTuple):
         return np.add.reduceat(per_word, offsets(self.counts)[:-1], axis=-1)
 
     def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's likeliest proportions of its `allowed` languages, and their log-likelihood."""
+        """Each text's best proportions of its `allowed` languages, and their log-likelihood."""
         shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
         for _ in range(EM_STEPS):
             joint = self.likelihoods * np.repeat(shares, self.counts, axis=1)

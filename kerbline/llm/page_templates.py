@@ -40,8 +40,8 @@ def host_of(url: Column | str) -> Column:
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_support: float = 0.2) -> DataFrame:
     """One row per `host` that has a template, from the `url` and `html` of all its pages.
 
-    Each of its `classes` has its `tokens` in order, the number of `pages` it is on, and the token of
-    the enclosing class that it comes `after`, which is null for an outermost one. Each of its
+    Each of its `classes` has its `tokens` in order, the number of `pages` it is on, and the token
+    of the enclosing class that it comes `after`, which is null for an outermost one. Each of its
     `slots` has the mean `chars` and `link_chars` that pages fill it with.
 
     A class must be on `min_pages` and on `min_support` of the host's pages, which also keeps a

@@ -26,8 +26,8 @@ class LabelledTexts(NamedTuple):
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> LabelledTexts:
     """Whole texts with their 0/1 `label`; each label gets at most half of the bound.
 
-    The choice goes by hashes, so it doesn't depend on partitioning. Equal texts with one label count
-    once. Texts without words, and rows without an id or a label, are not learned from.
+    The choice goes by hashes, so it doesn't depend on partitioning. Equal texts with one label
+    count once. Texts without words, and rows without an id or a label, are not learned from.
     """
     known = labels.select("doc_id", "label").join(docs.select("doc_id"), "doc_id", "left_semi")
     negatives, positives = (

@@ -87,7 +87,7 @@ def plan_of(rows):
 
 def assert_adds_columns(operator, docs, added):
     """The operator keeps rows that are repeated or all null, and columns whatever their names."""
-    nulls = docs.limit(1).select(*[F.lit(None).cast(kind).alias(name) for name, kind in docs.dtypes])
+    nulls = docs.limit(1).select(*[F.lit(None).cast(kind) for _, kind in docs.dtypes])
     strangers = ["key", "count", "value", "block", "label", "x", "of", "host"]
     crowded = docs.union(docs).union(nulls)
     crowded = crowded.withColumns({name: F.lit("mine") for name in [*added, *strangers]})

@@ -49,8 +49,8 @@ def tangled_texts():
             texts.append(" ".join(words))
     texts += [numbered("chain", 5 * step, 5 * step + 54) for step in range(25)]
     texts += [numbered("on", 0, 44), numbered("on", 0, 54), numbered("off", 0, 43)]
-    texts += [numbered("off", 0, 54), "One  TWO", "one\ntwo", "one two three", "É", "é", *ODD_TEXTS]
-    texts += [prose("long", 30_000), prose("long", 30_000) + " more", *ODD_TEXTS]
+    texts += [numbered("off", 0, 54), "One  TWO", "one\ntwo", "one two three", "É", "é"]
+    texts += [prose("long", 30_000), prose("long", 30_000) + " more", *ODD_TEXTS, *ODD_TEXTS]
     draw.shuffle(texts)
     return texts
 

@@ -97,7 +97,7 @@ def test_a_host_of_identical_pages_keeps_its_article(spark):
     assert extracted(spark, [("https://a.example/", page)] * 6) == [f"Same {line(1)}"] * 6
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<div>", "</x>", "<!--", '<p a="', "<script>", "&#1", "1"])
+@pytest.mark.parametrize("piece", ["<a ", "<ul>", "</x>", "<!--", '<p a="', "<script>", "&#1", "1"])
 def test_hostile_markup_is_read_in_linear_time(piece):
     started = time.process_time()
     Page("&#" + piece * 100_000)

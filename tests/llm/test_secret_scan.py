@@ -68,7 +68,7 @@ def test_a_forest_learns_from_findings_labelled_by_path_and_neighbouring_words(s
     texts = [f"{word} {drawn(HEX, 32)}" for _, word in settings]
     docs = documents(spark, texts, source=[path for path, _ in settings])
     is_secret = (F.col("path") == "app/a.py") & (F.col("before") == "use ")
-    labelled = find_candidates(docs.where("doc_id < 120")).withColumn("label", is_secret.cast("int"))
+    labelled = find_candidates(docs.where("doc_id < 120")).withColumn("label", is_secret)
     found = column(scan_secrets(docs, train_forest(labelled)), "secrets")[120:]
     assert [bool(own) for own in found] == [own == ("app/a.py", "use") for own in settings[120:]]
 
