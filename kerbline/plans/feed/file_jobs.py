@@ -13,7 +13,8 @@ from kerbline.operators.windows import Windows
 from kerbline.sinks.results import deliver
 from kerbline.sources.ride_files import read_ride_files, unpack_archive
 from kerbline.sources.ride_lines import parse_lines
-from kerbline.storage.scratch import checkpointed, scratch_folder
+from kerbline.storage.paths import SharedPath
+from kerbline.storage.scratch import checkpointed, scratch_folder, shared_folder
 from kerbline.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,8 @@ class FileRun:
     """The paths of one run over `files`, a ride file or a folder of them.
 
     The result replaces the table at `output`, or is printed if there is none. Invalid lines replace
-    the table at `quarantine`, by default `<output>/quarantine`.
+    the table at `quarantine`, by default `<output>/quarantine`. With neither, they go to a new
+    table in the shared checkpoint folder, which a warning names.
     """
 
     files: str
@@ -62,7 +64,10 @@ def _quarantine(invalid: DataFrame, run: FileRun) -> None:
     if run.quarantine or run.output:
         deliver(invalid, run.quarantine or f"{run.output}/quarantine")
     elif count := invalid.agg(F.sum("line_count")).first()[0]:
-        log.warning("%d invalid lines are left out; name a quarantine to keep them", count)
+        spark = invalid.sparkSession
+        kept = SharedPath(spark, shared_folder(spark)).new_entry("quarantine-")
+        deliver(invalid, str(kept))
+        log.warning("%d invalid lines are quarantined in the table %s", count, kept)
 
 
 def run_on_archive(

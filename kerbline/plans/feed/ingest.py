@@ -35,10 +35,11 @@ def ingest_ride_files(spark: SparkSession, files: str, output: str, strict: bool
 
 
 def start_loading(parsed: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Append a stream of parsed lines to an event table."""
+    """Append a stream of parsed lines to an event table, in files of a sensible size per date."""
     status = F.when(F.col("reason").isNull(), LOADED).otherwise(QUARANTINED)
     rows = parsed.withColumns({"status": status, "event_date": utc_date("event_time")})
-    return target.append(rows, partition_by=["status", "event_date"])
+    folders = ["status", "event_date"]
+    return target.append(rows.hint("rebalance", *folders), partition_by=folders)
 
 
 def loaded_events(spark: SparkSession, table: str) -> DataFrame:

@@ -3,11 +3,21 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage.paths import SharedPath
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file at any depth, however old.
+
+    Left to itself, Spark skips without a word any file written a week before the newest.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="365000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def watch_table(
     spark: SparkSession,
     folder: str,
@@ -16,18 +26,13 @@ def watch_table(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """A stream of rows shaped like the table `name`, from files in the order they were written."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
     return reader.format(file_format).load(watchable(spark, folder))
 
 
 def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines, in `value`, of the text files that appear in a folder."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(watchable(spark, folder))
+    return file_stream(spark, files_per_batch).text(watchable(spark, folder))
 
 
 def listen_text(spark: SparkSession, host: str, port: int) -> DataFrame:

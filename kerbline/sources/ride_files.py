@@ -1,52 +1,57 @@
 """Ride files, gzip or plain, read as rows of `file_name` and `value`.
 
 One task reads one gzip file, so a big file may be delivered in parts instead: all files in a folder
-`file=<URL-encoded name>` count as the one file of that name. An input holds either whole files or
-such folders, not both.
+`file=<URL-encoded name>` count as the one file of that name. Whole files may lie beside them.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from kerbline.cluster import core_count
 from kerbline.operators.joins import join_list
-from kerbline.sources.feeds import watchable
+from kerbline.sources.feeds import file_stream, watchable
 from kerbline.sources.tables import read_table, spread
 from kerbline.storage.paths import SharedPath
 
 PARTS_PER_CORE = 16
 MIN_PART_LINES, MAX_PART_LINES = 20_000, 2_000_000
+# What Spark calls the folder of an empty name.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one ride file, or of all files in a folder or matching a glob."""
-    lines = _lines(spark.read, path, in_parts=SharedPath(spark, path).has_match("file=*"))
-    return spread(lines, path)
+    return spread(_lines(spark.read.option("recursiveFileLookup", True), path), path)
 
 
 def watch_ride_files(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same lines as a stream that picks up files as they appear."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Depots may deliver a file long after they wrote it; Spark would skip those over a week old.
-    reader = reader.option("maxFileAge", "36500d")
-    in_parts = SharedPath(spark, path).has_match("file=*")
-    return _lines(reader, watchable(spark, path), in_parts)
-
-
-def _lines(reader: DataFrameReader | DataStreamReader, path: str, in_parts: bool) -> DataFrame:
-    reader = reader.option("lineSep", "\n")
-    if in_parts:
-        lines = reader.schema("value string, file string").text(path)
-        encoded_name = F.coalesce("file", F.lit(""))
-    else:
-        lines = reader.schema("value string").option("recursiveFileLookup", True).text(path)
-        encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(encoded_name).alias("file_name"), "value")
+    """The same lines as a stream that picks up files as they appear.
+
+    Any batch may be one big gzip file, so its lines are dealt out to all cores to be parsed.
+    """
+    lines = _lines(file_stream(spark, files_per_batch), watchable(spark, path))
+    return lines.repartition(core_count(spark))
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # A folder's name is escaped once more as a partition, and again as part of a URI.
+    encoded = _unescaped(_unescaped(F.substr(folder, F.lit(len("file=") + 1))))
+    name = (
+        F.when(folder == f"file={_NO_NAME}", "")
+        .when(folder.startswith("file="), F.coalesce(F.try_url_decode(encoded), encoded))
+        .otherwise(_unescaped(F.col("_metadata.file_name")))
+    )
+    lines = reader.schema("value string").option("lineSep", "\n").text(path)
+    return lines.select(name.alias("file_name"), "value")
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo percent escapes, if that is what they are; a plus sign stays one."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 def write_ride_files(lines: DataFrame, folder: str) -> None:
