@@ -1,9 +1,11 @@
 """Stored summaries per cell that are kept up to date one day at a time."""
 
-from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+import functools
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
@@ -15,34 +17,44 @@ from kerbline.storage.scratch import checkpointed, scratch_folder
 from kerbline.storage.table import Table
 
 CELL_HOUR = ["event_date", "cell_id", "window_end_ms"]
+# The first and the last of a run of arrival times, in epoch microseconds.
+Span = Sequence[int]
 
 
 def merge_daily_loads(
     events: DataFrame, table: Table, loads_per_commit: int = 7, city: City = NEW_YORK
 ) -> list[date]:
-    """Add the loads that the table of hourly cell counts lacks, and return their dates.
+    """Add the arrivals that the table of hourly cell counts lacks, and return their loads' dates.
 
-    A load is the events of one complete UTC day of arrival. The table records its loads in the same
-    commit as their counts, so a load is never applied twice and a stopped run loses at most
+    A load is the events of one UTC day of arrival, and may come in pieces: for each day, `events`
+    must hold all that arrived from its first of them to its last. The table records those spans in
+    the same commit as their counts, so nothing is applied twice and a stopped run loses at most
     `loads_per_commit` days of work.
     """
     table.create(_count_loads(events, city).schema)
-    applied = set(table.progress.get("loads", ()))
-    days = events.select(utc_date("arrival_time")).distinct().collect()
-    missing = sorted(day for (day,) in days if day.isoformat() not in applied)
-    for first in range(0, len(missing), loads_per_commit):
-        _merge_loads(events, table, missing[first : first + loads_per_commit], city)
-    return missing
+    applied, arrival_us = table.progress.get("loads", {}), F.unix_micros("arrival_time")
+    offered = events.groupBy(utc_date("arrival_time")).agg(F.min(arrival_us), F.max(arrival_us))
+    missing = [
+        (day, (first, last))
+        for day, first, last in sorted(offered.collect())
+        if not any(begin <= first and last <= end for begin, end in applied.get(str(day), ()))
+    ]
+    for at in range(0, len(missing), loads_per_commit):
+        _merge_loads(events, table, dict(missing[at : at + loads_per_commit]), city)
+    return [day for day, _ in missing]
 
 
-def _merge_loads(events: DataFrame, table: Table, loads: Sequence[date], city: City) -> None:
+def hourly_cell_counts(table: Table) -> DataFrame:
+    """The stored counts, each with the number of loads that added to it and the latest of them."""
+    loads = F.size("loads").alias("load_count"), F.array_max("loads").alias("last_load")
+    return table.read().select("cell_id", "window_end_ms", "pickups", "dropoffs", *loads)
+
+
+def _merge_loads(events: DataFrame, table: Table, loads: Mapping[date, Span], city: City) -> None:
     """Rewrite just the event dates that these loads add to; late events reach back to old ones."""
-    begin, end = (datetime.combine(day, time(), UTC) for day in (loads[0], loads[-1]))
-    arrival = F.col("arrival_time")
-    # The range is implied by the list of days, but unlike the list it reaches the scan.
-    arrived = events.where(
-        (arrival >= begin) & (arrival < end + timedelta(days=1)) & utc_date(arrival).isin(*loads)
-    )
+    applied = dict(table.progress.get("loads", {}))
+    known = [span for day in loads for span in applied.get(str(day), ())]
+    arrived = events.where(_arrived_in(loads.values()) & ~_arrived_in(known))
     added = checkpointed(_count_loads(arrived, city))
     touched = [day for (day,) in added.select("event_date").distinct().collect()]
     merged = (
@@ -52,14 +64,26 @@ def _merge_loads(events: DataFrame, table: Table, loads: Sequence[date], city: C
         .agg(
             F.sum("pickups").alias("pickups"),
             F.sum("dropoffs").alias("dropoffs"),
-            F.sum("load_count").cast("int").alias("load_count"),
-            F.max("last_load").alias("last_load"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("loads")))).alias("loads"),
         )
     )
-    applied = [*table.progress.get("loads", ()), *(day.isoformat() for day in loads)]
+    applied |= {str(day): _joined(applied.get(str(day), []), span) for day, span in loads.items()}
     table.replace_partitions(merged, F.col("event_date"), {"loads": applied})
 
 
+def _arrived_in(spans: Iterable[Span]) -> Column:
+    bounds = ([F.timestamp_micros(F.lit(end)) for end in span] for span in spans)
+    within = (F.col("arrival_time").between(first, last) for first, last in bounds)
+    return functools.reduce(operator.or_, within, F.lit(False))
+
+
+def _joined(spans: Sequence[Span], new: Span) -> list[Span]:
+    """`spans` and one more, which takes in those that it overlaps."""
+    apart = [span for span in spans if span[1] < new[0] or new[1] < span[0]]
+    ends = [end for span in (new, *spans) if span not in apart for end in span]
+    return [*apart, (min(ends), max(ends))]
+
+
 def _count_loads(events: DataFrame, city: City) -> DataFrame:
     return (
         in_cells(events, city)
@@ -67,21 +91,32 @@ def _count_loads(events: DataFrame, city: City) -> DataFrame:
             utc_date("event_time").alias("event_date"),
             "cell_id",
             hour_end_ms("event_time").alias("window_end_ms"),
-            utc_date("arrival_time").alias("last_load"),
+            utc_date("arrival_time").alias("load"),
         )
         .agg(*pickups_and_dropoffs())
-        .select(*CELL_HOUR, "pickups", "dropoffs", F.lit(1).alias("load_count"), "last_load")
+        .select(*CELL_HOUR, "pickups", "dropoffs", F.array("load").alias("loads"))
     )
 
 
 def store_taxi_sketches(events: DataFrame, table: Table, city: City = NEW_YORK) -> None:
-    """Store one small sketch of the taxis per cell and UTC day, replacing the days in `events`."""
-    sketches = (
+    """Add `events` to the stored sketches of the taxis per cell and UTC day.
+
+    Sketches are united, so late events only add to their day, and repeated ones change nothing.
+    """
+    added = checkpointed(
         in_cells(events, city)
         .where(F.col("taxi_id").isNotNull())
         .groupBy("cell_id", utc_date("event_time").alias("event_date"))
         .agg(distinct_sketch("taxi_id").alias("taxis"))
     )
+    table.create(added.schema)
+    touched = [day for (day,) in added.select("event_date").distinct().collect()]
+    sketches = (
+        table.read(partitions=touched)
+        .unionByName(added)
+        .groupBy("cell_id", "event_date")
+        .agg(F.hll_union_agg("taxis").alias("taxis"))
+    )
     table.replace_partitions(sketches.hint("rebalance", "event_date"), F.col("event_date"))
 
 
@@ -107,7 +142,7 @@ def cell_counts_daily_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The stored table of hourly cell counts after every day's arrivals have been merged in."""
     table = Table(spark, scratch_folder(spark, "cell-hours"))
     merge_daily_loads(read_events(spark, tables), table)
-    return table.read().drop("event_date")
+    return hourly_cell_counts(table)
 
 
 def approx_cell_taxis(spark: SparkSession, tables: str) -> DataFrame:

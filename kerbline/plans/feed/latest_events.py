@@ -2,21 +2,27 @@
 
 A line of a file beats any message of the feed, and a later line an earlier one. Among messages the
 last to arrive wins. The stored rows keep what decided this, so merges may come in any order, and
-merging the same input again changes nothing.
+merging the same input again changes nothing. Rows are stored in order of ride, so that a merge
+reads only the parts of the table that hold rides near its own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.rides import usable
 from kerbline.sources.ride_lines import COORDINATES, accepted, parse_lines, refused
 from kerbline.sources.tables import read_events, read_text_table
-from kerbline.storage.scratch import cached, scratch_folder
+from kerbline.storage.scratch import cached, scratch_folder, staged
 from kerbline.storage.table import Table
 
 KEY = ["ride_id", "is_start"]
 # Versions compare by these columns in order, null lowest and NaN highest.
 PRECEDENCE = ("line_id", "arrival_time", "event_time", *COORDINATES)
+# The rides of a merge are described to the scan by about this many ranges of ids.
+ID_RANGES = 32
 
 
 def merge_feed(events: DataFrame, table: Table) -> None:
@@ -38,14 +44,25 @@ def merge_lines(lines: DataFrame, table: Table, quarantine: Table) -> None:
 
 def _merge(versions: DataFrame, table: Table, from_files: bool) -> None:
     """Upsert each event's best version, unless the table holds one as good."""
-    best = versions.groupBy(*KEY).agg(F.max(F.struct(*PRECEDENCE)).alias("version"))
-    if table.version:
-        # Only another line can hold its own against a line.
-        rivals = table.read().where(F.col("line_id").isNotNull()) if from_files else table.read()
-        rivals = rivals.select(*KEY, F.struct(*PRECEDENCE).alias("stored"))
-        beaten = [best[name] == rivals[name] for name in KEY] + [rivals.stored >= best.version]
-        best = best.join(rivals, beaten, "left_anti")
-    table.upsert(best.select(*KEY, "version.*"), KEY)
+    with staged(versions.groupBy(*KEY).agg(F.max(F.struct(*PRECEDENCE)).alias("version"))) as best:
+        if table.version:
+            rivals = table.read().where(_near_rides_of(best))
+            # Only another line can hold its own against a line.
+            rivals = rivals.where(F.col("line_id").isNotNull()) if from_files else rivals
+            rivals = rivals.select(*KEY, F.struct(*PRECEDENCE).alias("stored"))
+            beaten = [best[name] == rivals[name] for name in KEY] + [rivals.stored >= best.version]
+            best = best.join(rivals, beaten, "left_anti")
+        table.upsert(best.select(*KEY, "version.*").orderBy(*KEY), KEY)
+
+
+def _near_rides_of(rows: DataFrame) -> Column:
+    """A condition on `ride_id` that all of `rows` meet, by which Parquet can skip row groups."""
+    ride = F.col("ride_id")
+    low, high = rows.agg(F.min(ride), F.max(ride)).fillna(0).first()
+    stretch = F.shiftright(ride, ((high - low) // ID_RANGES).bit_length())
+    ranges = rows.groupBy(stretch).agg(F.min(ride), F.max(ride)).collect()
+    within = [ride.between(first, last) for _, first, last in ranges]
+    return functools.reduce(operator.or_, within, F.lit(False))
 
 
 def latest_events(table: Table) -> DataFrame:

@@ -1,19 +1,34 @@
 """Loads and merges can be repeated, resumed and stopped without harm."""
 
+import itertools
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from kerbline.definitions import definition
 from kerbline.plans.cells import daily_tables
 from kerbline.plans.feed.ingest import ingest_ride_files, loaded_events, quarantined_lines
-from kerbline.plans.feed.latest_events import latest_events, merge_feed, merge_lines
+from kerbline.plans.feed.latest_events import _near_rides_of, latest_events, merge_feed, merge_lines
 from kerbline.plans.popularity.backfill import apply_corrections, publish_on_time, recount
 from kerbline.plans.popularity.places import find_popular_places
-from kerbline.sources.ride_files import read_ride_files, write_ride_files
+from kerbline.sinks.streams import StreamTarget
+from kerbline.sources.ride_files import read_ride_files, watch_ride_files, write_ride_files
 from kerbline.sources.tables import read_events, read_table
 from kerbline.storage.table import Table
-from tests.support import MIDTOWN, at, event, frame, ms, ride_line, rows_of, write_lines
+from tests.support import (
+    MIDTOWN,
+    assert_same_table,
+    at,
+    event,
+    frame,
+    ms,
+    ride_line,
+    rows_of,
+    sql,
+    write_lines,
+)
 
 # A corrupt line made up for these tests.
 CUT_LINE = " 7,true,2024-01-01T\r"
@@ -28,6 +43,24 @@ def test_ride_files_in_many_parts_read_back_exactly(spark, odd_tables, tmp_path,
     assert rows_of(read_back) == rows_of(lines, "file_name", "value")
 
 
+def test_whole_files_are_loaded_beside_one_in_parts(spark, tmp_path):
+    files, output = tmp_path / "files", str(tmp_path / "events")
+    for number, name in enumerate(["file=big%201.gz/part-0.gz", "whole.gz", "depot/100% 2.gz"]):
+        write_lines(files / name, [ride_line(event(at(), ride_id=number))])
+    ingest_ride_files(spark, str(files), output)
+    expected = [("100% 2.gz",), ("big 1.gz",), ("whole.gz",)]
+    assert rows_of(loaded_events(spark, output), "file_name") == expected
+    assert rows_of(read_ride_files(spark, str(files)), "file_name") == expected
+
+
+def test_the_lines_of_one_gzip_file_are_dealt_out_to_all_cores(spark, tmp_path):
+    lines = watch_ride_files(spark, write_lines(tmp_path / "in/big.gz", range(5000)))
+    target = StreamTarget(f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    target.append(lines.select(F.spark_partition_id().alias("task"))).awaitTermination()
+    tasks = spark.read.parquet(target.output).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 def test_ingest_takes_each_file_once_whether_named_alone_or_by_folder(spark, tmp_path):
     files, output = tmp_path / "files", str(tmp_path / "events")
     first = write_lines(files / "day 1+[a].csv.gz", [ride_line(event(at(-1))), CUT_LINE])
@@ -79,6 +112,33 @@ def test_files_update_and_extend_the_feed_and_merging_again_changes_nothing(spar
         assert rows_of(quarantine.read()) == [(3, "f.gz", "field_count", CUT_LINE)]
 
 
+def test_a_small_merge_reads_only_the_files_near_its_rides(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = Table(spark, str(tmp_path))
+    merge_feed(frame(spark, [event(at(), ride_id=n * 37 % 4000) for n in range(4000)]), table)
+    few = frame(spark, [event(at(1), ride_id=n) for n in (3, 40, 3990)])
+    rivals = table.read().where(_near_rides_of(few))
+    rivals.explain("formatted")
+    assert "LessThanOrEqual(ride_id,40)" in capsys.readouterr().out
+    assert len(rivals.inputFiles()) == 8
+    assert rivals.select(F.input_file_name()).distinct().count() == 2
+
+
+def test_loading_in_pieces_cut_anywhere_equals_one_pass(spark, odd_tables, tmp_path):
+    events = read_events(spark, odd_tables).withColumn("at", F.unix_micros("arrival_time"))
+    cuts = [0, *events.approxQuantile("at", [0.1, 0.15, 0.6], 0), 2**62]
+    pieces = [events.where(f"{a} <= at AND at < {b}") for a, b in itertools.pairwise(cuts)]
+    counts, sketches = Table(spark, f"{tmp_path}/counts"), Table(spark, f"{tmp_path}/sketches")
+    for piece in (pieces[0], pieces[2], pieces[0].union(pieces[1]), pieces[3], pieces[1], events):
+        daily_tables.merge_daily_loads(piece, counts)
+        if piece is not events:
+            daily_tables.store_taxi_sketches(piece, sketches)
+    one_pass = sql(odd_tables, definition("cell_counts_daily_merge")).to_arrow_table()
+    assert_same_table(daily_tables.hourly_cell_counts(counts).toArrow(), one_pass)
+    estimates = daily_tables.approx_cell_taxis(spark, odd_tables)
+    assert rows_of(daily_tables.estimate_taxis(sketches)) == rows_of(estimates)
+
+
 def test_daily_loads_resume_after_a_stop_and_are_applied_once(spark, tmp_path, monkeypatch):
     day = 1440
     rows = [
@@ -104,7 +164,7 @@ def test_daily_loads_resume_after_a_stop_and_are_applied_once(spark, tmp_path, m
     resumed = daily_tables.merge_daily_loads(frame(spark, rows[1:]), table, loads_per_commit=1)
     assert resumed == [date(2024, 1, 2), date(2024, 1, 3), date(2024, 1, 4)]
     assert daily_tables.merge_daily_loads(frame(spark, rows), table) == []
-    assert rows_of(table.read().drop("event_date")) == [
+    assert rows_of(daily_tables.hourly_cell_counts(table)) == [
         (MIDTOWN, ms(60), 1, 1, 2, date(2024, 1, 3)),
         (MIDTOWN, ms(day + 60), 1, 0, 1, date(2024, 1, 2)),
     ]
