@@ -31,12 +31,21 @@ class _Cut(NamedTuple):
 
 
 def draw_districts(
-    events: DataFrame, containment: float = 0.6, min_share: float = 0.02, city: City = NEW_YORK
+    events: DataFrame,
+    containment: float = 0.6,
+    min_share: float = 0.02,
+    balance: float = 0.2,
+    city: City = NEW_YORK,
 ) -> DataFrame:
     """Every cell's `district_id`, its rides, and how many of them end in the same district.
 
     Districts are cut along the lines that rides cross least, for as long as the share `containment`
     of all rides stays within a district and each district keeps `min_share` of all rides' ends.
+    A cut leaves at least the share `balance` of a district's traffic on either side.
+
+    `district_containment` is the share of a district's rides that end in it. `chance_containment`
+    is what that would be if destinations did not depend on origins; if the two are close, the
+    district is no natural one.
     """
     if not 0.02 <= min_share <= 0.5:
         raise ValueError("min_share must be from 0.02, which allows 50 districts, to 0.5")
@@ -46,7 +55,7 @@ def draw_districts(
 
     cuts: dict[int, _Cut] = {}
     may_cross = (1 - containment) * total
-    while offers := _best_cuts(routes, cuts, may_cross, 2 * total * min_share, grid):
+    while offers := _best_cuts(routes, cuts, may_cross, 2 * total * min_share, balance, grid):
         for offer in offers:
             if offer.crossing <= may_cross:
                 cuts[offer.district] = _Cut(offer.axis, offer.line)
@@ -55,13 +64,40 @@ def draw_districts(
     halves = {half for district in cuts for half in (2 * district, 2 * district + 1)}
     final = F.lit(sorted(({1} | halves) - set(cuts))).cast("array<bigint>")
     cells = events.sparkSession.range(grid.size).select(F.col("id").cast("int").alias("cell_id"))
-    district_id = F.array_position(final, _district("cell_id", cuts, grid)).cast("int")
-    stays = _district("start_cell", cuts, grid) == _district("end_cell", cuts, grid)
+
+    def district_id(cell: str) -> Column:
+        return F.array_position(final, _district(cell, cuts, grid)).cast("int")
+
+    stays = district_id("start_cell") == district_id("end_cell")
     rides = routes.groupBy(F.col("start_cell").alias("cell_id")).agg(
         F.sum("ride_count").alias("ride_count"),
         F.sum(F.when(stays, F.col("ride_count"))).alias("internal_rides"),
     )
-    return cells.withColumn("district_id", district_id).join(rides, "cell_id", "left").fillna(0)
+    flows = routes.select(district_id("start_cell"), district_id("end_cell"), "ride_count")
+    return (
+        cells.withColumn("district_id", district_id("cell_id"))
+        .join(_containments(flows.toDF("origin", "destination", "n"), total), "district_id", "left")
+        .join(rides, "cell_id", "left")
+        .fillna(0, ["ride_count", "internal_rides"])
+    )
+
+
+def _containments(flows: DataFrame, total: int) -> DataFrame:
+    """How much of its traffic each district keeps, and how much it would keep by chance."""
+    starts, ends = (F.col(end) == F.col("district_id") for end in ("origin", "destination"))
+
+    def rides(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    touched = F.explode(F.array_distinct(F.array("origin", "destination")))
+    return (
+        flows.withColumn("district_id", touched)
+        .groupBy("district_id")
+        .agg(
+            F.try_divide(rides(starts & ends), rides(starts)).alias("district_containment"),
+            F.try_divide(rides(ends), F.lit(total)).alias("chance_containment"),
+        )
+    )
 
 
 def _district(cell: str, cuts: dict[int, _Cut], grid: Grid, within: int = 1) -> Column:
@@ -74,7 +110,12 @@ def _district(cell: str, cuts: dict[int, _Cut], grid: Grid, within: int = 1) ->
 
 
 def _best_cuts(
-    routes: DataFrame, cuts: dict[int, _Cut], may_cross: float, min_ends: float, grid: Grid
+    routes: DataFrame,
+    cuts: dict[int, _Cut],
+    may_cross: float,
+    min_ends: float,
+    balance: float,
+    grid: Grid,
 ) -> list[Row]:
     """Each district's best allowed cut, if it has one, with the best of those first.
 
@@ -107,6 +148,7 @@ def _best_cuts(
         .withColumn("ends_after", F.sum("ends").over(whole_axis) - before)
         .withColumn("is_wide", narrowest >= MIN_SIDE_CELLS)
         .where(F.col("is_wide") & (crossing <= may_cross) & (F.least(before, after) >= min_ends))
+        .where(F.least(before, after) >= balance * (before + after))
         .withColumn("ratio", crossing / before + crossing / after)
         .groupBy("district")
         .agg(F.min(F.struct("ratio", "crossing", "axis", "line")).alias("cut"))

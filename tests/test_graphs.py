@@ -13,6 +13,7 @@ from kerbline.city import NEW_YORK
 from kerbline.operators.graphs import connected_components, page_rank
 from kerbline.plans.flows.districts import draw_districts, flow_districts
 from kerbline.plans.flows.network import cell_flow_rank, reach_times, terminal_reach_times
+from kerbline.sources.tables import read_events
 from tests.support import TERMINAL, at, defined, event, frame, ride, rows_of
 
 
@@ -105,3 +106,13 @@ def test_districts_tile_the_grid_and_keep_most_rides(spark, tables):
     stays = district[rides.start_cell] == district[rides.end_cell]
     assert stays.mean() >= 0.6
     assert (cells.ride_count.sum(), cells.internal_rides.sum()) == (len(rides), stays.sum())
+    for number, reported in cells.groupby("district_id").first().iterrows():
+        starts, ends = (district[rides[cell]] == number for cell in ("start_cell", "end_cell"))
+        assert reported.district_containment == pytest.approx(stays[starts].mean())
+        assert reported.chance_containment == pytest.approx(ends.mean())
+
+
+def test_balance_keeps_one_district_from_taking_most_rides(spark, sample_tables):
+    cells = draw_districts(read_events(spark, sample_tables), containment=0.45, balance=0.45)
+    shares = cells.groupBy("district_id").sum("ride_count").toPandas().iloc[:, 1]
+    assert len(shares) > 1 and shares.max() < 0.6 * shares.sum()
