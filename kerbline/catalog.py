@@ -65,6 +65,7 @@ from kerbline.plans.text.counts import (
 )
 from kerbline.plans.text.trends import trending_words, vocabulary_growth
 from kerbline.plans.trips.reports import approx_trip_time_quantiles, ride_trips, rides_in_progress
+from kerbline.plans.trips.shifts import taxi_shifts
 from kerbline.streaming.airport import (
     stream_busiest_place_per_site,
     stream_busiest_terminal,
@@ -76,9 +77,17 @@ from kerbline.streaming.cleansing import (
     stream_ride_cleansing,
     stream_ride_dedup,
 )
-from kerbline.streaming.closed_windows import stream_window_apply, stream_window_reduce
+from kerbline.streaming.closed_windows import (
+    stream_window_all_reduce,
+    stream_window_apply,
+    stream_window_reduce,
+)
 from kerbline.streaming.duration_learning import stream_trip_duration_learning
-from kerbline.streaming.popularity import stream_cell_sessions, stream_popular_places
+from kerbline.streaming.popularity import (
+    stream_cell_sessions,
+    stream_free_taxis,
+    stream_popular_places,
+)
 from kerbline.streaming.trips import stream_overdue_rides, stream_ride_trips
 from kerbline.streaming.words import (
     stream_approx_frequent_words,
@@ -134,6 +143,7 @@ REPORTS: dict[str, Report] = {
         approx_frequent_routes,
         ride_trips,
         rides_in_progress,
+        taxi_shifts,
         approx_trip_time_quantiles,
         ride_file_ingest,
         ride_file_audit,
@@ -156,9 +166,11 @@ REPORTS: dict[str, Report] = {
         stream_ride_cleansing,
         stream_window_apply,
         stream_window_reduce,
+        stream_window_all_reduce,
         stream_trip_duration_learning,
         stream_popular_places,
         stream_cell_sessions,
+        stream_free_taxis,
         stream_ride_trips,
         stream_overdue_rides,
         stream_word_count,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from kerbline.cli import batch, live
-from kerbline.cluster import core_count, is_one_machine
+from kerbline.sinks.streams import follow
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -26,9 +26,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A stream is waited for until it has caught up or, with `--every`, is stopped."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"kerbline {args.job}").getOrCreate()
-    if is_one_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        # A stream would otherwise keep 200 state stores, however few cores there are.
-        spark.conf.set("spark.sql.shuffle.partitions", core_count(spark))
     stream = args.run(spark, args)
     if stream is not None:
-        stream.awaitTermination()
+        follow(stream)

@@ -103,23 +103,33 @@ def merge_lines(spark: SparkSession, args: Namespace) -> None:
 
 @command(stored_events, stored_table, city_options)
 def merge_cell_counts(spark: SparkSession, args: Namespace) -> None:
-    """Add the missing days of arrivals to the table of hourly cell counts."""
+    """Add the arrivals that it lacks to the table of hourly cell counts."""
     table = Table(spark, args.table)
     daily_tables.merge_daily_loads(_events(spark, args), table, city=city_of(args))
 
 
-@command(stored_events, stored_table, popularity_options, delay_option(MAX_DELAY), city_options)
+@command(
+    stored_events,
+    stored_table,
+    option("--live", "output of live-popular-places, to start from", default=None),
+    result,
+    popularity_options,
+    delay_option(MAX_DELAY),
+    city_options,
+)
 def backfill_places(spark: SparkSession, args: Namespace) -> None:
-    """Bring a table of popular places up to a full recount that includes late events."""
-    city = city_of(args)
+    """Bring a table of popular places up to a full recount, and report the corrections."""
+    city, published = city_of(args), Table(spark, args.table)
+    if args.live:
+        backfill.adopt_live_output(args.live, published)
     events = _events(spark, args)
     recounted = backfill.recount(events, args.threshold, windows_of(args), args.delay, city)
-    backfill.apply_corrections(recounted, Table(spark, args.table), args.threshold, city)
+    deliver(backfill.apply_corrections(recounted, published, args.threshold, city), args.output)
 
 
 @command(stored_events, stored_table, city_options)
 def sketch_taxis(spark: SparkSession, args: Namespace) -> None:
-    """Store a sketch of the taxis in each cell for each day of the events."""
+    """Add events to the stored sketches of the taxis in each cell and day."""
     daily_tables.store_taxi_sketches(_events(spark, args), Table(spark, args.table), city_of(args))
 
 
@@ -143,12 +153,18 @@ def report(spark: SparkSession, args: Namespace) -> None:
     deliver(REPORTS[args.name](spark, args.tables), args.output)
 
 
-@command(stored_table, option("--unused", "list its unused data instead", action="store_true"))
+@command(
+    stored_table,
+    option("--unused", "list its unused data instead", action="store_true"),
+    option("--path", "name the plain Parquet folder of a result instead", action="store_true"),
+)
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print the current rows of a result or stored table."""
     table = Table(spark, args.table)
     if args.unused:
         print(*table.unused_folders(), sep="\n")
+    elif args.path:
+        print(table.parquet_folder())
     else:
         print_rows(table.read())
 

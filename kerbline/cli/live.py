@@ -16,18 +16,29 @@ from kerbline.cli.options import (
     window_options,
     windows_of,
 )
-from kerbline.operators.lateness import MAX_DELAY, without_future_events
+from kerbline.operators.lateness import FILE_DISORDER, MAX_DELAY
 from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.feeds import listen_text, watch_table, watch_text
 from kerbline.sources.ride_files import watch_ride_files
 from kerbline.sources.tables import read_as
 from kerbline.storage.scratch import scratch_folder
-from kerbline.streaming import airport, cleansing, duration_learning, popularity, trips, words
+from kerbline.streaming import (
+    airport,
+    cleansing,
+    closed_windows,
+    duration_learning,
+    popularity,
+    trips,
+    words,
+)
 
 command = Commands()
 
 watched_folder = option("--input", "folder that files arrive in")
 delay = delay_option(MAX_DELAY)
+disorder = option(
+    "--disorder", "how far out of order files may come (15m)", type=duration, default=FILE_DISORDER
+)
 
 
 def stream_options(parser: ArgumentParser) -> None:
@@ -37,19 +48,12 @@ def stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--files-per-batch", type=int, help="most files to take at a time")
 
 
-def table_stream_options(parser: ArgumentParser) -> None:
+def feed_options(parser: ArgumentParser) -> None:
     watched_folder(parser)
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "orc"])
     stream_options(parser)
 
 
-def feed_options(parser: ArgumentParser) -> None:
-    table_stream_options(parser)
-    parser.add_argument(
-        "--max-clock-lead", type=duration, help="ignore events dated this far after their arrival"
-    )
-
-
 def line_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="folder that text files arrive in")
@@ -103,6 +107,22 @@ def live_sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return _target(spark, args).append(sessions)
 
 
+@command(feed_options, window_options, delay, city_options)
+def live_free_taxis(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Report where taxis have just become free as each window closes."""
+    taxis = popularity.live_free_taxis(
+        _feed(spark, args), windows_of(args), args.delay, city_of(args)
+    )
+    return _target(spark, args).append(taxis)
+
+
+@command(feed_options, delay, city_options)
+def live_city_hours(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Report the city's total and its busiest cell as each hour closes."""
+    feed, target = _feed(spark, args), _target(spark, args)
+    return closed_windows.start_city_hours(feed, target, delay=args.delay, city=city_of(args))
+
+
 @command(feed_options, window_options, delay)
 def live_late_events(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the events that arrive after their windows have closed."""
@@ -110,10 +130,11 @@ def live_late_events(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return _target(spark, args).append(late)
 
 
-@command(feed_options)
+@command(feed_options, disorder)
 def live_dedup(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Pass each ride event on once."""
-    return cleansing.start_deduplicating(_feed(spark, args), _target(spark, args))
+    feed, target = _feed(spark, args), _target(spark, args)
+    return cleansing.start_deduplicating(feed, target, disorder=args.disorder)
 
 
 @command(watched_folder, stream_options, city_options)
@@ -123,16 +144,17 @@ def live_cleansing(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return cleansing.start_cleansing(lines, _target(spark, args), city_of(args))
 
 
-@command(feed_options)
+@command(feed_options, disorder)
 def live_trips(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Match pickups with drop-offs and emit each finished trip."""
-    return trips.start_matching_trips(_feed(spark, args), _target(spark, args))
+    return _target(spark, args).append(trips.live_trips(_feed(spark, args), disorder=args.disorder))
 
 
 @command(feed_options, delay)
 def live_overdue_rides(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Raise an alert when a ride has not ended two hours after its pickup."""
-    return trips.start_overdue_alerts(_feed(spark, args), _target(spark, args), delay=args.delay)
+    alerts = trips.live_overdue_rides(_feed(spark, args), delay=args.delay)
+    return _target(spark, args).append(alerts)
 
 
 @command(feed_options, city_options)
@@ -160,7 +182,7 @@ def live_frequent_words(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return words.start_frequent_words(_lines(spark, args), _target(spark, args), args.one_in)
 
 
-@command(table_stream_options, popularity_options)
+@command(feed_options, popularity_options)
 def live_popular_words(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Report the words used often in a sliding window of timed text lines."""
     lines = _rows(spark, args, "text_lines")
@@ -168,7 +190,7 @@ def live_popular_words(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return _target(spark, args).append(popular)
 
 
-@command(table_stream_options)
+@command(feed_options, disorder)
 def live_vocabulary(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of the different words per channel and day of timed text lines."""
     estimates = words.live_vocabulary(_rows(spark, args, "text_lines"))
@@ -180,8 +202,7 @@ def _rows(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    feed = _rows(spark, args, "ride_events")
-    return feed if args.max_clock_lead is None else without_future_events(feed, args.max_clock_lead)
+    return _rows(spark, args, "ride_events")
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -21,21 +21,29 @@ LAG_HOURS = (1, 2, 3)
 SHRINKAGE = 0.3
 # Added to both sides of a ratio of counts, so that a few events in a quiet hour are no surprise.
 CALMING_EVENTS = 3
-# For learning, a freak hour counts as this many times the terminal's 99th percentile.
-FREAK_FACTOR = 1.5
 
 
 def forecast_demand(
-    events: DataFrame, holdout: timedelta = HOLDOUT, city: City = NEW_YORK
+    events: DataFrame,
+    holdout: timedelta = HOLDOUT,
+    city: City = NEW_YORK,
+    freak_factor: float | None = None,
 ) -> DataFrame:
-    """Each terminal's actual and predicted count in the held-out hours, an hour ahead at a time."""
-    return _forecasts(events, holdout, city).select(
+    """Each terminal's actual and predicted count in the held-out hours, an hour ahead at a time.
+
+    With a `freak_factor`, an hour is learned from as at most that many times the terminal's 99th
+    percentile, so that one flood of rows can't take over the model.
+    """
+    return _forecasts(events, holdout, city, freak_factor).select(
         "terminal", "window_end_ms", F.col("ride_count").alias("actual_count"), "predicted_count"
     )
 
 
 def forecast_busiest(
-    events: DataFrame, holdout: timedelta = HOLDOUT, city: City = NEW_YORK
+    events: DataFrame,
+    holdout: timedelta = HOLDOUT,
+    city: City = NEW_YORK,
+    freak_factor: float | None = None,
 ) -> DataFrame:
     """The actual and the predicted busiest terminal of each held-out hour with events.
 
@@ -47,7 +55,7 @@ def forecast_busiest(
     is_favourite = record == F.max(record).over(Window.partitionBy("window_end_ms"))
     head_start = F.when(is_favourite, F.sqrt(forecast + 1)).otherwise(0)
     return (
-        _forecasts(events, holdout, city)
+        _forecasts(events, holdout, city, freak_factor)
         .withColumn("score", forecast + head_start)
         .groupBy("window_end_ms")
         .agg(
@@ -58,7 +66,9 @@ def forecast_busiest(
     )
 
 
-def _forecasts(events: DataFrame, holdout: timedelta, city: City) -> DataFrame:
+def _forecasts(
+    events: DataFrame, holdout: timedelta, city: City, freak_factor: float | None
+) -> DataFrame:
     """The held-out hours with `predicted_count` and the terminal's training `wins` at that hour."""
     count, usual, trains = F.col("tamed_count"), F.col("usual"), ~F.col("held_out")
     terminal = Window.partitionBy("terminal")
@@ -66,7 +76,9 @@ def _forecasts(events: DataFrame, holdout: timedelta, city: City) -> DataFrame:
     same_hour = Window.partitionBy("terminal", "hour_of_day")
 
     high_count = F.percentile(F.when(trains, F.col("ride_count")), 0.99).over(terminal)
-    tamed_count = F.least("ride_count", FREAK_FACTOR * high_count + CALMING_EVENTS)
+    tamed_count = F.col("ride_count")
+    if freak_factor is not None:
+        tamed_count = F.least(tamed_count, freak_factor * high_count + CALMING_EVENTS)
     # A training row is left out of its own mean, so that it meets the same noise as a forecast.
     seen, seen_count = trains.cast("int"), F.when(trains, count).otherwise(0)
     mean_of_others = F.try_divide(

@@ -23,6 +23,18 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.Table]:
+    """Like `gathered`, but a run of rows that are equal in `columns` is never cut in two."""
+    unfinished: list[pa.Table] = []
+    for more in gathered(batches):
+        table = pa.concat_tables([*unfinished, more])
+        last = run_starts(table, columns)[-1]
+        unfinished = [table[last:]]
+        if last:
+            yield table[:last]
+    yield from unfinished
+
+
 def run_starts(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     """The positions of the rows that differ from the row before in `columns`; nulls are equal."""
     begins = np.zeros(table.num_rows, dtype=bool)

@@ -2,24 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import micros
 
 # How long the live jobs wait for events that are out of order.
 MAX_DELAY = timedelta(seconds=60)
+# The jobs that match single events ignore a message that takes this long or longer.
+RESEND_PERIOD = timedelta(hours=1)
+# By default they remember events this much longer, in case the feed's files come out of order.
+FILE_DISORDER = timedelta(minutes=15)
 
 
 def arrived_before(time: Column, delay: timedelta) -> Column:
     """Whether the row was received less than `delay` after `time`."""
     return F.unix_micros("arrival_time") < F.unix_micros(time) + micros(delay)
-
-
-def without_future_events(feed: DataFrame, max_lead: timedelta) -> DataFrame:
-    """Drop events dated more than `max_lead` after their own arrival.
-
-    One meter with its clock far ahead would otherwise close every live window up to its time.
-    """
-    lead = F.unix_micros("event_time") - F.unix_micros("arrival_time")
-    return feed.where(lead <= micros(max_lead))

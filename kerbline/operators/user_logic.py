@@ -2,8 +2,8 @@
 
 Prefer built-in aggregates where they can say what is wanted. These operators are for the rest, and
 take care of the partitioning that keeps such logic safe on skewed data. The window operators take
-rows that already have a `window_end_ms` as they are, which is how `streaming.closed_windows` runs
-them on a live feed.
+rows that already have a `window_end_ms`, and perhaps `event_ms` and `copies`, as they are, which is
+how `streaming.closed_windows` runs them on a live feed.
 """
 
 import itertools
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbline.operators.batches import gathered, run_starts
+from kerbline.operators.batches import gathered, run_starts, whole_runs
 from kerbline.operators.windows import Windows, with_window_end
 
 RESULT_BATCH_ROWS = 10_000
@@ -32,8 +32,8 @@ class Span(NamedTuple):
     end_ms: int
 
 
-Chunk = Mapping[str, np.ndarray]
-WindowLogic = Callable[[tuple, Span, Iterator[Chunk]], Iterable[tuple]]
+WindowLogic = Callable[[tuple, Span, Iterator[pa.Table]], Iterable[tuple]]
+BatchLogic = Callable[[pa.Table, np.ndarray], Sequence[np.ndarray | pa.Array]]
 PairRule = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
 
@@ -66,20 +66,15 @@ def apply_windows(
 ) -> DataFrame:
     """Call `logic(key, span, chunks)` for each key and window; it yields tuples of `schema`.
 
-    The window's rows come in time order, as chunks of NumPy arrays: `event_ms`, the chosen
-    `columns`, and `copies`, the number of events equal in all of those. Merging equal events
-    before the shuffle and reading in chunks keep a crowded window from filling a task's memory.
-    The result has the keys, `window_end_ms` and the columns of `schema`.
+    The window's rows come in time order, as Arrow tables with their true types and nulls:
+    `event_ms`, the chosen `columns`, and `copies`, the number of events equal in all of those.
+    Merging equal events before the shuffle and reading in chunks keep a crowded window from filling
+    a task's memory. The result has the keys, `window_end_ms` and the columns of `schema`.
+
+    Where most windows are small, the calls are most of the cost: use `apply_window_batches`.
     """
     group = [*keys, "window_end_ms"]
-    rows = (
-        _in_windows(events, windows)
-        .groupBy(*group, F.unix_millis("event_time").alias("event_ms"), *columns)
-        .agg(F.count("*").alias("copies"))
-        .repartition(*group)
-        .sortWithinPartitions(*group, "event_ms", *columns)
-    )
-    result = StructType([*rows.select(*group).schema, *StructType.fromDDL(schema)]).toNullable()
+    rows, result = _sorted_windows(events, group, windows, columns, schema)
     arrow_result = to_arrow_schema(result)
     size_ms = windows.size_ms
 
@@ -97,19 +92,60 @@ def apply_windows(
     return rows.mapInArrow(run_logic, result)
 
 
+def apply_window_batches(
+    events: DataFrame,
+    keys: Sequence[str],
+    windows: Windows,
+    logic: BatchLogic,
+    schema: str,
+    columns: Sequence[str] = (),
+) -> DataFrame:
+    """The vectorised `apply_windows`: `logic(rows, starts)` gets many whole windows at once.
+
+    `rows` also has the keys and `window_end_ms`, and each window begins at one of the positions
+    `starts`. The logic returns the columns of `schema`, each with one value per window. A window's
+    rows must fit in memory; without `columns` there is at most one per millisecond.
+    """
+    group = [*keys, "window_end_ms"]
+    rows, result = _sorted_windows(events, group, windows, columns, schema)
+    arrow_result = to_arrow_schema(result)
+
+    def run_logic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, group):
+            starts = run_starts(table, group)
+            labels = table.select(group).take(starts).columns
+            yield from pa.table([*labels, *logic(table, starts)], schema=arrow_result).to_batches()
+
+    return rows.mapInArrow(run_logic, result)
+
+
+def _sorted_windows(
+    events: DataFrame, group: list[str], windows: Windows, columns: Sequence[str], schema: str
+) -> tuple[DataFrame, StructType]:
+    """Each group's merged events in one partition and in time order, and the result's schema."""
+    rows = _in_windows(events, windows)
+    if "copies" not in rows.columns:
+        equal = rows.groupBy(*group, F.unix_millis("event_time").alias("event_ms"), *columns)
+        rows = equal.agg(F.count("*").alias("copies"))
+    result = StructType([*rows.select(*group).schema, *StructType.fromDDL(schema)]).toNullable()
+    return rows.repartition(*group).sortWithinPartitions(*group, "event_ms", *columns), result
+
+
 def _in_windows(events: DataFrame, windows: Windows) -> DataFrame:
     return events if "window_end_ms" in events.columns else with_window_end(events, windows)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[tuple[tuple, Chunk]]:
+def _chunks(
+    batches: Iterator[pa.RecordBatch], group: list[str]
+) -> Iterator[tuple[tuple, pa.Table]]:
     """Cut sorted batches where the group changes, labelling each piece with its group."""
     for table in gathered(batches):
         starts = run_starts(table, group)
         labels = zip(*[table[name].take(starts).to_pylist() for name in group], strict=True)
-        arrays = {name: table[name].to_numpy() for name in table.column_names if name not in group}
+        values = table.drop_columns(group)
         pieces = itertools.pairwise([*starts.tolist(), table.num_rows])
         for label, (begin, end) in zip(labels, pieces, strict=True):
-            yield label, {name: array[begin:end] for name, array in arrays.items()}
+            yield label, values[begin:end]
 
 
 def reduce_windows(
@@ -119,15 +155,15 @@ def reduce_windows(
 
     The rule gets two pandas frames of equal length and returns a third, whose every row is made of
     the two rows at that position. It must be associative and commutative, because each task first
-    reduces the rows it holds, so that a busy key sends few rows to the shuffle.
+    reduces the rows it holds, so that a busy key sends few rows to the shuffle. Without `keys` it
+    merges all rows of a window, such as the results of an earlier window for each key.
     """
     group, values = [*keys, "window_end_ms"], list(values)
     rows = _in_windows(events, windows).select(*group, *values)
 
     def reduce_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches):
-            ordered = table.sort_by([(name, "ascending") for name in group])
-            yield from _reduce_runs(ordered, group, values, rule).to_batches()
+            yield from reduce_table(table, group, values, rule).to_batches()
 
     def reduce_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.Table] = []
@@ -146,6 +182,12 @@ def reduce_windows(
     )
 
 
+def reduce_table(table: pa.Table, group: list[str], values: list[str], rule: PairRule) -> pa.Table:
+    """One row for each `group` of a table that is not empty, in the order of the groups."""
+    ordered = table.select([*group, *values]).sort_by([(name, "ascending") for name in group])
+    return _reduce_runs(ordered, group, values, rule)
+
+
 def _reduce_runs(table: pa.Table, group: list[str], values: list[str], rule: PairRule) -> pa.Table:
     """Reduce every run of one group to a row, halving all runs at once with each call of `rule`."""
     starts = run_starts(table, group)

@@ -1,44 +1,43 @@
 """Reports whose logic is plugged into the generic operators, and patterns for writing more."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.grid import Grid
 from kerbline.operators.rides import in_cells, in_city, is_city_ride, route_cells
-from kerbline.operators.user_logic import Chunk, Span, apply_windows, count_expanded, reduce_windows
+from kerbline.operators.user_logic import apply_window_batches, count_expanded, reduce_windows
 from kerbline.operators.windows import HOURLY
 from kerbline.sources.tables import read_events
 
 PEAK_SPAN_MS = 60_000
 PACE_SCHEMA = "ride_count bigint, peak_minute_count bigint, longest_lull_ms bigint"
+FARTHEST_KEYS, FARTHEST_VALUES = ("cell_id", "is_start"), ("ride_id", "grid_steps")
 
 
-def pace(key: tuple, window: Span, chunks: Iterator[Chunk]) -> Iterator[tuple[int, int, int]]:
-    """Window logic: the number of events, the most in any minute, and the longest lull.
-
-    It joins the chunks, which is safe because there is at most one row per millisecond.
-    """
-    parts = list(chunks)
-    times = np.concatenate([part["event_ms"] for part in parts])
-    if len(times) == 1:
-        # Most cell-hours are this quiet, and array arithmetic would be most of their cost.
-        time, count = times.item(), parts[0]["copies"].item()
-        yield count, count, max(time - window.start_ms, window.end_ms - time)
-        return
-    events_before = np.concatenate([[0], *(part["copies"] for part in parts)]).cumsum()
+def pace(rows: pa.Table, starts: np.ndarray) -> list[np.ndarray]:
+    """Window logic: each hour's number of events, the most in any minute, and the longest lull."""
+    until_end = rows["window_end_ms"].to_numpy() - rows["event_ms"].to_numpy()
+    since_start, copies = HOURLY.size_ms - until_end, rows["copies"].to_numpy()
+    # The hours are laid far apart on one line of time, so that no minute reaches into the next.
+    hour = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))
+    times = 2 * HOURLY.size_ms * hour + since_start
+    events_before = np.concatenate([[0], copies.cumsum()])
     per_minute = events_before[times.searchsorted(times + PEAK_SPAN_MS)] - events_before[:-1]
-    lull = max(times[0] - window.start_ms, np.diff(times).max(), window.end_ms - times[-1])
-    yield int(events_before[-1]), int(per_minute.max()), int(lull)
+    lulls = np.minimum(np.diff(times, prepend=0), since_start)
+    return [
+        np.add.reduceat(copies, starts),
+        np.maximum.reduceat(per_minute, starts),
+        np.maximum(np.maximum.reduceat(lulls, starts), np.minimum.reduceat(until_end, starts)),
+    ]
 
 
-def hourly_pace(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
+def pace_of_cells(located_events: DataFrame) -> DataFrame:
     """Each cell-hour's number of events, busiest minute and longest lull."""
-    return apply_windows(in_cells(events, city), ["cell_id"], HOURLY, pace, PACE_SCHEMA)
+    return apply_window_batches(located_events, ["cell_id"], HOURLY, pace, PACE_SCHEMA)
 
 
 def farther(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -50,14 +49,23 @@ def farther(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
 
 def farthest_rides(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
     """The ride that goes farthest, in columns plus rows, per cell, kind of event and hour."""
+    rides = with_grid_steps(events, city)
+    return reduce_windows(rides, FARTHEST_KEYS, HOURLY, FARTHEST_VALUES, farther)
+
+
+def with_grid_steps(events: DataFrame, city: City = NEW_YORK) -> DataFrame:
+    """The events of rides within the city, with the columns plus rows between their two points."""
     dx, dy = _displacement(city.grid)
-    rides = (
-        in_city(events, city)
-        .withColumns(route_cells(city))
-        .withColumn("grid_steps", F.abs(dx) + F.abs(dy))
-    )
-    keys, values = ["cell_id", "is_start"], ["ride_id", "grid_steps"]
-    return reduce_windows(rides, keys, HOURLY, values, farther)
+    rides = in_city(events, city).withColumns(route_cells(city))
+    return rides.withColumn("grid_steps", F.abs(dx) + F.abs(dy))
+
+
+def total_and_busiest(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Pairwise rule: add up cells and events; keep the busier top cell, or the greater."""
+    lead = left["top_count"] - right["top_count"]
+    wins = (lead > 0) | ((lead == 0) & (left["top_cell"] > right["top_cell"]))
+    totals = {name: left[name] + right[name] for name in ("cell_count", "ride_count")}
+    return left.where(wins, right, axis="index").assign(**totals)
 
 
 def straight_path(routes: DataFrame, grid: Grid) -> DataFrame:
@@ -95,7 +103,7 @@ def _displacement(grid: Grid) -> tuple[Column, Column]:
 
 def window_apply(spark: SparkSession, tables: str) -> DataFrame:
     """Each cell-hour's busiest minute and longest lull, by logic that sees the whole window."""
-    return hourly_pace(read_events(spark, tables))
+    return pace_of_cells(in_cells(read_events(spark, tables)))
 
 
 def window_reduce(spark: SparkSession, tables: str) -> DataFrame:

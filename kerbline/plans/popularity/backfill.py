@@ -11,6 +11,7 @@ from kerbline.operators.rides import in_city
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows, with_window_end
 from kerbline.plans.popularity.places import POPULAR_COUNT, keep_popular
 from kerbline.sources.tables import read_events
+from kerbline.storage.paths import SharedPath
 from kerbline.storage.scratch import checkpointed, scratch_folder
 from kerbline.storage.table import Table
 
@@ -42,6 +43,21 @@ def publish_on_time(
     published.replace(keep_popular(on_time, threshold, city))
 
 
+def adopt_live_output(folder: str, published: Table) -> None:
+    """Add to the table the places that the live job has appended to `folder` and it still lacks.
+
+    The live job's files can't be changed, so it is the table that holds the corrected places.
+    """
+    spark = published.spark
+    if not (SharedPath(spark, folder) / "_spark_metadata").exists():
+        raise FileNotFoundError(f"{folder} is not the output of a live job")
+    reported = spark.read.parquet(folder)
+    if not {*KEY, "ride_count"} <= set(reported.columns):
+        raise ValueError(f"{folder} does not hold popular places")
+    published.create(reported.schema, KEY)
+    published.upsert(reported.join(published.read(), KEY, "left_anti")[reported.columns], KEY)
+
+
 def apply_corrections(
     recounted: DataFrame, published: Table, threshold: int = POPULAR_COUNT, city: City = NEW_YORK
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Delivering a stream: appended to a folder, upserted into a table, or printed."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbline.cluster import core_count, is_one_machine
 from kerbline.functions.clock import interval
 from kerbline.sinks.results import print_rows
 from kerbline.storage.paths import SharedPath
@@ -17,7 +19,6 @@ from kerbline.storage.table import Table
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 # Used unless the session says otherwise. State lives off the heap, so that it may outgrow memory,
 # and session windows are merged in every task before the shuffle, so that a busy key stays small.
@@ -36,6 +37,7 @@ LOCAL_DISK_SETTINGS = {
 }
 
 _STARTING = threading.Lock()
+log = logging.getLogger(__name__)
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -63,6 +65,17 @@ class StreamTarget:
         writer = rows.writeStream.format("parquet").option("path", self.output)
         return self._start(rows, writer.partitionBy(*partition_by))
 
+    def append_analysis(
+        self, rows: DataFrame, analysis: Callable[[DataFrame], DataFrame], mode: str = "append"
+    ) -> StreamingQuery:
+        """Append what the batch job `analysis` makes of each micro-batch of `rows`."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if not self.append_batch(analysis(batch), batch_id):
+                _compute(batch)
+
+        return self.each_batch(rows, handle, mode=mode)
+
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> StreamingQuery:
         """Keep a `Table` up to date with the rows of an aggregation that change."""
         return self._maintain(
@@ -73,11 +86,9 @@ class StreamTarget:
         """After each batch, replace a `Table` by a report on all rows of a small aggregation."""
         return self._maintain(state, "complete", Table.replace, report)
 
-    def state_table(self, name: str, like: DataFrame, key: Sequence[str] = ()) -> Table:
-        """A table beside the checkpoint for a job's own state, with the columns of `like`."""
-        table = Table(like.sparkSession, f"{self.checkpoint}/{name}")
-        table.create(like.schema, key)
-        return table
+    def state_table(self, spark: SparkSession, name: str) -> Table:
+        """A table beside the checkpoint, for what a job has to remember across all its keys."""
+        return Table(spark, f"{self.checkpoint}/{name}")
 
     def each_batch(
         self, rows: DataFrame, handle: Handler, state: Table | None = None, mode: str = "append"
@@ -90,23 +101,24 @@ class StreamTarget:
 
         def unless_done(batch: DataFrame, batch_id: int) -> None:
             if state is not None and state.progress.get("batch_id", -1) >= batch_id:
-                # Spark's own state is only saved if the batch's rows are computed.
-                batch.write.format("noop").mode("append").save()
+                _compute(batch)
             else:
                 handle(batch, batch_id)
 
         return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(unless_done))
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch to the output folder, all or nothing, unless it is there already."""
+    def append_batch(self, rows: DataFrame, batch_id: int) -> bool:
+        """Add one batch to the output folder, all or nothing; false if it is there already."""
         if self.output is None:
             print_rows(rows)
-            return
+            return True
         output = SharedPath(rows.sparkSession, self.output)
         final, draft = output / f"batch={batch_id}", output.new_entry("_")
-        if not final.exists():
-            rows.write.parquet(str(draft))
-            draft.move_to(final)
+        if final.exists():
+            return False
+        rows.write.parquet(str(draft))
+        draft.move_to(final)
+        return True
 
     def _maintain(
         self,
@@ -139,6 +151,9 @@ class StreamTarget:
         defaults = dict(DEFAULT_SETTINGS)
         if SharedPath(spark, self.checkpoint).is_on_local_disk:
             defaults.update(LOCAL_DISK_SETTINGS)
+        if is_one_machine(spark):
+            # A stream would otherwise keep 200 state stores, however few cores there are.
+            defaults["spark.sql.shuffle.partitions"] = str(core_count(spark))
         if self.every is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -148,6 +163,26 @@ class StreamTarget:
             return writer.start(queryName=self.name, checkpointLocation=self.checkpoint)
 
 
+def follow(stream: StreamingQuery) -> None:
+    """Wait for a stream to end, warning of each batch with rows from before what it remembers.
+
+    Such rows mean that the feed's files came further out of order than the job allows for.
+    """
+    reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = stream.awaitTermination(5)
+        for progress in stream.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > reported:
+                reported = progress.batchId
+                log.warning("batch %d left out %d rows behind the watermark", reported, dropped)
+
+
+def _compute(batch: DataFrame) -> None:
+    """Spark's own state is only saved if a batch's rows are computed, also when it is repeated."""
+    batch.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def _session_settings(
     spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]

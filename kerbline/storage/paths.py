@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,11 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
+    def names_from_last(self) -> Iterator[str]:
+        """The same names backwards. Each is fetched from the JVM only when it is asked for."""
+        statuses = self._files.globStatus((self / "[^_.]*")._path) or ()
+        return (statuses[at].getPath().getName() for at in reversed(range(len(statuses))))
+
     def first_files(self, at_most: int) -> list[tuple[str, int]]:
         """The names and sizes of some data files at or below this path; the listing stops early."""
         found: list[tuple[str, int]] = []
@@ -65,6 +71,9 @@ class SharedPath:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def new_entry(self, prefix: str = "") -> OwnPath:
         """A path in this folder that nothing has used before."""
         return OwnPath(self.spark, f"{self.location}/{prefix}{uuid.uuid4().hex}")
@@ -76,9 +85,6 @@ class OwnPath(SharedPath):
     Only these can be moved or removed, so a path from an argument or a setting never is.
     """
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
-
     def write_text(self, text: str) -> None:
         stream = self._files.create(self._path, False)
         try:

@@ -3,6 +3,9 @@
 Spark writes each change to a new folder under `data/`. A small numbered file under `versions/`
 then names the folders that make up the table, and the highest number is the current one. A job that
 stops before that last step has changed nothing. A table takes one writer at a time.
+
+Version files lie in a tree of folders with at most a hundred entries each, so finding the current
+one takes the same time however long the table has been in use.
 """
 
 from __future__ import annotations
@@ -73,10 +76,17 @@ class Table:
         changes = self._latest_rows(current, folders[1:])
         return _by_key(base, changes, current.key, "left_anti").unionByName(changes)
 
-    def find(self, keys: DataFrame) -> DataFrame:
-        """The current rows with one of `keys`. If those are few, the table is not shuffled."""
+    def parquet_folder(self) -> str:
+        """The plain Parquet folder that holds just the current rows, for readers of any kind."""
+        current = self._current()
+        if len(current.folders) != 1:
+            raise ValueError(f"the rows of {self.path} are not in one folder; use `read`")
+        return f"{self.path}/{current.folders[0]}"
+
+    def note(self, progress: Mapping[str, Any]) -> None:
+        """Commit a new progress record and leave the rows as they are."""
         current = self._current()
-        return self._latest_rows(current, current.folders, keys)
+        self._commit(dataclasses.replace(current, number=current.number + 1, progress=progress))
 
     def create(self, schema: StructType, key: Sequence[str] = ()) -> None:
         """Start the table without rows, unless it exists."""
@@ -138,24 +148,19 @@ class Table:
         return [f"{self.path}/{folder}" for folder in stored if folder not in used]
 
     def _current(self) -> _Version:
-        versions = self.path / "versions"
-        names = versions.names()
-        return _Version(**json.loads((versions / names[-1]).read_text())) if names else _Version()
+        latest = _last_file(self.path / "versions")
+        return _Version(**json.loads(latest.read_text())) if latest else _Version()
 
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(json.loads(version.schema)))
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _latest_rows(
-        self, version: _Version, folders: Sequence[str], keys: DataFrame | None = None
-    ) -> DataFrame:
-        """For each key, or each of `keys`, its row in the last of `folders` that has one."""
+    def _latest_rows(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        """For each key, its row in the last of `folders` that has one."""
         first = self._scan(version, folders[:1])
         rows = first.withColumn("_order", F.lit(0))
         for order, folder in enumerate(folders[1:], start=1):
             rows = rows.union(self._scan(version, [folder]).withColumn("_order", F.lit(order)))
-        if keys is not None:
-            rows = _by_key(rows, keys, version.key, "left_semi")
         if len(folders) > 1:
             latest = [F.max_by(c, "_order").alias(c) for c in first.columns if c not in version.key]
             rows = rows.groupBy(*version.key).agg(F.max("_order"), *latest)
@@ -166,7 +171,7 @@ class Table:
         base, upserts = list(version.folders[:1]), version.folders[1:]
         if 2 * self._scan(version, upserts).count() >= self._scan(version, base).count():
             base, upserts = [], version.folders
-        folded = self._write(self._latest_rows(version, upserts))
+        folded = self._write(self._latest_rows(version, upserts).orderBy(*version.key))
         return dataclasses.replace(version, folders=[*base, folded])
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -177,10 +182,14 @@ class Table:
         return folder
 
     def _commit(self, version: _Version) -> None:
-        versions = self.path / "versions"
+        if version.number == 1 and self.path.has_match("{_spark_metadata,batch=*,*.parquet}"):
+            raise FileExistsError(f"{self.path} holds other data, which a table would not include")
+        versions, digits = self.path / "versions", f"{version.number:08d}"
+        folder = versions / f"v{digits[:2]}/{digits[2:4]}/{digits[4:6]}"
+        folder.make_folder()
         draft = versions.new_entry("_")
         draft.write_text(json.dumps(dataclasses.asdict(version)))
-        committed = draft.move_to(versions / f"{version.number:012d}.json")
+        committed = draft.move_to(folder / f"{digits}.json")
         self._own_versions.append((version, committed))
         if len(self._own_versions) > RETAINED_VERSIONS:
             (expired, its_file), (oldest, _) = self._own_versions.popleft(), self._own_versions[0]
@@ -193,6 +202,13 @@ class Table:
             self._own_folders.pop(folder).discard()
 
 
+def _last_file(folder: SharedPath) -> SharedPath | None:
+    for name in folder.names_from_last():
+        if found := folder / name if name.endswith(".json") else _last_file(folder / name):
+            return found
+    return None
+
+
 def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     same_key = [rows[name].eqNullSafe(others[name]) for name in key]
     return rows.join(others, functools.reduce(operator.and_, same_key), how)

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.clock import floor_to, hour_end_ms, millis
-from kerbline.operators.lateness import MAX_DELAY
+from kerbline.operators.lateness import FILE_DISORDER, MAX_DELAY, RESEND_PERIOD, arrived_before
 from kerbline.operators.rides import stays_in_city, usable
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows
 from kerbline.plans.feed.ingest import loaded_events, start_loading
 from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.ride_files import unpack_archive, watch_ride_files
-from kerbline.sources.ride_lines import COORDINATES, EVENT_COLUMNS, parse_lines
+from kerbline.sources.ride_lines import COORDINATES, parse_lines
 from kerbline.storage.scratch import scratch_folder
-from kerbline.streaming.first_sightings import EVENT_KEY, RESEND_PERIOD, start_on_new_events
+from kerbline.streaming.event_time import batch_stamp, timed, with_clock
 from kerbline.streaming.replay import replay_feed
 
 UNIQUE_EVENT_SCHEMA = (
@@ -54,20 +54,36 @@ def late_events(
 
 
 def start_deduplicating(
-    feed: DataFrame, target: StreamTarget, period: timedelta = RESEND_PERIOD
+    feed: DataFrame,
+    target: StreamTarget,
+    period: timedelta = RESEND_PERIOD,
+    disorder: timedelta = FILE_DISORDER,
 ) -> StreamingQuery:
     """Pass on each event, known by its ride, kind and millisecond, once and without waiting.
 
-    The first message to arrive wins, and of simultaneous ones that with the least coordinates.
-    Messages that take `period` or longer are ignored.
+    The first message to arrive wins, and of simultaneous ones that with the least coordinates;
+    `dropDuplicates` would keep any of them. Messages that take `period` or longer are ignored. The
+    feed's files may be up to `disorder` out of order.
     """
-
-    def first_messages(new: DataFrame, known: DataFrame) -> DataFrame:
-        arrival_ms = F.unix_millis("arrival_time").alias("arrival_ms")
-        return new.select(*EVENT_KEY, *COORDINATES, arrival_ms)
-
-    messages = feed.select(*EVENT_COLUMNS, "arrival_time")
-    return start_on_new_events(messages, target, first_messages, period)
+    wait = period + disorder
+    moment = timed(F.timestamp_millis(F.unix_millis("event_time")), "moment", wait)
+    message = F.struct(batch_stamp().alias("batch"), "arrival_time", *COORDINATES)
+    firsts = (
+        usable(with_clock(feed, wait))
+        .where(arrived_before(F.col("event_time"), period))
+        .select("ride_id", "is_start", moment, message.alias("message"))
+        .groupBy("ride_id", "is_start", "moment")
+        .agg(F.min("message").alias("message"))
+        .where(F.col("message.batch") == batch_stamp())
+        .select(
+            "ride_id",
+            "is_start",
+            F.unix_millis("moment").alias("event_ms"),
+            *[f"message.{name}" for name in COORDINATES],
+            F.unix_millis("message.arrival_time").alias("arrival_ms"),
+        )
+    )
+    return target.append_analysis(firsts, lambda new: new, mode="update")
 
 
 def start_cleansing(

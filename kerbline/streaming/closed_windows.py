@@ -1,73 +1,176 @@
-"""Running a caller's own window logic live, on each window's events as the window closes."""
+"""Running a caller's own window logic live, with results that are final as each window closes.
 
-from collections.abc import Callable
+The operators take `events` that have been through `with_clock` with the same `delay`, and have then
+been filtered and given the columns that the logic needs.
+"""
+
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from kerbline.functions.clock import millis
-from kerbline.operators.lateness import MAX_DELAY, arrived_before
-from kerbline.operators.windows import HOURLY, Windows, with_window_end
-from kerbline.plans.cells.custom_reports import farthest_rides, hourly_pace
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from kerbline.city import NEW_YORK, City
+from kerbline.operators.batches import gathered, run_starts
+from kerbline.operators.lateness import MAX_DELAY
+from kerbline.operators.rides import in_cells
+from kerbline.operators.user_logic import PairRule, reduce_table, reduce_windows
+from kerbline.operators.windows import HOURLY, Windows
+from kerbline.plans.cells import custom_reports
 from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.ride_lines import COORDINATES
-from kerbline.sources.tables import read_events
-from kerbline.streaming.recent_rows import RecentRows
+from kerbline.streaming.event_time import in_open_windows, timed, with_clock
 from kerbline.streaming.replay import replay_feed
 
-Analysis = Callable[[DataFrame], DataFrame]
+PACE_SCHEMA = f"cell_id int, window_end_ms bigint, {custom_reports.PACE_SCHEMA}"
+CITY_HOUR_SCHEMA = (
+    "window_end_ms bigint, cell_count bigint, ride_count bigint, top_cell int, top_count bigint"
+)
 
 
-def start_on_closed_windows(
-    feed: DataFrame,
-    target: StreamTarget,
-    analysis: Analysis,
+def closed_windows(
+    events: DataFrame,
+    columns: Sequence[str],
     windows: Windows = HOURLY,
     delay: timedelta = MAX_DELAY,
-) -> StreamingQuery:
-    """Append `analysis(events)` for the windows that each micro-batch closes.
+) -> DataFrame:
+    """Each window's different values of `columns`, with `window_end_ms` and their `copies`.
 
-    The analysis is an ordinary batch job, such as one made with `operators.user_logic`. It gets all
-    events that arrived in time for those windows, once for each of them, with `window_end_ms`.
-    Windows close by the same rules as in the other live jobs. Their events wait on disk until then,
-    so where built-in aggregates suffice, a streaming aggregation keeps far less.
+    All rows of a window come in the one micro-batch that closes it, so a batch job on them, such as
+    one made with `operators.user_logic`, sees whole windows. Only these rows are kept until then.
     """
-    end = F.col("window_end_ms")
-
-    def in_time(events: DataFrame) -> DataFrame:
-        was_open = arrived_before(F.timestamp_millis(end), delay)
-        return with_window_end(events, windows).where(was_open)
+    return (
+        in_open_windows(events, windows, delay)
+        .groupBy("window", *columns)
+        .agg(F.count("*").alias("copies"))
+        .select(*columns, F.unix_millis("window.end").alias("window_end_ms"), "copies")
+    )
+
+
+def live_reduce_windows(
+    events: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    rule: PairRule,
+    windows: Windows = HOURLY,
+    delay: timedelta = MAX_DELAY,
+    shards: int = 8,
+) -> DataFrame:
+    """The live form of `reduce_windows`, which keeps one row per key and open window.
 
-    waiting = RecentRows(target, "open_windows", like=in_time(feed), time_ms="window_end_ms")
+    The rule works on many keys at once, so a window's keys are kept in `shards` groups, each one
+    entry of Spark's state. Raise the number where a window has millions of keys.
+    """
+    group, values = [*keys, "window_end_ms"], list(values)
+    rows = in_open_windows(events, windows, delay).select(
+        *keys, F.unix_millis("window.end").alias("window_end_ms"), *values
+    )
+    shard_key = ["window_end_ms", "shard"]
+
+    def reduce_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches):
+            reduced = reduce_table(table, [*shard_key, *keys], values, rule)
+            starts, kept = run_starts(reduced, shard_key), reduced.select([*group, *values])
+            packed = [_pack(kept[a:b]) for a, b in zip(starts, [*starts[1:], len(kept)])]
+            labels = reduced.select(shard_key).take(starts)
+            yield from labels.append_column("rows", pa.array(packed)).to_batches()
+
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        packed, *others = [*(state.getOption or ()), *(x for part in parts for x in part["rows"])]
+        if others:
+            table = pa.concat_tables(map(_unpack, [packed, *others]))
+            packed = _pack(reduce_table(table, group, values, rule))
+        if key[0] <= state.getCurrentWatermarkMs():
+            state.remove()
+            yield pd.DataFrame({"rows": [packed]})
+        else:
+            state.update((packed,))
+            state.setTimeoutTimestamp(int(key[0]) - 1)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tables = [_unpack(packed) for packed in batch["rows"].to_pylist()]
+            yield from pa.concat_tables(tables).combine_chunks().to_batches()
+
+    return (
+        rows.withColumn("shard", F.pmod(F.hash(*group), F.lit(shards)))
+        .mapInArrow(reduce_locally, "window_end_ms bigint, shard int, rows binary")
+        .select("*", timed(F.timestamp_millis("window_end_ms"), "window_end", delay))
+        .groupBy(*shard_key)
+        .applyInPandasWithState(
+            update, "rows binary", "rows binary", "append", GroupStateTimeout.EventTimeTimeout
+        )
+        .mapInArrow(unpack, rows.schema)
+    )
+
+
+def _pack(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
+
+
+def start_hourly_pace(
+    feed: DataFrame, target: StreamTarget, delay: timedelta = MAX_DELAY, city: City = NEW_YORK
+) -> StreamingQuery:
+    """Append each cell-hour's number of events, busiest minute and longest lull."""
+    events = in_cells(with_clock(feed, delay), city)
+    moments = events.withColumn("event_ms", F.unix_millis("event_time"))
+    hours = closed_windows(moments, ["cell_id", "event_ms"], HOURLY, delay)
+    return target.append_analysis(hours, custom_reports.pace_of_cells)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        (latest_ms,) = batch.agg(F.max(F.unix_millis("event_time"))).first()
-        if latest_ms is None:
-            return
-        closed_before, closed_now = waiting.horizon_ms, latest_ms - millis(delay)
-        arrived = in_time(batch).where(end > closed_before)
-        last_end = closed_now - (closed_now - windows.size_ms) % windows.slide_ms
-        if last_end > closed_before:
-            closing = arrived.unionByName(waiting.read()).where(end <= closed_now)
-            target.append_batch(analysis(closing), batch_id)
-        waiting.add(arrived, batch_id, latest_ms + windows.size_ms, closed_now)
 
-    return target.each_batch(feed, handle, waiting.table)
+def live_farthest_rides(
+    feed: DataFrame, delay: timedelta = MAX_DELAY, city: City = NEW_YORK
+) -> DataFrame:
+    """The ride that goes farthest per cell, kind of event and hour, emitted as the hour closes."""
+    rides = custom_reports.with_grid_steps(with_clock(feed, delay), city)
+    keys, values = custom_reports.FARTHEST_KEYS, custom_reports.FARTHEST_VALUES
+    return live_reduce_windows(rides, keys, values, custom_reports.farther, HOURLY, delay)
 
 
-def _replay_hours(spark: SparkSession, tables: str, analysis: Analysis) -> DataFrame:
-    replay = replay_feed(spark, tables, "ride_id", *COORDINATES)
-    schema = analysis(read_events(spark, tables)).schema
-    return replay.batches(lambda to: start_on_closed_windows(replay.stream, to, analysis), schema)
+def start_city_hours(
+    feed: DataFrame,
+    target: StreamTarget,
+    rule: PairRule = custom_reports.total_and_busiest,
+    delay: timedelta = MAX_DELAY,
+    city: City = NEW_YORK,
+) -> StreamingQuery:
+    """Count each cell's events per hour, and append what `rule` makes of all cells together."""
+    counts = closed_windows(in_cells(with_clock(feed, delay), city), ["cell_id"], HOURLY, delay)
+    one_cell = {
+        "cell_count": F.lit(1).cast("bigint"),
+        "ride_count": F.col("copies"),
+        "top_cell": F.col("cell_id"),
+        "top_count": F.col("copies"),
+    }
+    return target.append_analysis(
+        counts.withColumns(one_cell), lambda rows: reduce_windows(rows, [], HOURLY, one_cell, rule)
+    )
 
 
 def stream_window_apply(spark: SparkSession, tables: str) -> DataFrame:
     """Each cell-hour's busiest minute and longest lull, as reported live over the stored feed."""
-    return _replay_hours(spark, tables, hourly_pace)
+    replay = replay_feed(spark, tables, *COORDINATES)
+    return replay.batches(lambda to: start_hourly_pace(replay.stream, to), PACE_SCHEMA)
 
 
 def stream_window_reduce(spark: SparkSession, tables: str) -> DataFrame:
     """The farthest ride of each cell and hour, as reported live over the stored feed."""
-    return _replay_hours(spark, tables, farthest_rides)
+    replay = replay_feed(spark, tables, "ride_id", *COORDINATES)
+    return replay.appended(live_farthest_rides(replay.stream))
+
+
+def stream_window_all_reduce(spark: SparkSession, tables: str) -> DataFrame:
+    """Each hour's city-wide total and busiest cell, as reported live over the stored feed."""
+    replay = replay_feed(spark, tables, *COORDINATES)
+    return replay.batches(lambda to: start_city_hours(replay.stream, to), CITY_HOUR_SCHEMA)

@@ -16,20 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.city import NEW_YORK, City
-from kerbline.functions.clock import HOUR_MS, hour_end_ms, millis
+from kerbline.functions.clock import HOUR_MS, hour_end_ms, interval, millis
 from kerbline.learning.trip_duration import DurationModel, fit, trip_count
-from kerbline.operators.rides import is_city_ride, route_cells
+from kerbline.operators.rides import route_cells
 from kerbline.operators.trips import MAX_TRIP_SECONDS, timed_trips
 from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.ride_lines import COORDINATES
 from kerbline.sources.tables import read_events
 from kerbline.storage.scratch import cached
-from kerbline.streaming.first_sightings import RESEND_PERIOD, recent_events
+from kerbline.streaming.event_time import batch_stamp
 from kerbline.streaming.replay import replay_feed
 
-PREDICTION_SCHEMA = "ride_id bigint, pickup_ms bigint, predicted_s double, learned_trips bigint"
-# A ride is remembered for as long after its last message as another one may still come.
-MEMORY = timedelta(seconds=MAX_TRIP_SECONDS) + RESEND_PERIOD
+PREDICTION_SCHEMA = (
+    "ride_id bigint, pickup_ms bigint, predicted_s double, learned_trips bigint, reason string"
+)
+# A message is remembered for at least this long. An id that returns later may be a new ride.
+MEMORY = timedelta(days=3)
 
 _MODELS = pa.schema(
     {"hour_ms": pa.int64(), "weights": pa.list_(pa.float64()), "learned_trips": pa.int64()}
@@ -55,17 +57,18 @@ def start_learning_durations(
     feed: DataFrame,
     target: StreamTarget,
     half_life: timedelta = timedelta(days=7),
+    memory: timedelta = MEMORY,
     city: City = NEW_YORK,
 ) -> StreamingQuery:
-    """Append one prediction for each ride within the city, when its pickup first arrives.
+    """Append one row for each ride when its pickup first arrives, however late that is.
 
-    A finished ride counts half as much after each `half_life`, so the model follows the traffic.
-    The recent rides and the model are committed together, after the predictions, in a table beside
-    the checkpoint; a restart therefore neither learns nor predicts anything twice.
+    Where nothing can be predicted, `reason` says why: `no_time` or `off_grid`. A finished ride
+    counts half as much after each `half_life`, so the model follows the traffic. The model is
+    committed after the predictions, beside the checkpoint; a restart therefore neither learns nor
+    predicts anything twice.
     """
     model = DurationModel(city)
-    messages = _messages(feed, city)
-    state = target.state_table("recent_rides", like=messages)
+    state = target.state_table(feed.sparkSession, "model")
     nothing = vars(_Knowledge(-(2**62), 0, model.no_lessons.tolist()))
 
     def learn(rides: DataFrame) -> list[_Knowledge]:
@@ -77,56 +80,56 @@ def start_learning_durations(
         return list({known.hour_ms: known for known in history}.values())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(_merged(state.read(), batch)) as rides:
+        # Behind a shuffle, a lost part of the cache is rebuilt without updating the state again.
+        with cached(batch.repartition("ride_id")) as rides:
             history = learn(rides)
             target.append_batch(_predictions(rides, history, model), batch_id)
-            (latest,) = rides.agg(F.max(F.unix_millis("last_heard"))).first()
-            recent = rides.where(F.unix_millis("last_heard") >= (latest or 0) - millis(MEMORY))
             # The last hour may go on in the next batch, whose pickups then need the one before.
-            progress = {"batch_id": batch_id, "knowledge": [vars(known) for known in history[-2:]]}
-            state.replace(recent.select(*messages.columns), progress)
+            state.note({"batch_id": batch_id, "knowledge": [vars(known) for known in history[-2:]]})
 
-    return target.each_batch(messages, handle, state)
+    return target.each_batch(_rides_heard_of(feed, memory, city), handle, state, "update")
 
 
-def _messages(feed: DataFrame, city: City) -> DataFrame:
-    """Each message as its `ride_id` with either a `pickup` or a `dropoff`."""
-    pickup = F.struct("arrival_time", "event_time", "start_cell", "end_cell")
-    return (
-        recent_events(feed)
-        .where(is_city_ride(city) | ~F.col("is_start"))
-        .withColumns(route_cells(city))
-        .select(
-            "ride_id",
-            F.when(F.col("is_start"), pickup).alias("pickup"),
-            F.when(~F.col("is_start"), F.struct("arrival_time", "event_time")).alias("dropoff"),
-        )
-    )
+def _rides_heard_of(feed: DataFrame, memory: timedelta, city: City) -> DataFrame:
+    """The first `pickup` and `dropoff` of each ride in a batch, and which of them are new.
 
+    Spark expires state only by window, so a message is kept in two overlapping windows of arrival.
+    It counts as new in the one that began at least `memory` before it.
+    """
+    is_start, message, cells = F.col("is_start"), F.col("message"), route_cells(city)
+    stamped = F.struct(batch_stamp().alias("batch"), "arrival_time", "event_time", *cells)
+
+    def is_new(name: str) -> Column:
+        age_ms = F.unix_millis(f"{name}.arrival_time") - F.unix_millis("window.start")
+        return F.col(f"{name}.batch").eqNullSafe(batch_stamp()) & (age_ms >= millis(memory))
 
-def _merged(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Each ride's first pickup and drop-off to arrive, and which of them were known before."""
-    was_known = F.col("was_known")
     return (
-        new.withColumn("was_known", F.lit(False))
-        .unionByName(known.withColumn("was_known", F.lit(True)))
-        .groupBy("ride_id")
+        feed.withWatermark("arrival_time", interval(memory))
+        .withColumns(cells)
+        .withColumn("message", stamped)
+        .groupBy("ride_id", F.window("arrival_time", interval(2 * memory), interval(memory)))
         .agg(
-            F.min("pickup").alias("pickup"),
-            F.min("dropoff").alias("dropoff"),
-            F.bool_or(was_known & F.col("pickup").isNotNull()).alias("had_pickup"),
-            F.bool_or(was_known & F.col("dropoff").isNotNull()).alias("had_dropoff"),
+            F.min(F.when(is_start, message)).alias("pickup"),
+            F.min(F.when(~is_start & F.col("event_time").isNotNull(), message)).alias("dropoff"),
         )
+        .withColumns({f"new_{name}": is_new(name) for name in ("pickup", "dropoff")})
+        .where(F.col("new_pickup") | F.col("new_dropoff"))
         .withColumn("last_heard", F.greatest("pickup.arrival_time", "dropoff.arrival_time"))
         .withColumn("start_time", F.col("pickup.event_time"))
         .select("*", "pickup.start_cell", "pickup.end_cell")
     )
 
 
+def _obstacle() -> Column:
+    """Why the model can't take a ride; null if it can."""
+    off_grid = F.col("start_cell").isNull() | F.col("end_cell").isNull()
+    return F.when(F.col("start_time").isNull(), "no_time").when(off_grid, "off_grid")
+
+
 def _just_finished(rides: DataFrame) -> DataFrame:
     elapsed_ms = F.unix_millis("dropoff.event_time") - F.unix_millis("start_time")
     return (
-        rides.where(~(F.col("had_pickup") & F.col("had_dropoff")))
+        rides.where(_obstacle().isNull())
         .withColumn("duration_s", F.floor(elapsed_ms / 1000))
         .where(F.col("duration_s").between(1, MAX_TRIP_SECONDS))
     )
@@ -135,7 +138,7 @@ def _just_finished(rides: DataFrame) -> DataFrame:
 def _predictions(rides: DataFrame, history: list[_Knowledge], model: DurationModel) -> DataFrame:
     """The new pickups, each predicted by the last model from before its hour of arrival."""
     hour = hour_end_ms("pickup.arrival_time")
-    pickups = rides.where(F.col("pickup").isNotNull() & ~F.col("had_pickup"))
+    pickups = rides.where("new_pickup")
     models = []
     for (hour_ms,) in pickups.select(hour).distinct().collect():
         earlier = [known for known in history if known.hour_ms <= hour_ms - HOUR_MS]
@@ -147,8 +150,9 @@ def _predictions(rides: DataFrame, history: list[_Knowledge], model: DurationMod
     return pickups.join(by_hour, hour == F.col("hour_ms")).select(
         "ride_id",
         F.unix_millis("start_time").alias("pickup_ms"),
-        model.predict(F.col("weights")).alias("predicted_s"),
+        F.when(_obstacle().isNull(), model.predict(F.col("weights"))).alias("predicted_s"),
         "learned_trips",
+        _obstacle().alias("reason"),
     )
 
 
@@ -158,6 +162,8 @@ def stream_trip_duration_learning(spark: SparkSession, tables: str) -> DataFrame
     predictions = replay.batches(
         lambda to: start_learning_durations(replay.stream, to), PREDICTION_SCHEMA
     )
-    trips = timed_trips(read_events(spark, tables))
-    actual = trips.select("ride_id", F.col("duration_s").alias("actual_s"))
-    return predictions.join(actual, "ride_id", "left")
+    events = read_events(spark, tables)
+    actual = timed_trips(events).select("ride_id", F.col("duration_s").alias("actual_s"))
+    reason = F.when(F.col("learned_trips").isNull(), "no_pickup").otherwise(F.col("reason"))
+    rides = events.select("ride_id").distinct().join(predictions, "ride_id", "left")
+    return rides.withColumn("reason", reason).join(actual, "ride_id", "left")

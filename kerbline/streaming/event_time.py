@@ -2,36 +2,59 @@
 
 Two rules make their output independent of how the stream happens to be cut into micro-batches:
 
-* A window is emitted once the feed has shown an event time of at least its end plus the delay.
+* A window is emitted once the feed's clock has reached its end plus the delay. The clock is the
+  latest event time seen, but no row moves it beyond that row's own `arrival_time`.
 * A row misses a window if its own `arrival_time` is at or after the window's end plus the delay.
 
-Spark's watermark alone would let such a row in or not depending on the batch that it came in.
+So a row from a meter whose clock is ahead waits in its window, and closes none that others can
+still reach. Spark's watermark alone would let it close them all, and would let a late row in or not
+depending on the batch that it came in.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import interval
+from kerbline.functions.clock import interval, millis
 from kerbline.operators.lateness import arrived_before
 from kerbline.operators.windows import Windows
 
+# Spark marks the columns that a watermark applies to with this entry in their metadata.
+_WATERMARK_KEY = "spark.watermarkDelayMs"
+
 
 def with_clock(feed: DataFrame, delay: timedelta, time: str = "event_time") -> DataFrame:
     """Let every row move time forward, also those that the job filters out afterwards.
 
     The optimizer moves filters ahead of a watermark, so a quiet airport would hold back a finished
     hour. It doesn't move them ahead of an observation, which also puts the number of rows and the
-    latest time into the stream's progress reports.
+    clock into the stream's progress reports.
     """
-    return feed.withWatermark(time, interval(delay)).observe(
-        "feed", F.count("*").alias("rows"), F.max(F.unix_millis(time)).alias("latest_ms")
+    is_ahead = F.col(time) > F.col("arrival_time")
+    return (
+        feed.withColumn("clock", F.when(is_ahead, F.col("arrival_time")).otherwise(F.col(time)))
+        .withWatermark("clock", interval(delay))
+        .observe("feed", F.count("*").alias("rows"), F.max(F.unix_millis("clock")).alias("now_ms"))
+        .select(*[timed(F.col(c), c, delay) if c == time else c for c in feed.columns])
     )
 
 
+def timed(time: Column, name: str, delay: timedelta) -> Column:
+    """`time` as the column by which Spark expires a row's state, on a stream that has a clock."""
+    return time.alias(name, metadata={_WATERMARK_KEY: millis(delay)})
+
+
 def in_open_windows(events: DataFrame, windows: Windows, delay: timedelta) -> DataFrame:
     """Repeat each event for each `window` of it that was still open when it arrived."""
     return events.withColumn("window", windows.of("event_time")).where(
         arrived_before(F.col("window.end"), delay)
     )
+
+
+def batch_stamp() -> Column:
+    """A value that rises with each micro-batch, and is the same again if a batch is repeated.
+
+    Kept in an aggregation's state, it tells what the current batch brought from what was known.
+    """
+    return F.unix_micros(F.current_timestamp())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.city import NEW_YORK, City
 from kerbline.functions.clock import interval
 from kerbline.operators.lateness import MAX_DELAY, arrived_before
-from kerbline.operators.rides import in_cells, in_city
+from kerbline.operators.rides import in_cells, in_city, located
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows
 from kerbline.plans.popularity.places import POPULAR_COUNT, keep_popular
 from kerbline.sources.ride_lines import COORDINATES
@@ -61,6 +61,34 @@ def live_pickup_sessions(
     )
 
 
+def live_free_taxis(
+    feed: DataFrame,
+    windows: Windows = SLIDING_QUARTER_HOUR,
+    delay: timedelta = MAX_DELAY,
+    city: City = NEW_YORK,
+) -> DataFrame:
+    """Per cell, the taxis whose last event in a window was a drop-off there, as the window closes.
+
+    Of a taxi's simultaneous events a pickup counts as the last, and then the greatest cell.
+    """
+    events = located(with_clock(feed, delay), city).where(F.col("taxi_id").isNotNull())
+    return (
+        in_open_windows(events, windows, delay)
+        .groupBy("window", "taxi_id")
+        .agg(F.max(F.struct(F.unix_micros("event_time"), "is_start", "cell_id")).alias("last"))
+        .where(~F.col("last.is_start") & F.col("last.cell_id").isNotNull())
+        .groupBy("window", F.col("last.cell_id").alias("cell_id"))
+        .agg(F.count("*").alias("taxi_count"))
+        .select("cell_id", F.unix_millis("window.end").alias("window_end_ms"), "taxi_count")
+    )
+
+
+def stream_free_taxis(spark: SparkSession, tables: str) -> DataFrame:
+    """Where taxis have just become free, as reported live over the stored feed."""
+    replay = replay_feed(spark, tables, "taxi_id", *COORDINATES)
+    return replay.appended(live_free_taxis(replay.stream))
+
+
 def stream_popular_places(spark: SparkSession, tables: str) -> DataFrame:
     """What the live popular-places job reports over the stored feed."""
     replay = replay_feed(spark, tables, *COORDINATES)

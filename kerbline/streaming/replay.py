@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kerbline.cluster import core_count, shuffle_partitions
+from kerbline.cluster import core_count
 from kerbline.operators.running import BLOCK, with_block
-from kerbline.sinks.streams import HEAP_STATE, STATE_CHANGELOG, STATE_STORE, StreamTarget
+from kerbline.sinks.streams import StreamTarget
+from kerbline.sources.feeds import file_stream
 from kerbline.sources.tables import read_events, read_text_table
 from kerbline.storage.scratch import scratch_folder
 from kerbline.storage.table import Table
@@ -20,8 +21,6 @@ MIN_BATCHES = 2
 BATCH_ROWS_PER_CORE = 1_000_000
 # Every task writes a file for each batch. For more batches than this, a shuffle is cheaper.
 MAX_UNSHUFFLED_BATCHES = 8
-# The state of a history this short fits the heap, which is quicker to set up than RocksDB.
-HEAP_STATE_ROWS = 500_000
 
 Start = Callable[[StreamTarget], StreamingQuery]
 
@@ -43,16 +42,15 @@ class Replay:
         self._inbox, self._output = self._folder / "inbox", self._folder / "output"
         self._inbox.make_folder()
         self._output.make_folder()
-        reader = self._spark.readStream.schema(history.schema)
-        self.stream = reader.parquet(str(self._inbox), recursiveFileLookup=True)
+        self.stream = file_stream(self._spark).schema(history.schema).parquet(str(self._inbox))
 
     def appended(self, rows: DataFrame) -> DataFrame:
         """Everything that `rows`, a transformation of `stream`, emits over the whole history."""
-        self._run(lambda target: target.append(rows), close_windows=True)
+        self._run(lambda target: target.append(rows))
         return self._spark.read.schema(rows.schema).parquet(str(self._output))
 
     def batches(self, start: Start, schema: str | StructType) -> DataFrame:
-        """Everything that a job adds to its output with `StreamTarget.append_batch`."""
+        """Everything that a job adds to its output with `append_batch` or `append_analysis`."""
         self._run(start)
         return self._spark.read.schema(schema).parquet(str(self._output), recursiveFileLookup=True)
 
@@ -61,7 +59,7 @@ class Replay:
         self._run(start)
         return Table(self._spark, self._output).read()
 
-    def _run(self, start: Start, close_windows: bool = False) -> None:
+    def _run(self, start: Start) -> None:
         rows, cores = self._history.count(), core_count(self._spark)
         span_count = max(self._min_batches, rows // (BATCH_ROWS_PER_CORE * cores))
         spans = with_block(self._history, [F.unix_micros(self._arrival)], span_count, rows)
@@ -72,32 +70,35 @@ class Replay:
         writer.parquet(str(waiting))
 
         numbers = sorted(int(name.partition("=")[2]) for name in waiting.names()) or [0]
-        checkpoint, settings = f"{self._folder}/checkpoint", self._state_settings(rows, cores)
+        checkpoint = f"{self._folder}/checkpoint"
         for number in numbers:
             span = waiting / f"{BLOCK}={number}"
             if span.exists():
                 span.move_to(self._inbox / str(number))
             # What a span closes is emitted with the next, so only the last needs an extra batch.
-            closing = close_windows and number == numbers[-1]
-            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(closing)
+            closing = str(number == numbers[-1])
+            settings = {"spark.sql.streaming.noDataMicroBatches.enabled": closing}
             start(StreamTarget(str(self._output), checkpoint, settings=settings)).awaitTermination()
         self._inbox.discard()
 
-    def _state_settings(self, rows: int, cores: int) -> dict[str, str]:
-        if rows > HEAP_STATE_ROWS:
-            # Every restart would have to apply a changelog again; snapshots just load.
-            return {STATE_CHANGELOG: "false"}
-        partitions = min(shuffle_partitions(self._spark), cores)
-        return {STATE_STORE: HEAP_STATE, "spark.sql.shuffle.partitions": str(partitions)}
-
 
 def replay_events(events: DataFrame, batches: int | None = None) -> Replay:
     """Ride events in order of arrival.
 
-    An event from a meter whose clock is ahead waits for its own `event_time`, so that it can't
-    close windows that other events still reach in time.
+    Live, the rows that come later move the clock on to the time of one that was dated ahead. A
+    history has no later rows, so it ends with a heartbeat: a row of no kind, with that time.
     """
-    return Replay(events, F.greatest("arrival_time", "event_time"), batches)
+    event_us, arrival_us = F.unix_micros("event_time"), F.unix_micros("arrival_time")
+    ahead_us, last_us = events.agg(
+        F.max(F.when(event_us > arrival_us, event_us)), F.max(F.greatest(event_us, arrival_us))
+    ).first()
+    if ahead_us is not None:
+        heartbeat = events.sparkSession.range(1, numPartitions=1).select(
+            F.timestamp_micros(F.lit(ahead_us)).alias("event_time"),
+            F.timestamp_micros(F.lit(last_us)).alias("arrival_time"),
+        )
+        events = events.unionByName(heartbeat, allowMissingColumns=True)
+    return Replay(events, F.col("arrival_time"), batches)
 
 
 def replay_feed(spark: SparkSession, tables: str, *columns: str) -> Replay:

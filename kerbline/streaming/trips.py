@@ -1,128 +1,105 @@
-"""Following rides from pickup to drop-off on the live feed."""
+"""Following rides from pickup to drop-off on the live feed, by joins over an interval of time.
+
+Each join key includes a slot of time, so an id that is reused endlessly is spread over many tasks
+and only meets events of about its own time.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.clock import floor_to, millis
-from kerbline.operators.lateness import MAX_DELAY
+from kerbline.functions.clock import floor_to, interval, millis
+from kerbline.operators.lateness import FILE_DISORDER, MAX_DELAY, RESEND_PERIOD, arrived_before
 from kerbline.operators.rides import usable
-from kerbline.sinks.streams import StreamTarget
-from kerbline.streaming.first_sightings import EVENT_KEY, RESEND_PERIOD, start_on_new_events
-from kerbline.streaming.recent_rows import RecentRows
+from kerbline.streaming.event_time import timed, with_clock
 from kerbline.streaming.replay import replay_feed
 
 LONGEST_RIDE = timedelta(hours=2)
-TRIP_SCHEMA = "ride_id bigint, start_ms bigint, end_ms bigint, duration_ms bigint"
-ALERT_SCHEMA = "ride_id bigint, start_ms bigint, deadline_ms bigint"
 
 
-def start_matching_trips(
+def live_trips(
     feed: DataFrame,
-    target: StreamTarget,
     longest: timedelta = LONGEST_RIDE,
     period: timedelta = RESEND_PERIOD,
-) -> StreamingQuery:
-    """Append each pickup with its ride's drop-offs up to `longest` later, whichever came first.
+    disorder: timedelta = FILE_DISORDER,
+) -> DataFrame:
+    """Each pickup with its ride's drop-offs up to `longest` later, whichever came first.
 
-    A trip is emitted once, with the batch that brings the second of its two events. The join key
-    includes a slot of time, so an id that is reused endlessly is spread over many tasks and only
-    meets events of about its own time. Messages that take `period` or longer are ignored.
+    A trip is emitted once, with the batch that brings the second of its two events. Messages that
+    take `period` or longer are ignored. The feed's files may be up to `disorder` out of order.
     """
-    start, end, is_start = F.col("start_ms"), F.col("end_ms"), F.col("is_start")
-    longest_ms = millis(longest)
-    slot_ms = 2 * longest_ms
-
-    def finished_trips(new: DataFrame, known: DataFrame) -> DataFrame:
-        events = new.select(*EVENT_KEY, F.lit(True)).union(known.select(*EVENT_KEY, F.lit(False)))
-        starts, ends = (events.where(kind).drop("is_start") for kind in (is_start, ~is_start))
-        pickups = starts.toDF("ride_id", "start_ms", "new_start")
-        dropoffs = ends.toDF("ride_id", "end_ms", "new_end")
-        return (
-            pickups.select("*", _each_slot(start, start + longest_ms, slot_ms))
-            .join(dropoffs.withColumn("slot", floor_to(end, slot_ms)), ["ride_id", "slot"])
-            .where(end.between(start, start + longest_ms) & (F.col("new_start") | F.col("new_end")))
-            .select("ride_id", start, end, (end - start).alias("duration_ms"))
-        )
-
-    messages = feed.select("ride_id", "is_start", "event_time", "arrival_time")
-    return start_on_new_events(messages, target, finished_trips, period, look_back=longest)
-
-
-def start_overdue_alerts(
-    feed: DataFrame,
-    target: StreamTarget,
-    longest: timedelta = LONGEST_RIDE,
-    delay: timedelta = MAX_DELAY,
-) -> StreamingQuery:
-    """Append an alert for each pickup without a drop-off by its deadline, `longest` after it.
-
-    The verdict falls when the feed shows an event time `delay` after the deadline, and knows only
-    the rows that arrived before then. Until that moment the ride's events wait as `RecentRows`.
-    """
-    longest_ms, wait_ms = millis(longest), millis(longest + delay)
-    waiting = RecentRows(target, "open_rides", _spans(feed, longest_ms, wait_ms), time_ms="to_ms")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        (latest_ms,) = batch.agg(F.max(F.unix_millis("event_time"))).first()
-        if latest_ms is None:
-            return
-        judged_before, judged_now = waiting.horizon_ms, latest_ms - wait_ms
-        arrived = _spans(batch, longest_ms, wait_ms).where(F.col("to_ms") > judged_before)
-        if judged_now > judged_before:
-            due = arrived.unionByName(waiting.read()).where(F.col("from_ms") <= judged_now)
-            target.append_batch(_uncleared_pickups(due, longest_ms), batch_id)
-        waiting.add(arrived, batch_id, latest_ms, judged_now)
-
-    return target.each_batch(feed, handle, waiting.table)
+    wait = period + disorder
+    events = usable(with_clock(feed, wait)).where(arrived_before(F.col("event_time"), period))
+    end_time = F.timestamp_millis(F.unix_millis("event_time"))
+    trips = _matched(events, end_time, longest, wait, "inner")
+    return trips.withColumn("duration_ms", F.col("end_ms") - F.col("start_ms"))
 
 
-def _spans(events: DataFrame, longest_ms: int, wait_ms: int) -> DataFrame:
-    """Each event as the span of pickup times, `from_ms` to `to_ms`, that it bears on.
+def live_overdue_rides(
+    feed: DataFrame, longest: timedelta = LONGEST_RIDE, delay: timedelta = MAX_DELAY
+) -> DataFrame:
+    """An alert for each pickup without a drop-off by its deadline, `longest` after it.
 
-    For a pickup that is its own time. A drop-off clears the pickups up to `longest_ms` before it,
-    but only those whose verdict had not yet fallen when it arrived.
+    The verdict falls when the feed's clock is `delay` past the deadline, and knows only the rows
+    that arrived before then.
     """
     event_ms = F.unix_millis("event_time")
-    earliest_open = F.unix_millis("arrival_time") - wait_ms + 1
-    earliest_cleared = F.greatest(event_ms - longest_ms, earliest_open)
-    from_ms = F.when(F.col("is_start"), event_ms).otherwise(earliest_cleared)
-    return (
-        usable(events)
-        .where(event_ms >= earliest_open)
-        .select("ride_id", "is_start", from_ms.alias("from_ms"), event_ms.alias("to_ms"))
+    first_open_deadline_ms = F.unix_millis("arrival_time") - millis(delay) + 1
+    events = usable(with_clock(feed, delay)).where(
+        event_ms + millis(longest) >= first_open_deadline_ms
     )
-
-
-def _uncleared_pickups(spans: DataFrame, longest_ms: int) -> DataFrame:
-    """The pickups that no drop-off's span covers, found by one sweep and without forming pairs."""
-    start, is_start = F.col("from_ms"), F.col("is_start")
-    so_far = Window.partitionBy("ride_id", "slot").orderBy(start)
-    cleared_until = F.max(F.when(~is_start, F.col("to_ms"))).over(so_far)
+    first_met = F.timestamp_millis(F.greatest(event_ms, first_open_deadline_ms))
     return (
-        spans.distinct()
-        .select("*", _each_slot(start, F.col("to_ms"), 4 * longest_ms))
-        .withColumn("is_cleared", F.coalesce(cleared_until >= start, F.lit(False)))
-        .where(is_start & ~F.col("is_cleared"))
-        .select("ride_id", start.alias("start_ms"), (start + longest_ms).alias("deadline_ms"))
+        _matched(events, first_met, longest, delay, "left_outer")
+        .where(F.col("end_ms").isNull())
+        .select("ride_id", "start_ms", (F.col("start_ms") + millis(longest)).alias("deadline_ms"))
     )
 
 
-def _each_slot(from_ms: Column, to_ms: Column, slot_ms: int) -> Column:
-    """A generator of `slot`: the one or two slots of time that a span touches."""
-    slots = F.sequence(floor_to(from_ms, slot_ms), floor_to(to_ms, slot_ms), F.lit(slot_ms))
-    return F.explode(slots).alias("slot")
+def _matched(
+    events: DataFrame, first_met: Column, longest: timedelta, delay: timedelta, how: str
+) -> DataFrame:
+    """Join the different pickups with the different drop-offs that meet their deadlines.
+
+    `first_met` is the earliest deadline that a drop-off meets. From the join's two bounds Spark
+    works out that a pickup can be forgotten when the watermark reaches its deadline.
+    """
+    event_ms, longest_ms = F.unix_millis("event_time"), millis(longest)
+    slot_ms = 4 * longest_ms
+    deadline = timed(F.timestamp_millis(event_ms + longest_ms), "deadline", delay)
+    just_before = timed(F.timestamp_micros(F.unix_micros(first_met) - 1), "meets_after", delay)
+    start, end = F.col("start_ms"), F.col("end_ms")
+    slots = F.array_distinct(F.array(*[floor_to(end - x, slot_ms) for x in (0, longest_ms)]))
+    pickups = (
+        events.where(F.col("is_start"))
+        .select("ride_id", event_ms.alias("start_ms"), deadline)
+        .distinct()
+    )
+    dropoffs = (
+        events.where(~F.col("is_start"))
+        .select(F.col("ride_id").alias("ended_id"), event_ms.alias("end_ms"), just_before)
+        .distinct()
+        .withColumn("slot", F.explode(slots))
+    )
+    reach = F.expr(f"INTERVAL {interval(longest + timedelta(milliseconds=1))}")
+    conditions = [
+        F.col("ride_id") == F.col("ended_id"),
+        F.col("slot") == floor_to(start, slot_ms),
+        start <= end,
+        F.col("deadline") > F.col("meets_after"),
+        F.col("deadline") < F.col("meets_after") + reach,
+    ]
+    return pickups.join(dropoffs, conditions, how).select("ride_id", start, end)
 
 
 def stream_ride_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The finished trips that the live job emits over the stored feed."""
     replay = replay_feed(spark, tables, "ride_id")
-    return replay.batches(lambda to: start_matching_trips(replay.stream, to), TRIP_SCHEMA)
+    return replay.appended(live_trips(replay.stream))
 
 
 def stream_overdue_rides(spark: SparkSession, tables: str) -> DataFrame:
     """The alerts for rides not ended after two hours, as raised live over the stored feed."""
     replay = replay_feed(spark, tables, "ride_id")
-    return replay.batches(lambda to: start_overdue_alerts(replay.stream, to), ALERT_SCHEMA)
+    return replay.appended(live_overdue_rides(replay.stream))

@@ -12,8 +12,6 @@ from kerbline.operators.sketches import distinct_sketch, frequent_items, summari
 from kerbline.operators.text import count_words, explode_words
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows
 from kerbline.sinks.streams import StreamTarget
-from kerbline.storage.scratch import cached
-from kerbline.storage.table import Table
 from kerbline.streaming.event_time import with_clock
 from kerbline.streaming.replay import replay_text
 
@@ -31,32 +29,19 @@ def start_word_totals(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
 def start_running_word_count(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
     """For every occurrence of a word, append that word's total so far.
 
-    A word that had the total t and comes n more times yields t+1 to t+n whatever the order, so each
-    batch is counted first and no occurrence is shuffled or passed through Python. The totals are a
-    table beside the checkpoint. It is committed last, so a repeated batch starts from the same.
+    A word that comes n times and so reaches the total t yields t-n+1 to t whatever the order. Both
+    numbers are sums, t in Spark's keyed state, so no occurrence is shuffled or passed through
+    Python and a batch touches only the totals of its own words.
     """
-    totals = target.state_table("word_totals", like=count_words(lines), key=["word"])
+    occurrences = explode_words(lines).select("word")
+    changes = count_words(lines).unionByName(occurrences, allowMissingColumns=True)
+    return target.append_analysis(changes, lambda batch: _each_total(_ranges(batch)), "update")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(count_words(batch)) as counts:
-            # Filling the cache first tells Spark whether the words are few enough to broadcast.
-            counts.count()
-            with cached(_total_ranges(counts, totals)) as ranges:
-                target.append_batch(_each_total(ranges), batch_id)
-                new_totals = ranges.select("word", F.col("last").alias("word_count"))
-                totals.upsert(new_totals, ["word"], {"batch_id": batch_id})
 
-    return target.each_batch(lines.select("value"), handle, totals)
-
-
-def _total_ranges(counts: DataFrame, totals: Table) -> DataFrame:
+def _ranges(changes: DataFrame) -> DataFrame:
     """The `first` and `last` total that each word reaches within a batch."""
-    before = F.coalesce("before", F.lit(0))
-    return (
-        counts.join(totals.find(counts).toDF("word", "before"), "word", "left")
-        .select("word", before + 1, before + F.col("word_count"))
-        .toDF("word", "first", "last")
-    )
+    last, occurrences = F.max("word_count"), F.count_if(F.col("word_count").isNull())
+    return changes.groupBy("word").agg((last - occurrences + 1).alias("first"), last.alias("last"))
 
 
 def _each_total(ranges: DataFrame) -> DataFrame:

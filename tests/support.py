@@ -20,6 +20,14 @@ T0 = datetime(2024, 1, 1, tzinfo=UTC)
 MIDTOWN = 48795
 TERMINAL = {int(name[-1]): cell for name, cell in NEW_YORK.terminals.items()}
 OUT_OF_TOWN = (-75.0, 40.0)
+# An evening at the airport: the events per terminal in the hours labelled 20 to 0.
+EVENING = {
+    20: {3: 26, 4: 30, 6: 1},
+    21: {3: 39, 4: 7},
+    22: {3: 16, 4: 6},
+    23: {3: 3, 6: 1},
+    0: {3: 10, 4: 14},
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -70,6 +78,15 @@ def ride(ride_id, start, end, time, seconds):
     ]
 
 
+def evening():
+    return [
+        event(at(60 * hour + minute), TERMINAL[number], OUT_OF_TOWN, is_start=minute % 2 == 0)
+        for hour, counts in enumerate(EVENING.values())
+        for number, count in counts.items()
+        for minute in range(count)
+    ]
+
+
 def ride_line(row):
     """An event as a line of a ride file."""
     points = [row[name] for name in ("start_lon", "start_lat", "end_lon", "end_lat")]

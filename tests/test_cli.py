@@ -4,30 +4,32 @@ import json
 
 import pytest
 
+from kerbline.catalog import REPORTS
 from kerbline.cli import build_parser, live, main
+from kerbline.definitions import definition, has_definition
+from kerbline.plans.cells.daily_tables import estimate_taxis, hourly_cell_counts
+from kerbline.plans.feed.ingest import loaded_events
+from kerbline.plans.feed.latest_events import latest_events
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage.table import Table
+from tests import odd_data
 from tests.support import (
+    EVENING,
     MIDTOWN,
     OUT_OF_TOWN,
     TERMINAL,
     add_file,
+    assert_same_table,
     at,
+    evening,
     event,
     ms,
     ride_line,
     rows_of,
+    sql,
     write_lines,
 )
 
-# An evening at the airport: the events per terminal in the hours labelled 20 to 0.
-EVENING = {
-    20: {3: 26, 4: 30, 6: 1},
-    21: {3: 39, 4: 7},
-    22: {3: 16, 4: 6},
-    23: {3: 3, 6: 1},
-    0: {3: 10, 4: 14},
-}
 # Four lines of Hamlet, with 34 words of which 26 are different.
 SOLILOQUY = [
     "To be, or not to be,--that is the question:--",
@@ -48,18 +50,8 @@ def run(spark, capsys):
     return run_command
 
 
-@pytest.fixture
-def evening():
-    return [
-        event(at(60 * hour + minute), TERMINAL[number], OUT_OF_TOWN, is_start=minute % 2 == 0)
-        for hour, counts in enumerate(EVENING.values())
-        for number, count in counts.items()
-        for minute in range(count)
-    ]
-
-
-def test_terminal_counts_and_winners_of_an_evening(spark, run, evening, tmp_path):
-    files, output = write_lines(tmp_path / "rides.gz", map(ride_line, evening)), tmp_path / "out"
+def test_terminal_counts_and_winners_of_an_evening(spark, run, tmp_path):
+    files, output = write_lines(tmp_path / "rides.gz", map(ride_line, evening())), tmp_path / "out"
     run("terminal-counts", "--input", files, "--output", output)
     assert rows_of(Table(spark, output).read(), "hour_of_day", "terminal", "ride_count") == sorted(
         (hour, f"TERMINAL_{number}", count)
@@ -77,8 +69,8 @@ def test_terminal_counts_and_winners_of_an_evening(spark, run, evening, tmp_path
     ]
 
 
-def test_the_live_job_prints_the_same_winners_for_the_closed_hours(run, evening, tmp_path):
-    add_file(tmp_path / "feed", evening)
+def test_the_live_job_prints_the_same_winners_for_the_closed_hours(run, tmp_path):
+    add_file(tmp_path / "feed", evening())
     printed = run("live-busiest-terminal", "--input", tmp_path / "feed")
     assert sorted(row[:3] for row in printed if row[0] != "terminal") == [
         ("TERMINAL_3", "16", "22"),
@@ -121,6 +113,36 @@ def test_live_popular_places_take_a_threshold_windows_and_a_delay(spark, run, tm
     assert rows_of(found, "cell_id", "window_end_ms", "ride_count") == [(MIDTOWN, ms(10), 2)]
 
 
+def test_the_backfill_corrects_what_the_live_job_published(spark, run, tmp_path):
+    late = {"arrival": at(30)}
+    events = [event(at(1), 1)] * 20 + [event(at(1), 1, **late)] * 5 + [event(at(1), 3)] * 20
+    add_file(tmp_path / "in", [*events, *[event(at(1), 2, **late)] * 20, event(at(40))])
+    live_output, table, window = tmp_path / "live", tmp_path / "table", ["--window=5m"]
+    run("live-popular-places", "--input", tmp_path / "in", "--output", live_output, *window)
+
+    backfill = ["backfill-places", "--events", tmp_path / "in", *window]
+    changes = run(*backfill, "--live", live_output, "--table", table)[1:]
+    assert sorted((row[0], *row[3:]) for row in changes) == [
+        ("1", "20", "25", "update"),
+        ("2", "0", "20", "insert"),
+    ]
+    version = Table(spark, table).version
+    assert run(*backfill, "--live", live_output, "--table", table) == []
+    assert Table(spark, table).version == version
+    corrected = rows_of(Table(spark, table).read(), "cell_id", "ride_count")
+    assert corrected == [(1, 25), (2, 20), (3, 20)]
+    with pytest.raises(FileExistsError, match="holds other data"):
+        run(*backfill, "--table", live_output)
+    with pytest.raises(FileNotFoundError, match="not the output of a live job"):
+        run(*backfill, "--live", tmp_path / "in", "--table", table)
+
+
+def test_printing_a_result_still_quarantines_invalid_lines(spark, run, tmp_path, caplog):
+    run("terminal-counts", "--input", write_lines(tmp_path / "rides.gz", ["not a ride"]))
+    ((folder,),) = run("show", "--path", "--table", caplog.messages[-1].split()[-1])
+    assert rows_of(spark.read.parquet(folder)) == [("rides.gz", "field_count", "not a ride", 1)]
+
+
 def test_a_feed_of_json_lines(run, tmp_path):
     events = [event(at(1), TERMINAL[2]), event(at(61))]
     write_lines(tmp_path / "in/1.json", [json.dumps(row, default=str) for row in events])
@@ -158,39 +180,84 @@ def test_a_named_report(spark, run, sample_tables, tmp_path):
     assert Table(spark, tmp_path).read().count() > 0
 
 
-@pytest.mark.parametrize(
-    ("words", "reader"),
-    [
-        ("merge-feed --events {ride_events} --table {out}", "table"),
-        ("merge-lines --lines {ride_lines} --table {out}", "table"),
-        ("merge-cell-counts --events {ride_events} --table {out}", "table"),
-        ("backfill-places --events {ride_events} --table {out}", "table"),
-        ("sketch-taxis --events {ride_events} --table {out}", "table"),
-        ("live-terminal-counts --input {ride_events} --output {out}", "folder"),
-        ("live-terminal-board --input {ride_events} --output {out}", "table"),
-        ("live-busiest-places --input {ride_events} --places {places} --output {out}", "folder"),
-        ("live-sessions --input {ride_events} --output {out}", "folder"),
-        ("live-late-events --input {ride_events} --max-clock-lead 1m --output {out}", "folder"),
-        ("live-dedup --input {ride_events} --output {out}", "folder"),
-        ("live-trips --input {ride_events} --output {out}", "folder"),
-        ("live-overdue-rides --input {ride_events} --output {out}", "folder"),
-        ("live-durations --input {ride_events} --output {out}", "folder"),
-        ("live-popular-words --input {text_lines} --output {out}", "folder"),
-        ("live-vocabulary --input {text_lines} --output {out}", "table"),
-        ("live-word-totals --input {files} --output {out}", "table"),
-        ("live-frequent-words --input {files} --output {out}", "table"),
-        ("live-cleansing --input {files} --output {out}", "folder"),
-        ("ingest --strict --input {files} --output {out}", "folder"),
-    ],
-    ids=lambda value: value.split()[0],
-)
-def test_command_writes_its_output(spark, run, odd_tables, tmp_path, words, reader):
-    paths = {name: f"{odd_tables}/{name}.parquet" for name in SCHEMAS}
-    files, out = write_lines(tmp_path / "rides.gz", [ride_line(event(at()))]), str(tmp_path / "out")
-    paths.update(files=files, out=out, places=paths["place_cells"])
-    run(*[word.format(**paths) for word in words.split()])
-    written = Table(spark, out).read() if reader == "table" else spark.read.parquet(out)
-    assert not written.isEmpty()
+@pytest.fixture(scope="module")
+def inputs(tmp_path_factory):
+    """The odd tables, also as text files. A last row lets the clock catch up with all others."""
+    tables, folder = odd_data.make_tables(), tmp_path_factory.mktemp("inputs")
+    tables["ride_events"].append(event(at(1440 * 400), is_start=None))
+    paths = {"tables": odd_data.write_tables(folder, tables)}
+    paths |= {name: f"{paths['tables']}/{name}.parquet" for name in SCHEMAS}
+    for name in {row["file_name"] for row in tables["ride_lines"]}:
+        own = [row["value"] for row in tables["ride_lines"] if row["file_name"] == name]
+        write_lines(folder / f"files/{name.encode().hex()}.gz", own)
+    texts = write_lines(folder / "texts.txt", [row["value"] or "" for row in tables["text_lines"]])
+    return paths | {"files": folder / "files", "texts": texts}
+
+
+def appended(table):
+    return table.spark.read.parquet(str(table.path)).drop("batch")
+
+
+def loaded(table):
+    events = loaded_events(table.spark, str(table.path))
+    timed = events.selectExpr("*", "unix_millis(event_time) AS event_ms")
+    return timed.drop("file_name", "event_time", "event_date")
+
+
+FEED = "--input {ride_events} --output {out}"
+TEXTS = "--input {texts} --output {out}"
+STORE = "--events {ride_events} --table {out}"
+# For each report, the commands that must give the same rows, and how to read what they wrote.
+COMMANDS = {
+    "ride_event_upsert": (
+        f"merge-feed {STORE}; merge-lines --lines {{ride_lines}} --table {{out}}",
+        latest_events,
+    ),
+    "cell_counts_daily_merge": (f"merge-cell-counts {STORE}", hourly_cell_counts),
+    "popular_cells": (f"backfill-places {STORE}", Table.read),
+    "approx_cell_taxis": (f"sketch-taxis {STORE}", estimate_taxis),
+    "stream_terminal_hourly_counts": (f"live-terminal-counts {FEED}", appended),
+    "stream_busiest_terminal_revised": (f"live-terminal-board {FEED}", Table.read),
+    "stream_busiest_place_per_site": (
+        f"live-busiest-places {FEED} --places {{place_cells}}",
+        appended,
+    ),
+    "stream_cell_sessions": (f"live-sessions {FEED}", appended),
+    "stream_free_taxis": (f"live-free-taxis {FEED}", appended),
+    "stream_window_all_reduce": (f"live-city-hours {FEED}", appended),
+    "stream_late_events": (f"live-late-events {FEED}", appended),
+    "stream_ride_dedup": (f"live-dedup {FEED}", appended),
+    "stream_ride_trips": (f"live-trips {FEED}", appended),
+    "stream_overdue_rides": (f"live-overdue-rides {FEED}", appended),
+    "stream_popular_words": ("live-popular-words --input {text_lines} --output {out}", appended),
+    "stream_approx_vocabulary": ("live-vocabulary --input {text_lines} --output {out}", Table.read),
+    "stream_word_count": (f"live-word-totals {TEXTS}", Table.read),
+    "stream_approx_frequent_words": (f"live-frequent-words {TEXTS}", Table.read),
+    "stream_ride_cleansing": ("live-cleansing --input {files} --output {out}", loaded),
+    "ride_file_ingest": ("ingest --input {files} --output {out}", loaded),
+}
+
+
+@pytest.mark.parametrize("report", COMMANDS)
+def test_a_command_run_twice_gives_its_report(spark, run, inputs, tmp_path, report):
+    commands, reader = COMMANDS[report]
+    for command in 2 * commands.split(";"):
+        run(*[word.format(**inputs, out=tmp_path / "out") for word in command.split()])
+    written = reader(Table(spark, tmp_path / "out")).toArrow()
+    if has_definition(report):
+        expected = sql(inputs["tables"], definition(report)).to_arrow_table()
+    else:
+        expected = REPORTS[report](spark, inputs["tables"]).toArrow()
+    assert written.num_rows > 0
+    assert_same_table(written, expected.select(written.column_names))
+
+
+def test_the_live_durations_command_gives_its_report(spark, run, inputs, tmp_path):
+    run("live-durations", "--input", inputs["ride_events"], "--output", tmp_path)
+    report = REPORTS["stream_trip_duration_learning"](spark, inputs["tables"])
+    columns = ["ride_id", "pickup_ms", "reason"]
+    expected = report.where("learned_trips IS NOT NULL").select(columns)
+    assert_same_table(spark.read.parquet(str(tmp_path))[columns].toArrow(), expected.toArrow())
 
 
 @pytest.mark.parametrize("words", ["popular-places", "popular-places --input x --window soon", "x"])

@@ -118,15 +118,17 @@ def test_duration_model_beats_a_line_on_distance(spark, tables):
     assert (found.predicted_s - found.actual_s).abs().mean() < 0.9 * line_error
 
 
-def test_one_flooded_hour_does_not_take_over_the_models(spark, sample_tables):
+def test_a_flooded_hour_can_be_kept_from_taking_over_the_models(spark, sample_tables):
     events = read_events(spark, sample_tables)
     (first_ms,) = events.selectExpr("min(unix_millis(event_time))").first()
     time = pd.Timestamp(first_ms + 30 * HOUR_MS, unit="ms", tz="UTC")
     flood = [e for n in range(8000) for e in ride(-n, TERMINAL[6], 12 * n, time, 540)]
 
     def scores(feed):
-        error = predict_durations(feed).selectExpr("avg(abs(predicted_s - actual_s))").first()[0]
-        return error, forecast_busiest(feed).where("predicted_terminal = actual_terminal").count()
+        durations = predict_durations(feed, heaviest_quantile=0.9)
+        winners = forecast_busiest(feed, freak_factor=1.5)
+        error = durations.selectExpr("avg(abs(predicted_s - actual_s))").first()[0]
+        return error, winners.where("predicted_terminal = actual_terminal").count()
 
     error, hits = scores(events)
     flooded_error, flooded_hits = scores(events.unionByName(frame(spark, flood)))
@@ -142,8 +144,8 @@ def test_models_still_answer_without_any_training_days(spark):
 
 def test_live_durations_improve_as_rides_finish(spark, sample_tables):
     found = stream_trip_duration_learning(spark, sample_tables).toPandas()
-    assert found.ride_id.is_unique and found.predicted_s.between(1, 7200).all()
-    timed = found.dropna()
+    assert found.ride_id.is_unique and found.predicted_s[found.reason.isna()].between(1, 7200).all()
+    timed = found.dropna(subset=["predicted_s", "actual_s"])
     error = np.abs(np.log(timed.predicted_s / timed.actual_s))
     untrained = error[timed.learned_trips == 0].median()
     assert error[timed.learned_trips > 5000].median() < 0.7 * untrained
@@ -151,14 +153,17 @@ def test_live_durations_improve_as_rides_finish(spark, sample_tables):
     assert (timed.predicted_s - timed.actual_s).abs().mean() < 0.5 * spread
 
 
-def test_live_durations_cover_every_punctual_city_ride_among_odd_rows(spark, odd_tables):
-    punctual = "epoch_us(arrival_time) < epoch_us(event_time) + 3600000000"
-    rides = defined(odd_tables, "city_rides", "ride_id", punctual)
+def test_every_ride_gets_a_prediction_or_a_reason_however_late_it_is(spark, odd_tables):
     found = stream_trip_duration_learning(spark, odd_tables).toPandas()
-    assert set(found.ride_id) == set(rides.ride_id)
+    assert set(found.ride_id) == set(defined(odd_tables, "gridded_events", "ride_id").ride_id)
     # The id 0 is reused for days on end, and so is a new ride once it has been forgotten.
     assert found.ride_id[found.ride_id != 0].is_unique
-    assert found.predicted_s.between(1, 7200).all()
+    assert (found.predicted_s.between(1, 7200) == found.reason.isna()).all()
+    assert set(found.reason.dropna()) == {"no_pickup", "no_time", "off_grid"}
+    flawed = "is_start AND (event_time IS NULL OR start_cell IS NULL OR end_cell IS NULL)"
+    doubtful = set(defined(odd_tables, "gridded_events", "ride_id", flawed).ride_id)
+    in_city = set(defined(odd_tables, "city_rides", "ride_id").ride_id)
+    assert in_city - doubtful <= set(found.ride_id[found.reason.isna()]) <= in_city
 
 
 def test_live_durations_do_not_depend_on_restarts(spark):

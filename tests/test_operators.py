@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from kerbline.operators import batches
 from kerbline.operators.ranking import exact_quantiles
 from kerbline.operators.running import with_block, with_running
-from kerbline.operators.user_logic import apply_windows, count_expanded, reduce_windows
+from kerbline.operators.user_logic import (
+    apply_window_batches,
+    apply_windows,
+    count_expanded,
+    reduce_windows,
+)
 from kerbline.operators.windows import HOURLY, Windows, count_in_windows, explode_marks
 from tests.support import at, ms, rows_of
 
@@ -110,6 +115,26 @@ def test_window_logic_sees_key_window_and_all_rows_in_order(spark, keyed_rows, t
     )
 
 
+def test_window_logic_gets_long_ids_exactly_although_some_are_null(spark):
+    def listing(key, window, chunks):
+        yield ([value for chunk in chunks for value in chunk["value"].to_pylist()],)
+
+    ids = [None, 2**60 + 1, 2**60 + 2]
+    events = keyed_frame(spark, [("k", 0, value) for value in ids])
+    found = apply_windows(events, ["key"], HOURLY, listing, "ids array<bigint>", ["value"])
+    assert found.first().ids == ids
+
+
+def test_vectorised_window_logic_gets_only_whole_windows(spark, keyed_rows, tiny_batches):
+    def totals(rows, starts):
+        return [np.add.reduceat(rows["copies"].to_numpy(), starts)]
+
+    events = keyed_frame(spark, keyed_rows)
+    found = apply_window_batches(events, ["key"], HOURLY, totals, "events bigint").collect()
+    expected = Counter((key, ms(minute // 60 * 60 + 60)) for key, minute, _ in keyed_rows)
+    assert Counter(map(tuple, found)) == Counter((*group, n) for group, n in expected.items())
+
+
 def test_pairwise_rule_meets_every_row_once(spark, keyed_rows, tiny_batches):
     def count_and_max(left, right):
         greater = left["value"].where(left["value"] > right["value"], right["value"])

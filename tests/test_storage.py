@@ -1,13 +1,14 @@
 """Stored tables change atomically, and remove nothing that they didn't write in the same run."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbline.storage import table as table_module
-from kerbline.storage.scratch import checkpointed, scratch_folder, shared_folder
+from kerbline.storage.scratch import checkpointed, scratch_folder, shared_folder, staged
 from kerbline.storage.table import Table
 from tests.support import rows_of
 
@@ -27,6 +28,16 @@ def test_replacing_hides_the_old_rows_and_leaves_other_files_alone(spark, tmp_pa
     assert (rows_of(table.read()), rows_of(earlier)) == ([("b", 2)], [("a", 1)])
     assert (tmp_path / "notes.txt").read_text() == "mine"
     assert len(table.unused_folders()) == 1
+    assert rows_of(spark.read.parquet(table.parquet_folder())) == [("b", 2)]
+
+
+def test_finding_the_current_version_lists_no_folder_that_grows_for_ever(spark, tmp_path):
+    for run in range(1, 251):
+        Table(spark, str(tmp_path)).note({"run": run})
+    # As if a run had stopped between making a version's folder and its file.
+    (tmp_path / "versions/v00/00/03").mkdir()
+    assert (Table(spark, tmp_path).version, Table(spark, tmp_path).progress) == (250, {"run": 250})
+    assert max(len(list(folder.glob("[!.]*"))) for folder in tmp_path.glob("**/")) == 100
 
 
 def test_upserts_replace_by_key_and_null_is_a_key(spark, tmp_path):
@@ -36,7 +47,6 @@ def test_upserts_replace_by_key_and_null_is_a_key(spark, tmp_path):
     table.upsert(pairs(spark, ("a", None), ("c", 3)), ["k"])
     table.upsert(pairs(spark), ["k"])
     assert sorted(table.read().collect(), key=str) == [("a", None), ("b", 1), ("c", 3), (None, 2)]
-    assert rows_of(table.find(pairs(spark, ("b", 0), ("c", 0), ("x", 0)))) == [("b", 1), ("c", 3)]
     assert table.version == 3
 
 
@@ -77,6 +87,13 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert str(scratch_folder(spark, "test")).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_staged_rows_are_removed_after_their_block(spark):
+    with staged(spark.range(3)) as rows:
+        files = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
+        assert rows.count() == 3 and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+
+
 def test_a_checkpoint_is_planned_with_its_true_size(spark, capsys):
     rows = spark.range(1000)
     for _ in range(3):

@@ -3,21 +3,23 @@
 import dataclasses
 import functools
 import itertools
+import os
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.operators.lateness import without_future_events
-from kerbline.operators.windows import SLIDING_QUARTER_HOUR
+from kerbline.operators.lateness import MAX_DELAY
+from kerbline.operators.user_logic import reduce_windows
+from kerbline.operators.windows import HOURLY, SLIDING_QUARTER_HOUR
 from kerbline.plans.feed.ingest import loaded_events, quarantined_lines
-from kerbline.sinks.streams import STATE_STORE, StreamTarget
-from kerbline.sources.feeds import watch_table
+from kerbline.sinks.streams import DEFAULT_SETTINGS, STATE_STORE, StreamTarget, follow
+from kerbline.sources.feeds import watch_table, watch_text
 from kerbline.sources.ride_files import watch_ride_files
 from kerbline.storage.table import Table
-from kerbline.streaming import airport, cleansing, popularity, trips, words
-from kerbline.streaming.closed_windows import start_on_closed_windows
+from kerbline.streaming import airport, cleansing, closed_windows, popularity, trips, words
 from kerbline.streaming.duration_learning import start_learning_durations
+from kerbline.streaming.event_time import with_clock
 from kerbline.streaming.replay import replay_events
 from tests.support import (
     MIDTOWN,
@@ -25,6 +27,7 @@ from tests.support import (
     TERMINAL,
     add_file,
     at,
+    evening,
     event,
     frame,
     ms,
@@ -49,7 +52,10 @@ class Job:
 
     def run(self):
         stream = watch_table(self.spark, str(self.folder / "in"), self.table)
-        self.start(stream, self.target).awaitTermination()
+        follow(self.start(stream, self.target))
+
+    def state(self, **options):
+        return self.spark.read.format("statestore").options(**options).load(self.target.checkpoint)
 
     def repeat_last_batch(self):
         """Act as if the job had died after writing its last batch but before noting that."""
@@ -109,7 +115,12 @@ def test_own_window_logic_gets_each_sliding_window_once_and_whole(job):
         ids = F.sort_array(F.collect_list("ride_id")).alias("ids")
         return events.groupBy("window_end_ms").agg(ids)
 
-    live = job(lambda feed, to: start_on_closed_windows(feed, to, list_rides, SLIDING_QUARTER_HOUR))
+    def start(feed, target):
+        timed = with_clock(feed, MAX_DELAY)
+        closed = closed_windows.closed_windows(timed, ["ride_id"], SLIDING_QUARTER_HOUR)
+        return target.append_analysis(closed, list_rides)
+
+    live = job(start)
     live.feed(event(at(1), ride_id=1))
     live.feed(event(at(2), ride_id=2, arrival=at(5, 59)), event(None, arrival=at(5, 59)))
     live.feed(event(at(6), ride_id=3))
@@ -119,14 +130,87 @@ def test_own_window_logic_gets_each_sliding_window_once_and_whole(job):
     assert live.appended("window_end_ms", "ids") == expected
 
 
-def test_a_meter_from_the_future_can_be_kept_from_closing_windows(job):
-    def guarded(feed):
-        return airport.live_terminal_counts(without_future_events(feed, timedelta(minutes=5)))
+def test_the_live_reducer_keeps_one_row_per_key_and_window_with_exact_ids(job):
+    def greatest(left, right):
+        return left.where(left["taxi_id"].fillna(0) > right["taxi_id"].fillna(0), right, axis=0)
+
+    def reduced(feed):
+        timed = with_clock(feed, MAX_DELAY).dropna(subset="is_start")
+        return closed_windows.live_reduce_windows(timed, ["ride_id"], ["taxi_id"], greatest)
+
+    live = job(appending(reduced))
+    for minute in range(3):
+        taxis = [None, *range(2**60, 2**60 + 50 - minute)]
+        live.feed(*[event(at(minute), ride_id=n, taxi_id=taxi) for n in (1, 2) for taxi in taxis])
+    kept = rows_of(live.state(), "value.groupState.rows")
+    assert sum(len(closed_windows._unpack(rows)) for (rows,) in kept) == 2
+    live.feed(tick(at(61)))
+    live.repeat_last_batch()
+    assert live.appended() == [(n, ms(60), 2**60 + 49) for n in (1, 2)]
+    assert live.state().isEmpty()
+
+
+def test_a_rule_across_all_keys_finds_the_busiest_terminal_of_each_hour(job):
+    def busier(left, right):
+        return left.where(left["ride_count"] > right["ride_count"], right, axis=0)
+
+    def winners(counts):
+        return reduce_windows(counts, [], HOURLY, ["terminal", "ride_count", "hour_of_day"], busier)
+
+    live = job(lambda feed, to: to.append_analysis(airport.live_terminal_counts(feed), winners))
+    live.feed(*evening(), tick(at(301)))
+    assert [row[1:4] for row in live.appended()] == [
+        ("TERMINAL_4", 30, 20),
+        ("TERMINAL_3", 39, 21),
+        ("TERMINAL_3", 16, 22),
+        ("TERMINAL_3", 3, 23),
+        ("TERMINAL_4", 14, 0),
+    ]
+
+
+def busiest_gate(feed):
+    gate = {"entry_id": 1, "site": "airport", "place": "gate", "grid_cell": TERMINAL[1]}
+    return airport.live_busiest_places(feed, frame(feed.sparkSession, [gate], "place_cells"))
+
 
-    live = job(appending(guarded))
-    live.feed(event(at(1), TERMINAL[1]), event(at(99_999), arrival=at(2)))
-    live.feed(event(at(3), TERMINAL[1]), tick(at(61)))
-    assert live.appended("ride_count") == [(2,)]
+def keep_board(feed, target):
+    return target.upsert(airport.live_terminal_board(feed, MAX_DELAY), airport.BOARD_KEY)
+
+
+@pytest.mark.parametrize(
+    ("start", "measure", "expected"),
+    [
+        (appending(lambda feed: popularity.live_popular_places(feed, 1)), "ride_count", [1] * 15),
+        (appending(airport.live_terminal_counts), "ride_count", [1, 1, 1, 2]),
+        (appending(airport.live_busiest_terminal), "ride_count", [1, 1, 1, 2]),
+        (keep_board, "ride_count", [1, 1, 1, 2]),
+        (appending(busiest_gate), "ride_count", [1, 1, 1, 2]),
+        (appending(popularity.live_pickup_sessions), "pickup_count", [1] * 5),
+        (appending(trips.live_overdue_rides), "ride_id", [1, 30, 70, 130, 600]),
+        (closed_windows.start_hourly_pace, "ride_count", [1, 1, 1, 2]),
+        (appending(closed_windows.live_farthest_rides), "ride_id", [30, 70, 130, 600]),
+        (cleansing.start_deduplicating, "ride_id", [1, 30, 70, 130, 600]),
+    ],
+)
+def test_a_meter_from_the_future_costs_no_punctual_event(job, start, measure, expected):
+    def pickup(minute, arrival=None):
+        return event(at(minute), TERMINAL[1], ride_id=minute, arrival=arrival)
+
+    live = job(start)
+    live.feed(pickup(1), pickup(600, arrival=at(2)))
+    live.feed(pickup(30))
+    live.feed(pickup(70), pickup(130), tick(at(999)))
+    results = live.stored(measure) if start is keep_board else live.appended(measure)
+    assert [value for (value,) in results] == expected
+
+
+def test_a_file_weeks_older_than_the_newest_is_counted(spark, tmp_path):
+    target = StreamTarget(f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    for word, age_days in (("fresh", 0), ("stale", 30)):
+        path = write_lines(tmp_path / f"in/{word}.txt", [word])
+        os.utime(path, (at(-1440 * age_days).timestamp(),) * 2)
+        follow(words.start_word_totals(watch_text(spark, f"{tmp_path}/in"), target))
+    assert rows_of(Table(spark, target.output).read()) == [("fresh", 1), ("stale", 1)]
 
 
 def test_the_board_is_revised_by_late_events_for_three_hours(job):
@@ -154,27 +238,37 @@ def test_copies_are_recognised_after_a_restart(job):
     assert live.appended("ride_id", "arrival_ms") == [(1, ms(1)), (2, ms(59))]
 
 
+@pytest.mark.parametrize(("minutes", "is_reported"), [(15, True), (600, False)])
+def test_a_file_far_out_of_order_repeats_nothing_and_is_reported(job, caplog, minutes, is_reported):
+    disorder = timedelta(minutes=minutes)
+    live = job(functools.partial(cleansing.start_deduplicating, disorder=disorder))
+    live.feed(event(at(0)))
+    live.feed(event(at(300), ride_id=2))
+    live.feed(event(at(0), arrival=at(1)))
+    assert live.appended("ride_id") == [(1,), (2,)]
+    assert ("left out 1 rows behind the watermark" in caplog.text) == is_reported
+
+
 def test_a_dropoff_waits_across_a_restart_for_its_pickup(job):
-    live = job(trips.start_matching_trips)
+    live = job(appending(trips.live_trips))
     live.feed(event(at(10), is_start=False))
     live.feed(event(at(0), arrival=at(30)), event(at(10), is_start=False, arrival=at(31)))
     live.repeat_last_batch()
     assert live.appended("start_ms", "end_ms", "duration_ms") == [(ms(0), ms(10), 600_000)]
 
 
-def test_events_are_remembered_as_long_as_they_can_be_matched_and_no_longer(spark, job):
-    live = job(trips.start_matching_trips)
+def test_events_are_remembered_as_long_as_they_can_be_matched_and_no_longer(job):
+    live = job(appending(trips.live_trips))
     live.feed(event(at(0)))
     live.feed(event(at(179), ride_id=2))
     live.feed(event(at(120), is_start=False, arrival=at(179, 59)))
     live.feed(event(at(1000), ride_id=3))
     assert live.appended("ride_id", "duration_ms") == [(1, 7_200_000)]
-    known = Table(spark, f"{live.target.checkpoint}/known_events").read()
-    assert rows_of(known, "ride_id") == [(3,)]
+    assert rows_of(live.state(joinSide="left"), "value.ride_id") == [(3,)]
 
 
 def test_an_alert_falls_a_minute_after_the_deadline(job):
-    live = job(trips.start_overdue_alerts)
+    live = job(appending(trips.live_overdue_rides))
     live.feed(*[event(at(0), ride_id=n) for n in (1, 2, 3, 3, 4)])
     live.feed(
         event(at(120), is_start=False, ride_id=1, arrival=at(120, 59.999)),
@@ -200,13 +294,16 @@ def test_running_totals_continue_after_a_restart(job, monkeypatch):
 
 
 def test_running_totals_survive_a_stop_between_output_and_totals(job, monkeypatch):
-    def stop(*_):
+    append = StreamTarget.append_batch
+
+    def stop(*arguments):
+        append(*arguments)
         raise InterruptedError("stopped")
 
     live = job(words.start_running_word_count, "text_lines")
     live.feed(line("a"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Table, "upsert", stop)
+        patch.setattr(StreamTarget, "append_batch", stop)
         live.feed(line("a a"))
     live.run()
     live.feed(line("a"))
@@ -256,6 +353,7 @@ def test_a_long_replay_delivers_every_row_once_in_order_of_arrival(spark):
     seen = []
 
     def note(batch, batch_id):
+        assert DEFAULT_SETTINGS.items() <= batch.sparkSession.conf.getAll.items()
         seen.append(rows_of(batch, "arrival_time", "ride_id"))
 
     replay.batches(lambda target: target.each_batch(replay.stream, note), "ride_id bigint")
