@@ -109,9 +109,10 @@ def _measured(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.when(100 * overlap >= percent * union, F.col("pivot_node")).alias("linked"),
     )
     return (
-        members.join(sets, "node")
-        .join(pivots, "region")
+        join_skewed(members.join(sets, "node"), pivots, ["region"], "inner")
         .withColumn("overlap", F.size(F.array_intersect("elements", "pivot_elements")).cast("long"))
+        # If the grouping relied on the join's partitions, Spark could not split a large region's.
+        .repartition("region", "node")
         .groupBy("region", "node", "size", "centrality", "guest", "members", "has_guests")
         .agg(F.sort_array(F.collect_list(pivot)).alias("pivots"))
     )
