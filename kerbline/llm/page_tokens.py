@@ -20,14 +20,16 @@ INLINE_TAGS = set(
 EMPTY_TAGS = set("area base br col embed hr input link meta param track html head body".split())
 # The open elements that a start tag ends. Any block also ends a paragraph.
 ENDED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
-# Elements, and words in a class, id or role, that mark what stands around an article.
-FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg template".split())
+# Tags, and words in a class, id or role, that mark what stands around an article.
 FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
+    button comment comments complementary consent contentinfo cookie cookies dialog footer masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies select
+    share social sponsor sponsored subscribe svg""".split()
 )
+# Furniture too, but some sites wrap whole pages in these, so an article inside one still counts.
+WRAPPER_WORDS = {"form", "header", "sidebar", "widget"}
+ARTICLE_NAMES = {"article", "main", "main-content"}
 CONTENT_WORDS = set("article content entry main post story".split())
 # A name such as `has-sidebar` describes the layout and not the element.
 _LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
@@ -35,12 +37,13 @@ _LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
-    |(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    |(script|style|title|textarea|noscript|iframe|template)(?=[\s/>]).*?(?:</\1\s*>|\Z)
     |(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
     |[!?/][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""", re.I)
+_WORD = re.compile("[a-z]+")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$)|aria-hidden=.?true|display:\s*none""", re.I)
 
 
@@ -51,9 +54,14 @@ class Element(NamedTuple):
     tag: str = ""
     parent: int = 0
     article: int = 0
-    is_furniture: bool = False
+    in_furniture: bool = False
+    in_wrapper: bool = False
     is_content: bool = False
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.in_furniture or self.in_wrapper
+
 
 class Block(NamedTuple):
     """A run of text. Its `slot` is the role of the `element` that holds it."""
@@ -110,21 +118,12 @@ class Page:
             self._close()
         parent, number = self.elements[self._open[-1]], len(self.elements)
         names = " ".join(map("".join, _NAMES.findall(attributes))).lower().split()
-        telling = " ".join(name for name in names if not _LAYOUT_NAME.search(name))
-        words = {tag, *re.findall("[a-z]+", telling)}
-        is_furniture = (
-            (parent.is_furniture and tag != "main")
-            or tag in FURNITURE_TAGS
-            or ("header" in words and not parent.article)
-            or not words.isdisjoint(FURNITURE_WORDS)
-            or bool(_HIDDEN.search(attributes))
-        )
         # Numbered names, such as `post-17`, differ from page to page.
         label = next((name for name in names if not re.search(r"\d", name)), "")
         role = _hash(f"{tag}.{label}", parent.role)
         article = number if tag == "article" else parent.article
-        is_content = parent.is_content or not words.isdisjoint(CONTENT_WORDS)
-        self.elements.append(Element(role, tag, self._open[-1], article, is_furniture, is_content))
+        hints = _hints(tag, names, bool(_HIDDEN.search(attributes)), parent)
+        self.elements.append(Element(role, tag, self._open[-1], article, *hints))
         self.roles.append(role)
         self._open.append(number)
         self._open_tags[tag] += 1
@@ -144,6 +143,18 @@ class Page:
         self._pieces, self._link_chars = [], 0
 
 
+def _hints(tag: str, names: list[str], hidden: bool, parent: Element) -> tuple[bool, bool, bool]:
+    """Whether an element is in furniture, in a wrapper, and in what the markup calls content."""
+    telling = " ".join(name for name in names if not _LAYOUT_NAME.search(name))
+    words = {tag, *_WORD.findall(telling)} - ({"header"} if parent.article else set())
+    still_wrapped = parent.in_wrapper and ARTICLE_NAMES.isdisjoint([tag, *names])
+    return (
+        hidden or (parent.in_furniture and tag != "main") or not words.isdisjoint(FURNITURE_WORDS),
+        still_wrapped or not words.isdisjoint(WRAPPER_WORDS),
+        parent.is_content or not words.isdisjoint(CONTENT_WORDS),
+    )
+
+
 def _hash(label: str, parent_role: int) -> int:
     """A multiple of 4 that fits a signed 64-bit integer."""
     return xxhash.xxh3_64_intdigest(label.encode(), parent_role) >> 3 << 2

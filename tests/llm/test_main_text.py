@@ -85,6 +85,7 @@ def test_pages_without_a_template_are_read_by_their_own_markup(spark):
         <aside>{long}</aside><section id="comments"><article><p>{long}""": (
             "Café unbroken text here 😀 <b> &amp; last"
         ),
+        f"Skip<form>{long}<article><p>Wrapped</p><form>{long}</form></article></form>": "Wrapped",
         f"<h1>Headline</h1><div><p>{long}</p></div><div>aside</div>": f"Headline {long}",
         f"<p>{line(1, length=200_000)}</p>": line(1, length=200_000),
     }
