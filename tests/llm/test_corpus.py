@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kerbline.llm import queries
+from kerbline.llm.__main__ import main
 from kerbline.llm.corpus import DOCUMENT_COLUMNS, training_labels
 from kerbline.llm.secret_scan import REDACTED
 from kerbline.storage.scratch import checkpointed
@@ -66,6 +67,14 @@ def test_each_sample_page_gives_exactly_its_article(spark, sample_tables):
         assert (row.text, row.n_chars) == (expected, len(expected))
 
 
+def test_the_command_line_writes_a_result(spark, sample_tables, tmp_path):
+    main(["secret_findings", "--tables", sample_tables, "--output", f"{tmp_path}/out"])
+    rows = with_table(spark.read.parquet(f"{tmp_path}/out"), sample_tables, "documents")
+    announced = rows.text.str.count("AKIA|ghp_|password=|token = ")
+    assert announced.any() and (rows.n_secrets == announced).all()
+    assert ((rows.redacted == rows.text) == (announced == 0)).all()
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     quality = [int(seed % 4 > 0) for seed in range(80)]
     texts = [prose(seed) if good else junk(seed) for seed, good in enumerate(quality)]
