@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
@@ -22,14 +22,14 @@ def place_stands(
     """The stands, numbered by longitude and latitude, with the pickups nearest to each.
 
     They are moved until another move would save less than `tolerance` of the squared distances.
-    Most moves are made on one weighted point per cell, so the pickups themselves are read only a
-    few times. The result is never worse than putting the stands in the fullest blocks.
+    The pickups are read once, into their different points, and most moves are made on one weighted
+    point per cell. The result is never worse than putting the stands in the fullest blocks.
     """
+    position = F.array("lon", "lat").cast("array<double>").alias("position")
     pickups = in_cells(events, city).where("is_start")
+    points = checkpointed(pickups.groupBy("cell_id", position).agg(F.count("*").alias("weight")))
     cells = checkpointed(
-        pickups.groupBy("cell_id").agg(
-            F.array(F.avg("lon"), F.avg("lat")).alias("position"), F.count("*").alias("weight")
-        )
+        points.groupBy("cell_id").agg(_mean().alias("position"), F.sum("weight").alias("weight"))
     )
     seeds = _fullest_blocks(cells, stands, city)
     if not len(seeds):
@@ -39,8 +39,7 @@ def place_stands(
         return current.cost - following.cost <= tolerance * current.cost
 
     metres = np.array([city.metres_per_lon, city.metres_per_lat])
-    position = F.array("lon", "lat").cast("array<double>").alias("position")
-    exact = KMeans(pickups.select(position, F.lit(1).alias("weight")), stands, metres)
+    exact = KMeans(points, stands, metres)
     best = exact.fit(KMeans(cells, stands, metres).fit(seeds, settled).means, settled)
     if best.cost > exact.measure(seeds).cost:
         best = exact.fit(seeds, settled)
@@ -51,14 +50,17 @@ def place_stands(
     return events.sparkSession.createDataFrame(result, STAND_SCHEMA)
 
 
+def _mean() -> Column:
+    weight = F.col("weight")
+    return F.array(*[F.sum(F.col("position")[axis] * weight) / F.sum(weight) for axis in (0, 1)])
+
+
 def _fullest_blocks(cells: DataFrame, count: int, city: City) -> np.ndarray:
     """The mean pickup point of each of the `count` blocks with the most pickups."""
-    weight = F.col("weight")
-    mean = F.array(*[F.sum(F.col("position")[axis] * weight) / F.sum(weight) for axis in (0, 1)])
     blocks = cells.groupBy(
         city.grid.block_y("cell_id", SEED_BLOCK).alias("block_y"),
         city.grid.block_x("cell_id", SEED_BLOCK).alias("block_x"),
-    ).agg(F.sum(weight).alias("pickups"), mean.alias("mean"))
+    ).agg(F.sum("weight").alias("pickups"), _mean().alias("mean"))
     fullest = blocks.orderBy(F.desc("pickups"), "block_y", "block_x").limit(count)
     return np.array([row.mean for row in fullest.collect()])
 
