@@ -1,12 +1,10 @@
 """Live inputs: folders that files keep arriving in, and text connections."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from kerbline.sources.tables import SCHEMAS
-from kerbline.storage.paths import SharedPath
+from kerbline.storage.paths import SharedPath, as_glob
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -49,4 +47,4 @@ def watchable(spark: SparkSession, path: str) -> str:
     if not SharedPath(spark, path).is_file():
         return path
     folder, slash, name = path.rpartition("/")
-    return folder + slash + "{" + re.sub(r"([\\*?\[\]{},])", r"\\\1", name) + "}"
+    return folder + slash + "{" + as_glob(name) + "}"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,11 @@ from pyspark.sql import SparkSession
 _HIDDEN = ("_", ".")
 
 
+def as_glob(path: str) -> str:
+    """A glob that matches just `path`, whatever characters it has."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
 class SharedPath:
     """The few file operations that jobs need beyond reading and writing DataFrames."""
 
@@ -39,18 +45,15 @@ class SharedPath:
 
     def has_match(self, pattern: str) -> bool:
         """Whether anything below this folder matches the glob `pattern`."""
-        return bool(self._files.globStatus((self / pattern)._path))
+        return bool(self._matches(pattern))
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(_HIDDEN))
+        return sorted(self.names_from_last())
 
     def names_from_last(self) -> Iterator[str]:
         """The same names backwards. Each is fetched from the JVM only when it is asked for."""
-        statuses = self._files.globStatus((self / "[^_.]*")._path) or ()
+        statuses = self._matches("[^_.]*")
         return (statuses[at].getPath().getName() for at in reversed(range(len(statuses))))
 
     def first_files(self, at_most: int) -> list[tuple[str, int]]:
@@ -78,6 +81,11 @@ class SharedPath:
         """A path in this folder that nothing has used before."""
         return OwnPath(self.spark, f"{self.location}/{prefix}{uuid.uuid4().hex}")
 
+    def _matches(self, pattern: str) -> Sequence:
+        """The statuses of what matches a glob below this folder, in order of name."""
+        glob = SharedPath(self.spark, f"{as_glob(self.location)}/{pattern}")
+        return self._files.globStatus(glob._path) or ()
+
 
 class OwnPath(SharedPath):
     """A path that this run took with `new_entry`, or one below it.

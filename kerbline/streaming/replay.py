@@ -30,11 +30,19 @@ class Replay:
 
     The history is cut into spans of time. Each becomes one micro-batch, so rows that arrived
     together stay together. The job is stopped after each span and started again from its
-    checkpoint, just as a scheduler would run it. A replay runs one job.
+    checkpoint, just as a scheduler would run it. A replay runs one job. A rough `row_count`, if
+    given, saves a pass.
     """
 
-    def __init__(self, history: DataFrame, arrival: Column, batches: int | None = None) -> None:
+    def __init__(
+        self,
+        history: DataFrame,
+        arrival: Column,
+        batches: int | None = None,
+        row_count: int | None = None,
+    ) -> None:
         self._history = history
+        self._row_count = history.count() if row_count is None else row_count
         self._arrival = arrival
         self._min_batches = batches or MIN_BATCHES
         self._spark = history.sparkSession
@@ -60,7 +68,7 @@ class Replay:
         return Table(self._spark, self._output).read()
 
     def _run(self, start: Start) -> None:
-        rows, cores = self._history.count(), core_count(self._spark)
+        rows, cores = self._row_count, core_count(self._spark)
         span_count = max(self._min_batches, rows // (BATCH_ROWS_PER_CORE * cores))
         spans = with_block(self._history, [F.unix_micros(self._arrival)], span_count, rows)
         if span_count > MAX_UNSHUFFLED_BATCHES:
@@ -89,8 +97,10 @@ def replay_events(events: DataFrame, batches: int | None = None) -> Replay:
     history has no later rows, so it ends with a heartbeat: a row of no kind, with that time.
     """
     event_us, arrival_us = F.unix_micros("event_time"), F.unix_micros("arrival_time")
-    ahead_us, last_us = events.agg(
-        F.max(F.when(event_us > arrival_us, event_us)), F.max(F.greatest(event_us, arrival_us))
+    ahead_us, last_us, rows = events.agg(
+        F.max(F.when(event_us > arrival_us, event_us)),
+        F.max(F.greatest(event_us, arrival_us)),
+        F.count("*"),
     ).first()
     if ahead_us is not None:
         heartbeat = events.sparkSession.range(1, numPartitions=1).select(
@@ -98,7 +108,7 @@ def replay_events(events: DataFrame, batches: int | None = None) -> Replay:
             F.timestamp_micros(F.lit(last_us)).alias("arrival_time"),
         )
         events = events.unionByName(heartbeat, allowMissingColumns=True)
-    return Replay(events, F.col("arrival_time"), batches)
+    return Replay(events, F.col("arrival_time"), batches, rows)
 
 
 def replay_feed(spark: SparkSession, tables: str, *columns: str) -> Replay:

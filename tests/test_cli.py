@@ -189,9 +189,9 @@ def inputs(tmp_path_factory):
     paths |= {name: f"{paths['tables']}/{name}.parquet" for name in SCHEMAS}
     for name in {row["file_name"] for row in tables["ride_lines"]}:
         own = [row["value"] for row in tables["ride_lines"] if row["file_name"] == name]
-        write_lines(folder / f"files/{name.encode().hex()}.gz", own)
-    texts = write_lines(folder / "texts.txt", [row["value"] or "" for row in tables["text_lines"]])
-    return paths | {"files": folder / "files", "texts": texts}
+        write_lines(folder / f"files/depot{name.encode().hex()}.gz", own)
+    lines = [row.get("value") or "" for row in tables["text_lines"]]
+    return paths | {"files": folder / "files", "texts": write_lines(folder / "texts.txt", lines)}
 
 
 def appended(table):

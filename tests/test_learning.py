@@ -179,7 +179,7 @@ def test_live_durations_do_not_depend_on_restarts(spark):
     def predictions(batches):
         replay = replay_events(frame(spark, rows + resent), batches)
         found = replay.batches(partial(start_learning_durations, replay.stream), PREDICTION_SCHEMA)
-        return np.array(rows_of(found))
+        return np.array(rows_of(found.drop("reason")))
 
     at_once = predictions(1)
     assert at_once[:, 0].tolist() == list(range(300))

@@ -32,11 +32,12 @@ def test_replacing_hides_the_old_rows_and_leaves_other_files_alone(spark, tmp_pa
 
 
 def test_finding_the_current_version_lists_no_folder_that_grows_for_ever(spark, tmp_path):
+    path = tmp_path / "odd [name], {1}"
     for run in range(1, 251):
-        Table(spark, str(tmp_path)).note({"run": run})
+        Table(spark, path).note({"run": run})
     # As if a run had stopped between making a version's folder and its file.
-    (tmp_path / "versions/v00/00/03").mkdir()
-    assert (Table(spark, tmp_path).version, Table(spark, tmp_path).progress) == (250, {"run": 250})
+    (path / "versions/v00/00/03").mkdir()
+    assert (Table(spark, path).version, Table(spark, path).progress) == (250, {"run": 250})
     assert max(len(list(folder.glob("[!.]*"))) for folder in tmp_path.glob("**/")) == 100
 
 
