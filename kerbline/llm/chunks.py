@@ -15,6 +15,8 @@ from kerbline.llm.columns import or_empty, with_fields
 
 # Working arrays are some tens of times the size of the text, so this bounds a worker's memory.
 CHUNK_BYTES = 1 << 20
+# Spark's default batch of texts is many chunks, and is held in several buffers outside the heap.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
@@ -36,8 +38,11 @@ def with_text_columns(
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns by name for an array of texts.
 
-    Only `text` goes to Python. It arrives without nulls and as valid UTF-8.
+    Only `text` goes to Python. It arrives without nulls and as valid UTF-8. Unless the session has
+    its own limit on the bytes of an Arrow batch, it is given `BATCH_BYTES`.
     """
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_LIMIT, settings.get(BATCH_LIMIT, str(BATCH_BYTES)))
     record = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(record)
 
