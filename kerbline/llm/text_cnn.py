@@ -126,13 +126,9 @@ def fit(sample: LabelledTexts, steps: int = 400, batch: int = 48, seed: int = 0)
     """Train on batches with as many texts of label 1 as of label 0."""
     if len(set(sample.labels)) < 2:
         return TextCnn(constant=float(sample.labels.any()))
-    parts = [hash_texts(texts) for texts in chunks(sample.texts)]
-    first_ids = offsets(np.array([len(part.buckets) for part in parts])).astype(np.int32)
-    renumbered = [part._replace(ids=part.ids + first) for part, first in zip(parts, first_ids)]
-    texts = HashedTexts(*map(np.concatenate, zip(*renumbered)))
-
+    texts = _joined([hash_texts(chunk) for chunk in chunks(sample.texts)])
     random = np.random.default_rng(seed)
-    model = _initial_model(_evidence(parts, sample.labels), random)
+    model = _initial_model(_evidence(texts, sample.labels), random)
     optimiser = Adam(model.weights, rate=0.01)
     for _ in range(steps):
         chosen = balanced_batch(sample.labels, batch, random)
@@ -145,14 +141,20 @@ def fit(sample: LabelledTexts, steps: int = 400, batch: int = 48, seed: int = 0)
     return model
 
 
-def _evidence(parts: list[HashedTexts], labels: np.ndarray, prior: float = 2.0) -> np.ndarray:
+def _joined(parts: list[HashedTexts]) -> HashedTexts:
+    whole = HashedTexts(*map(np.concatenate, zip(*parts)))
+    first_ids = offsets(np.array([len(part.buckets) for part in parts]))
+    for ids, first in zip(np.split(whole.ids, np.cumsum([len(p.ids) for p in parts])), first_ids):
+        ids += first
+    return whole
+
+
+def _evidence(texts: HashedTexts, labels: np.ndarray, prior: float = 2.0) -> np.ndarray:
     """For each bucket, a cautious log ratio of how many texts of label 1 and of label 0 have it."""
     found = np.zeros((2, BUCKETS))
-    for part, own in zip(parts, np.split(labels, np.cumsum([len(p.counts) for p in parts]))):
-        owners = np.repeat(np.arange(len(own)), part.counts)
-        pairs = np.sort((owners[:, None] * BUCKETS + part.buckets[part.ids]).ravel())
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        np.add.at(found, (own[pairs // BUCKETS], pairs % BUCKETS), 1)
+    for label, ids in zip(labels, np.split(texts.ids, texts.counts.cumsum())):
+        # An index that is listed several times is still raised only once.
+        found[label][texts.buckets[ids]] += 1
     expected = found[0] * found[1].sum() / found[0].sum()
     return np.maximum(np.log((found[1] + prior) / (expected + prior)), 0)
 
@@ -163,7 +165,8 @@ def _initial_model(evidence: np.ndarray, random: np.random.Generator) -> TextCnn
     Max pooling passes a gradient to one window per filter and segment. From a wholly random start
     it would seldom be the telling one, and the model would learn its examples by heart instead.
     """
-    embeddings = 0.01 * random.standard_normal((BUCKETS, DIMENSIONS), np.float32)
+    embeddings = random.standard_normal((BUCKETS, DIMENSIONS), np.float32)
+    embeddings *= 0.01
     embeddings[:, 0] = evidence / (1 + len(STEM_LENGTHS))
     filters = 0.1 * random.standard_normal(_FILTER_MASK.shape, np.float32) * _FILTER_MASK
     filters[:, 0] = 1
