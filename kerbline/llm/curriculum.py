@@ -114,14 +114,14 @@ def with_stored_order(stored: DataFrame) -> DataFrame:
     """Add each row's `sequence_number`, from 0, to a training order read back from Parquet.
 
     Spark reads files in no particular order, so the number comes from the file's name and the row's
-    index in it. It is null for rows that don't come straight from files.
+    index in it. It is null for rows that don't come straight from such files.
     """
+    file, index, start = unused_name(), unused_name(), unused_name()
     try:
         origin = stored.metadataColumn("_metadata")
+        located = stored.withColumns({file: origin["file_path"], index: origin["row_index"]})
     except AnalysisException:
         return stored.withColumn("sequence_number", F.lit(None).cast("bigint"))
-    file, index, start = unused_name(), unused_name(), unused_name()
-    located = stored.withColumns({file: origin["file_path"], index: origin["row_index"]})
     earlier = F.sum("count").over(Window.orderBy(file)) - F.col("count")
     starts = checkpointed(located.groupBy(file).count().select(file, earlier.alias(start)))
     return (
