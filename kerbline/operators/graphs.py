@@ -28,22 +28,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node takes the name of whichever of itself and its neighbours hashes lowest,
     and nodes of one name are merged. A fresh hash each time shrinks even a long chain by a constant
     factor, so the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    connected component analysis", 2020). In every other pass a node with one edge takes its
+    neighbour's name whatever the hashes, which finishes a star of any size at once.
     """
     renamings = []
     edges = checkpointed(edges)
+    ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
     for attempt in itertools.count():
-        ends = F.explode(F.array("a", "b")).alias("node")
         lowest = F.least(
             *[
                 F.struct(F.xxhash64(end, F.lit(attempt)).alias("hash"), F.col(end).alias("name"))
                 for end in ("a", "b")
             ]
         )
+        follows = (F.count("*") == 1) & F.lit(attempt % 2 == 1)
+        name = F.when(follows, F.min("neighbour")).otherwise(F.min("lowest")["name"])
         names = checkpointed(
-            edges.select(lowest.alias("lowest"), ends)
-            .groupBy("node")
-            .agg(F.min("lowest")["name"].alias("component"))
+            edges.select(lowest.alias("lowest"), ends).groupBy("node").agg(name.alias("component"))
         )
         renamings.append(names)
         edges = checkpointed(
