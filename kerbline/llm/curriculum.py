@@ -3,7 +3,8 @@
 Training runs from time 0 to 1. Each source has a target number of tokens and a schedule: its
 relative weight at evenly spaced times, joined by straight lines. The schedule's integral, scaled to
 the target, is the source's cumulative demand for tokens. Its documents are shuffled and laid end to
-end, epoch after epoch, and each is due when the demand reaches its middle.
+end, epoch after epoch, and each is due when the demand reaches its middle. The epochs begin at a
+place in the shuffled order from which the target ends between documents, not inside a long one.
 
 Documents need `doc_id`, `source` and a `size` in tokens. A null source is a source like any other,
 and a null size counts as 0.
@@ -22,6 +23,8 @@ from kerbline.storage.scratch import checkpointed
 
 # Each source is cut into this many blocks per shuffle partition, so that no task gets all of one.
 BLOCKS_PER_PARTITION = 4
+# A source's epochs may begin wherever these first bits of the shuffling hash change.
+START_BITS = 5
 # The three kinds of source in `rotating_recipe`: a weight and a schedule for each.
 ROTATION = ((1.0, (3.0, 2.0, 1.0)), (2.0, (1.0, 1.0, 1.0)), (3.0, (1.0, 2.0, 3.0)))
 
@@ -49,8 +52,9 @@ def assign_positions(
 
     `recipe` has one row per `source`, with its `weight` and `schedule`. The mix holds `budget`
     times the tokens of `docs`, shared by weight. No source gives more than `max_epochs` times its
-    size; what it can't give is shared among the others. Documents are taken whole, so a source
-    misses its target by at most half of one. `positions` are the times, one per copy taken.
+    size; what it can't give is shared among the others. Documents are taken whole, however long,
+    so a source misses its target by at most half of one, and mostly by far less. `positions` are
+    the times, one per copy taken.
 
     Nothing is taken of a document of size 0, or of a source without a positive weight. A schedule
     that is null, or has fewer than two values or no area, is flat. Repeated rows are separate
@@ -60,18 +64,16 @@ def assign_positions(
     key, plan, before = unused_name(), unused_name(), unused_name()
     size = F.coalesce(F.col("size").cast("bigint"), F.lit(0))
     shuffled = F.xxhash64("doc_id", F.lit(seed))
-    bits = math.ceil(math.log2(BLOCKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)))
+    least_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    bits = max(math.ceil(math.log2(least_blocks)), START_BITS)
     # Unlike plain columns, the fields of a struct match in a join when both are null.
     block = F.struct(F.struct("source").alias("of"), F.shiftright(shuffled, 64 - bits).alias("at"))
 
     blocks = checkpointed(docs.groupBy(block.alias("block")).agg(F.sum(size).alias("tokens")))
     sizes = blocks.groupBy(F.col("block.of").alias("of")).agg(F.sum("tokens").alias("source_size"))
     sources = _with_targets(sizes.join(_checked(recipe), "of", "left"), budget, max_epochs)
-    opening = F.sum("tokens").over(_so_far("block.of", F.col("block.at"))) - F.col("tokens")
     plans = checkpointed(
-        blocks.withColumns({"opening": opening, "of": F.col("block.of")})
-        .join(_with_demand(sources), "of")
-        .select(
+        _laid_out(blocks, _with_demand(sources), bits).select(
             F.col("block").alias(key),
             F.struct("opening", "source_size", "target", "rates", "demand").alias(plan),
         )
@@ -182,6 +184,34 @@ def _with_demand(sources: DataFrame) -> DataFrame:
     )
 
 
+def _laid_out(blocks: DataFrame, sources: DataFrame, bits: int) -> DataFrame:
+    """Each block with its source's columns and its `opening`: the tokens before it in an epoch.
+
+    A source's blocks form a ring with a few `edges` at which epochs may begin. They begin at the
+    one from which the target ends nearest to an edge again, since no document lies across one.
+    """
+    earlier = F.sum("tokens").over(_so_far("of", F.col("at"))) - F.col("tokens")
+    ring = blocks.select("*", "block.*").withColumn("opening", earlier)
+    edges = (
+        ring.groupBy("of", F.shiftright("at", bits - START_BITS))
+        .agg(F.min("opening").alias("edge"))
+        .groupBy("of")
+        .agg(F.collect_list("edge").alias("edges"))
+    )
+    length = F.greatest("source_size", F.lit(1))
+
+    def outcome(start: Column) -> Column:
+        past = F.transform("edges", lambda edge: F.pmod(start - edge + F.col("target"), length))
+        miss = F.array_min(F.transform(past, lambda tokens: F.least(tokens, length - tokens)))
+        return F.struct(F.round(miss).alias("miss"), start.alias("start"))
+
+    best_start = F.array_min(F.transform("edges", outcome))["start"]
+    started = sources.join(edges, "of").withColumn("start", best_start)
+    return ring.join(started, "of").withColumn(
+        "opening", F.pmod(F.col("opening") - F.col("start"), length)
+    )
+
+
 def _time_of(tokens: Column, source: Column) -> Column:
     """When the source's demand reaches `tokens`. Within a segment it is quadratic in time."""
     demand, rates = source["demand"], source["rates"]

@@ -60,6 +60,15 @@ def test_tokens_arrive_as_the_integral_of_each_schedule_demands(spark):
         assert [row.epoch for row in own] == sorted(row.epoch for row in own)
 
 
+def test_long_documents_do_not_make_a_source_miss_its_target(spark):
+    draw = random.Random(0)
+    sizes = {f"s{n}": [3000, 2000, *draw.choices(range(20, 200), k=50)] for n in range(30)}
+    docs = sized(spark, sizes)
+    totals = assign_positions(docs, rotating_recipe(docs), budget=0.9).groupBy("source", "target")
+    for _, target, taken in totals.sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.015)
+
+
 def test_the_order_survives_other_partitioning_and_storage(spark, tmp_path, monkeypatch, configure):
     docs = sized(spark, {"hot": [3] * 400, "other": [7] * 90})
     expected = training_order(assign_positions(docs, rotating_recipe(docs))).collect()
