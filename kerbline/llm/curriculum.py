@@ -40,9 +40,10 @@ def rotating_recipe(docs: DataFrame) -> DataFrame:
             for weight, schedule in ROTATION
         ]
     )
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    sources = docs.select("source").distinct()
-    return sources.withColumn("kind", kinds[rank % len(ROTATION)]).select("source", "kind.*")
+    # Sources may be as many as the hosts of the web, so they are not numbered in one window.
+    sources = checkpointed(docs.select("source").distinct().orderBy(F.asc_nulls_last("source")))
+    kind = kinds[F.col("sequence_number") % len(ROTATION)]
+    return with_stored_order(sources).withColumn("kind", kind).select("source", "kind.*")
 
 
 def assign_positions(
@@ -101,7 +102,7 @@ def assign_positions(
 def training_order(placed: DataFrame) -> DataFrame:
     """One row per copy taken, with its `epoch` and `position`, range-sorted by position.
 
-    Ties go by `doc_id`. Written out, the files in order of name are the training sequence.
+    Ties go by `doc_id`. Written out, the files in order of number are the training sequence.
     """
     epoch, position = unused_name(), unused_name()
     return (
@@ -124,7 +125,9 @@ def with_stored_order(stored: DataFrame) -> DataFrame:
         located = stored.withColumns({file: origin["file_path"], index: origin["row_index"]})
     except AnalysisException:
         return stored.withColumn("sequence_number", F.lit(None).cast("bigint"))
-    earlier = F.sum("count").over(Window.orderBy(file)) - F.col("count")
+    # The numbers in a name outgrow their padding: part-100000 comes after part-99999.
+    part = F.regexp_extract(file, r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    earlier = F.sum("count").over(Window.orderBy(part, F.length(file), file)) - F.col("count")
     starts = checkpointed(located.groupBy(file).count().select(file, earlier.alias(start)))
     return (
         join_list(located, starts, [file], "inner")

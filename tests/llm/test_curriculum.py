@@ -2,6 +2,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from kerbline.llm.columns import word_count
@@ -84,6 +86,20 @@ def test_the_order_survives_other_partitioning_and_storage(spark, tmp_path, monk
     assert set(column(with_stored_order(docs), "sequence_number")) == {None}
 
 
+def test_stored_order_follows_file_numbers_beyond_their_padding(spark, tmp_path):
+    names = ["00002-x-c999", "00002-x-c1000", "99999-x-c000", "100000-x-c000"]
+    for doc_id, name in enumerate(names):
+        pq.write_table(pa.table({"doc_id": [doc_id]}), tmp_path / f"part-{name}.parquet")
+    stored = with_stored_order(spark.read.parquet(str(tmp_path)))
+    assert column(stored, "sequence_number") == [0, 1, 2, 3]
+
+
+def test_weights_rotate_through_sources_that_many_tasks_hold(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(500).selectExpr("nullif(string(id % 250), '7') AS source")
+    assert column(rotating_recipe(docs), "weight", "source") == [1 + n % 3 for n in range(250)]
+
+
 def test_unusable_recipe_entries_have_defined_results(spark):
     docs = sized(spark, {name: [10] * 10 for name in ("flat", "short", "none", "zero", "unlisted")})
     entries = [("flat", 1.0, None), ("short", 1.0, [0.0]), ("none", None, None), ("zero", 0.0, [])]
