@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _article(page: Page, template: set[int], host_slots: list[dict]) -> str:
-    blocks = [block for block in page.blocks if not page.elements[block.element].is_furniture]
+    blocks = _outside_furniture(page)
     if not blocks:
         return ""
     chars, link_chars = Counter(), Counter()
@@ -91,6 +91,32 @@ def _article(page: Page, template: set[int], host_slots: list[dict]) -> str:
     return " ".join(block.text for block in filled)
 
 
+def _outside_furniture(page: Page) -> list[Block]:
+    trusted = _misnamed_article(page)
+    return [
+        block
+        for block in page.blocks
+        for element in [page.elements[block.element]]
+        if not element.is_furniture(within=trusted if element.article == trusted else 0)
+    ]
+
+
+def _misnamed_article(page: Page) -> int:
+    """The <article> that only a name on or around it, such as `ad-free`, makes furniture; or 0.
+
+    It has a headline and most of the prose, and the page shows no other article or headline.
+    """
+    landmarks = [element for element in page.elements if element.tag in ("article", "h1")]
+    if not all(element.is_furniture() for element in landmarks):
+        return 0
+    prose = Counter()
+    for block in page.blocks:
+        prose[page.elements[block.element].article] += len(block.text) - block.link_chars
+    headed = [element.article for element in landmarks if element.tag == "h1" and element.article]
+    fullest = max(headed, key=prose.__getitem__, default=0)
+    return fullest if 2 * prose[fullest] > prose.total() else 0
+
+
 def _region(page: Page, leads: set[int]) -> list[bool]:
     """For each element, whether it is in the <article> of the `leads`, or in their container."""
     containers = {page.elements[lead].article or lead for lead in leads}

@@ -48,19 +48,22 @@ _HIDDEN = re.compile(r"""\shidden(?:=|\s*$)|aria-hidden=.?true|display:\s*none""
 
 
 class Element(NamedTuple):
-    """`parent` and `article`, the nearest <article> that it is or is in, are element numbers."""
+    """A block element, with the numbers of others; 0, the root's, stands for none.
+
+    `article`, `furniture` and `wrapper` are the nearest element of that kind that it is or is in.
+    """
 
     role: int = 0
     tag: str = ""
     parent: int = 0
     article: int = 0
-    in_furniture: bool = False
-    in_wrapper: bool = False
+    furniture: int = 0
+    wrapper: int = 0
     is_content: bool = False
 
-    @property
-    def is_furniture(self) -> bool:
-        return self.in_furniture or self.in_wrapper
+    def is_furniture(self, within: int = 0) -> bool:
+        """Whether markup below the enclosing element `within` sets it apart from the article."""
+        return max(self.furniture, self.wrapper) > within
 
 
 class Block(NamedTuple):
@@ -122,7 +125,7 @@ class Page:
         label = next((name for name in names if not re.search(r"\d", name)), "")
         role = _hash(f"{tag}.{label}", parent.role)
         article = number if tag == "article" else parent.article
-        hints = _hints(tag, names, bool(_HIDDEN.search(attributes)), parent)
+        hints = _hints(number, tag, names, bool(_HIDDEN.search(attributes)), parent)
         self.elements.append(Element(role, tag, self._open[-1], article, *hints))
         self.roles.append(role)
         self._open.append(number)
@@ -143,14 +146,17 @@ class Page:
         self._pieces, self._link_chars = [], 0
 
 
-def _hints(tag: str, names: list[str], hidden: bool, parent: Element) -> tuple[bool, bool, bool]:
-    """Whether an element is in furniture, in a wrapper, and in what the markup calls content."""
+def _hints(
+    number: int, tag: str, names: list[str], hidden: bool, parent: Element
+) -> tuple[int, int, bool]:
+    """An element's nearest furniture and wrapper, and if it is in what the markup calls content."""
     telling = " ".join(name for name in names if not _LAYOUT_NAME.search(name))
     words = {tag, *_WORD.findall(telling)} - ({"header"} if parent.article else set())
-    still_wrapped = parent.in_wrapper and ARTICLE_NAMES.isdisjoint([tag, *names])
+    outer_furniture = parent.furniture if tag != "main" else 0
+    outer_wrapper = parent.wrapper if ARTICLE_NAMES.isdisjoint([tag, *names]) else 0
     return (
-        hidden or (parent.in_furniture and tag != "main") or not words.isdisjoint(FURNITURE_WORDS),
-        still_wrapped or not words.isdisjoint(WRAPPER_WORDS),
+        number if hidden or not words.isdisjoint(FURNITURE_WORDS) else outer_furniture,
+        number if not words.isdisjoint(WRAPPER_WORDS) else outer_wrapper,
         parent.is_content or not words.isdisjoint(CONTENT_WORDS),
     )
 

@@ -93,6 +93,17 @@ def test_pages_without_a_template_are_read_by_their_own_markup(spark):
     assert extracted(spark, list(zip(urls, cases))) == list(cases.values())
 
 
+def test_a_misleading_name_on_or_around_the_article_does_not_lose_it(spark):
+    story = f"<h1>News</h1><p>{line(1)}</p><div class='ad'>Buy now</div>"
+    teaser = f"<aside><article><h1>Other news</h1><p>{line(2, length=300)}</p></article></aside>"
+    sources = [
+        f"<div class='layout ad-free'>Skip<article>{story}</article><footer>End</footer></div>",
+        f"<header><h1>Site</h1></header><article class='post comments-open'>{story}</article>",
+        f"<div>{story}</div>{teaser}",
+    ]
+    assert extracted(spark, [(None, source) for source in sources]) == [f"News {line(1)}"] * 3
+
+
 def test_a_host_of_identical_pages_keeps_its_article(spark):
     page = f"<nav>Home</nav><article><h1>Same</h1><p>{line(1)}</p></article>"
     assert extracted(spark, [("https://a.example/", page)] * 6) == [f"Same {line(1)}"] * 6
