@@ -13,12 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kerbline.definitions import definition
 from kerbline.llm import queries
 from kerbline.llm.__main__ import main
 from kerbline.llm.corpus import DOCUMENT_COLUMNS, training_labels
 from kerbline.llm.secret_scan import REDACTED
 from kerbline.storage.scratch import checkpointed
 from tests.llm.support import ODD_TEXTS, column, document_table, documents, junk, prose
+from tests.support import assert_same_table, sql
 
 
 def with_table(result, tables, name, key="doc_id"):
@@ -67,6 +69,12 @@ def test_each_sample_page_gives_exactly_its_article(spark, sample_tables):
         assert (row.text, row.n_chars) == (expected, len(expected))
 
 
+def test_near_duplicate_groups_equal_their_sql_definition(spark, sample_tables):
+    expected = sql(sample_tables, definition("near_duplicate_groups")).to_arrow_table()
+    assert len(expected["component_id"].unique()) < expected.num_rows
+    assert_same_table(queries.near_duplicate_groups(spark, sample_tables).toArrow(), expected)
+
+
 def test_the_command_line_writes_a_result(spark, sample_tables, tmp_path):
     main(["secret_findings", "--tables", sample_tables, "--output", f"{tmp_path}/out"])
     rows = with_table(spark.read.parquet(f"{tmp_path}/out"), sample_tables, "documents")
