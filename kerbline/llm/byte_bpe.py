@@ -76,7 +76,8 @@ def encode_texts(docs: DataFrame, tokenizer: ByteBpe, and_decode: bool = False)
     """Add each whole text's `token_ids` and `n_tokens`; a null or empty text has none.
 
     `and_decode` also adds `decoded`, the bytes of those ids, without a second trip to Python.
-    Rows are independent: repeated rows get equal results, and no rows give no rows.
+    Rows are independent: repeated rows get equal results, and no rows give no rows. Columns with
+    the added names are replaced, and all others pass through.
     """
 
     def encoded(texts: pa.Array) -> dict[str, Sequence]:

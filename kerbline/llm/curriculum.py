@@ -60,7 +60,8 @@ def assign_positions(
     Nothing is taken of a document of size 0, or of a source without a positive weight. A schedule
     that is null, or has fewer than two values or no area, is flat. Repeated rows are separate
     documents. The result depends on `seed` and not on partitioning, except that rows equal in
-    source, id and size may swap positions. No rows give no rows.
+    source, id and size may swap positions. No rows give no rows. Columns with the added names are
+    replaced, and all others pass through.
     """
     key, plan, before = unused_name(), unused_name(), unused_name()
     size = F.coalesce(F.col("size").cast("bigint"), F.lit(0))

@@ -106,7 +106,8 @@ def apply_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     """Add `base_failed`, the verdict `kept`, and the learned `rule` that decided, if one did.
 
     A null or empty text has no words, and so fails the fixed rules. Rows are independent: repeated
-    rows get equal verdicts, and no rows give no rows.
+    rows get equal verdicts, and no rows give no rows. Columns with the added names are replaced,
+    and all others pass through.
     """
     return statistics.withColumns(
         {

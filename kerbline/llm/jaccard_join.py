@@ -41,6 +41,7 @@ class JaccardJoin:
     A null text, or one without words, has an empty set and links with nothing. Every row is a
     document, also if its `doc_id` is null or repeated. No rows give no rows. `docs` is read twice
     and must give the same rows each time. `leaf_sets` changes the work and never the result.
+    Texts are compared whole, and columns other than `doc_id` and `text` are never read.
     """
 
     percent: int = 80

@@ -151,6 +151,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `lang_pred` is the main language, of equals the first by name. `score` is its proportion when
     no language is ruled out. A null text, one without a letter, and any text if the model knows no
     language, is `und` with score 0. Repeated rows get equal results, and no rows give no rows.
+    Columns with the added names are replaced, and all others pass through unread.
     """
     schema = "lang_pred string, score double, languages array<string>, proportions array<double>"
     chunk_bytes = CHUNK_BYTES // (1 + len(model.languages) // 32)

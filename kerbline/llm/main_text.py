@@ -32,7 +32,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     Character references are decoded, white space becomes single spaces, and blocks are joined by
     one in page order. Where a host has no template, a page's own markup stands in for it. A page
     with null HTML or no article has the empty text. Repeated rows get equal results, and no rows
-    give no rows.
+    give no rows. A null URL has no host. Columns with the added names are replaced.
     """
     host, tokens, slots = unused_name(), unused_name(), unused_name()
     entries = templates.select("host", F.flatten("classes.tokens"), "slots")

@@ -125,7 +125,8 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """Add a `score` from 0 to 1, and the `attention` given to each passage of the whole text.
 
     A null text, or one without words, has no passages and scores 0. Rows are independent: repeated
-    rows get equal scores, and no rows give no rows.
+    rows get equal scores, and no rows give no rows. Columns with the added names are replaced, and
+    all others pass through unread.
     """
     return with_text_columns(docs, "score double, attention array<float>", model.score)
 

@@ -110,7 +110,8 @@ def scan_secrets(
 
     A secret is its `start`, in code points from 0, its `length` and its `score`; its value is not
     repeated. A null text has no candidates and stays null, and a null path is an empty one. Rows
-    are independent: repeated rows get equal results, and no rows give no rows.
+    are independent: repeated rows get equal results, and no rows give no rows. Columns with the
+    added names are replaced, and all others pass through.
     """
     findings, features, scores = unused_name(), unused_name(), unused_name()
 

@@ -39,7 +39,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Add a `score` from 0 to 1 for each whole text; 0 if it is null or has no words.
 
-    Rows are independent: repeated rows get equal scores, and no rows give no rows.
+    Rows are independent: repeated rows get equal scores, and no rows give no rows. An earlier
+    `score` is replaced, and all other columns pass through unread.
     """
     return with_text_columns(docs, "score double", lambda texts: {"score": model.score(texts)})
 

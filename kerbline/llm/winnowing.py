@@ -96,7 +96,11 @@ class Winnowing:
 
 
 def with_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
-    """Add each text's `marks`, with no shuffle. Equal texts get equal marks; no rows give none."""
+    """Add the `marks` of each whole text, with no shuffle; a null or empty text has none.
+
+    Equal texts, and so repeated rows, get equal marks. No rows give no rows. An earlier `marks` is
+    replaced, and all other columns pass through unread.
+    """
     return docs.withColumn("marks", winnowing.marks("text"))
 
 
