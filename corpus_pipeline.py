@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
 shared checkpoint folder and read again, so that losing an executor never repeats an earlier stage.
+
+Every stage reads whole texts, however long, gives no rows for no rows, and leaves out any columns
+beyond those of `documents`, whatever their names. A null `lang` or `n_chars` decides nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,19 +27,31 @@ from kerbline.storage.scratch import checkpointed
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier trained on the quality labels accepts. Texts without words go."""
+    """Keep what a classifier trained on the quality labels scores at the threshold or above.
+
+    Null texts and texts without words go. Repeated rows all stay or all go, and a row without an id
+    is judged like any other. Without labels to learn from, every text with a word stays.
+    """
     model = train_quality_model(docs, training_labels(spark, sf_dir, "quality"))
     scored = score_quality(docs.select(*DOCUMENT_COLUMNS), model)
     return scored.where(F.col("score") >= KEEP_THRESHOLD).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of copies. Texts without words all stay."""
+    """Keep one row of each group of exact or near copies, repeated rows included.
+
+    It is the one with the least id; a null id comes last, and a hash of the text settles a tie.
+    Null texts and texts without words are copies of nothing, so they all stay.
+    """
     return JaccardJoin().keep_one_per_group(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets blanked out. A text without any stays as it is."""
+    """Keep every row, also repeated ones, with its secrets blanked out and `n_chars` corrected.
+
+    A row without secrets, such as one with a null or empty text, stays as it is. `source` serves as
+    the path of a finding, and a null one as an empty path.
+    """
     scanned = scan_secrets(docs.select(*DOCUMENT_COLUMNS), train_forest(starter_findings(spark)))
     n_chars = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
     cleaned = scanned.withColumns({"text": F.col("redacted"), "n_chars": n_chars})
@@ -44,13 +59,20 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it: never if it is empty."""
+    """The documents in training order, each as often as the mix takes it, at most three times.
+
+    Null texts and texts without words are never taken. A null source is a source of its own,
+    repeated rows are separate documents, and documents due at the same time go by id.
+    """
     sized = docs.select(*DOCUMENT_COLUMNS, word_count().alias("size"))
     return training_order(assign_positions(sized, rotating_recipe(docs))).select(*DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids and place in the order, with digests that prove the round trip."""
+    """Every row's token ids and place in the order, with digests that prove the round trip.
+
+    A null or empty text has no tokens. Repeated rows get equal tokens and a place each.
+    """
     ordered = with_stored_order(docs).select("doc_id", "source", "text", "sequence_number")
     return with_token_digests(encode_texts(ordered, ByteBpe(), and_decode=True)).drop(
         "text", "decoded"
