@@ -52,6 +52,21 @@ def with_block(
     return numbered.drop("_position")
 
 
+def opening_values(
+    rows: DataFrame, keys: Sequence[str], fold: Callable[[str], Column], value: str
+) -> DataFrame:
+    """For each key and `block` but the key's first, `value` folded over the earlier blocks."""
+    earlier_blocks = (
+        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        rows.groupBy(*keys, BLOCK)
+        .agg(fold(value).alias(value))
+        .withColumn(value, fold(value).over(earlier_blocks))
+        .where(F.col(value).isNotNull())
+    )
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -65,15 +80,7 @@ def with_running(
     `fold` is `F.sum`, `F.min` or `F.max`. `rows` need a `block` that never falls along `order`.
     The only thing that one task sees of a whole key is one summary row per block.
     """
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    openings = (
-        rows.groupBy(*keys, BLOCK)
-        .agg(fold(value).alias(value))
-        .withColumn(value, fold(value).over(earlier_blocks))
-        .where(F.col(value).isNotNull())
-    )
+    openings = opening_values(rows, keys, fold, value)
     block_so_far = (
         Window.partitionBy(*keys, BLOCK)
         .orderBy("_is_row", *order)

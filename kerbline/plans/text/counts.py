@@ -1,10 +1,10 @@
 """Words, their totals and their running totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.ranking import top_k
-from kerbline.operators.running import with_block, with_running
+from kerbline.operators.running import BLOCK, opening_values, with_block
 from kerbline.operators.text import count_words, explode_words
 from kerbline.sinks.results import deliver
 from kerbline.sources.tables import read_text_table, table_path
@@ -25,12 +25,25 @@ def running_counts(lines: DataFrame) -> DataFrame:
     """Each occurrence of a word with the word's total up to there, in order of arrival.
 
     The lines are cut into blocks of equal size, so even the commonest word is numbered in parallel.
+    They travel to their block whole and are split there, which is less to shuffle than their words.
+    A word's total from earlier blocks goes along, as a first line that holds just that word.
     """
     order = ["arrival_us", "line_id"]
     timed = lines.select(F.unix_micros("arrival_time").alias("arrival_us"), "line_id", "value")
-    words = explode_words(with_block(timed, order)).withColumn("one", F.lit(1))
-    counted = with_running(words, ["word"], [*order, "word_index"], F.sum, "one", "word_count")
-    return counted.select("line_id", "word_index", "word", "word_count")
+    blocks = with_block(timed, order).withColumns({"times": F.lit(1), "is_line": F.lit(True)})
+    openings = opening_values(explode_words(blocks), ["word"], F.sum, "times")
+    first_lines = openings.withColumnRenamed("word", "value").withColumn("is_line", F.lit(False))
+    so_far = (
+        Window.partitionBy("word", BLOCK)
+        .orderBy("is_line", *order, "word_index")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        explode_words(blocks.unionByName(first_lines, allowMissingColumns=True).repartition(BLOCK))
+        .withColumn("word_count", F.sum("times").over(so_far))
+        .where("is_line")
+        .select("line_id", "word_index", "word", "word_count")
+    )
 
 
 def top_words(documents: DataFrame, k: int = 20) -> DataFrame:

@@ -81,6 +81,12 @@ def test_counts_that_are_used_twice_are_computed_once(spark, sample_tables, plan
     assert steps(plan_of(result), "Scan parquet") == 1
 
 
+def test_running_counts_shuffle_lines_and_not_their_words(spark, sample_tables, plan_of):
+    plan = plan_of(REPORTS["running_word_count"](spark, sample_tables))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("word_index" in columns for columns in shuffled)
+
+
 @pytest.fixture
 def lists_too_big(monkeypatch, configure):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
