@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.columns import or_empty, unused_name
-from kerbline.llm.page_templates import host_of
+from kerbline.llm.page_templates import with_template_tokens
 from kerbline.llm.page_tokens import Block, Page
-from kerbline.operators.joins import join_list
 
 # Above this share of link text, a slot other than a heading is a menu.
 MAX_LINK_SHARE = 0.6
@@ -34,28 +33,28 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     with null HTML or no article has the empty text. Repeated rows get equal results, and no rows
     give no rows. A null URL has no host. Columns with the added names are replaced.
     """
-    host, tokens, slots = unused_name(), unused_name(), unused_name()
-    entries = templates.select("host", F.flatten("classes.tokens"), "slots")
+    tokens = unused_name()
 
     @F.arrow_udf("string")
-    def articles(sources: pa.Array, tokens: pa.Array, slots: pa.Array) -> pa.Array:
-        texts = [
-            _article(Page(source.as_py()), set(own.values.to_numpy().tolist()), filled.as_py())
-            for source, own, filled in zip(sources, tokens, slots)
-        ]
+    def articles(sources: pa.Array, roles: pa.Array, counts: pa.Array, slots: pa.Array) -> pa.Array:
+        texts = []
+        for source, own, on, filled in zip(sources, roles, counts, slots):
+            template = dict(zip(own.values.to_numpy().tolist(), on.values.to_numpy().tolist()))
+            texts.append(_article(Page(source.as_py()), template, filled.as_py()))
         return pa.array(texts, pa.string())
 
-    template = [F.coalesce(part, F.array()) for part in (tokens, slots)]
-    located = pages.withColumn(host, host_of("url"))
+    slots = F.filter(tokens, lambda token: token.chars.isNotNull())
+    template = [F.col(tokens)["role"], F.col(tokens)["pages"], slots]
     return (
-        join_list(located, entries.toDF(host, tokens, slots), [host], "left")
+        with_template_tokens(pages, templates, tokens)
         .withColumn("text", articles(F.make_valid_utf8(or_empty("html")), *template))
         .withColumn("n_chars", F.length("text").cast("bigint"))
-        .drop(host, tokens, slots)
+        .drop(tokens)
     )
 
 
-def _article(page: Page, template: set[int], host_slots: list[dict]) -> str:
+def _article(page: Page, template: dict[int, int], host_slots: list[dict]) -> str:
+    """`template` has, for the role of each of its tokens, the number of pages that it is on."""
     blocks = _outside_furniture(page)
     if not blocks:
         return ""
@@ -86,8 +85,12 @@ def _article(page: Page, template: set[int], host_slots: list[dict]) -> str:
     if not any(page.elements[block.element].tag == "h1" for block in body):
         earlier = blocks[: blocks.index(body[0])]
         body[:0] = [block for block in earlier if page.elements[block.element].tag == "h1"][-1:]
+    # Copies of an article with markup of its own form a class too. It shows as all that they have
+    # in a slot which further pages fill with other text.
+    rarest = min(template.get(block.role, 0) for block in blocks if block.slot == lead.slot)
+    copies = rarest if rarest < template.get(lead.slot, 0) else 0
     # If nothing in the region varies, the host's pages are copies of one article.
-    filled = [block for block in body if block.role not in template] or body
+    filled = [block for block in body if template.get(block.role, 0) <= copies] or body
     return " ".join(block.text for block in filled)
 
 

@@ -17,13 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.chunks import with_text_columns
+from kerbline.llm.columns import unused_name
 from kerbline.llm.page_tokens import Page
 from kerbline.operators.joins import join_list, join_skewed
 from kerbline.storage.scratch import checkpointed, staged
 
 # A class is valid if this share of its pages agree on it, so a few broken pages do no harm.
 AGREEMENT = 0.9
+# A template is divided into parts of about this many tokens, so that no row grows with its host.
+PART_TOKENS = 1000
 
+_PART = ["host", "parts", "part"]
 _OUTLINE = (
     "roles array<bigint>, counts array<struct<role:bigint,n:int>>, "
     "texts array<struct<role:bigint,slot:bigint,chars:int,link_chars:int>>"
@@ -37,50 +41,88 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_support: float = 0.2) -> DataFrame:
-    """One row per `host` that has a template, from the `url` and `html` of all its pages.
+def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
+    """The template of each `host` that has one, from the `url` and `html` of all its pages.
 
     Each of its `classes` has its `tokens` in order, the number of `pages` it is on, and the token
     of the enclosing class that it comes `after`, which is null for an outermost one. Each of its
     `slots` has the mean `chars` and `link_chars` that pages fill it with.
 
-    A class must be on `min_pages` and on `min_support` of the host's pages, which also keeps a
-    template within a few times the size of a page. Pages without a host or HTML are ignored, and
-    repeated rows count as separate pages.
+    A class must be on `min_pages`, however many other pages the host has, so a template covers all
+    of a host's layouts. It takes `parts` rows, which is one unless it is large. Pages without a
+    host or HTML are ignored, and repeated rows count as separate pages.
     """
-    sources = pages.select(host_of("url").alias("host"), F.col("html").alias("text")).dropna()
-    outlined = with_text_columns(sources, _OUTLINE, _outlines).drop("text")
+    outlined = with_text_columns(_sources(pages), _OUTLINE, _outlines).drop("text")
     with staged(outlined.withColumn("page", F.monotonically_increasing_id())) as outlines:
-        candidates = checkpointed(_equivalence_classes(outlines, min_pages, min_support))
-        classes = checkpointed(_valid_classes(outlines, candidates))
-        nested = classes.groupBy("host").agg(_listed("tokens", "pages", "after").alias("classes"))
-        return checkpointed(nested.join(_slots(outlines, classes), "host", "left"))
+        candidates = checkpointed(_equivalence_classes(outlines, min_pages))
+        classes = _in_parts(checkpointed(_valid_classes(outlines, candidates)))
+        nested = classes.groupBy(_PART).agg(_listed("tokens", "pages", "after").alias("classes"))
+        return checkpointed(nested.join(_slots(outlines, classes), _PART, "left").drop("part"))
 
 
-def _equivalence_classes(outlines: DataFrame, min_pages: int, min_support: float) -> DataFrame:
-    """The frequent classes' `roles` and `pages`. A vector is known by a hash of its entries."""
-    tokens = (
+def with_template_tokens(pages: DataFrame, templates: DataFrame, name: str) -> DataFrame:
+    """Add the array `name`, which has at least those tokens of the template that are on the page.
+
+    Each has its `role` and `pages`, and a slot also its `chars` and `link_chars`. A template of one
+    part goes to its pages whole. In a larger one, each page looks up its own tokens.
+    """
+    members = templates.select("host", "parts", F.inline("classes"))
+    tokens = checkpointed(
+        members.select("host", "parts", F.explode("tokens").alias("role"), "pages").join(
+            templates.select("host", F.inline("slots")), ["host", "role"], "left"
+        )
+    )
+    small, large = tokens.where(F.col("parts") == 1), tokens.where(F.col("parts") > 1)
+    listed = F.collect_set(F.struct("role", "pages", "chars", "link_chars")).alias("tokens")
+    sources = join_list(_sources(pages), large.select("host").distinct(), ["host"], "left_semi")
+    roles = with_text_columns(
+        sources.withColumn("digest", F.sha2("text", 256)), "roles array<bigint>", _distinct_roles
+    ).select("host", "digest", F.explode("roles").alias("role"))
+    found = join_list(roles, large, ["host", "role"], "inner")
+
+    host, digest, whole, own = (unused_name() for _ in range(4))
+    by_host = small.groupBy("host").agg(listed).toDF(host, whole)
+    by_page = checkpointed(found.groupBy("host", "digest").agg(listed)).toDF(host, digest, own)
+    located = pages.withColumns({host: host_of("url"), digest: F.sha2("html", 256)})
+    return (
+        join_list(join_list(located, by_page, [host, digest], "left"), by_host, [host], "left")
+        .withColumn(name, F.coalesce(own, whole, F.array()))
+        .drop(host, digest, whole, own)
+    )
+
+
+def _sources(pages: DataFrame) -> DataFrame:
+    return pages.select(host_of("url").alias("host"), F.col("html").alias("text")).dropna()
+
+
+def _equivalence_classes(outlines: DataFrame, min_pages: int) -> DataFrame:
+    """The frequent classes' `roles` and `pages`. A vector is known by a hash of its entries.
+
+    A class's tokens are all on the same pages, so one `role` of its markup tells where it occurs.
+    """
+    return (
         outlines.select("host", "page", F.inline("counts"))
         .groupBy("host", "role")
         .agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
-    )
-    return (
-        join_skewed(tokens, outlines.groupBy("host").count(), ["host"], "inner")
-        .where(F.col("pages") >= min_support * F.col("count"))
         .groupBy("host", "vector", "pages")
         .agg(F.sort_array(F.collect_list("role")).alias("roles"))
-        .where(F.exists("roles", lambda role: role % 2 == 0))
-        .select("host", "pages", F.size("roles").alias("size"), "roles")
+        .withColumn("role", F.get(_markup("roles"), 0))
+        .where(F.col("role").isNotNull())
+        .select("host", "role", "pages", F.size("roles").alias("size"), "roles")
     )
 
 
 def _valid_classes(outlines: DataFrame, candidates: DataFrame) -> DataFrame:
-    by_host = candidates.groupBy("host").agg(
-        _listed("pages", "size", "roles")["roles"].alias("classes")
+    role = F.explode(F.array_distinct(_markup("roles"))).alias("role")
+    by_page = (
+        join_list(outlines.select("host", "page", role), candidates, ["host", "role"], "inner")
+        .groupBy("page")
+        .agg(_listed("pages", "size", "roles")["roles"].alias("classes"))
     )
     sightings = (
-        join_list(outlines.select("host", "roles"), by_host, ["host"], "inner")
+        outlines.select("host", "page", "roles")
+        .join(by_page.hint("merge"), "page")
         .mapInArrow(_sightings, "host string, tokens array<bigint>, after bigint")
         .groupBy("host", "tokens")
         .agg(F.count("*").alias("agreeing"), F.mode("after", deterministic=True).alias("after"))
@@ -90,9 +132,16 @@ def _valid_classes(outlines: DataFrame, candidates: DataFrame) -> DataFrame:
     return sightings.join(candidates, ["host", "roles"]).where(agreed)
 
 
+def _in_parts(classes: DataFrame) -> DataFrame:
+    """Add how many `parts` the host's template has, and the `part` that each class is in."""
+    sizes = classes.groupBy("host").agg(F.ceil(F.sum("size") / PART_TOKENS).alias("parts"))
+    part = F.pmod(F.xxhash64("role"), F.col("parts"))
+    return join_skewed(classes, sizes, ["host"], "inner").withColumn("part", part)
+
+
 def _slots(outlines: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per host, how much text that is not the template's own each of its elements holds."""
-    tokens = classes.select("host", F.explode("tokens").alias("role"), "pages")
+    """Per part, how much text that is not the template's own each of its elements holds."""
+    tokens = classes.select(*_PART, F.explode("tokens").alias("role"), "pages")
     texts = outlines.select("host", F.inline("texts"))
     return (
         join_list(texts, tokens, ["host", "role"], "left_anti")
@@ -100,7 +149,7 @@ def _slots(outlines: DataFrame, classes: DataFrame) -> DataFrame:
         .agg(*[F.sum(name).alias(name) for name in ("chars", "link_chars")])
         .join(tokens, ["host", "role"])
         .withColumns({name: F.col(name) / F.col("pages") for name in ("chars", "link_chars")})
-        .groupBy("host")
+        .groupBy(_PART)
         .agg(_listed("role", "chars", "link_chars").alias("slots"))
     )
 
@@ -109,6 +158,14 @@ def _listed(*columns: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*columns)))
 
 
+def _markup(roles: str) -> Column:
+    return F.filter(roles, lambda role: role % 2 == 0)
+
+
+def _distinct_roles(sources: pa.Array) -> dict[str, list]:
+    return {"roles": [list(set(Page(source).roles)) for source in sources.to_pylist()]}
+
+
 def _outlines(sources: pa.Array) -> dict[str, list]:
     pages = [Page(source) for source in sources.to_pylist()]
     return {

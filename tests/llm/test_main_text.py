@@ -47,6 +47,29 @@ def test_the_template_finds_the_article_where_the_markup_gives_no_hint(spark):
     assert extracted(spark, rows) == expected
 
 
+@pytest.mark.parametrize(("layouts", "is_divided"), [(7, False), (150, True)])
+def test_every_layout_of_a_host_gets_its_template(spark, layouts, is_divided):
+    articles = [[line(n, i) for i in range(2 + n % 5)] for n in range(13 * layouts)]
+    sources = [
+        unlabelled_page(n, own).replace('class="', f'class="{"z" * (n // 13)}')
+        for n, own in enumerate(articles)
+    ]
+    table = pages(spark, [("https://a.example/", source) for source in sources])
+    templates = deduce_templates(table.where("page_id % 13 > 0"))
+    expected = [" ".join([f"Title {n}", *article]) for n, article in enumerate(articles)]
+    assert column(extract_main_text(table, templates), "text", "page_id") == expected
+    sizes = [sum(len(own.tokens) for own in part.classes) for part in templates.collect()]
+    assert (len(sizes) > 1) == is_divided and max(sizes) < 2000
+
+
+def test_copies_of_an_article_with_its_own_markup_are_not_taken_for_a_layout(spark):
+    articles = [[line(n, i) for i in range(2 + n % 5)] for n in range(30)]
+    articles += [[line("copied"), "<blockquote>Quoted.</blockquote>"]] * 5
+    rows = [(f"https://a.example/{n}", unlabelled_page(n, own)) for n, own in enumerate(articles)]
+    expected = [f"Title {n} {line('copied')} Quoted." for n in range(30, 35)]
+    assert extracted(spark, rows)[30:] == expected
+
+
 def test_classes_follow_occurrence_vectors_and_nest(spark):
     def page(n):
         records = "".join(f"<li>Price<div>{n} {i}</div></li>" for i in range(1 + n % 3))
