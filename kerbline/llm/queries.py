@@ -23,10 +23,11 @@ from kerbline.storage.scratch import checkpointed
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's toxicity, judged by the default threshold and by that of its language."""
     docs = read_documents(spark, tables)
-    to_fit, to_calibrate = toxicity.split_for_calibration(training_labels(spark, tables, "toxic"))
-    model = toxicity.train_toxicity_model(docs, to_fit)
-    scored = checkpointed(toxicity.score_toxicity(docs, model).select("doc_id", "lang", "score"))
-    return toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored, to_calibrate)).select(
+    labels = training_labels(spark, tables, "toxic")
+    columns = ["doc_id", "lang", "score", "unseen_score"]
+    scored = checkpointed(toxicity.cross_fitted_scores(docs, labels).select(*columns))
+    unseen = scored.withColumn("score", F.col("unseen_score"))
+    return toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(unseen, labels)).select(
         "doc_id",
         held_out().alias("held_out"),
         "score",

@@ -1,29 +1,28 @@
 """Toxicity scores from a convolutional classifier, and a threshold for each language.
 
 The score depends on the text alone. It is not equally reliable in all languages, so the threshold
-at which a document is flagged is calibrated for each on labels that the classifier has not seen.
+at which a document is flagged is calibrated for each, on all of its labelled documents. Those that
+the classifier was fitted on take part with the score of one that was fitted without them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm import text_cnn
-from kerbline.llm.chunks import with_text_columns
+from kerbline.llm.chunks import chunks, with_text_columns
 from kerbline.llm.columns import unused_name
 from kerbline.llm.text_cnn import TextCnn
-from kerbline.llm.training import SampleBound, labelled_sample
+from kerbline.llm.training import LabelledTexts, SampleBound, labelled_sample
 from kerbline.operators.joins import join_list
 from kerbline.storage.scratch import checkpointed
 
 DEFAULT_THRESHOLD = 0.5
 # Thresholds are multiples of one over this.
 THRESHOLD_STEPS = 50
-
-
-def split_for_calibration(labels: DataFrame, one_in: int = 8) -> tuple[DataFrame, DataFrame]:
-    """The labels to fit the classifier on, and those kept back to calibrate it."""
-    kept_back = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(one_in)) == 0
-    return labels.where(~kept_back), labels.where(kept_back)
+CALIBRATION_FOLDS = 5
 
 
 def train_toxicity_model(
@@ -45,6 +44,42 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     return with_text_columns(docs, "score double", lambda texts: {"score": model.score(texts)})
 
 
+def cross_fitted_scores(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), seed: int = 0
+) -> DataFrame:
+    """Fit as `train_toxicity_model` does, and add each text's `score` and its `unseen_score`.
+
+    The latter is the one to calibrate on, as it comes from a model that has not seen the text: it
+    is out of fold for the fitted texts and their copies, and equals `score` for all others.
+    """
+    sample = labelled_sample(docs, labels, bound)
+    key, found = unused_name(), unused_name()
+    text_hash = F.xxhash64(F.make_valid_utf8("text"))
+    fitted = _out_of_fold_scores(docs.sparkSession, sample, seed)
+    entries = checkpointed(fitted.groupBy(text_hash.alias(key)).agg(F.max("score").alias(found)))
+    return (
+        score_toxicity(docs.withColumn(key, text_hash), text_cnn.fit(sample, seed=seed))
+        .join(F.broadcast(entries), key, "left")
+        .withColumn("unseen_score", F.coalesce(found, "score"))
+        .drop(key, found)
+    )
+
+
+def _out_of_fold_scores(spark: SparkSession, sample: LabelledTexts, seed: int) -> DataFrame:
+    """Each `text` with its `score` by a model of the other folds. Equal texts share a fold."""
+
+    def score_folds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folds = sample.texts.dictionary_encode().indices.to_numpy() % CALIBRATION_FOLDS
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            others = LabelledTexts(sample.texts.filter(folds != fold), sample.labels[folds != fold])
+            model = text_cnn.fit(others, seed=seed)
+            for texts in chunks(sample.texts.filter(folds == fold)):
+                yield pa.record_batch({"text": texts, "score": model.score(texts)})
+
+    tasks = spark.range(CALIBRATION_FOLDS, numPartitions=CALIBRATION_FOLDS)
+    return tasks.mapInArrow(score_folds, "text string, score double")
+
+
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 10) -> DataFrame:
     """For each `lang`, the `threshold` with the best `f1` over all its labelled documents.
 

@@ -8,11 +8,12 @@ import pytest
 
 from kerbline.llm import quality_attention, text_cnn
 from kerbline.llm.quality_attention import KEEP_THRESHOLD, score_quality, train_quality_model
+from kerbline.llm.queries import toxicity_scores
 from kerbline.llm.toxicity import (
     calibrate_thresholds,
+    cross_fitted_scores,
     flag_toxic,
     score_toxicity,
-    split_for_calibration,
     train_toxicity_model,
 )
 from kerbline.llm.training import LabelledTexts, SampleBound, labelled_sample
@@ -140,9 +141,30 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
 
 
 def test_calibration_labels_are_not_fitted_on(spark):
-    parts = split_for_calibration(labels(spark, [0] * 99))
-    to_fit, kept_back = (set(column(part, "doc_id")) for part in parts)
-    assert kept_back and to_fit == set(range(99)) - kept_back
+    # The labels are arbitrary, so only a model that has seen a text can know its label.
+    texts, answers = [prose(seed, 30) for seed in range(200)] * 2, np.arange(400) % 2
+    docs, known, bound = documents(spark, texts), labels(spark, answers), SampleBound(rows=200)
+    seen = np.isin(texts, labelled_sample(docs, known, bound).texts.to_pylist())
+    scored = cross_fitted_scores(docs, known, bound)
+    direct, unseen = (np.array(column(scored, name)) for name in ("score", "unseen_score"))
+    assert not seen.all() and ((direct != unseen) == seen).all()
+    assert ((direct >= 0.5) == answers)[seen].mean() > 0.9
+    assert ((unseen >= 0.5) == answers)[seen].mean() < 0.7
+
+
+def test_a_language_with_few_toxic_labels_is_calibrated_on_all_of_them(spark, tmp_path):
+    # The insults are toxic only in the rare language, so they score under the default threshold.
+    rude = [sprinkled(seed, INSULTS) for seed in range(100)]
+    rows = [
+        *[(text, "rare", 1) for text in rude[:20]],
+        *[(prose(seed, lang="cc"), "rare", 0) for seed in range(20)],
+        *[(text, "common", 0) for text in rude],
+        *[(prose(seed, lang="bb"), "common", 1) for seed in range(100)],
+    ]
+    texts, langs, answers = zip(*rows)
+    documents(spark, texts, lang=langs).write.parquet(f"{tmp_path}/documents.parquet")
+    labels(spark, answers).toDF("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    assert column(toxicity_scores(spark, str(tmp_path)), "threshold")[0] < 0.5
 
 
 def test_quality_of_unseen_texts(spark, quality_model):
