@@ -5,6 +5,7 @@ random forest, trained on labelled findings, tells the secrets from those. Its t
 one SQL expression, so that a scan is a single pass with no shuffle.
 
 A finding is a candidate's `value`, the text `before` and `after` it, and its document's `path`.
+In `before`, a run of blanks is one space, so aligning a value doesn't part it from its name.
 """
 
 import re
@@ -43,19 +44,32 @@ DICTIONARY = """
 """.split()
 
 _RUN = r"[\w+/-]"
-_ASSIGNMENT = r"""["']?[ \t]{0,2}(?:=|:|:=|=>)[ \t]{0,2}["']?"""
+_SIGN = r"(?::=|=>|=|:)"
+_TO_SIGN = rf"""["']?[ \t]*+{_SIGN}"""
+_TO_VALUE = r"""[ \t]*+["']?"""
+_ASSIGNMENT = _TO_SIGN + _TO_VALUE
+# What leads from a credential word to its value. It has no greatest length, so it is matched rather
+# than looked back at. The candidate before it, such as a long name, may have taken the sign.
+_LEAD = (
+    rf"(?:(?<=\w)(?={_TO_SIGN})(?<={CREDENTIAL_WORD}){_TO_SIGN}"
+    rf"|(?<=[=:>])(?<={CREDENTIAL_WORD}{_SIGN})(?:(?<==)>)?){_TO_VALUE}"
+)
 _PLAIN_WORD = rf"(?!{ISSUER})(?:\p{{Alpha}}\p{{Lower}}++|\p{{Upper}}++)(?!{_RUN})"
-_CANDIDATE_KINDS = {
+_ENCLOSED_KINDS = {
     "private key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?s:.{0,20000}?)-----END [A-Z ]{0,40}-----",
     "password in a URL": r"(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s:/@]++(?=@)",
-    "assigned value": (
-        rf"""(?<=[=:>][ \t"']{{0,3}})(?<={CREDENTIAL_WORD}{_ASSIGNMENT})(?![=>])[^\s"',;&]{{6,}}+"""
-    ),
+}
+_ASSIGNED_KINDS = _ENCLOSED_KINDS | {"assigned value": r"""(?![=>])[^\s"',;&]{6,}+"""}
+_BARE_KINDS = _ENCLOSED_KINDS | {
     "web token": rf"(?<!{_RUN})eyJ[\w-]{{8,}}+\.[\w-]{{8,}}+\.[\w-]*+",
     "long run": rf"(?=\S{{16}})(?<!{_RUN})(?!{_PLAIN_WORD}){_RUN}{{16,}}+(?:==?(?![\w\"'=]))?",
 }
-# The two cheap tests in front rule out most positions before any of the kinds is tried.
-CANDIDATE = rf"(?<!\w)(?=\S{{6}})(?:{'|'.join(_CANDIDATE_KINDS.values())})"
+# A match is a candidate, after its lead in group 1 if it is assigned to a credential word. Cheap
+# tests in front rule out most positions before any of the kinds is tried.
+CANDIDATE = (
+    rf"({_LEAD})(?=\S{{6}})(?:{'|'.join(_ASSIGNED_KINDS.values())})"
+    rf"|(?<!\w)(?=\S{{6}})(?:{'|'.join(_BARE_KINDS.values())})"
+)
 FINDINGS = "array<struct<start:int,value:string,before:string,after:string,path:string>>"
 
 
@@ -125,7 +139,8 @@ def scan_secrets(
 
     described = F.transform(findings, lambda finding: _features(finding, forest.dictionary))
     secrets = F.filter(F.zip_with(findings, scores, span), lambda found: found.score >= threshold)
-    rewritten = F.array_join(F.transform(F.split("text", CANDIDATE), with_what_follows), "")
+    gaps = _gaps(F.col("text"), _leads(F.col("text")))
+    rewritten = F.array_join(F.transform(gaps, with_what_follows), "")
     redacted = F.when(F.array_max(scores) >= threshold, rewritten).otherwise(F.col("text"))
     return (
         docs.withColumn(findings, _candidates(or_empty(), or_empty(path)))
@@ -137,11 +152,11 @@ def scan_secrets(
 
 
 def _candidates(text: Column, path: Column) -> Column:
-    """The findings of a text. Splitting by the same pattern gives the gaps between them."""
+    """The findings of a text."""
 
     def findings(values: Column, gaps: Column) -> Column:
         def finding(end: Column, i: Column) -> Column:
-            before = F.substring(gaps[i], -CONTEXT_CHARS, CONTEXT_CHARS)
+            before = F.regexp_replace(gaps[i], r"[ \t]{2,}+|\t", " ")
             # What announces a value may be a candidate itself, such as a long variable name.
             earlier = F.concat_ws("", F.get(values, i - 1), before)
             return F.struct(
@@ -155,14 +170,27 @@ def _candidates(text: Column, path: Column) -> Column:
         lengths = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(let(lengths, _running_totals), finding).cast(FINDINGS)
 
+    def without_leads(matches: Column, leads: Column) -> Column:
+        values = F.zip_with(matches, leads, lambda match, lead: F.substr(match, F.length(lead) + 1))
+        return let(values, lambda own: let(_gaps(text, leads), lambda gaps: findings(own, gaps)))
+
     return let(
         F.regexp_extract_all(text, F.lit(CANDIDATE), 0),
-        lambda values: F.when(
-            F.size(values) > 0, let(F.split(text, CANDIDATE), lambda gaps: findings(values, gaps))
+        lambda matches: F.when(
+            F.size(matches) > 0, let(_leads(text), lambda leads: without_leads(matches, leads))
         ).otherwise(F.array()),
     )
 
 
+def _leads(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(CANDIDATE), 1)
+
+
+def _gaps(text: Column, leads: Column) -> Column:
+    """The text around the candidates: what splitting by their pattern leaves, and their `leads`."""
+    return F.zip_with(F.split(text, CANDIDATE), leads, lambda gap, lead: F.concat_ws("", gap, lead))
+
+
 def _running_totals(values: Column) -> Column:
     """Prefix sums in a logarithmic number of passes; appending one by one would be quadratic."""
 

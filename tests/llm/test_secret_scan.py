@@ -46,6 +46,26 @@ def test_secrets_are_located_and_blanked_out(spark, forest):
         assert row.redacted == start + REDACTED + after + "end"
 
 
+def test_aligned_settings_are_judged_like_plain_ones(spark, forest):
+    # Made-up INI, YAML, Terraform, PHP and Go lines; `~` stands for the blanks that align them.
+    settings = [
+        ("[db]\npassword~=~{}\n", drawn(MIXED, 12)),
+        ("db:\n  password:~{}\n", drawn(MIXED, 12)),
+        ('  api_token~= "{}"\n', drawn(HEX, 40)),
+        ("'secret'~=>~'{}',", drawn(MIXED, 24)),
+        ('token~:=~"{}"', drawn(HEX, 32)),
+        ("service_secret_access_key=~{}", drawn(MIXED, 40)),
+    ]
+    runs = [" ", "   ", "\t \t\t", " " * 100_000]
+    lines = [(line.replace("~", run), value) for line, value in settings for run in runs]
+    docs = documents(spark, [line.format(value) for line, value in lines])
+    rows = scan_secrets(docs, forest).orderBy("doc_id").collect()
+    for number, (row, (line, value)) in enumerate(zip(rows, lines)):
+        plain = rows[number - number % len(runs)].secrets[-1]
+        assert row.secrets == [(line.index("{}"), len(value), plain.score)]
+        assert row.redacted == line.format(REDACTED)
+
+
 def test_look_alikes_are_candidates_that_the_forest_clears(spark, forest):
     texts = [
         f"fixed in commit {drawn(HEX, 40)} yesterday",
