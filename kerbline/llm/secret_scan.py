@@ -55,8 +55,20 @@ _LEAD = (
     rf"|(?<=[=:>])(?<={CREDENTIAL_WORD}{_SIGN})(?:(?<==)>)?){_TO_VALUE}"
 )
 _PLAIN_WORD = rf"(?!{ISSUER})(?:\p{{Alpha}}\p{{Lower}}++|\p{{Upper}}++)(?!{_RUN})"
+_KEY_HEADER = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY"
+# The search for an END line stops at the next BEGIN, so many headers don't make it quadratic.
+_TO_KEY_END = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,40}-----"
+# A line of a key that is cut off, which may be quoted, commented out or escaped in a string. A
+# short run counts only if it fills the very next line, which spares the prose after the key.
+_ARMOUR_LINE = (
+    r"""(?:[\s"'>#*,]|\\++[rn]?|[+/]++(?=[\s"']))*+"""
+    r"(?:(?:Proc-Type|DEK-Info): *+[\w,-]++|(?:Version|Comment|Hash|Charset):[^\r\n\\]*+"
+    r"|(?:[\p{Alnum}+/=]|\\/){16,}+)"
+    r"""|[ \t]*+(?:\r?\n|(?:\\++r)?\\++n)[ \t>#*]*+[\p{Alnum}+/=]++"""
+    r"""(?=[ \t]*+(?:[\r\n"\\<\[`…]|'(?!\w)|\.\.\.|\z))"""
+)
 _ENCLOSED_KINDS = {
-    "private key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?s:.{0,20000}?)-----END [A-Z ]{0,40}-----",
+    "private key": rf"{_KEY_HEADER}(?:{_TO_KEY_END}|(?: BLOCK)?-----(?:{_ARMOUR_LINE})++)",
     "password in a URL": r"(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s:/@]++(?=@)",
 }
 _ASSIGNED_KINDS = _ENCLOSED_KINDS | {"assigned value": r"""(?![=>])[^\s"',;&]{6,}+"""}

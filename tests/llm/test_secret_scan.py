@@ -66,6 +66,31 @@ def test_aligned_settings_are_judged_like_plain_ones(spark, forest):
         assert row.redacted == line.format(REDACTED)
 
 
+def test_private_keys_are_blanked_out_however_long_and_when_cut_off(spark, forest):
+    # Made-up keys, most of them cut off on purpose.
+    def key(lines, header="-----BEGIN RSA PRIVATE KEY-----"):
+        return "\n".join([header, *(drawn(MIXED + "+/", 64) for _ in range(lines))])
+
+    end = "\n-----END RSA PRIVATE KEY-----"
+    encrypted = f"{key(0)}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{drawn(HEX, 32)}\n"
+    cases = [
+        ("{}\nand so on", [key(400) + end]),
+        ("{}", [key(5000) + end]),
+        ("{}", [key(5000)]),
+        ("{} and so on", [key(1)]),
+        ("{}\nThat's all of it.", [key(9) + "\nQx7"]),
+        ("{}\r\n\r\nThanks", [key(9, encrypted).replace("\n", "\r\n")]),
+        ("{}", [key(400, "-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1 a\n") + "\n=Qx7a"]),
+        ('"private_key":    "{}", "next": 1', [key(9).replace("\n", "\\n")]),
+        ("> {}\n> and so on", [key(9).replace("\n", "\n> ")]),
+        ("{}\nand then this one:\n{}", [key(3), key(9) + end]),
+        (f"{key(0)} begins a key. " * 10_000, []),
+    ]
+    docs = documents(spark, [text.format(*keys) for text, keys in cases])
+    for redacted, (text, _) in zip(column(scan_secrets(docs, forest), "redacted"), cases):
+        assert redacted == text.replace("{}", REDACTED)
+
+
 def test_look_alikes_are_candidates_that_the_forest_clears(spark, forest):
     texts = [
         f"fixed in commit {drawn(HEX, 40)} yesterday",
