@@ -1,21 +1,38 @@
-"""Following rides from pickup to drop-off on the live feed, by joins over an interval of time.
+"""Following rides from pickup to drop-off on the live feed.
 
-Each join key includes a slot of time, so an id that is reused endlessly is spread over many tasks
-and only meets events of about its own time.
+Events are grouped by a slot of time and a shard of the ride ids, so an id that is reused endlessly
+is spread over many tasks and only meets events of about its own time. A group's waiting events are
+one entry of Spark's state, because an entry for each event costs far more than matching it does.
+Raise `shards` where a slot has tens of millions of events; a checkpoint needs the same number on
+every run.
 """
 
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbline.functions.clock import floor_to, interval, millis
+from kerbline.operators.batches import TABLE_ROWS
 from kerbline.operators.lateness import FILE_DISORDER, MAX_DELAY, RESEND_PERIOD, arrived_before
 from kerbline.operators.rides import usable
 from kerbline.streaming.event_time import timed, with_clock
 from kerbline.streaming.replay import replay_feed
 
 LONGEST_RIDE = timedelta(hours=2)
+RIDE_SHARDS = 32
+
+# A drop-off ends its ride's pickups from `earliest_ms` to its own `event_ms`, inclusive.
+_EVENT = ["ride_id", "is_start", "event_ms", "earliest_ms"]
+# The shard of the pickups without a ride id, which no drop-off is sent to.
+_NO_RIDE = -1
+
+# From a group's pickups and drop-offs to rows of `ride_id`, `start_ms` and `end_ms`.
+_Report = Callable[[pd.DataFrame, pd.DataFrame], Iterator[pd.DataFrame]]
 
 
 def live_trips(
@@ -23,6 +40,7 @@ def live_trips(
     longest: timedelta = LONGEST_RIDE,
     period: timedelta = RESEND_PERIOD,
     disorder: timedelta = FILE_DISORDER,
+    shards: int = RIDE_SHARDS,
 ) -> DataFrame:
     """Each pickup with its ride's drop-offs up to `longest` later, whichever came first.
 
@@ -31,8 +49,7 @@ def live_trips(
     """
     wait = period + disorder
     events = usable(with_clock(feed, wait)).where(arrived_before(F.col("event_time"), period))
-    end_time = F.timestamp_millis(F.unix_millis("event_time"))
-    trips = _matched(events, end_time, longest, wait, "inner")
+    trips = _matched(events, F.unix_millis("event_time"), longest, wait, shards, _new_trips)
     return trips.withColumn("duration_ms", F.col("end_ms") - F.col("start_ms"))
 
 
@@ -51,13 +68,13 @@ def live_overdue_rides(
     )
     first_met = F.timestamp_millis(F.greatest(event_ms, first_open_deadline_ms))
     return (
-        _matched(events, first_met, longest, delay, "left_outer")
+        _joined(events, first_met, longest, delay, "left_outer")
         .where(F.col("end_ms").isNull())
         .select("ride_id", "start_ms", (F.col("start_ms") + millis(longest)).alias("deadline_ms"))
     )
 
 
-def _matched(
+def _joined(
     events: DataFrame, first_met: Column, longest: timedelta, delay: timedelta, how: str
 ) -> DataFrame:
     """Join the different pickups with the different drop-offs that meet their deadlines.
@@ -93,6 +110,128 @@ def _matched(
     return pickups.join(dropoffs, conditions, how).select("ride_id", start, end)
 
 
+def _matched(
+    events: DataFrame,
+    first_met_ms: Column,
+    longest: timedelta,
+    delay: timedelta,
+    shards: int,
+    report: _Report,
+) -> DataFrame:
+    """What `report` makes of each group's different pickups and drop-offs, batch by batch.
+
+    `first_met_ms` is the earliest deadline that a drop-off meets. An event `is_new` in the batch
+    that first brings it. It `is_due`, and then forgotten, once the watermark is `longest` past it.
+    """
+    longest_ms = millis(longest)
+
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_EVENT))
+        arrived = [] if state.hasTimedOut else [part[_EVENT].to_numpy("<i8") for part in parts]
+        rows = pd.DataFrame(np.concatenate([known, *arrived]), columns=_EVENT).drop_duplicates()
+        due_ms = rows["event_ms"].to_numpy() + longest_ms
+        is_due = due_ms <= state.getCurrentWatermarkMs()
+        if is_due.all():
+            state.remove()
+        else:
+            state.update((rows.to_numpy("<i8")[~is_due].tobytes(),))
+            state.setTimeoutTimestamp(max(int(due_ms[~is_due].min()) - 1, 1))
+        rows = rows.assign(is_new=rows.index >= len(known), is_due=is_due)
+        is_pickup = rows["is_start"].to_numpy(bool)
+        for found in report(rows[is_pickup], rows[~is_pickup]):
+            yield found.assign(shard=key[1])
+
+    schema = "ride_id bigint, start_ms bigint, end_ms bigint, shard bigint"
+    ride_id = F.when(F.col("shard") != _NO_RIDE, F.col("ride_id"))
+    return (
+        _in_groups(events, first_met_ms, longest_ms, delay, shards)
+        .groupBy("slot", "shard")
+        .applyInPandasWithState(
+            update, schema, "events binary", "append", GroupStateTimeout.EventTimeTimeout
+        )
+        .select(ride_id.alias("ride_id"), "start_ms", "end_ms")
+    )
+
+
+def _in_groups(
+    events: DataFrame, first_met_ms: Column, longest_ms: int, delay: timedelta, shards: int
+) -> DataFrame:
+    """Each pickup in its own `slot` and `shard`, and each drop-off in all that it may end one in.
+
+    Spark leaves out, and counts, the rows whose `late_at_us` the watermark had already reached.
+    """
+    event_ms, is_start = F.unix_millis("event_time"), F.col("is_start")
+    has_id = F.col("ride_id").isNotNull()
+    earliest_ms = F.when(is_start, event_ms).otherwise(first_met_ms - longest_ms)
+    late_at_us = F.when(is_start, (event_ms + longest_ms) * 1000).otherwise(first_met_ms * 1000 - 1)
+    first, last = (floor_to(time_ms, 4 * longest_ms) for time_ms in (earliest_ms, event_ms))
+    slots = F.when(first == last, F.array(last)).otherwise(F.array(first, last))
+    shard = F.when(has_id, F.pmod(F.xxhash64("ride_id"), F.lit(shards))).otherwise(_NO_RIDE)
+    return events.where(is_start | has_id).select(
+        F.explode(slots).alias("slot"),
+        shard.alias("shard"),
+        # A null would turn the ids into floats in pandas.
+        F.coalesce("ride_id", F.lit(0)).alias("ride_id"),
+        is_start,
+        event_ms.alias("event_ms"),
+        earliest_ms.alias("earliest_ms"),
+        timed(late_at_us, "late_at_us", delay),
+    )
+
+
+def _new_trips(pickups: pd.DataFrame, dropoffs: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The pairs of which at least one event is new."""
+    yield from _pairs(pickups, dropoffs[dropoffs["is_new"]])
+    yield from _pairs(pickups[pickups["is_new"]], dropoffs[~dropoffs["is_new"]])
+
+
+def _pairs(pickups: pd.DataFrame, dropoffs: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Each drop-off with every pickup that it ends, in pieces, as a reused id has very many."""
+    if pickups.empty or dropoffs.empty:
+        return
+    ordered, begins, stops = _ended_ranges(pickups, dropoffs)
+    totals = np.cumsum(stops - begins)
+    for first in range(0, totals[-1], TABLE_ROWS):
+        pair = np.arange(first, min(first + TABLE_ROWS, totals[-1]))
+        dropoff = np.searchsorted(totals, pair, side="right")
+        pickup = stops[dropoff] - (totals[dropoff] - pair)
+        yield _trip_rows(ordered.take(pickup), dropoffs["event_ms"].to_numpy()[dropoff])
+
+
+def _unended_pickups(pickups: pd.DataFrame, dropoffs: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The due pickups that lie in no drop-off's range, found without forming any pair."""
+    due = pickups[pickups["is_due"]]
+    if due.empty:
+        return
+    ordered, begins, stops = _ended_ranges(due, dropoffs)
+    opened, closed = (np.bincount(edge, minlength=len(due) + 1) for edge in (begins, stops))
+    yield _trip_rows(ordered[np.cumsum(opened - closed)[:-1] == 0], None)
+
+
+def _ended_ranges(
+    pickups: pd.DataFrame, dropoffs: pd.DataFrame
+) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The pickups ordered by ride and time, and where those that each drop-off ends begin and stop.
+
+    The rides' spans of time are laid end to end on one axis, so one search serves all rides.
+    """
+    rides, _ = pd.factorize(np.concatenate([pickups["ride_id"], dropoffs["ride_id"]]))
+    start_ms = pickups["event_ms"].to_numpy()
+    origin, span = start_ms.min(), np.ptp(start_ms) + 1
+    axis = rides[: len(pickups)] * span + (start_ms - origin)
+    order = np.argsort(axis)
+    begins, stops = (
+        np.searchsorted(axis[order], rides[len(pickups) :] * span + (edge - origin).clip(0, span))
+        for edge in (dropoffs["earliest_ms"].to_numpy(), dropoffs["event_ms"].to_numpy() + 1)
+    )
+    return pickups.take(order), begins, stops
+
+
+def _trip_rows(pickups: pd.DataFrame, end_ms: np.ndarray | None) -> pd.DataFrame:
+    ride_id, start_ms = pickups["ride_id"].to_numpy(), pickups["event_ms"].to_numpy()
+    return pd.DataFrame({"ride_id": ride_id, "start_ms": start_ms, "end_ms": end_ms})
+
+
 def stream_ride_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The finished trips that the live job emits over the stored feed."""
     replay = replay_feed(spark, tables, "ride_id")

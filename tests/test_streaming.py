@@ -6,6 +6,7 @@ import itertools
 import os
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,14 @@ def tick(time):
     return event(time, OUT_OF_TOWN, is_start=None, ride_id=-1)
 
 
+def state_writes(live, rows):
+    """Feed `rows` to a job, and count the entries of state that it writes for them."""
+    add_file(live.folder / "in", rows)
+    stream = live.start(watch_table(live.spark, str(live.folder / "in"), live.table), live.target)
+    stream.awaitTermination()
+    return sum(s.numRowsUpdated for batch in stream.recentProgress for s in batch.stateOperators)
+
+
 def line(text, minutes=0):
     return {"value": text, "arrival_time": at(minutes)}
 
@@ -264,7 +273,27 @@ def test_events_are_remembered_as_long_as_they_can_be_matched_and_no_longer(job)
     live.feed(event(at(120), is_start=False, arrival=at(179, 59)))
     live.feed(event(at(1000), ride_id=3))
     assert live.appended("ride_id", "duration_ms") == [(1, 7_200_000)]
-    assert rows_of(live.state(joinSide="left"), "value.ride_id") == [(3,)]
+    kept = b"".join(events for (events,) in rows_of(live.state(), "value.groupState.events"))
+    assert np.frombuffer(kept, "<i8").tolist() == [3, True, ms(1000), ms(1000)]
+
+
+def test_trips_take_no_entry_of_state_for_each_event(job):
+    live = job(appending(trips.live_trips))
+    ids = range(2**60, 2**60 + 1000)
+    rows = [row for n in ids for row in ride(n, MIDTOWN, MIDTOWN, at(180), 60)]
+    assert state_writes(live, rows) <= 32
+    assert live.appended() == [(n, ms(180), ms(181), 60_000) for n in ids]
+
+
+def test_a_reused_ride_id_gives_every_pair_once_across_batches_and_slots(job):
+    starts, ends = range(0, 1400, 2), range(600, 9000, 7)
+    pickups = [event(at(460, second)) for second in starts]
+    dropoffs = [event(at(460, second), is_start=False) for second in ends]
+    live = job(appending(trips.live_trips))
+    live.feed(*pickups[::20], *dropoffs[:100], *ride(None, MIDTOWN, MIDTOWN, at(460), 60))
+    live.feed(*pickups, *dropoffs)
+    pairs = [(ms(460, a), ms(460, b)) for a in starts for b in ends if 0 <= b - a <= 7200]
+    assert live.appended("start_ms", "end_ms") == pairs
 
 
 def test_an_alert_falls_a_minute_after_the_deadline(job):
