@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.city import NEW_YORK, City
@@ -66,23 +66,52 @@ def live_free_taxis(
     windows: Windows = SLIDING_QUARTER_HOUR,
     delay: timedelta = MAX_DELAY,
     city: City = NEW_YORK,
+    shards: int = 32,
 ) -> DataFrame:
     """Per cell, the taxis whose last event in a window was a drop-off there, as the window closes.
 
     Of a taxi's simultaneous events a pickup counts as the last, and then the greatest cell.
+
+    A taxi has few events in a window, so an entry of Spark's state for each would cost more than it
+    saves. A window's events, and then its cells, are kept in `shards` entries instead. Raise the
+    number where a window has millions of events; a checkpoint needs the same number on every run.
     """
     events = located(with_clock(feed, delay), city).where(F.col("taxi_id").isNotNull())
+    event = F.struct("taxi_id", F.unix_micros("event_time"), "is_start", "cell_id")
+    fleets = _sorted_shards(in_open_windows(events, windows, delay), "taxi_id", event, shards)
+
+    def frees_taxi(item: Column, at: Column) -> Column:
+        is_last = ~item["taxi_id"].eqNullSafe(F.get("items", at + 1)["taxi_id"])
+        return ~item["is_start"] & item["cell_id"].isNotNull() & is_last
+
+    cell_ids = F.filter("items", frees_taxi)["cell_id"]
+    freed = fleets.select("window", F.explode(cell_ids).alias("cell_id"))
+    cells = _sorted_shards(freed, "cell_id", F.col("cell_id"), shards)
+    # A cell has as many free taxis as its run in the sorted list is long.
+    edges = F.filter(
+        F.sequence(F.lit(0), F.size("items")),
+        lambda at: ~F.get("items", at).eqNullSafe(F.get("items", at - 1)),
+    )
+    counts = F.transform(
+        F.slice("edges", 2, F.size("edges")),
+        lambda stop, at: F.struct(
+            F.get("items", stop - 1).alias("cell_id"),
+            (stop - F.get("edges", at)).cast("bigint").alias("taxi_count"),
+        ),
+    )
     return (
-        in_open_windows(events, windows, delay)
-        .groupBy("window", "taxi_id")
-        .agg(F.max(F.struct(F.unix_micros("event_time"), "is_start", "cell_id")).alias("last"))
-        .where(~F.col("last.is_start") & F.col("last.cell_id").isNotNull())
-        .groupBy("window", F.col("last.cell_id").alias("cell_id"))
-        .agg(F.count("*").alias("taxi_count"))
-        .select("cell_id", F.unix_millis("window.end").alias("window_end_ms"), "taxi_count")
+        cells.withColumn("edges", edges)
+        .select(F.unix_millis("window.end").alias("window_end_ms"), F.inline(counts))
+        .select("cell_id", "window_end_ms", "taxi_count")
     )
 
 
+def _sorted_shards(rows: DataFrame, key: str, item: Column, shards: int) -> DataFrame:
+    """The sorted `items` of each `window` and shard of `key`, emitted as the window closes."""
+    shard = F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard")
+    return rows.groupBy("window", shard).agg(F.sort_array(F.collect_list(item)).alias("items"))
+
+
 def stream_free_taxis(spark: SparkSession, tables: str) -> DataFrame:
     """Where taxis have just become free, as reported live over the stored feed."""
     replay = replay_feed(spark, tables, "taxi_id", *COORDINATES)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.cluster import core_count
 from kerbline.operators.running import BLOCK, with_block
-from kerbline.sinks.streams import StreamTarget
+from kerbline.sinks.streams import STATE_CHANGELOG, StreamTarget
 from kerbline.sources.feeds import file_stream
 from kerbline.sources.tables import read_events, read_text_table
 from kerbline.storage.scratch import scratch_folder
@@ -69,7 +69,8 @@ class Replay:
 
     def _run(self, start: Start) -> None:
         rows, cores = self._row_count, core_count(self._spark)
-        span_count = max(self._min_batches, rows // (BATCH_ROWS_PER_CORE * cores))
+        full_spans = rows // (BATCH_ROWS_PER_CORE * cores)
+        span_count = max(self._min_batches, full_spans)
         spans = with_block(self._history, [F.unix_micros(self._arrival)], span_count, rows)
         if span_count > MAX_UNSHUFFLED_BATCHES:
             spans = spans.hint("rebalance", BLOCK)
@@ -79,13 +80,19 @@ class Replay:
 
         numbers = sorted(int(name.partition("=")[2]) for name in waiting.names()) or [0]
         checkpoint = f"{self._folder}/checkpoint"
+        # Each restart would apply the logged changes of all earlier spans again. Where the spans
+        # are large, saving and loading the state whole costs less.
+        logged = self._spark.conf.get(STATE_CHANGELOG, "false" if full_spans else "true")
         for number in numbers:
             span = waiting / f"{BLOCK}={number}"
             if span.exists():
                 span.move_to(self._inbox / str(number))
             # What a span closes is emitted with the next, so only the last needs an extra batch.
             closing = str(number == numbers[-1])
-            settings = {"spark.sql.streaming.noDataMicroBatches.enabled": closing}
+            settings = {
+                "spark.sql.streaming.noDataMicroBatches.enabled": closing,
+                STATE_CHANGELOG: logged,
+            }
             start(StreamTarget(str(self._output), checkpoint, settings=settings)).awaitTermination()
         self._inbox.discard()
 

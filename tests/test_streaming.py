@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.cluster import core_count
 from kerbline.operators.lateness import MAX_DELAY
 from kerbline.operators.user_logic import reduce_windows
 from kerbline.operators.windows import HOURLY, SLIDING_QUARTER_HOUR
@@ -17,6 +18,7 @@ from kerbline.plans.feed.ingest import loaded_events, quarantined_lines
 from kerbline.sinks.streams import DEFAULT_SETTINGS, STATE_STORE, StreamTarget, follow
 from kerbline.sources.feeds import watch_table, watch_text
 from kerbline.sources.ride_files import watch_ride_files
+from kerbline.storage.paths import SharedPath
 from kerbline.storage.table import Table
 from kerbline.streaming import airport, cleansing, closed_windows, popularity, trips, words
 from kerbline.streaming.duration_learning import start_learning_durations
@@ -231,6 +233,16 @@ def test_the_board_is_revised_by_late_events_for_three_hours(job):
     assert live.stored("terminal", "ride_count") == [("TERMINAL_1", 2)]
 
 
+def test_free_taxis_take_no_entry_of_state_for_each_taxi_or_cell(job):
+    live = job(appending(popularity.live_free_taxis))
+    dropoffs = [event(at(1), n % 500, is_start=False, taxi_id=n) for n in range(1000)]
+    pickups = [event(at(6), taxi_id=n) for n in range(500)]
+    assert state_writes(live, dropoffs) <= 3 * 32
+    assert state_writes(live, [*dropoffs, *pickups, tick(at(99))]) <= (4 + 3) * 32
+    counts = {ms(5): 2, ms(10): 1, ms(15): 1}
+    assert live.appended() == [(cell, *count) for cell in range(500) for count in counts.items()]
+
+
 def test_a_session_spans_restarts_and_gaps_of_exactly_five_minutes(job):
     live = job(appending(popularity.live_pickup_sessions))
     live.feed(event(at(0)))
@@ -391,6 +403,21 @@ def test_a_long_replay_delivers_every_row_once_in_order_of_arrival(spark):
     assert sorted(ride_id for batch in seen for _, ride_id in batch) == list(range(200))
 
 
+def test_a_large_replay_restarts_without_a_log_of_all_earlier_spans(spark, monkeypatch):
+    monkeypatch.setattr("kerbline.streaming.replay.BATCH_ROWS_PER_CORE", 1)
+    rows = [event(at(n), ride_id=n % 2) for n in range(3 * core_count(spark))]
+    replay = replay_events(frame(spark, rows))
+    states = []
+
+    def start(target):
+        states.append(SharedPath(spark, target.checkpoint) / "state/0/0")
+        return target.append_analysis(replay.stream.select("ride_id").distinct(), lambda ids: ids)
+
+    assert rows_of(replay.batches(start, "ride_id bigint")) == [(0,), (1,)]
+    assert states[-1].has_match("3.zip")
+    assert not states[-1].has_match("*.changelog")
+
+
 def test_cleansing_takes_each_file_once(spark, tmp_path):
     target = StreamTarget(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     for number in (1, 2):
