@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kerbline.functions.clock import floor_to, interval, millis
+from kerbline.functions.clock import floor_to, millis
 from kerbline.operators.batches import TABLE_ROWS
 from kerbline.operators.lateness import FILE_DISORDER, MAX_DELAY, RESEND_PERIOD, arrived_before
 from kerbline.operators.rides import usable
@@ -54,7 +54,10 @@ def live_trips(
 
 
 def live_overdue_rides(
-    feed: DataFrame, longest: timedelta = LONGEST_RIDE, delay: timedelta = MAX_DELAY
+    feed: DataFrame,
+    longest: timedelta = LONGEST_RIDE,
+    delay: timedelta = MAX_DELAY,
+    shards: int = RIDE_SHARDS,
 ) -> DataFrame:
     """An alert for each pickup without a drop-off by its deadline, `longest` after it.
 
@@ -66,48 +69,10 @@ def live_overdue_rides(
     events = usable(with_clock(feed, delay)).where(
         event_ms + millis(longest) >= first_open_deadline_ms
     )
-    first_met = F.timestamp_millis(F.greatest(event_ms, first_open_deadline_ms))
-    return (
-        _joined(events, first_met, longest, delay, "left_outer")
-        .where(F.col("end_ms").isNull())
-        .select("ride_id", "start_ms", (F.col("start_ms") + millis(longest)).alias("deadline_ms"))
-    )
-
-
-def _joined(
-    events: DataFrame, first_met: Column, longest: timedelta, delay: timedelta, how: str
-) -> DataFrame:
-    """Join the different pickups with the different drop-offs that meet their deadlines.
-
-    `first_met` is the earliest deadline that a drop-off meets. From the join's two bounds Spark
-    works out that a pickup can be forgotten when the watermark reaches its deadline.
-    """
-    event_ms, longest_ms = F.unix_millis("event_time"), millis(longest)
-    slot_ms = 4 * longest_ms
-    deadline = timed(F.timestamp_millis(event_ms + longest_ms), "deadline", delay)
-    just_before = timed(F.timestamp_micros(F.unix_micros(first_met) - 1), "meets_after", delay)
-    start, end = F.col("start_ms"), F.col("end_ms")
-    slots = F.array_distinct(F.array(*[floor_to(end - x, slot_ms) for x in (0, longest_ms)]))
-    pickups = (
-        events.where(F.col("is_start"))
-        .select("ride_id", event_ms.alias("start_ms"), deadline)
-        .distinct()
-    )
-    dropoffs = (
-        events.where(~F.col("is_start"))
-        .select(F.col("ride_id").alias("ended_id"), event_ms.alias("end_ms"), just_before)
-        .distinct()
-        .withColumn("slot", F.explode(slots))
+    first_met_ms = F.greatest(event_ms, first_open_deadline_ms)
+    return _matched(events, first_met_ms, longest, delay, shards, _unended_pickups).select(
+        "ride_id", "start_ms", (F.col("start_ms") + millis(longest)).alias("deadline_ms")
     )
-    reach = F.expr(f"INTERVAL {interval(longest + timedelta(milliseconds=1))}")
-    conditions = [
-        F.col("ride_id") == F.col("ended_id"),
-        F.col("slot") == floor_to(start, slot_ms),
-        start <= end,
-        F.col("deadline") > F.col("meets_after"),
-        F.col("deadline") < F.col("meets_after") + reach,
-    ]
-    return pickups.join(dropoffs, conditions, how).select("ride_id", start, end)
 
 
 def _matched(

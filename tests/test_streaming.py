@@ -323,6 +323,22 @@ def test_an_alert_falls_a_minute_after_the_deadline(job):
     assert alerts == [(n, ms(0), ms(120)) for n in (2, 3, 4)]
 
 
+def test_alerts_take_no_entry_of_state_for_each_event(job):
+    live = job(appending(trips.live_overdue_rides))
+    rows = [row for n in range(1000) for row in ride(n, MIDTOWN, MIDTOWN, at(180), 7200 + n % 2)]
+    assert state_writes(live, [*rows, tick(at(999))]) <= 32
+    assert live.appended() == [(n, ms(180), ms(300)) for n in range(1, 1000, 2)]
+
+
+def test_a_pickup_without_an_id_alerts_once_and_its_stale_copy_is_reported(job, caplog):
+    live = job(appending(trips.live_overdue_rides))
+    rows = [row for n in (None, 0) for row in ride(n, MIDTOWN, MIDTOWN, at(0), 60)]
+    live.feed(*rows, tick(at(999)))
+    live.feed(rows[0])
+    assert live.appended() == [(None, ms(0), ms(120))]
+    assert "left out 1 rows behind the watermark" in caplog.text
+
+
 def test_running_totals_continue_after_a_restart(job, monkeypatch):
     monkeypatch.setattr(words, "PIECE_ROWS", 2)
     live = job(words.start_running_word_count, "text_lines")
