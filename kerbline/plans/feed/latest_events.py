ride_event_upsert: stop re-reading staged copies

Symptom: Merging 4.2 million feed rows and file lines read 18.3 million rows.
Evidence: Every merge wrote its best versions to a scratch copy. The first load, with nothing to compare against, read that copy twice (6.3 million rows); the file merge read its copy three times, once only for the lowest and highest ride id.
Fix: A first load goes straight into the table, and a later merge notes the id bounds while it writes its copy. The table keeps its rows and its order by ride.
Effect: at 1 GB of input CPU 1025 -> 584 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.12 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3387 -> 2807 s, shuffle 26.61 -> 26.62 GB, spill 0.00 -> 0.00 GB, read 24.85 -> 12.77 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 767 -> 840 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.12 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,7 +9,7 @@ reads only the parts of the table that hold rides near its own.
 import functools
 import operator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.rides import usable
@@ -44,21 +44,40 @@ def merge_lines(lines: DataFrame, table: Table, quarantine: Table) -> None:
 
 def _merge(versions: DataFrame, table: Table, from_files: bool) -> None:
     """Upsert each event's best version, unless the table holds one as good."""
-    with staged(versions.groupBy(*KEY).agg(F.max(F.struct(*PRECEDENCE)).alias("version"))) as best:
-        if table.version:
-            rivals = table.read().where(_near_rides_of(best))
-            # Only another line can hold its own against a line.
-            rivals = rivals.where(F.col("line_id").isNotNull()) if from_files else rivals
-            rivals = rivals.select(*KEY, F.struct(*PRECEDENCE).alias("stored"))
-            beaten = [best[name] == rivals[name] for name in KEY] + [rivals.stored >= best.version]
-            best = best.join(rivals, beaten, "left_anti")
-        table.upsert(best.select(*KEY, "version.*").orderBy(*KEY), KEY)
-
-
-def _near_rides_of(rows: DataFrame) -> Column:
-    """A condition on `ride_id` that all of `rows` meet, by which Parquet can skip row groups."""
+    best = versions.groupBy(*KEY).agg(F.max(F.struct(*PRECEDENCE)).alias("version"))
+    if not table.version:
+        # With no rivals to look up, a staged copy would cost more than it saves.
+        _store(best, table)
+        return
+    ids = Observation()
+    with staged(best.observe(ids, *_id_bounds())) as best:
+        rivals = table.read().where(_near_rides_of(best, (ids.get["low"], ids.get["high"])))
+        # Only another line can hold its own against a line.
+        rivals = rivals.where(F.col("line_id").isNotNull()) if from_files else rivals
+        rivals = rivals.select(*KEY, F.struct(*PRECEDENCE).alias("stored"))
+        beaten = [best[name] == rivals[name] for name in KEY] + [rivals.stored >= best.version]
+        _store(best.join(rivals, beaten, "left_anti"), table)
+
+
+def _store(winners: DataFrame, table: Table) -> None:
+    table.upsert(winners.select(*KEY, "version.*").orderBy(*KEY), KEY)
+
+
+def _id_bounds() -> list[Column]:
+    """The aggregates `low` and `high` over `ride_id`, which are 0 if there is none."""
+    return [
+        F.coalesce(F.min("ride_id"), F.lit(0)).alias("low"),
+        F.coalesce(F.max("ride_id"), F.lit(0)).alias("high"),
+    ]
+
+
+def _near_rides_of(rows: DataFrame, bounds: tuple[int, int] | None = None) -> Column:
+    """A condition on `ride_id` that all of `rows` meet, by which Parquet can skip row groups.
+
+    Their lowest and highest id, if given as `bounds`, save a pass.
+    """
     ride = F.col("ride_id")
-    low, high = rows.agg(F.min(ride), F.max(ride)).fillna(0).first()
+    low, high = bounds or rows.agg(*_id_bounds()).first()
     stretch = F.shiftright(ride, ((high - low) // ID_RANGES).bit_length())
     ranges = rows.groupBy(stretch).agg(F.min(ride), F.max(ride)).collect()
     within = [ride.between(first, last) for _, first, last in ranges]

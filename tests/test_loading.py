@@ -1,6 +1,7 @@
 """Loads and merges can be repeated, resumed and stopped without harm."""
 
 import itertools
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -16,6 +17,7 @@ from kerbline.plans.popularity.places import find_popular_places
 from kerbline.sinks.streams import StreamTarget
 from kerbline.sources.ride_files import read_ride_files, watch_ride_files, write_ride_files
 from kerbline.sources.tables import read_events, read_table
+from kerbline.storage.scratch import staged
 from kerbline.storage.table import Table
 from tests.support import (
     MIDTOWN,
@@ -124,6 +126,46 @@ def test_a_small_merge_reads_only_the_files_near_its_rides(spark, tmp_path, conf
     assert rivals.select(F.input_file_name()).distinct().count() == 2
 
 
+def test_a_first_load_reads_its_rows_once_and_a_merge_twice_more(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        note = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+        return rows.where(note())
+
+    @contextmanager
+    def staged_and_counted(rows):
+        with staged(rows) as copy:
+            yield counted(copy)
+
+    monkeypatch.setattr("kerbline.plans.feed.latest_events.staged", staged_and_counted)
+    table = Table(spark, str(tmp_path))
+    for minute, passes in ((1, 1), (2, 3)):
+        reads.value = 0
+        feed = frame(spark, [event(at(minute), ride_id=n) for n in range(100)])
+        merge_feed(counted(feed), table)
+        assert reads.value == 100 * passes
+        assert rows_of(latest_events(table), "event_ms") == [(ms(minute),)] * 100
+
+
+def test_merges_keep_null_ids_and_take_repeated_or_no_rows(spark, tmp_path):
+    table, quarantine = Table(spark, f"{tmp_path}/events"), Table(spark, f"{tmp_path}/quarantine")
+    ids = (None, -(2**63), 2**63 - 1)
+    feed = [event(at(minute), ride_id=n) for n in ids for minute in (1, 2, 2)]
+    merge_feed(frame(spark, [*feed, event(at(9), is_start=None)]), table)
+    merge_feed(frame(spark, []), table)
+    merge_feed(frame(spark, [event(at(1), ride_id=n) for n in ids[1:]]), table)
+    invalid = [{"line_id": n, "file_name": "f.gz", "value": v} for n, v in enumerate([None, ""])]
+    merge_lines(frame(spark, invalid, "ride_lines"), table, quarantine)
+    assert (table.version, quarantine.read().count()) == (1, 2)
+    merge_feed(frame(spark, [event(at(3), ride_id=None)] * 2), table)
+    merged = latest_events(table).select("ride_id", "event_ms").orderBy("ride_id").collect()
+    assert merged == list(zip(ids, (ms(3), ms(2), ms(2)), strict=True))
+
+
 def test_loading_in_pieces_cut_anywhere_equals_one_pass(spark, odd_tables, tmp_path):
     events = read_events(spark, odd_tables).withColumn("at", F.unix_micros("arrival_time"))
     cuts = [0, *events.approxQuantile("at", [0.1, 0.15, 0.6], 0), 2**62]
