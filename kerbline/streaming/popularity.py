@@ -12,7 +12,7 @@ from kerbline.operators.rides import in_cells, in_city, located
 from kerbline.operators.windows import SLIDING_QUARTER_HOUR, Windows
 from kerbline.plans.popularity.places import POPULAR_COUNT, keep_popular
 from kerbline.sources.ride_lines import COORDINATES
-from kerbline.streaming.event_time import in_open_windows, with_clock
+from kerbline.streaming.event_time import in_open_windows, timed, with_clock
 from kerbline.streaming.replay import replay_feed
 
 
@@ -77,15 +77,23 @@ def live_free_taxis(
     number where a window has millions of events; a checkpoint needs the same number on every run.
     """
     events = located(with_clock(feed, delay), city).where(F.col("taxi_id").isNotNull())
-    event = F.struct("taxi_id", F.unix_micros("event_time"), "is_start", "cell_id")
-    fleets = _sorted_shards(in_open_windows(events, windows, delay), "taxi_id", event, shards)
+    event = ["taxi_id", "event_us", "is_start", "cell_id"]
+    copies = (
+        in_open_windows(events, windows, delay)
+        .withColumn("event_us", F.unix_micros("event_time"))
+        .select(timed(F.col("window.end"), "window_end", delay), *event)
+    )
+    # Spark sorts all of a task's rows to collect them, and a list is no smaller than its rows. So
+    # they go to their partition of the state first, and the tasks that read the feed hold none.
+    dealt = copies.repartition("window_end", _shard_of("taxi_id", shards))
+    fleets = _sorted_shards(dealt, "taxi_id", F.struct(*event), shards)
 
     def frees_taxi(item: Column, at: Column) -> Column:
         is_last = ~item["taxi_id"].eqNullSafe(F.get("items", at + 1)["taxi_id"])
         return ~item["is_start"] & item["cell_id"].isNotNull() & is_last
 
     cell_ids = F.filter("items", frees_taxi)["cell_id"]
-    freed = fleets.select("window", F.explode(cell_ids).alias("cell_id"))
+    freed = fleets.select("window_end", F.explode(cell_ids).alias("cell_id"))
     cells = _sorted_shards(freed, "cell_id", F.col("cell_id"), shards)
     # A cell has as many free taxis as its run in the sorted list is long.
     edges = F.filter(
@@ -101,15 +109,19 @@ def live_free_taxis(
     )
     return (
         cells.withColumn("edges", edges)
-        .select(F.unix_millis("window.end").alias("window_end_ms"), F.inline(counts))
+        .select(F.unix_millis("window_end").alias("window_end_ms"), F.inline(counts))
         .select("cell_id", "window_end_ms", "taxi_count")
     )
 
 
 def _sorted_shards(rows: DataFrame, key: str, item: Column, shards: int) -> DataFrame:
-    """The sorted `items` of each `window` and shard of `key`, emitted as the window closes."""
-    shard = F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard")
-    return rows.groupBy("window", shard).agg(F.sort_array(F.collect_list(item)).alias("items"))
+    """The sorted `items` of each `window_end` and shard of `key`, emitted as the window closes."""
+    shard = _shard_of(key, shards).alias("shard")
+    return rows.groupBy("window_end", shard).agg(F.sort_array(F.collect_list(item)).alias("items"))
+
+
+def _shard_of(key: str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(shards))
 
 
 def stream_free_taxis(spark: SparkSession, tables: str) -> DataFrame:

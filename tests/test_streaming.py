@@ -243,6 +243,44 @@ def test_free_taxis_take_no_entry_of_state_for_each_taxi_or_cell(job):
     assert live.appended() == [(cell, *count) for cell in range(500) for count in counts.items()]
 
 
+def test_free_taxis_are_shuffled_before_any_task_collects_them(job, capsys):
+    live = job(appending(popularity.live_free_taxis))
+    add_file(live.folder / "in", [event(at(1), is_start=False)])
+    stream = live.start(watch_table(live.spark, str(live.folder / "in"), live.table), live.target)
+    stream.awaitTermination()
+    stream.explain()
+    _, *stages = capsys.readouterr().out.split("Exchange")
+    assert ["collect_list" in stage for stage in stages] == [True, False]
+
+
+def test_free_taxis_settle_ties_nulls_repeats_and_late_rows_across_restarts(job):
+    def dropoff(taxi_id, place, minute=1, arrival=None):
+        return event(at(minute), place, is_start=False, taxi_id=taxi_id, arrival=arrival)
+
+    live = job(appending(popularity.live_free_taxis))
+    first = [
+        *[dropoff(1, place) for place in (10, 11, OUT_OF_TOWN)],
+        *[dropoff(2, 20), event(at(1), taxi_id=2)],
+        *[dropoff(3, 30), dropoff(3, (None, None), minute=2)],
+        *[dropoff(4, 40), event(at(2), is_start=None, taxi_id=4)],
+        event(None, taxi_id=4, arrival=at(2)),
+        dropoff(None, 50),
+    ]
+    live.feed(*first, tick(at(5, 59.999)))
+    assert live.appended() == []
+    live.feed(*first, tick(at(6)))
+    live.repeat_last_batch()
+    assert live.appended() == [(11, ms(5), 1), (40, ms(5), 1)]
+    live.feed(dropoff(6, 40, arrival=at(6)), event(at(3), taxi_id=1, arrival=at(11)), tick(at(16)))
+    assert live.appended() == [
+        (11, ms(5), 1),
+        (11, ms(10), 1),
+        (40, ms(5), 1),
+        (40, ms(10), 2),
+        (40, ms(15), 2),
+    ]
+
+
 def test_a_session_spans_restarts_and_gaps_of_exactly_five_minutes(job):
     live = job(appending(popularity.live_pickup_sessions))
     live.feed(event(at(0)))
